@@ -1,0 +1,13 @@
+"""What every model returns."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class ModelRun:
+    """A model's predictions, and a small report by which to judge them."""
+
+    predictions: DataFrame
+    report: DataFrame
