@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,23 +14,25 @@ def lookup(
     Spark broadcasts ``entries`` if it measures them as small. Otherwise adaptive execution spreads
     an oversized partition over many tasks, but only if both sides come straight from a shuffle and
     nothing later relies on the join's partitioning. A plain join loses that as soon as ``entries``
-    is an aggregate by the key, or the result is grouped by it. Null-safe equality is shuffled on
-    expressions of its own, which no neighbouring step shares, so the split stays possible.
+    is an aggregate by the key, or the result is grouped by it. So the keys are compared through an
+    identity expression, whose partitioning no neighbouring step shares.
 
-    Null keys still match nothing. Two lookups by the same key would share one shuffle: combine
-    their entries first.
+    Two lookups by the same key would share one shuffle: combine their entries first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     entry_keys = {key: f"_entry_{key}" for key in keys}
-    for key in keys:
-        entries = entries.where(F.isnotnull(key))
-        if how in ("inner", "left_semi"):
-            rows = rows.where(F.isnotnull(key))
-    same_key = [F.equal_null(key, entry_key) for key, entry_key in entry_keys.items()]
-    joined = rows.join(entries.withColumnsRenamed(entry_keys), same_key, how)
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    same_key = [_identity(key) == _identity(entry_key) for key, entry_key in entry_keys.items()]
+    joined = rows.join(entries.where(has_key).withColumnsRenamed(entry_keys), same_key, how)
     return joined.drop(*entry_keys.values())
 
 
+def _identity(name: str) -> Column:
+    return F.greatest(name, name)
+
+
 def mark(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the row's key is among the distinct ``keys``."""
     found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)

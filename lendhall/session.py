@@ -11,6 +11,10 @@ SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM's own Unicode case mapping; loading ICU's costs every executor several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams and iterative jobs repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
