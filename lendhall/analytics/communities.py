@@ -19,9 +19,10 @@ from lendhall.library import Library
 from lendhall.plans.components import lowest_connected
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup
+from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
 
-MAX_PASSES = 12
+MAX_PASSES = 16
 MIN_GAIN = 0.01
 
 
@@ -30,7 +31,7 @@ class Communities:
     """A division of the network.
 
     Attributes:
-        readers: Each reader's id, ``community``, ``degree`` and edges ``inside`` the community.
+        readers: Each reader's id, ``degree`` and ``community``.
         books: The same for books.
     """
 
@@ -40,99 +41,91 @@ class Communities:
 
     @property
     def members(self) -> DataFrame:
-        """One row per reader and book. A community is named by its lowest ``reader_id``."""
+        """One row per reader and book, with its ``links``, the number of its edges.
+
+        A community is named by its lowest ``reader_id``.
+        """
         names = self.readers.groupBy("community").agg(F.min("reader_id").alias("community_id"))
         nodes = stack(
             side.withColumnRenamed(f"{kind}_id", "member_id").withColumn("member_type", F.lit(kind))
             for kind, side in (("reader", self.readers), ("book", self.books))
         )
         return lookup(nodes, names, "community").select(
-            "community_id",
-            "member_type",
-            "member_id",
-            F.col("degree").alias("links"),
-            F.col("inside").alias("links_inside"),
+            "community_id", "member_type", "member_id", F.col("degree").alias("links")
         )
 
 
 def find_communities(library: Library, start_by: str = "author_id") -> Communities:
     """Divide the stored readers and books that have a loan into communities.
 
-    Books that agree in the column ``start_by`` begin in one community, which saves passes. They are
-    free to part; ``book_id`` starts each on its own.
+    Books that agree in the id column ``start_by`` begin in one community, which saves passes. They
+    are free to part; ``book_id`` starts each on its own.
     """
-    edges = materialize(stored_edges(library))
-    total = edges.count() or 1
-    start = F.xxhash64(F.isnull(start_by), F.coalesce(start_by, "book_id"))
-    labels = library.books.select("book_id", start.alias("community"))
+    pairs = materialize(stored_edges(library))
+    edges = pairs
+    for side in pairs.columns:
+        edges = lookup(edges, degrees(pairs, side).toDF(side, f"{side}_degree"), side, "inner")
+    start = F.xxhash64(F.isnull(start_by), F.coalesce(start_by, "book_id")).alias("community")
+    seeds = degrees(pairs, "book_id").join(library.books, "book_id")
+    edges, books, total = together(
+        library.spark,
+        lambda: materialize(edges),
+        lambda: materialize(seeds.select("book_id", "degree", start)),
+        lambda: pairs.count() or 1,
+    )
 
     best = None
     for _ in range(MAX_PASSES):
-        readers = _move(edges, "reader_id", labels, "book_id", total)
-        books = _move(edges, "book_id", readers, "reader_id", total)
-        found = Communities(readers, books, _modularity(books, readers, total))
-        gain = found.modularity - best.modularity if best else 1.0
-        best = found if gain > 0 else best
-        labels = _merge(edges, found, total) if gain >= MIN_GAIN else None
-        if labels is None:
+        readers = _move(edges, "reader_id", books, total)
+        books = _move(edges, "book_id", readers, total)
+        # Each book's gain is its own part of the modularity.
+        modularity = (books.agg(F.sum("gain")).first()[0] or 0.0) / total
+        gain = modularity - best.modularity if best else 1.0
+        if gain > 0:
+            best = Communities(readers, books, modularity)
+        if gain < MIN_GAIN:
             break
-    return _recount(edges, best)
-
-
-def _volumes(side: DataFrame, name: str) -> DataFrame:
-    return side.groupBy("community").agg(F.sum("degree").cast("double").alias(name))
-
-
-def _move(edges: DataFrame, side: str, labels: DataFrame, other: str, total: int) -> DataFrame:
-    """Put each node of ``side`` into the neighbouring community that adds most to modularity."""
-    votes = (
-        lookup(edges, labels.select(other, "community"), other, "inner")
-        .groupBy(side, "community")
-        .agg(F.count("*").alias("inside"))
-    )
-    if "degree" not in labels.columns:
-        labels = labels.join(degrees(edges, other), other)
-    votes = lookup(votes, _volumes(labels, "volume"), "community", "inner")
-    votes = lookup(votes, degrees(edges, side), side, "inner")
-    gain = F.col("inside") - F.col("degree") * F.col("volume") / total
-    choice = F.max(F.struct(gain.alias("gain"), "community", "degree", "inside"))
-    chosen = votes.groupBy(side).agg(choice.alias("choice"))
-    return materialize(chosen.select(side, "choice.community", "choice.degree", "choice.inside"))
-
-
-def _modularity(moved: DataFrame, other: DataFrame, total: int) -> float:
-    per_community = (
-        moved.groupBy("community")
-        .agg(F.sum("inside").alias("inside"), F.sum("degree").alias("degree"))
-        .join(_volumes(other, "volume"), "community")
+        merged = lowest_connected(_best_unions(edges, readers, books, total))
+        if merged.isEmpty():
+            break
+        books = lookup(books, merged.toDF("community", "merged"), "community")
+        books = books.withColumn("community", F.coalesce("merged", "community"))
+    return best
+
+
+def _move(edges: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
+    """Put each node of ``side`` into the neighbouring community with the highest ``gain``."""
+    other = "book_id" if side == "reader_id" else "reader_id"
+    volumes = neighbours.groupBy("community").agg((F.sum("degree") / total).alias("volume"))
+    offers = lookup(neighbours, volumes, "community", "inner").select(other, "community", "volume")
+    gain = F.count("*") - F.col("degree") * F.max("volume")
+    chosen = (
+        lookup(edges, offers, other, "inner")
+        .withColumnRenamed(f"{side}_degree", "degree")
+        .groupBy(side, "degree", "community")
+        .agg(gain.alias("gain"))
+        .groupBy(side, "degree")
+        .agg(F.max(F.struct("gain", "community")).alias("choice"))
     )
-    surplus = F.sum(F.col("inside") - F.col("degree") * F.col("volume") / total)
-    return (per_community.agg(surplus).first()[0] or 0.0) / total
-
+    return materialize(chosen.select(side, "degree", "choice.*"))
 
-def _label_edges(edges: DataFrame, found: Communities) -> DataFrame:
-    """Edges with the community of their reader, ``a``, and that of their book, ``b``."""
-    readers = found.readers.select("reader_id", F.col("community").alias("a"))
-    books = found.books.select("book_id", F.col("community").alias("b"))
-    return lookup(lookup(edges, readers, "reader_id", "inner"), books, "book_id", "inner")
 
-
-def _merge(edges: DataFrame, found: Communities, total: int) -> DataFrame | None:
-    """The books after each community has merged with its best neighbour; None if none gains."""
-    volumes = _volumes(found.readers, "readers").join(
-        _volumes(found.books, "books"), "community", "left"
-    )
-    volumes = volumes.fillna(0.0)
+def _best_unions(edges: DataFrame, readers: DataFrame, books: DataFrame, total: int) -> DataFrame:
+    """For each community, a link to the neighbour that it gains most by merging with, if any."""
+    labelled = edges
+    for side, nodes, name in (("reader_id", readers, "a"), ("book_id", books, "b")):
+        labelled = lookup(labelled, nodes.select(side, "community").toDF(side, name), side, "inner")
     between = (
-        _label_edges(edges, found)
-        .where(F.col("a") != F.col("b"))
+        labelled.where(F.col("a") != F.col("b"))
         .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .count()
     )
+    ends = stack([readers.withColumnRenamed("degree", "out"), books.withColumnRenamed("degree", "in")])
+    volumes = ends.fillna(0).groupBy("community").agg(F.sum("out") / total, F.sum("in"))
     for end in ("node", "parent"):
-        between = lookup(between, volumes.toDF(end, f"{end}_readers", f"{end}_books"), end, "inner")
-    expected = F.expr("node_readers * parent_books + parent_readers * node_books") / total
-    unions = materialize(
+        between = lookup(between, volumes.toDF(end, f"{end}_out", f"{end}_in"), end, "inner")
+    expected = F.col("node_out") * F.col("parent_in") + F.col("parent_out") * F.col("node_in")
+    return (
         between.withColumn("gain", F.col("count") - expected)
         .where(F.col("gain") > 0)
         .withColumn("chooser", F.explode(F.array("node", "parent")))
@@ -140,18 +133,3 @@ def _merge(edges: DataFrame, found: Communities, total: int) -> DataFrame | None
         .agg(F.max(F.struct("gain", "node", "parent")).alias("choice"))
         .select("choice.node", "choice.parent")
     )
-    if unions.isEmpty():
-        return None
-    renamed = lookup(found.books, lowest_connected(unions).toDF("community", "merged"), "community")
-    return renamed.select("book_id", "degree", F.coalesce("merged", "community").alias("community"))
-
-
-def _recount(edges: DataFrame, found: Communities) -> Communities:
-    """Bring the readers' ``inside`` up to date with the books' last move."""
-    inside = (
-        _label_edges(edges, found)
-        .groupBy("reader_id")
-        .agg(F.count_if(F.col("a") == F.col("b")).alias("inside"))
-    )
-    readers = found.readers.drop("inside").join(inside, "reader_id")
-    return Communities(readers, found.books, found.modularity)

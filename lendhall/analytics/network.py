@@ -1,6 +1,6 @@
 """The network of readers and the books that they borrow."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
@@ -8,7 +8,7 @@ from lendhall.plans.joins import lookup, mark
 from lendhall.plans.scratch import materialize
 
 # Iterations that are planned as one query. They share one shuffle of the edges per direction.
-STEPS_PER_PLAN = 4
+STEPS_PER_PLAN = 5
 
 
 def _distinct_pairs(library: Library) -> DataFrame:
@@ -37,57 +37,76 @@ def books_borrowed_together(library: Library, min_shared: int = 3) -> DataFrame:
     """
     if min_shared < 2:
         raise ValueError("with min_shared below 2, every two books of a reader would be a pair")
-    spared = min_shared - 1
+    aside = [f"aside_{number}" for number in range(min_shared - 1)]
     pairs = _distinct_pairs(library)
     edges = materialize(lookup(pairs, degrees(pairs, "reader_id"), "reader_id", "inner"))
-    rank = F.struct("degree", "reader_id")
-
-    # The limit on the row number is applied in each task before the shuffle.
-    busiest_first = Window.partitionBy("book_id").orderBy(F.desc("degree"), F.desc("reader_id"))
-    set_aside = (
-        edges.withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") <= spared)
-        .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list(rank)).alias("aside"))
+    books = materialize(_set_aside_busiest(edges, aside))
+
+    is_quiet = _precedes(["degree", "reader_id"], ["bound", aside[0]])
+    quiet = lookup(edges, books, "book_id", "inner").where(is_quiet)
+    # Of two books, the first is the one whose readers are set aside from a lower rank on. Any
+    # shared reader that this join does not count is therefore among those the first set aside.
+    others = quiet.select("reader_id", "bound", aside[0], "book_id").toDF(
+        "reader_id", "other_bound", "other_aside", "other_id"
     )
-    sizes = degrees(edges, "book_id").toDF("book_id", "readers")
-    books = materialize(sizes.where(F.col("readers") >= min_shared).join(set_aside, "book_id"))
-
-    quiet = lookup(edges, books, "book_id", "inner").where(rank < F.col("aside")[0])
-    quiet = quiet.select("reader_id", "book_id", "readers", "aside")
     candidates = (
-        quiet.toDF("reader_id", "book", "readers", "aside")
-        .join(quiet.toDF("reader_id", "other", "other_readers", "other_aside"), "reader_id")
-        # Of the two, "book" is the one whose readers are set aside from a lower rank on. Any shared
-        # reader that this join does not count is therefore among those that "book" set aside.
-        .where(
-            F.struct(F.col("aside")[0].alias("rank"), F.col("book").alias("id"))
-            < F.struct(F.col("other_aside")[0].alias("rank"), F.col("other").alias("id"))
-        )
-        .groupBy(
-            "book",
-            "other",
-            (F.col("readers") + F.col("other_readers")).alias("readers"),
-            *(F.col("aside")[i]["reader_id"].alias(f"aside_{i}") for i in range(spared)),
-        )
+        quiet.join(others.hint("merge"), "reader_id")
+        .where(_precedes(["bound", aside[0], "book_id"], others.columns[1:]))
+        .groupBy("book_id", "other_id", *aside)
         .agg(F.count("*").alias("shared"))
     )
-    for i in range(spared):
-        borrowed = edges.select(F.col("book_id").alias("other"), F.col("reader_id").alias(f"aside_{i}"))
+    for checked, reader in enumerate(aside, start=1):
+        borrowed = edges.select("book_id", "reader_id").toDF("other_id", reader)
         candidates = (
             mark(candidates, borrowed, "is_shared")
             .withColumn("shared", F.col("shared") + F.col("is_shared").cast("int"))
-            .where(F.col("shared") + (spared - 1 - i) >= min_shared)
+            .where(F.col("shared") + (len(aside) - checked) >= min_shared)
             .drop("is_shared")
         )
-    return candidates.select(
-        F.least("book", "other").alias("book_a"),
-        F.greatest("book", "other").alias("book_b"),
+
+    sizes = books.select("book_id", "readers")
+    sized = lookup(candidates, sizes, "book_id", "inner")
+    sized = lookup(sized, sizes.toDF("other_id", "other_readers"), "other_id", "inner")
+    either = F.col("readers") + F.col("other_readers") - F.col("shared")
+    return sized.select(
+        F.least("book_id", "other_id").alias("book_a"),
+        F.greatest("book_id", "other_id").alias("book_b"),
         F.col("shared").alias("shared_readers"),
-        (F.col("shared") / (F.col("readers") - F.col("shared"))).alias("similarity"),
+        (F.col("shared") / either).alias("similarity"),
     )
 
 
+def _set_aside_busiest(edges: DataFrame, aside: list[str]) -> DataFrame:
+    """Per book with readers to spare: their number, and in ``aside`` the busiest, in rising order.
+
+    ``bound`` is the degree of the first of them. Spark applies the limit on the row number in each
+    task before the shuffle.
+    """
+    busiest_first = Window.partitionBy("book_id").orderBy(F.desc("degree"), F.desc("reader_id"))
+    busiest = (
+        edges.withColumn("place", F.row_number().over(busiest_first))
+        .where(F.col("place") <= len(aside))
+        .groupBy("book_id")
+        .agg(
+            F.min("degree").alias("bound"),
+            *(
+                F.max(F.when(F.col("place") == place, F.col("reader_id"))).alias(name)
+                for place, name in enumerate(reversed(aside), start=1)
+            ),
+        )
+    )
+    sizes = degrees(edges, "book_id").toDF("book_id", "readers")
+    return sizes.where(F.col("readers") > len(aside)).join(busiest, "book_id")
+
+
+def _precedes(left: list[str], right: list[str]) -> Column:
+    """Whether one list of columns sorts strictly before another."""
+    less = F.col(left[0]) < F.col(right[0])
+    if len(left) == 1:
+        return less
+    return less | ((F.col(left[0]) == F.col(right[0])) & _precedes(left[1:], right[1:]))
+
+
 def book_centrality(library: Library, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each borrowed book's number of readers and its PageRank in the undirected network.
 

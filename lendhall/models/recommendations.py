@@ -36,18 +36,21 @@ def recommend_books(library: Library, cutoff: date, places: int = 10) -> ModelRu
     """
     loans = lookup(library.borrowings, library.keys("readers"), "reader_id", "left_semi")
     earlier = loans.where(F.col("borrow_date") < F.lit(cutoff)).select(_PAIR).distinct()
-    read = materialize(lookup(earlier, library.books.select("book_id", "author_id"), "book_id", "inner"))
+    authorship = library.books.select("book_id", "author_id")
+    read = materialize(lookup(earlier, authorship, "book_id", "inner"))
     books = read.groupBy("book_id", "author_id").agg(F.count("*").alias("readers"))
+    tastes = read.where(F.isnotnull("author_id")).groupBy("reader_id", "author_id").count()
 
     favourites, popular = together(
         library.spark,
-        lambda: _by_liked_authors(read, books, places),
+        lambda: _by_liked_authors(read, books, tastes, places),
         lambda: materialize(_top(_by_popularity(read, books, places), places)),
     )
-    # Shifted below zero, a popular book ranks behind any book of a liked author.
-    filler = popular.select(*_PAIR, (-1 / F.col("score")).alias("score"))
-    scored = stack([favourites, filler]).groupBy(_PAIR).agg(F.max("score").alias("score"))
-    recommended = materialize(_top(scored, places))
+    # A list that needs filling already has every unread book of the reader's authors. Turned
+    # negative, a popular book's score ranks behind all of those.
+    filler = popular.join(tastes, ["reader_id", "author_id"], "left_anti")
+    scored = stack([favourites, filler.select(*_PAIR, (-1 / F.col("score")).alias("score"))])
+    recommended = materialize(_top(scored, places).select("reader_id", "place", "book_id", "score"))
 
     later = loans.where(F.col("borrow_date") >= F.lit(cutoff)).select(_PAIR).distinct()
     lists = stack(
@@ -68,7 +71,9 @@ def _ranked(books: DataFrame, *shelf: str) -> DataFrame:
     return assign_ids(books, "position", F.lit("books"), {"books": -1}, order)[0]
 
 
-def _by_liked_authors(read: DataFrame, books: DataFrame, places: int) -> DataFrame:
+def _by_liked_authors(
+    read: DataFrame, books: DataFrame, tastes: DataFrame, places: int
+) -> DataFrame:
     ranked = _ranked(books.where(F.isnotnull("author_id")), "author_id")
     shelves = ranked.groupBy("author_id").agg(
         F.min("position").alias("start"), F.sum("readers").alias("shelf_readers")
@@ -79,7 +84,6 @@ def _by_liked_authors(read: DataFrame, books: DataFrame, places: int) -> DataFra
         (F.col("position") - F.col("start")).alias("position"),
         (F.col("readers") / F.col("shelf_readers")).alias("share"),
     )
-    tastes = read.where(F.isnotnull("author_id")).groupBy("reader_id", "author_id").count()
     score = (F.col("count") - CHANCE_DISCOUNT) * F.col("share")
     return _unread_heads(tastes, shelved, ["author_id"], read, places).select(
         *_PAIR, score.alias("score")
@@ -88,7 +92,7 @@ def _by_liked_authors(read: DataFrame, books: DataFrame, places: int) -> DataFra
 
 def _by_popularity(read: DataFrame, books: DataFrame, places: int) -> DataFrame:
     heads = _unread_heads(read.groupBy("reader_id").count(), _ranked(books), [], read, places)
-    return heads.select(*_PAIR, F.col("readers").cast("double").alias("score"))
+    return heads.select(*_PAIR, "author_id", F.col("readers").cast("double").alias("score"))
 
 
 def _unread_heads(
@@ -112,4 +116,4 @@ def _top(scored: DataFrame, places: int) -> DataFrame:
     """Each reader's best books. Spark applies the limit in each task before the shuffle."""
     best_first = Window.partitionBy("reader_id").orderBy(F.desc("score"), "book_id")
     placed = scored.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= places).select("reader_id", "place", "book_id", "score")
+    return placed.where(F.col("place") <= places)

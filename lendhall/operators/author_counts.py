@@ -11,7 +11,7 @@ from lendhall.functions.numbers import or_zero
 from lendhall.library import Library, Merge
 from lendhall.operators.cataloguing import find_or_create, screen_book_requests
 from lendhall.operators.screening import is_ok
-from lendhall.plans.joins import named_by
+from lendhall.plans.joins import narrowed
 from lendhall.schema import AUTHORS
 
 
@@ -46,7 +46,7 @@ def count_changes(counts: DataFrame, removed_books: DataFrame, book_requests: Da
     )
     removed = removed_books.where(F.isnotnull("author_id")).groupBy("author_id")
     changes = added.join(removed.agg(F.count("*").alias("removed")), "author_id", "full")
-    rows = changes.join(counts, "author_id", "left").select(
+    rows = changes.join(narrowed(counts, changes, "author_id"), "author_id", "left").select(
         "author_id",
         F.coalesce("name", "author_name").alias("name"),
         (or_zero("books_removed") + or_zero("removed")).alias("books_removed"),

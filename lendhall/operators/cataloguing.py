@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lendhall.functions.text import cut_to, too_long
 from lendhall.library import Append, Change, Library
 from lendhall.operators.screening import is_ok
-from lendhall.plans.frames import conform, once
-from lendhall.plans.joins import lookup, named_by
+from lendhall.plans.frames import conform, once, stack
+from lendhall.plans.joins import lookup, narrowed
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import together
 from lendhall.schema import AUTHORS, BOOKS, GENRES, UNKNOWN_COUNTRY, Table
@@ -51,17 +51,17 @@ def find_or_create(library: Library, table: Table, requests: DataFrame, name: st
     The lowest id wins among stored namesakes. Unknown names get new ids in the order in which they
     are first mentioned.
     """
-    mentioned = requests.where(is_ok()).groupBy(F.col(name).alias("name"))
-    names = mentioned.agg(F.min("seq").alias("seq"))
-    namesakes = named_by(library.table(table.name), names, "name")
-    stored = namesakes.groupBy("name").agg(F.min(table.key).alias("stored_id"))
-    is_new = F.isnull("stored_id")
-    numbered, last_ids = assign_ids(
-        names.join(stored, "name", "left"),
-        "new_id",
-        F.when(is_new, table.name),
-        library.last_ids(table.name),
+    mentions = requests.where(is_ok()).select(F.col(name).alias("name"), "seq")
+    stored = library.table(table.name).select("name", F.col(table.key).alias("stored_id"))
+    names = (
+        stack([mentions, narrowed(stored, mentions, "name")])
+        .groupBy("name")
+        .agg(F.min("seq").alias("seq"), F.min("stored_id").alias("stored_id"))
+        .where(F.isnotnull("seq"))
     )
+    is_new = F.isnull("stored_id")
+    counter = F.when(is_new, table.name)
+    numbered, last_ids = assign_ids(names, "new_id", counter, library.last_ids(table.name))
     entries = numbered.select(
         "name",
         F.coalesce("stored_id", "new_id").alias(table.key),

@@ -16,10 +16,10 @@ from lendhall.library import Change, Library, Merge
 from lendhall.operators.lending import check_book_and_reader
 from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import once, stack
-from lendhall.plans.joins import lookup, mark, named_by
+from lendhall.plans.joins import lookup, mark, named_by, narrowed
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
-from lendhall.plans.turns import NEVER, unblocked
+from lendhall.plans.turns import NEVER, crowded_keys, unblocked
 from lendhall.schema import BORROWINGS
 
 LOAN = "borrowing_id"
@@ -52,14 +52,15 @@ def replay_circulation(
         new_books: Books beyond the stored ones, each with the ``seq`` from which it exists.
         new_readers: Likewise for readers.
     """
-    requested = once(log.where(is_checkout()).select("seq", LOAN, "book_id", "reader_id", "on_date"))
-    loans, checked, last_ids = together(
+    asked = log.where(is_checkout()).select("seq", LOAN, "book_id", "reader_id", "on_date")
+    loans, checked, crowded, last_ids = together(
         library.spark,
         lambda: materialize(_loan_ids(library, log, earlier)),
-        lambda: materialize(check_book_and_reader(library, requested, new_books, new_readers)),
+        lambda: materialize(check_book_and_reader(library, once(asked), new_books, new_readers)),
+        lambda: crowded_keys(asked, "book_id"),
         lambda: library.last_ids("borrowings"),
     )
-    checkouts = materialize(_decide_checkouts(library, checked, loans))
+    checkouts = materialize(_decide_checkouts(library, checked, loans, crowded))
     opened = checkouts.where(is_ok())
     stored = loans.where("is_stored")
 
@@ -87,12 +88,13 @@ def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> Da
     ``proposed_at`` is the seq of the only checkout that may use the id; null if none may.
     ``closed_at`` and ``closed_on`` belong to the first return that would find the loan open.
     """
-    proposals = log.groupBy(LOAN).agg(F.min(F.when(is_checkout(), F.col("seq"))).alias("proposed_at"))
+    first_checkout = F.min(F.when(is_checkout(), F.col("seq")))
+    proposals = log.where(F.isnotnull(LOAN)).groupBy(LOAN).agg(first_checkout.alias("proposed_at"))
     stored = named_by(library.borrowings, log, LOAN).withColumn("is_stored", F.lit(True))
     ids = proposals.join(stored, LOAN, "left")
     is_unused = F.isnull("is_stored")
     if earlier is not None:
-        spent = named_by(earlier.where(is_checkout()), log, LOAN).select(LOAN).distinct()
+        spent = narrowed(earlier.where(is_checkout()).select(LOAN), log, LOAN).distinct()
         ids = ids.join(spent.withColumn("is_spent", F.lit(True)), LOAN, "left")
         is_unused &= F.isnull("is_spent")
 
@@ -120,19 +122,22 @@ def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> Da
     )
 
 
-def _decide_checkouts(library: Library, checked: DataFrame, loans: DataFrame) -> DataFrame:
+def _decide_checkouts(
+    library: Library, checked: DataFrame, loans: DataFrame, crowded: DataFrame | None
+) -> DataFrame:
     """Each checkout with its ``status`` and the return that would close its loan."""
     kept_until = F.coalesce("closed_at", F.lit(NEVER))
-    usable_ids = loans.where(F.isnotnull(LOAN)).select(
+    usable_ids = loans.select(
         F.col("proposed_at").alias("seq"), "closed_at", "closed_on", kept_until.alias("until")
     )
     checkouts = checked.join(usable_ids, "seq", "left")
     claims = checkouts.where(F.isnull("refusal")).select("book_id", "seq", "until")
 
     # A book with several open loans is free only once the last of them is closed.
-    out = named_by(library.borrowings.where(is_open()), checked, "book_id")
+    out = library.borrowings.where(is_open() & F.isnotnull("book_id")).select(LOAN, "book_id")
     holds = (
-        out.join(loans.select(LOAN, "closed_at"), LOAN, "left")
+        narrowed(out, checked, "book_id")
+        .join(loans.select(LOAN, "closed_at"), LOAN, "left")
         .groupBy("book_id")
         .agg(F.max(kept_until).alias("until"))
     )
@@ -143,7 +148,7 @@ def _decide_checkouts(library: Library, checked: DataFrame, loans: DataFrame) ->
         .when(F.isnull("until"), "unique")
         .otherwise("ok")
     )
-    decided = mark(checkouts, unblocked(claims, holds, "book_id"), "on_shelf")
+    decided = mark(checkouts, unblocked(claims, holds, "book_id", crowded), "on_shelf")
     return decided.withColumn("status", status).drop("refusal", "on_shelf", "until")
 
 

@@ -10,7 +10,7 @@ from lendhall.functions.loans import is_open
 from lendhall.library import Append, Change, Library, Merge
 from lendhall.operators.screening import default_of, is_ok
 from lendhall.plans.frames import conform, once, stack
-from lendhall.plans.joins import lookup, mark, named_by
+from lendhall.plans.joins import lookup, mark, narrowed
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.scratch import materialize
 from lendhall.schema import BORROWINGS
@@ -37,7 +37,7 @@ def check_book_and_reader(
     for refusal, (key, stored, new) in parties.items():
         since = f"_since_{key}"
         known = stored.select(key, F.lit(_BEFORE_ANY_REQUEST).alias(since))
-        known = named_by(known, checkouts, key)
+        known = narrowed(known, checkouts, key)
         if new is not None:
             known = stack([known, new.select(key, F.col("seq").alias(since))])
         checked = lookup(checked, known, key)
@@ -52,12 +52,12 @@ def validate_checkouts(library: Library, requests: DataFrame) -> DataFrame:
     to its earliest valid request, and all others are ``already_on_loan``.
     """
     checked = check_book_and_reader(library, once(requests.select("seq", "book_id", "reader_id")))
-    out = named_by(library.borrowings.where(is_open()), requests, "book_id")
+    out = narrowed(library.borrowings.where(is_open()).select("book_id"), requests, "book_id")
     winners = (
         checked.where(F.isnull("refusal"))
         .groupBy("book_id")
         .agg(F.min("seq").alias("seq"))
-        .join(out.select("book_id").distinct(), "book_id", "left_anti")
+        .join(out.distinct(), "book_id", "left_anti")
     )
     status = F.coalesce("refusal", F.when(F.col("won"), "ok").otherwise("already_on_loan"))
     decided = mark(checked, winners.select("seq"), "won")

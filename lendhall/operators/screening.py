@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendhall.functions.dates import run_day
 from lendhall.functions.text import cut_to, too_long
 from lendhall.library import Append, Change, Library
-from lendhall.plans.joins import lookup, mark, named_by
+from lendhall.plans.frames import stack
+from lendhall.plans.joins import lookup, mark, narrowed
 from lendhall.plans.ordering import assign_ids
 from lendhall.schema import RUN_DATE, Table
 
@@ -43,12 +44,14 @@ def screen(library: Library, table: Table, rows: DataFrame, order: str) -> DataF
 
     verdict = F.lit("ok")
     if table.unique:
-        claim = F.when(F.isnull("status"), cut_to(table.limits)[table.unique])
-        checked = checked.withColumn("_claim", claim)
-        firsts = checked.groupBy("_claim").agg(F.min(order).alias("_owner"))
+        value = cut_to(table.limits)[table.unique]
+        checked = checked.withColumn("_claim", F.when(F.isnull("status"), value))
         stored = library.table(table.name).select(F.col(table.unique).alias("_claim"))
-        taken = named_by(stored, firsts, "_claim").distinct()
-        checked = lookup(checked, firsts.join(taken, "_claim", "left_anti"), "_claim")
+        stored = narrowed(stored, rows.select(value.alias("_claim")), "_claim")
+        # A stored row has no place in the order, and leaves its value without an owner.
+        claimants = stack([checked.select("_claim", order), stored]).groupBy("_claim")
+        owners = claimants.agg(F.when(F.every(F.isnotnull(order)), F.min(order)).alias("_owner"))
+        checked = lookup(checked, owners.where(F.isnotnull("_owner")), "_claim")
         owns = F.isnull("_claim") | (F.col(order) == F.col("_owner"))
         verdict = F.when(owns, "ok").otherwise("unique")
     given = [column for column in rows.columns if column != "status"]

@@ -44,4 +44,22 @@ def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
 
     The keys of a small batch are broadcast, so a large table is scanned but not shuffled.
     """
-    return lookup(table, requests.select(on).distinct(), on, "left_semi")
+    keys = requests.select(on)
+    return lookup(table, keys if _fits_broadcast(keys) else keys.distinct(), on, "left_semi")
+
+
+def narrowed(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
+    """``table`` for an outer lookup by ``requests``, cut down to the named rows where that pays.
+
+    An outer join cannot broadcast its outer side, so a small batch would shuffle all of a large
+    table. If the table is small, or the batch is large too, cutting it down would only add a step.
+    """
+    if _fits_broadcast(table) or not _fits_broadcast(requests.select(on)):
+        return table
+    return named_by(table, requests, on)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

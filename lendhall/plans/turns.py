@@ -7,7 +7,7 @@ size, so a resource with any number of claims is still settled by many tasks.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendhall.plans.frames import stack
@@ -22,12 +22,15 @@ MAX_FOLDED_QUEUE = 10_000
 BLOCK_SIZE = 250_000
 
 
+def crowded_keys(claims: DataFrame, key: str) -> DataFrame | None:
+    """The resources with too many claims to be folded in one row; None if there are none."""
+    crowded = claims.groupBy(key).agg(F.count(key).alias("claims"))
+    crowded = crowded.where(F.col("claims") > MAX_FOLDED_QUEUE).select(key)
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
 def unblocked(
-    claims: DataFrame,
-    holds: DataFrame,
-    key: str,
-    max_folded: int = MAX_FOLDED_QUEUE,
-    block_size: int = BLOCK_SIZE,
+    claims: DataFrame, holds: DataFrame, key: str, crowded: DataFrame | None
 ) -> DataFrame:
     """The ``seq`` of each claim that finds its resource free.
 
@@ -35,14 +38,13 @@ def unblocked(
         claims: ``key``, a unique ``seq``, and ``until``, the later moment up to which the claim
             would hold the resource; null if it only asks and would hold nothing.
         holds: ``key`` and ``until`` of the resources that are held at the start, each once.
+        crowded: The :func:`crowded_keys` of these claims, or of any rows that include them.
     """
-    crowded = claims.groupBy(key).count().where(F.col("count") > max_folded).select(key)
-    if crowded.isEmpty():
+    if crowded is None:
         return _fold_queues(claims, holds, key)
-    crowded = materialize(crowded)
     short = _fold_queues(lookup(claims, crowded, key, "left_anti"), holds, key)
     long_queues = materialize(lookup(stack([claims, holds]), crowded, key, "left_semi"))
-    return short.union(_walk_queues(long_queues, key, block_size))
+    return short.union(_walk_queues(long_queues, key))
 
 
 def _fold_queues(claims: DataFrame, holds: DataFrame, key: str) -> DataFrame:
@@ -64,7 +66,7 @@ def _fold_queues(claims: DataFrame, holds: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _walk_queues(claims: DataFrame, key: str, block_size: int) -> DataFrame:
+def _walk_queues(claims: DataFrame, key: str) -> DataFrame:
     """Lay all claims and releases on one line, queue after queue, and walk along it.
 
     From a claim that holds, the walk skips to its release; from anything else it takes one step.
@@ -88,17 +90,17 @@ def _walk_queues(claims: DataFrame, key: str, block_size: int) -> DataFrame:
         F.when(F.isnull("is_release"), F.col("seq")).alias("seq"),
     )
     steps = materialize(steps)
-    stops = _visited(steps.drop("seq"), last["events"] // block_size + 1, block_size)
+    stops = _visited(steps.drop("seq"), last["events"] // BLOCK_SIZE + 1)
     return steps.join(stops, "position", "left_semi").select("seq").dropna()
 
 
-def _visited(steps: DataFrame, blocks: int, block_size: int) -> DataFrame:
+def _visited(steps: DataFrame, blocks: int) -> DataFrame:
     """The positions that a walk from position 0 reaches by following ``next``, always forwards."""
 
     def block_of(name: str) -> Column:
-        return F.call_function("div", F.col(name), F.lit(block_size))
+        return F.call_function("div", F.col(name), F.lit(BLOCK_SIZE))
 
-    def per_block(entries: DataFrame):
+    def per_block(entries: DataFrame) -> GroupedData:
         marked = mark(steps, entries, "is_entry")
         return marked.withColumn("block", block_of("position")).groupBy("block")
 
