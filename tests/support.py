@@ -3,17 +3,22 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendhall import Library
 from lendhall.schema import FEEDS, TABLES
+from lendhall.sources.filesystem import Location
+from tests.one_by_one import OneByOne
 
 SCHEMAS = {**{name: table.schema for name, table in TABLES.items()}, **FEEDS}
 
@@ -35,6 +40,12 @@ def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def library_of(spark: SparkSession, **tables: Rows) -> Library:
     return Library.of(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
 
@@ -93,3 +104,28 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     for (exact, floats), (_, wanted_floats) in zip(got, wanted):
         close = all(math.isclose(a, b, abs_tol=1e-14) for a, b in zip(floats, wanted_floats))
         assert close, f"{exact}: {floats} instead of {wanted_floats}"
+
+
+def assert_same_library(library: Library, model: OneByOne) -> None:
+    for name in TABLES:
+        assert_same_rows(library.table(name), model.rows(name))
+    assert library.last_ids(*TABLES) == model.last_ids
+
+
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_before_snapshot(version: int) -> Iterator[None]:
+    """Expect the block to die after writing the tables of a snapshot but before publishing it."""
+    create_text = Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        if location.absolute().endswith(f"{version:08d}.json"):
+            raise OSError("stopped on purpose")
+        create_text(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Location, "create_text", create_or_stop)
+        yield
