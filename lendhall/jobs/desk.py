@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lendhall import ledger
 from lendhall.jobs.common import DEFAULT_RUN_DATE, requests_of_kind, saved_library
+from lendhall.operators import lending
 from lendhall.operators.circulation import changed_loans
 from lendhall.operators.desk import DESK_FEEDS, desk_outcomes
-from lendhall.operators.lending import validate_checkouts as validate
 from lendhall.operators.registration import registrations
 from lendhall.plans.ordering import split_by_seq
 from lendhall.sources.snapshots import open_library
@@ -53,10 +53,12 @@ def resolve_genres(spark: SparkSession, data_dir: str, library_dir: str | None =
     return ledger.GENRE_NAMES.read(saved)
 
 
-def validate_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_checkouts(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
     """Tell which checkouts would succeed and why the others would not, changing nothing."""
     requests = requests_of_kind(spark, data_dir, "circulation_log", "checkout")
-    return validate(open_library(spark, data_dir), requests)
+    return lending.validate_checkouts(open_library(spark, library_dir or data_dir), requests)
 
 
 def checkout_books(

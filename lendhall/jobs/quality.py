@@ -41,10 +41,12 @@ def check_loan_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_loan_states(open_library(spark, data_dir))
 
 
-def suggest_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_authors(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
     """For requested names that would create an author, suggest the stored author who is meant."""
     requests = read_feed(spark, data_dir, "book_requests")
-    return duplicates.suggest_authors(open_library(spark, data_dir), requests)
+    return duplicates.suggest_authors(open_library(spark, library_dir or data_dir), requests)
 
 
 def similar_titles(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -41,16 +41,20 @@ def book_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.book_availability(open_library(spark, data_dir))
 
 
-def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_searches(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
     """Answer all recorded author, title and genre searches in one run."""
     searches = read_feed(spark, data_dir, "search_requests")
-    return search.answer_searches(open_library(spark, data_dir), searches)
+    return search.answer_searches(open_library(spark, library_dir or data_dir), searches)
 
 
-def desk_session_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def desk_session_answers(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
     """Count each search's matches in the catalogue as it stood when the search arrived."""
     return search.count_matches_on_arrival(
-        open_library(spark, data_dir),
+        open_library(spark, library_dir or data_dir),
         read_feed(spark, data_dir, "search_requests"),
         read_feed(spark, data_dir, "book_requests"),
     )

@@ -19,7 +19,7 @@ from lendhall.plans.scratch import materialize
 NEVER = 2**63 - 1
 
 MAX_FOLDED_QUEUE = 10_000
-BLOCK_SIZE = 250_000
+BLOCK_SIZE = 100_000
 
 
 def crowded_keys(claims: DataFrame, key: str) -> DataFrame | None:
@@ -90,11 +90,11 @@ def _walk_queues(claims: DataFrame, key: str) -> DataFrame:
         F.when(F.isnull("is_release"), F.col("seq")).alias("seq"),
     )
     steps = materialize(steps)
-    stops = _visited(steps.drop("seq"), last["events"] // BLOCK_SIZE + 1)
+    stops = _visited(steps.drop("seq"), last["events"])
     return steps.join(stops, "position", "left_semi").select("seq").dropna()
 
 
-def _visited(steps: DataFrame, blocks: int) -> DataFrame:
+def _visited(steps: DataFrame, last_position: int) -> DataFrame:
     """The positions that a walk from position 0 reaches by following ``next``, always forwards."""
 
     def block_of(name: str) -> Column:
@@ -127,8 +127,9 @@ def _visited(steps: DataFrame, blocks: int) -> DataFrame:
     jumps = materialize(jumps.withColumn("reached", F.col("position") == 0))
 
     # The walk enters each block at most once. Each pass doubles the number of jumps followed.
-    for _ in range((blocks - 1).bit_length()):
-        arrivals = jumps.where("reached").select(F.col("next").alias("position")).distinct()
+    leads_on = F.col("reached") & (F.col("next") <= last_position)
+    while not jumps.where(leads_on).isEmpty():
+        arrivals = jumps.where(leads_on).select(F.col("next").alias("position"))
         onward = jumps.select(F.col("position").alias("next"), F.col("next").alias("further"))
         doubled = mark(lookup(jumps, onward, "next"), arrivals, "arrived").select(
             "position",

@@ -81,6 +81,10 @@ class Snapshot:
         """The rows of a table that a job keeps; None before it is first saved."""
         return self.read(name) if name in self.tables else None
 
+    def paths(self, parts: Sequence[str]) -> list[str]:
+        """The full paths of a table's folders. Its own are kept relative, so the whole can move."""
+        return [f"{self.folder}/{part}" if part.startswith("tables/") else part for part in parts]
+
     def publish(
         self,
         label: str,
@@ -168,10 +172,10 @@ class Snapshot:
         return part
 
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+        return self.spark.read.schema(schema).parquet(*self.paths(parts))
 
     def _size(self, *parts: str) -> int:
-        return sum(Location(self.spark, f"{self.folder}/{part}").size() for part in parts)
+        return sum(Location(self.spark, path).size() for path in self.paths(parts))
 
 
 def _manifest(spark: SparkSession, folder: str, version: int) -> Location:
@@ -196,12 +200,27 @@ def open_snapshot(spark: SparkSession, folder: str, version: int | None = None)
     return Snapshot(spark, folder, version, tables=tables, **manifest)
 
 
+def _is_saved_folder(spark: SparkSession, folder: str | None) -> bool:
+    return folder is not None and Location(spark, f"{folder}/snapshots").exists()
+
+
 def resume(spark: SparkSession, folder: str, origin: str | None = None) -> Snapshot:
-    """The state to build on: the latest snapshot, else the tables in ``origin``, else empty ones."""
+    """The state to build on: the folder's latest snapshot, else the library in ``origin``.
+
+    The origin is only read. Its files serve until a table is rewritten, so they must stay in place.
+    """
     finished = versions(spark, folder)
     if finished:
         return open_snapshot(spark, folder, finished[-1])
-    return Snapshot(spark, folder, origin=origin and Location(spark, origin).absolute())
+    origin = origin and Location(spark, origin).absolute()
+    if not _is_saved_folder(spark, origin):
+        return Snapshot(spark, folder, origin=origin)
+    source = open_snapshot(spark, origin)
+    tables = {
+        name: replace(table, parts=source.paths(table.parts), patches=source.paths(table.patches))
+        for name, table in source.tables.items()
+    }
+    return replace(source, folder=folder, version=0, tables=tables)
 
 
 def open_library(
@@ -212,7 +231,7 @@ def open_library(
     Raises:
         IncompleteSnapshot: A save was begun in the folder but none finished.
     """
-    if version is not None or (folder and Location(spark, f"{folder}/snapshots").exists()):
+    if version is not None or _is_saved_folder(spark, folder):
         return open_snapshot(spark, folder, version).library
     return Library(spark, lambda name: read_table(spark, folder, name))
 
