@@ -120,8 +120,8 @@ def _best_unions(edges: DataFrame, readers: DataFrame, books: DataFrame, total:
         .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .count()
     )
-    ends = stack([readers.withColumnRenamed("degree", "out"), books.withColumnRenamed("degree", "in")])
-    volumes = ends.fillna(0).groupBy("community").agg(F.sum("out") / total, F.sum("in"))
+    ends = [readers.withColumnRenamed("degree", "out"), books.withColumnRenamed("degree", "in")]
+    volumes = stack(ends).fillna(0).groupBy("community").agg(F.sum("out") / total, F.sum("in"))
     for end in ("node", "parent"):
         between = lookup(between, volumes.toDF(end, f"{end}_out", f"{end}_in"), end, "inner")
     expected = F.col("node_out") * F.col("parent_in") + F.col("parent_out") * F.col("node_in")

@@ -19,10 +19,11 @@ QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 def monthly_reader_sketches(library: Library) -> DataFrame:
     """Per genre and month, the exact number of loans and a HyperLogLog sketch of their readers."""
     loans = library.borrowings.where(F.isnotnull("borrow_date") & F.isnotnull("reader_id"))
+    sketch = F.hll_sketch_agg("reader_id", SKETCH_BITS)
     return (
         with_genre(loans, library)
         .groupBy("genre_id", F.trunc("borrow_date", "month").alias("month"))
-        .agg(F.count("*").alias("loans"), F.hll_sketch_agg("reader_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("loans"), sketch.alias("sketch"))
     )
 
 
@@ -31,9 +32,9 @@ def active_readers(sketches: DataFrame) -> DataFrame:
 
     Longer periods are unions of the monthly sketches, so the loans are not read again.
     """
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(periods)))
         .groupBy("genre_id", "period")
         .agg(
             F.sum("loans").alias("loans"),
@@ -63,5 +64,5 @@ def busiest_authors(library: Library, share: float = 0.001) -> DataFrame:
     those counts up costs little more than sketching them would.
     """
     totals = lent_books(library).groupBy("author_id").agg(F.sum("loans").alias("loans"))
-    authors = materialize(library.authors.join(totals, "author_id").select("author_id", "name", "loans"))
+    authors = materialize(library.authors.select("author_id", "name").join(totals, "author_id"))
     return authors.where(F.col("loans") / authors.agg(F.sum("loans")).scalar() >= share)

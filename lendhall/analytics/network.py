@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
-from lendhall.plans.joins import lookup, mark
+from lendhall.plans.joins import lookup, mark, tiled_join
 from lendhall.plans.scratch import materialize
 
 # Iterations that are planned as one query. They share one shuffle of the edges per direction.
@@ -44,13 +44,14 @@ def books_borrowed_together(library: Library, min_shared: int = 3) -> DataFrame:
 
     is_quiet = _precedes(["degree", "reader_id"], ["bound", aside[0]])
     quiet = lookup(edges, books, "book_id", "inner").where(is_quiet)
+    quiet = materialize(quiet.drop("degree", "readers"))
     # Of two books, the first is the one whose readers are set aside from a lower rank on. Any
     # shared reader that this join does not count is therefore among those the first set aside.
     others = quiet.select("reader_id", "bound", aside[0], "book_id").toDF(
         "reader_id", "other_bound", "other_aside", "other_id"
     )
     candidates = (
-        quiet.join(others.hint("merge"), "reader_id")
+        tiled_join(quiet, others, ["reader_id"])
         .where(_precedes(["bound", aside[0], "book_id"], others.columns[1:]))
         .groupBy("book_id", "other_id", *aside)
         .agg(F.count("*").alias("shared"))

@@ -1,7 +1,8 @@
 """Entry points: each job takes a session and a data folder, and returns its result.
 
-``data_dir`` holds the request feeds as ``NAME.parquet``, and the five tables either likewise or as a
-saved library. A job that changes the library saves it in ``library_dir`` and continues from the
-latest snapshot there, so running it again applies nothing twice. Without an output folder, a job
-writes to a new one under ``spark.checkpoint.dir``.
+``data_dir`` holds the request feeds as ``NAME.parquet``, and the five tables either likewise or as
+a saved library. A job that changes the library saves it in ``library_dir`` and continues from the
+latest snapshot there, so running it again applies nothing twice. The outcomes that it returns are
+all those recorded in that folder. Without an output folder, a job writes to a new one under
+``spark.checkpoint.dir``.
 """

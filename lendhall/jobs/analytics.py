@@ -58,7 +58,9 @@ def book_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     return network.book_centrality(open_library(spark, data_dir), iterations)
 
 
-def reading_communities(spark: SparkSession, data_dir: str, start_by: str = "author_id") -> DataFrame:
+def reading_communities(
+    spark: SparkSession, data_dir: str, start_by: str = "author_id"
+) -> DataFrame:
     """Divide readers and books into communities that mostly borrow among themselves."""
     found = communities.find_communities(open_library(spark, data_dir), start_by)
     log.info("reading_communities: modularity %.3f", found.modularity)

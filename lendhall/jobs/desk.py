@@ -39,7 +39,9 @@ def _requested_names(spark: SparkSession, data_dir: str, column: str) -> DataFra
     return read_feed(spark, data_dir, "book_requests").select("seq", F.col(column).alias("name"))
 
 
-def resolve_authors(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
+def resolve_authors(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
     """Give each requested author name an id, creating the authors that are new."""
     names = _requested_names(spark, data_dir, "author_name")
     saved = ledger.post_author_names(saved_library(spark, data_dir, library_dir), names)

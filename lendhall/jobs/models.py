@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendhall.jobs.common import log, publish
 from lendhall.library import Library
 from lendhall.models import forecast, genres, loan_length, recommendations, segments
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun
 from lendhall.plans.scratch import scratch_scope
 from lendhall.sources.snapshots import open_library
 
@@ -30,7 +30,8 @@ def _run(
 ) -> DataFrame:
     with scratch_scope(spark):
         run = model(open_library(spark, data_dir))
-        saved = publish(spark, output_dir, name, {name: run.predictions, f"{name}_report": run.report})
+        tables = {name: run.predictions, f"{name}_report": run.report}
+        saved = publish(spark, output_dir, name, tables)
     if log.isEnabledFor(logging.INFO):
         for row in saved.read(f"{name}_report").collect():
             log.info("%s: %s", name, row.asDict())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhall.jobs.common import saved_library
-from lendhall.operators import audits, duplicates
+from lendhall.operators import audits, duplicates, titles
 from lendhall.plans.scratch import scratch_scope
 from lendhall.sources.snapshots import open_library
 from lendhall.sources.tables import read_feed
@@ -51,7 +51,7 @@ def suggest_authors(
 
 def similar_titles(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pair an author's titles that are probably one work in two spellings or editions."""
-    return duplicates.similar_titles(open_library(spark, data_dir), threshold)
+    return titles.similar_titles(open_library(spark, data_dir), threshold)
 
 
 def duplicate_reader_groups(spark: SparkSession, data_dir: str) -> DataFrame:

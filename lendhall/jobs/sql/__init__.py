@@ -18,5 +18,6 @@ def statement(name: str) -> str:
 
 def statements() -> dict[str, str]:
     """The statements of all jobs that have one."""
-    names = sorted(file.name[:-4] for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    file_names = sorted(file.name for file in files(__name__).iterdir())
+    names = [name.removesuffix(".sql") for name in file_names if name.endswith(".sql")]
     return {name: statement(name) for name in names}

@@ -29,7 +29,8 @@ book_rows AS (
         SELECT seq, table_name, left(isbn, 20) AS claim,
             claim IN (SELECT isbn FROM books) AS is_taken,
             CASE
-                WHEN length(rtrim(title, ' ')) > 200 OR length(rtrim(isbn, ' ')) > 20 THEN 'too_long'
+                WHEN length(rtrim(title, ' ')) > 200 OR length(rtrim(isbn, ' ')) > 20
+                    THEN 'too_long'
                 WHEN title IS NULL THEN 'not_null'
                 WHEN author_id IS NOT NULL AND author_id NOT IN (SELECT author_id FROM authors
                         UNION ALL SELECT row_id FROM author_rows WHERE status = 'ok')
@@ -76,4 +77,5 @@ UNION ALL FROM genre_rows
 UNION ALL FROM book_rows
 UNION ALL FROM reader_rows
 UNION ALL FROM loan_rows
-UNION ALL SELECT seq, table_name, 'malformed', NULL FROM import_rows ANTI JOIN last_ids USING (table_name)
+UNION ALL
+SELECT seq, table_name, 'malformed', NULL FROM import_rows ANTI JOIN last_ids USING (table_name)

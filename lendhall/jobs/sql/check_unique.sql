@@ -6,7 +6,8 @@ WITH cells(table_name, column_name, row_id, cell) AS (
     UNION ALL SELECT 'books', 'isbn', book_id, isbn FROM books
     UNION ALL SELECT 'readers', 'reader_id', reader_id, reader_id::VARCHAR FROM readers
     UNION ALL SELECT 'readers', 'email', reader_id, email FROM readers
-    UNION ALL SELECT 'borrowings', 'borrowing_id', borrowing_id, borrowing_id::VARCHAR FROM borrowings
+    UNION ALL
+    SELECT 'borrowings', 'borrowing_id', borrowing_id, borrowing_id::VARCHAR FROM borrowings
 )
 SELECT table_name, column_name, 'unique' AS rule, row_id
 FROM cells

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE borrow_date IS NOT NULL AND (NOT returned OR returned AND return_date >= borrow_date)
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(borrow_date), max(borrow_date), INTERVAL 1 DAY))::DATE AS on_date
+    SELECT unnest(generate_series(min(borrow_date), max(borrow_date), INTERVAL 1 DAY))::DATE
+        AS on_date
     FROM counted
 ),
 moves AS (

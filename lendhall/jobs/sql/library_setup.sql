@@ -9,8 +9,10 @@ WITH author_rows AS (
 ),
 genre_rows AS (
     SELECT genre_id AS row_id,
-        CASE WHEN length(rtrim(name, ' ')) > 50 THEN 'too_long' WHEN name IS NULL THEN 'not_null' END
-            AS refusal,
+        CASE
+            WHEN length(rtrim(name, ' ')) > 50 THEN 'too_long'
+            WHEN name IS NULL THEN 'not_null'
+        END AS refusal,
         coalesce(refusal, CASE
             WHEN genre_id > min(genre_id) OVER (PARTITION BY left(name, 50), refusal) THEN 'unique'
             ELSE 'ok'
@@ -27,7 +29,8 @@ book_rows AS (
     FROM (
         SELECT *,
             CASE
-                WHEN length(rtrim(title, ' ')) > 200 OR length(rtrim(isbn, ' ')) > 20 THEN 'too_long'
+                WHEN length(rtrim(title, ' ')) > 200 OR length(rtrim(isbn, ' ')) > 20
+                    THEN 'too_long'
                 WHEN title IS NULL THEN 'not_null'
                 WHEN author_id IS NOT NULL
                     AND author_id NOT IN (SELECT row_id FROM author_rows WHERE status = 'ok')

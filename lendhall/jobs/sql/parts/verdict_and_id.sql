@@ -4,7 +4,8 @@ SELECT seq, table_name, status,
 FROM (
     SELECT *,
         coalesce(refusal, CASE
-            WHEN claim IS NOT NULL AND (is_taken OR seq > min(seq) OVER (PARTITION BY claim, refusal))
+            WHEN claim IS NOT NULL
+                AND (is_taken OR seq > min(seq) OVER (PARTITION BY claim, refusal))
                 THEN 'unique'
             ELSE 'ok'
         END) AS status

@@ -18,5 +18,6 @@ SELECT seq,
         WHEN seq = created_at THEN 'created'
         ELSE 'existing'
     END AS status,
-    coalesce(new_id, (SELECT min(a.author_id) FROM authors a WHERE a.name = names.name)) AS author_id
+    coalesce(new_id, (SELECT min(a.author_id) FROM authors a WHERE a.name = names.name))
+        AS author_id
 FROM names LEFT JOIN created USING (name)

@@ -1,10 +1,12 @@
 WITH listed AS (
-    SELECT 'authors' AS table_name, author_id AS row_id, [name, birth_year::VARCHAR, country] AS texts
+    SELECT 'authors' AS table_name, author_id AS row_id,
+        [name, birth_year::VARCHAR, country] AS texts
     FROM authors
     UNION ALL SELECT 'genres', genre_id, [name] FROM genres
     UNION ALL
     SELECT 'books', book_id,
-        [title, author_id::VARCHAR, genre_id::VARCHAR, year_published::VARCHAR, pages::VARCHAR, isbn]
+        [title, author_id::VARCHAR, genre_id::VARCHAR, year_published::VARCHAR,
+            pages::VARCHAR, isbn]
     FROM books
     UNION ALL
     SELECT 'readers', reader_id, [full_name, email, phone, registration_date::VARCHAR] FROM readers

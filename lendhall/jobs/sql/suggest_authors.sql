@@ -3,7 +3,9 @@ WITH asked AS (
     FROM book_requests ANTI JOIN authors ON author_name = name
     WHERE author_name IS NOT NULL
 ),
-stored AS (SELECT author_id, regexp_replace(trim(lower(name), ' '), ' +', ' ', 'g') AS b FROM authors),
+stored AS (
+    SELECT author_id, regexp_replace(trim(lower(name), ' '), ' +', ' ', 'g') AS b FROM authors
+),
 -- DuckDB's edit distance counts bytes, so it only narrows down the pairs to be tried by code point.
 near AS MATERIALIZED (
     FROM asked JOIN stored ON abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 4

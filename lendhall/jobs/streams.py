@@ -11,10 +11,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendhall import ledger
-from lendhall.jobs.common import DEFAULT_RUN_DATE, saved_library
-from lendhall.operators.desk import DESK_FEEDS
+from lendhall.jobs.common import DEFAULT_RUN_DATE, output_folder
 from lendhall.operators.screening import is_ok
 from lendhall.schema import BOOKS, FEEDS
 from lendhall.sources.snapshots import Snapshot
@@ -22,8 +22,6 @@ from lendhall.sources.tables import read_feed
 from lendhall.streaming import figures, loan_pairs, traffic, visits
 from lendhall.streaming.feeds import FeedStream
 
-_ALL_DESK_FEEDS = "desk"
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -45,18 +43,31 @@ class StreamOptions:
 BACKFILL = StreamOptions()
 
 
+@dataclass(frozen=True)
+class _Feed:
+    schema: StructType
+    read_recorded: Callable[[SparkSession, str], DataFrame]
+
+
+_LOG, _NEW_BOOKS, _NEW_READERS = (
+    _Feed(FEEDS[name], partial(read_feed, name=name))
+    for name in ("circulation_log", "book_requests", "reader_requests")
+)
+_DESK = _Feed(figures.DESK_FEED, figures.read_desk_feed)
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,
     options: StreamOptions,
     name: str,
-    feed: str,
+    feed: _Feed,
     post: Callable[[Snapshot, DataFrame], Snapshot],
 ) -> Snapshot:
-    library_dir = saved_library(spark, data_dir, options.library_dir).folder
+    library_dir = output_folder(spark, options.library_dir, "library")
     stream = FeedStream(
         spark,
-        figures.DESK_FEED if feed == _ALL_DESK_FEEDS else FEEDS[feed],
+        feed.schema,
         post,
         feed_dir=options.feed_dir or f"{library_dir}/streams/{name}/feed",
         library_dir=library_dir,
@@ -65,18 +76,14 @@ def _run(
     )
     if options.feed_dir:
         return stream.catch_up(options.max_files)
-    if feed == _ALL_DESK_FEEDS:
-        recorded = figures.merge_feeds({f: read_feed(spark, data_dir, f) for f in DESK_FEEDS})
-    else:
-        recorded = read_feed(spark, data_dir, feed)
-    return stream.backfill(recorded, options.batches)
+    return stream.backfill(feed.read_recorded(spark, data_dir), options.batches)
 
 
 def stream_circulation(
     spark: SparkSession, data_dir: str, options: StreamOptions = BACKFILL
 ) -> DataFrame:
     """Keep the saved loans current with checkouts and returns, and return all loans."""
-    saved = _run(spark, data_dir, options, "circulation", "circulation_log", ledger.post_circulation)
+    saved = _run(spark, data_dir, options, "circulation", _LOG, ledger.post_circulation)
     return saved.library.borrowings
 
 
@@ -84,7 +91,7 @@ def stream_add_books(
     spark: SparkSession, data_dir: str, options: StreamOptions = BACKFILL
 ) -> DataFrame:
     """Catalogue books as they are requested, and list the books added."""
-    saved = _run(spark, data_dir, options, "books", "book_requests", ledger.post_books)
+    saved = _run(spark, data_dir, options, "books", _NEW_BOOKS, ledger.post_books)
     added = ledger.BOOKS.read(saved).where(is_ok())
     return added.select([column for column in BOOKS.columns if column != "isbn"])
 
@@ -97,7 +104,7 @@ def stream_add_readers(
 ) -> DataFrame:
     """Register readers as they are requested, and return all readers."""
     post = partial(ledger.post_readers, run_date=run_date)
-    return _run(spark, data_dir, options, "readers", "reader_requests", post).library.readers
+    return _run(spark, data_dir, options, "readers", _NEW_READERS, post).library.readers
 
 
 def stream_library_stats(
@@ -108,14 +115,14 @@ def stream_library_stats(
 ) -> DataFrame:
     """Serve all the desk's requests from one stream, publishing the headline figures each batch."""
     post = partial(figures.post_desk_batch, run_date=run_date)
-    return figures.current_figures(_run(spark, data_dir, options, "figures", _ALL_DESK_FEEDS, post))
+    return figures.current_figures(_run(spark, data_dir, options, "figures", _DESK, post))
 
 
 def stream_desk_traffic(
     spark: SparkSession, data_dir: str, options: StreamOptions = BACKFILL
 ) -> DataFrame:
     """Count requests per hour, and those for unknown books or readers, however late they come."""
-    saved = _run(spark, data_dir, options, "traffic", "circulation_log", traffic.post_traffic)
+    saved = _run(spark, data_dir, options, "traffic", _LOG, traffic.post_traffic)
     return saved.read(traffic.HOURS)
 
 
@@ -123,7 +130,7 @@ def stream_loan_pairs(
     spark: SparkSession, data_dir: str, options: StreamOptions = BACKFILL
 ) -> DataFrame:
     """Match checkout requests with their returns, and flag those kept beyond the loan period."""
-    saved = _run(spark, data_dir, options, "pairs", "circulation_log", loan_pairs.post_loan_pairs)
+    saved = _run(spark, data_dir, options, "pairs", _LOG, loan_pairs.post_loan_pairs)
     return loan_pairs.loan_pairs(saved)
 
 
@@ -131,5 +138,5 @@ def stream_reader_visits(
     spark: SparkSession, data_dir: str, options: StreamOptions = BACKFILL
 ) -> DataFrame:
     """Group each reader's checkout requests into visits, parted by pauses of over half an hour."""
-    saved = _run(spark, data_dir, options, "visits", "circulation_log", visits.post_visits)
+    saved = _run(spark, data_dir, options, "visits", _LOG, visits.post_visits)
     return saved.read(visits.VISITS)

@@ -171,7 +171,7 @@ def _unseen_of_each(
     snapshot: Snapshot, feeds: Mapping[Journal, DataFrame]
 ) -> list[DataFrame] | None:
     """The unseen requests of several feeds; None if there is nothing to publish for any."""
-    fresh = for_each(snapshot.spark, feeds, lambda journal: journal.unseen(snapshot, feeds[journal]))
+    fresh = for_each(snapshot.spark, feeds, lambda each: each.unseen(snapshot, feeds[each]))
     if all(requests is None for requests in fresh.values()):
         return None
     return [feeds[journal].limit(0) if new is None else new for journal, new in fresh.items()]
@@ -208,7 +208,8 @@ def post_view(
         if fresh is None:
             return snapshot
         fresh = once(fresh)
-        return snapshot.publish(journal.table, {**update(snapshot, fresh), **journal.entries(fresh)})
+        writes = {**update(snapshot, fresh), **journal.entries(fresh)}
+        return snapshot.publish(journal.table, writes)
 
 
 def post_author_counts(

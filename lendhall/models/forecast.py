@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendhall.analytics.demand import with_genre
 from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun
 from lendhall.plans.scratch import materialize
 
 YEAR = 365.25

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun, collect_genres, size_class
 from lendhall.plans.joins import lookup, mark
 from lendhall.plans.scratch import materialize
 
@@ -20,11 +20,6 @@ HELD_OUT_ONE_IN = 5
 PRIOR_BOOKS = 5.0
 
 
-def size_class(pages: Column) -> Column:
-    """Book lengths in classes that each span about 19%; null if the length is not positive."""
-    return F.floor(F.log2(pages) * 4)
-
-
 def predict_genres(library: Library) -> ModelRun:
     """Predict every book's genre from the labelled books that are not held out.
 
@@ -39,7 +34,7 @@ def predict_genres(library: Library) -> ModelRun:
         _features().alias("features"),
     )
     training = books.where(F.isnotnull("known_genre_id") & ~F.col("held_out"))
-    sizes = dict(sorted(training.groupBy("known_genre_id").count().collect()))
+    sizes = dict(collect_genres(training.groupBy("known_genre_id").count()))
     commonest = F.lit(max(sizes, key=sizes.get, default=None)).cast("bigint")
 
     if sizes:
@@ -64,7 +59,7 @@ def _features() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"([\p{L}\p{M}]+)"))
     facts = {
         "author": F.col("author_id"),
-        "size": size_class(F.col("pages")),
+        "size": size_class(),
         "decade": F.floor(F.col("year_published") / 10),
     }
     return F.array_union(
@@ -81,10 +76,12 @@ def _evidence(training: DataFrame, priors: dict[int, float]) -> DataFrame:
         .pivot("known_genre_id", list(priors))
         .count()
     )
-    weights = (
-        F.log1p(F.col(f"`{genre}`") / (PRIOR_BOOKS * prior)) for genre, prior in priors.items()
+    weights = F.zip_with(
+        F.array(*(f"`{genre}`" for genre in priors)),
+        F.lit(list(priors.values())),
+        lambda books, prior: F.log1p(F.coalesce(books, F.lit(0)) / (prior * PRIOR_BOOKS)),
     )
-    return counts.fillna(0).select("feature", F.array(*weights).cast("array<float>").alias("weights"))
+    return counts.select("feature", weights.cast("array<float>").alias("weights"))
 
 
 def _classify(books: DataFrame, evidence: DataFrame, priors: dict[int, float]) -> DataFrame:

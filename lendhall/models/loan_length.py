@@ -1,9 +1,9 @@
 """Predicting at checkout how long a book will be out.
 
 The logarithm of a loan's length is modelled as a sum of effects: of the book's length, of its
-genre, of the month, and of the reader's own pace. Each effect is a table of shrunken mean residuals,
-so the model holds any number of readers, and an unseen value simply has no effect. A mean of
-logarithms lies near the median, which is what keeps the absolute error low.
+genre, of the month, and of the reader's own pace. Each effect is a table of shrunken mean
+residuals, so the model holds any number of readers, and an unseen value simply has no effect. A
+mean of logarithms lies near the median, which is what keeps the absolute error low.
 """
 
 from datetime import date
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from lendhall.functions.loans import loan_days
 from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
-from lendhall.models.genres import size_class
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun, size_class
 from lendhall.plans.joins import lookup
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
@@ -29,7 +28,7 @@ def predict_loan_length(library: Library, cutoff: date) -> ModelRun:
 
     The report compares the mean absolute error with that of always predicting the median length.
     """
-    books = library.books.select("book_id", "genre_id", size_class(F.col("pages")).alias("size_class"))
+    books = library.books.select("book_id", "genre_id", size_class())
 
     def described(loans: DataFrame) -> DataFrame:
         return lookup(loans, books, "book_id").withColumn("month", F.month("borrow_date"))
@@ -59,7 +58,9 @@ def predict_loan_length(library: Library, cutoff: date) -> ModelRun:
 
     days = F.when(F.col("fit") < 0, 0.0).otherwise(F.expm1("fit"))
     upcoming = fitted(described(loans.where(F.col("borrow_date") >= F.lit(cutoff))))
-    predictions = materialize(upcoming.select("borrowing_id", "actual_days", days.alias("predicted_days")))
+    predictions = materialize(
+        upcoming.select("borrowing_id", "actual_days", days.alias("predicted_days"))
+    )
     report = predictions.agg(
         F.count("actual_days").alias("scored_loans"),
         F.avg(F.abs(F.col("actual_days") - F.col("predicted_days"))).alias("model_error"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup, mark
 from lendhall.plans.ordering import assign_ids

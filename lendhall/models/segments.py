@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendhall.analytics.demand import with_genre
 from lendhall.library import Library
-from lendhall.models.result import ModelRun
+from lendhall.models.common import ModelRun, collect_genres
 from lendhall.plans.joins import lookup
 from lendhall.plans.scratch import materialize
 
@@ -41,7 +41,7 @@ def reader_segments(library: Library, segments: int = 8, seed: int = 1) -> Model
 
     The report has each segment's size and mean profile, as a map from genre id to share.
     """
-    genre_ids = sorted(row.genre_id for row in library.keys("genres").collect())
+    genre_ids = [row.genre_id for row in collect_genres(library.keys("genres"))]
     profiles = materialize(reader_profiles(library, genre_ids))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
@@ -65,4 +65,5 @@ def reader_segments(library: Library, segments: int = 8, seed: int = 1) -> Model
         "reader_id", "loans", "segment", distance.alias("distance")
     )
     mean_profile = F.map_from_arrays(F.lit(genre_ids).cast("array<bigint>"), "centre")
-    return ModelRun(members, centres.select("segment", "readers", mean_profile.alias("mean_profile")))
+    report = centres.select("segment", "readers", mean_profile.alias("mean_profile"))
+    return ModelRun(members, report)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.text import cut_to, too_long
@@ -75,7 +75,7 @@ def _screen_texts(requests: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     status = F.when(too_long(limits), "too_long")
     for column in limits:
         status = status.when(F.isnull(column), "not_null")
-    stored_form: dict[str, Column] = {
+    stored_form = {
         column: F.when(is_ok(), cut).otherwise(F.col(column))
         for column, cut in cut_to(limits).items()
     }
@@ -124,11 +124,12 @@ def add_books(library: Library, requests: DataFrame) -> Change:
     """
     library = library.edited({}, library.last_ids("authors", "genres", "books"))
     screened = screen_book_requests(requests)
+    counter = F.when(is_ok(), "books")
     authors, genres, (numbered, last_book_id) = together(
         library.spark,
         lambda: find_or_create(library, AUTHORS, screened, "author_name"),
         lambda: find_or_create(library, GENRES, screened, "genre_name"),
-        lambda: assign_ids(screened, "book_id", F.when(is_ok(), "books"), library.last_ids("books")),
+        lambda: assign_ids(screened, "book_id", counter, library.last_ids("books")),
     )
     books = lookup(numbered.where(is_ok()), authors.ids_by("author_name"), "author_name")
     books = lookup(books, genres.ids_by("genre_name"), "genre_name")

@@ -1,12 +1,10 @@
-"""Records that stand for the same author, work or reader although exact matching parts them."""
-
-import math
+"""Records that stand for the same author or reader although exact matching parts them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.numbers import or_zero
-from lendhall.functions.similarity import deletion_keys, jaccard, minhash_bands, trigrams
+from lendhall.functions.similarity import deletion_keys
 from lendhall.functions.text import tidy
 from lendhall.library import Change, Library, Merge
 from lendhall.operators.reports import with_book_count
@@ -18,9 +16,6 @@ from lendhall.plans.scratch import materialize
 # The digits of the number that the desk enters when a reader gives none.
 PLACEHOLDER_PHONE = "9990000000000"
 
-# Minimum hashes per band: enough that titles which only share a word or two rarely meet.
-BAND_ROWS = 6
-
 
 def suggest_authors(library: Library, book_requests: DataFrame) -> DataFrame:
     """For each requested name that is not stored, the stored authors who are probably meant.
@@ -133,38 +128,3 @@ def duplicate_reader_groups(library: Library) -> DataFrame:
     return lookup(members, sizes, "group_id").select(
         "reader_id", "group_id", (or_zero("followers") + 1).alias("group_size")
     )
-
-
-def similar_titles(library: Library, threshold: float = 0.8, miss_rate: float = 0.005) -> DataFrame:
-    """Pairs of one author's works whose titles have a trigram Jaccard index of ``threshold``.
-
-    A work is the books with one author and tidy title, named by the lowest ``book_id``. Works meet
-    only where a MinHash band agrees, so an author with very many titles spreads over very many
-    buckets. Each reported similarity is exact. A pair right at the threshold is missed with
-    probability ``miss_rate``, and a closer one far less often.
-    """
-    if not (0 < threshold < 1 and 0 < miss_rate < 1):
-        raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**BAND_ROWS)))
-    works = materialize(
-        library.books.where(F.isnotnull("author_id"))
-        .groupBy("author_id", tidy("title").alias("title"))
-        .agg(F.min("book_id").alias("book_id"))
-        .where(F.char_length("title") >= 3)
-    )
-    keys = F.explode(minhash_bands(trigrams(F.col("title")), bands, BAND_ROWS))
-    members = works.select("book_id", "author_id", keys.alias("key")).select(
-        "book_id", F.xxhash64("author_id", "key").alias("bucket")
-    )
-    candidates = (
-        members.toDF("book_a", "bucket")
-        .join(members.toDF("book_b", "bucket").hint("merge"), "bucket")
-        .where(F.col("book_a") < F.col("book_b"))
-        .select("book_a", "book_b")
-        .distinct()
-    )
-    pairs = lookup(candidates, works.toDF("author_id", "title_a", "book_a"), "book_a", "inner")
-    pairs = lookup(pairs, works.toDF("author_id", "title_b", "book_b"), ["author_id", "book_b"], "inner")
-    similarity = jaccard(trigrams(F.col("title_a")), trigrams(F.col("title_b")))
-    scored = pairs.select("book_a", "book_b", "author_id", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)

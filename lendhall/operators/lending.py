@@ -85,7 +85,8 @@ def return_loans(library: Library, requests: DataFrame, run_date: date | None =
     """
     requests = requests.select("seq", "borrowing_id")
     firsts = requests.groupBy("borrowing_id").agg(F.min("seq").alias("closed_at"))
-    named = library.borrowings.join(firsts, "borrowing_id").withColumns(
+    loans = narrowed(library.borrowings, requests, "borrowing_id")
+    named = loans.join(firsts, "borrowing_id").withColumns(
         {
             "closed_at": F.when(is_open(), F.col("closed_at")),
             "return_date": F.when(is_open(), run_day(run_date)).otherwise(F.col("return_date")),

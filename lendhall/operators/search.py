@@ -107,8 +107,9 @@ def count_matches_on_arrival(
     search is never paired with each book that it counts.
     """
     stored = lookup(library.books, library.keys("authors"), "author_id", "left_semi")
+    per_author = library.books.groupBy("author_id").count()
     stored_texts = {
-        "author": library.books.groupBy("author_id").count().join(author_names(library), "author_id"),
+        "author": per_author.join(author_names(library), "author_id"),
         "title": stored.groupBy("title").count(),
         "genre": stored.groupBy("genre_id").count().join(genre_names(library), "genre_id"),
     }
@@ -134,7 +135,7 @@ def count_matches_on_arrival(
 
 
 def _hits(rows: DataFrame, searches: DataFrame, kind: str) -> DataFrame:
-    """``rows`` with the ``kind`` and each ``term`` that their column of that kind's name matches."""
+    """``rows`` with ``kind`` and each ``term`` that matches their column named after the kind."""
     terms = searches.where(F.col("kind") == kind).select("kind", "term").dropna().distinct()
     if kind == "genre":
         return rows.join(terms, F.col("genre") == F.col("term"))

@@ -22,9 +22,9 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     Input and result have the columns ``node`` and ``parent``, with ``parent`` below ``node``. The
     lowest node of a component has no row.
     """
-    links = materialize(_contract_batches(links))
+    links = materialize(_flatten_batches(links))
     while not _is_flat(links):
-        links = materialize(_contract_batches(_small_star(_large_star(links))))
+        links = materialize(_flatten_batches(_small_star(_large_star(links))))
     return links
 
 
@@ -51,10 +51,10 @@ def _is_flat(links: DataFrame) -> bool:
     return uses.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _flatten_batches(links: DataFrame) -> DataFrame:
     """Flatten the links within each Arrow batch: a combiner that saves passes without a shuffle."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)
             root, ends = np.arange(len(ids)), ends.reshape(-1, 2)
@@ -67,4 +67,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             moved = root != np.arange(len(ids))
             yield pd.DataFrame({"node": ids[moved], "parent": ids[root[moved]]})
 
-    return links.select("node", "parent").mapInPandas(contract, "node bigint, parent bigint")
+    return links.select("node", "parent").mapInPandas(flatten, "node bigint, parent bigint")

@@ -1,10 +1,13 @@
-"""Many-to-one joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a tiled join, about this many rows of one side meet each row of the other.
+TILE_ROWS = 500
+
 
 def lookup(
     rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -39,13 +42,31 @@ def mark(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.isnotnull(flag))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join that spreads each key's pairs over as many tasks as they need.
+
+    Adaptive execution only sees the size of a join's input, while the work here is in its output.
+    A large key's left rows are dealt into tiles, and its right rows are copied to each tile.
+    """
+    sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
+    large = sizes.where(F.col("_tiles") > 1)
+    tiles = F.coalesce("_tiles", F.lit(1))
+    dealt = lookup(left, large, on).withColumn("_tiles", F.pmod(F.xxhash64(*left.columns), tiles))
+    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    copied = lookup(right, large, on).withColumn("_tiles", each_tile)
+    return dealt.join(copied.hint("merge"), [*on, "_tiles"]).drop("_tiles")
+
+
 def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     """The rows of ``table`` whose key some request names.
 
-    The keys of a small batch are broadcast, so a large table is scanned but not shuffled.
+    The keys of a small batch are broadcast, so a large table is scanned but not shuffled. Written
+    as a filter, the test also moves below any joins that ``table`` is made of.
     """
-    keys = requests.select(on)
-    return lookup(table, keys if _fits_broadcast(keys) else keys.distinct(), on, "left_semi")
+    keys = requests.select(on).dropna()
+    if not _fits_broadcast(keys):
+        keys = keys.distinct()
+    return table.where(F.isnotnull(on) & _identity(on).isin(keys.select(_identity(on))))
 
 
 def narrowed(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:

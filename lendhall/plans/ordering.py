@@ -55,9 +55,9 @@ def assign_ids(
         shifts[name][slice_number] = issued[name] + 1 - first_place
         issued[name] += size
 
-    shift = F.coalesce(
-        *(F.when(F.col("_counter") == name, F.get(F.lit(shifts[name]), "_slice")) for name in shifts)
-    )
+    shift = F.lit(None)
+    for name, by_slice in shifts.items():
+        shift = F.when(F.col("_counter") == name, F.get(F.lit(by_slice), "_slice")).otherwise(shift)
     numbered = placed.withColumn(id_column, F.col("_place") + shift)
     return numbered.drop("_counter", "_slice", "_place"), issued
 

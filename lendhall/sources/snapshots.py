@@ -32,8 +32,9 @@ from lendhall.sources.tables import read_table
 
 # A table's appended folders, or its patches, are combined when there are more than this many.
 MAX_FOLDERS = 16
-# Patches that are due to be combined go into the table itself if they exceed this share of it.
-MAX_PATCH_SHARE = 0.1
+# Patches are folded into their table once they exceed both this size and this share of it.
+MAX_PATCH_BYTES = 64 * 2**20
+MAX_PATCH_SHARE = 0.05
 
 
 class IncompleteSnapshot(Exception):
@@ -142,11 +143,12 @@ class Snapshot:
         )
         table = self.tables[name]
         table = replace(table, patches=[*table.patches, self._write(name, patch)], key=edit.key)
-        if len(table.patches) <= MAX_FOLDERS:
-            return table
-        if self._size(*table.patches) > MAX_PATCH_SHARE * self._size(*table.parts):
+        size = self._size(*table.patches)
+        if size > MAX_PATCH_BYTES and size > MAX_PATCH_SHARE * self._size(*table.parts):
             return self._save_whole(name, self._rows(table))
-        return replace(table, patches=[self._write(name, self._latest_patches(table))])
+        if len(table.patches) > MAX_FOLDERS:
+            return replace(table, patches=[self._write(name, self._latest_patches(table))])
+        return table
 
     def _rows(self, table: SavedTable) -> DataFrame:
         rows = self._scan(table.schema, table.parts)
@@ -238,5 +240,5 @@ def open_library(
 
 def save_library(library: Library, folder: str) -> Snapshot:
     """Write all five tables and their last issued ids as the next snapshot of ``folder``."""
-    tables = {name: library.table(name) for name in TABLES}
+    tables = for_each(library.spark, TABLES, library.table)
     return resume(library.spark, folder).publish("save", tables, library.last_ids(*TABLES))

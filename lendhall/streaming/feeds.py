@@ -63,15 +63,16 @@ class FeedStream:
 
     def catch_up(self, max_files: int | None = None) -> Snapshot:
         """Post all files that have arrived, and return the state after them."""
-        query = self.start(max_files=max_files)
-        query.awaitTermination()
-        if any(progress.numInputRows for progress in query.recentProgress):
-            return self.snapshot()
+        before = self.snapshot()
+        self.start(max_files=max_files).awaitTermination()
+        after = self.snapshot()
+        if after.version > before.version:
+            return after
         # On a first run, an empty batch creates the job's tables. Later it changes nothing.
-        return self.post(self.snapshot(), empty(self.spark, self.schema))
+        return self.post(after, empty(self.spark, self.schema))
 
     def backfill(self, recorded: DataFrame, batches: int) -> Snapshot:
-        """Deliver a recorded feed to the feed folder in ``seq`` order, catching up after each part."""
+        """Deliver a recorded feed to the feed folder in parts, catching up after each."""
         for part in split_by_seq(recorded, batches):
             part.write.mode("append").parquet(self.feed_dir)
             snapshot = self.catch_up()

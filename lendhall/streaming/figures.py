@@ -1,9 +1,8 @@
 """Live headline figures from one stream of new readers, new books, checkouts and returns."""
 
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhall.ledger import Writes, post_desk_session
@@ -15,6 +14,7 @@ from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import conform, stack
 from lendhall.schema import FEEDS, TEXT, columns
 from lendhall.sources.snapshots import Snapshot
+from lendhall.sources.tables import read_feed
 
 TOTALS = "library_totals"
 
@@ -22,9 +22,10 @@ TOTALS = "library_totals"
 DESK_FEED = columns(feed=TEXT, **{f.name: f.dataType for feed in DESK_FEEDS for f in FEEDS[feed]})
 
 
-def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The desk's feeds as rows of ``DESK_FEED``."""
-    return conform(stack(feeds[f].withColumn("feed", F.lit(f)) for f in DESK_FEEDS), DESK_FEED)
+def read_desk_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The three recorded feeds of a folder as rows of ``DESK_FEED``."""
+    feeds = (read_feed(spark, folder, feed).withColumn("feed", F.lit(feed)) for feed in DESK_FEEDS)
+    return conform(stack(feeds), DESK_FEED)
 
 
 def _totals(snapshot: Snapshot) -> DataFrame:
@@ -38,9 +39,9 @@ def post_desk_batch(snapshot: Snapshot, batch: DataFrame, run_date: date | None
     def new_totals(session: DeskSession) -> Writes:
         added = {name: e.rows for name, e in session.edits.items() if isinstance(e, Append)}
         served = session.changes["circulation_log"].outcomes.where(is_ok())
-        balance = F.count_if(is_checkout()) - F.count_if(is_return())
+        balance = served.agg(F.count_if(is_checkout()) - F.count_if(is_return())).toDF("borrowed")
         growth = library_totals(Library.of(snapshot.spark, **added))
-        return {TOTALS: add_totals(_totals(snapshot), growth, served.agg(balance.alias("borrowed")))}
+        return {TOTALS: add_totals(_totals(snapshot), growth, balance)}
 
     feeds = {f: batch.where(F.col("feed") == f).select(FEEDS[f].fieldNames()) for f in DESK_FEEDS}
     return post_desk_session(snapshot, feeds, run_date, new_totals, label=TOTALS)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import interval
@@ -29,33 +29,54 @@ def post_loan_pairs(snapshot: Snapshot, log: DataFrame) -> Snapshot:
 
 def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
     """Match the new checkouts against all returns, and the new returns against the saved pairs."""
-    new_checkouts, new_returns = requests.where(is_checkout()), requests.where(is_return())
-    events = [new_checkouts.withColumn("is_new", F.lit(True)), new_returns]
-    if (pairs := snapshot.get(PAIRS)) is not None:
-        waiting = named_by(pairs, new_returns, LOAN).withColumnRenamed("checkout_time", "desk_time")
-        events.append(waiting.withColumn("kind", F.lit("checkout")))
-        events.append(named_by(MATCHED.read(snapshot).where(is_return()), new_checkouts, LOAN))
-
-    # Going back in time, the earliest return seen so far is the first one after each checkout.
-    latest_first = [F.desc("desk_time"), F.desc("kind"), "seq"]
-    return_time = F.when(is_return(), F.col("desk_time"))
-    matched = running(stack(events), "found", F.min, return_time, [LOAN], latest_first)
-    earliest = F.least("found", "return_time") if pairs is not None else F.col("found")
-    is_changed = ~earliest.eqNullSafe(F.col("return_time")) if pairs is not None else F.lit(False)
-    changed = matched.where(is_checkout() & (F.col("is_new") | is_changed)).select(
-        "seq", LOAN, F.col("desk_time").alias("checkout_time"), earliest.alias("return_time")
+    new_returns = requests.where(is_return())
+    new_pairs = requests.where(is_checkout()).select(
+        "seq",
+        LOAN,
+        F.col("desk_time").alias("checkout_time"),
+        F.lit(None).cast("timestamp_ntz").alias("return_time"),
+        F.lit(True).alias("is_new"),
+    )
+    pairs, returns = new_pairs, new_returns
+    if (saved := snapshot.get(PAIRS)) is not None:
+        earlier_returns = MATCHED.read(snapshot).where(is_return())
+        pairs = stack([new_pairs, named_by(saved, new_returns, LOAN)])
+        returns = stack([new_returns, named_by(earlier_returns, new_pairs, LOAN)])
+
+    earliest = F.least("found", "return_time")
+    changed = (
+        _with_next_return(pairs, returns)
+        .where(F.col("is_new") | ~F.equal_null(earliest, "return_time"))
+        .select("seq", LOAN, "checkout_time", earliest.alias("return_time"))
     )
     times = stack([snapshot.get(CLOCK), requests.select("desk_time")])
     return {PAIRS: Merge(["seq"], changed), CLOCK: times.agg(F.max("desk_time").alias("desk_time"))}
 
 
+def _with_next_return(pairs: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add ``found``, the time of the loan's first return at or after the checkout.
+
+    Going back in time, that is the earliest return seen so far. A loan id with very many checkouts
+    and returns thus costs a sort and not their product.
+    """
+    events = stack(
+        [
+            pairs.withColumn("time", F.col("checkout_time")),
+            returns.select("seq", LOAN, "desk_time", F.col("desk_time").alias("time")),
+        ]
+    )
+    order = [F.desc("time"), F.asc_nulls_last("desk_time"), "seq"]
+    matched = running(events, "found", F.min, F.col("desk_time"), [LOAN], order)
+    return matched.where(F.isnotnull("checkout_time"))
+
+
 def loan_pairs(snapshot: Snapshot, period: timedelta = LOAN_PERIOD) -> DataFrame:
     """Each checkout request, its first return within ``period``, and the ``outcome``.
 
     That is ``returned``; else ``kept`` once the feed has moved past the period; else ``pending``.
     It is judged on reading, so no saved row has to be rewritten as time passes.
     """
-    due: Column = F.col("checkout_time") + interval(period)
+    due = F.col("checkout_time") + interval(period)
     in_time = F.col("return_time") <= due
     outcome = (
         F.when(in_time, "returned")

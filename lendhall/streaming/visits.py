@@ -1,8 +1,8 @@
 """Grouping each reader's checkout requests into visits to the desk.
 
-Time is cut into slots as long as the pause that ends a visit. A reader's requests in one slot always
-share a visit, so they are reduced to one span per slot before anything is grouped by reader. The
-window over a reader's spans is then bounded by the calendar, however many requests they make.
+Time is cut into slots as long as the pause that ends a visit. A reader's requests in one slot
+always share a visit, so they are reduced to one span per slot before anything is grouped by reader.
+The window over a reader's spans is then bounded by the calendar, however many requests they make.
 """
 
 from datetime import timedelta
@@ -62,8 +62,9 @@ def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
     if (earlier := GROUPED.read(snapshot)) is not None:
         since = touched.agg(F.min("first_time")).scalar()
         requests = stack([requests, earlier.where(F.col("desk_time") >= since)])
+    slotted = requests.withColumn("slot", _slot("desk_time"))
     visits = (
-        lookup(requests.withColumn("slot", _slot("desk_time")), slots, ["reader_id", "slot"], "inner")
+        lookup(slotted, slots, ["reader_id", "slot"], "inner")
         .groupBy("reader_id", F.col("visit").alias("first_time"))
         .agg(
             F.max("desk_time").alias("last_time"),

@@ -8,25 +8,20 @@ from datetime import date, datetime, timedelta
 
 BIG = 2**40
 
-NAMES = [
-    "Вёлма Тар", "вёлма тар", " Вёлма  Тар ", "Велма Тар", "Вёлма Та", "Ёлма Тар", "Вёлма Тар",
-    "O'Neil", "", " ", "📖", "я" * 100, "я" * 100 + "  ", "я" * 101, None,
-]
-TITLES = [
-    "Степной ворон", "те\nор", "теор", "те📖ор", "100%", "100% шум", "a_b", "a\\b", "", "Ёж", "еж",
-    "ы" * 200 + " ", "ы" * 200 + "\t", None,
-]
+SPELLINGS = ["Вёлма Тар", "вёлма тар", " Вёлма  Тар ", "Велма Тар", "Вёлма Та", "Ве\u0308лма Тар"]
+NAMES = [*SPELLINGS, "Ёлма Тар", "O'Neil", "", " ", "📖", "я" * 100, "я" * 100 + "  ", "я" * 101]
+NAMES += [None]
+TITLES = ["Степной ворон", "те\nор", "теор", "те📖ор", "100%", "100% шум", "a_b", "a\\b", ""]
+TITLES += ["Ёж", "еж", "ы" * 200 + " ", "ы" * 200 + "\t", None]
 GENRES = ["Вельдания", "вельдания", "Сага", "Сага ", "", "ж" * 50, "ж" * 50 + " ", "ж" * 51]
-EMAILS = [f"r{n}@example.org" for n in range(12)] + [
-    "R1@example.org", " r2@example.org ", "", "e" * 100, "e" * 100 + " ", "e" * 101, None, None,
-]
-PHONES = ["+1 (555) 01", "155501", "155502", "+9990000000000", "", "n/a", "5" * 21, None, None, None]
+EMAILS = [f"r{n}@example.org" for n in range(12)] + ["R1@example.org", " r2@example.org ", ""]
+EMAILS += ["e" * 100, "e" * 100 + " ", "e" * 101, None, None]
+PHONES = ["+1 (555) 01", "155501", "155502", "+9990000000000", "", "n/a", "5" * 21] + [None] * 3
 ISBNS = ["1", "2", "3", "", "9" * 20, "9" * 20 + " ", "9" * 21] + [None] * 12
-TERMS = [
-    "", "%", "_", "___", "\\", "\\\\", "\\_", "100\\", "100\\%", "\\b", "a_b", "те_%ор", "ВЁЛ", "ёлма т",
-    "тар ", "'", "📖", "е📖", "яя", "ыыыыы", "Сага", "Вельдания", "о%о%о", "нет", None,
-]
-DATE_TEXTS = ["2024-02-29", "2020-01-05", "2021-07-09", "2023-02-29", "2024-1-5", "2024-01-05\n", "", None]
+TERMS = ["", "%", "_", "___", "\\", "\\\\", "\\_", "100\\", "100\\%", "\\b", "a_b", "те_%ор", "ВЁЛ"]
+TERMS += ["ёлма т", "тар ", "'", "📖", "е📖", "яя", "ыыыыы", "Сага", "Вельдания", "о%о%о", None]
+DATE_TEXTS = ["2024-02-29", "2020-01-05", "2021-07-09"]
+DATE_TEXTS += ["2023-02-29", "2024-1-5", "2024-01-05\n", "", None]
 SCRIPT_COLUMNS = {
     "authors": ["name", "birth_year", "country"],
     "genres": ["name"],
@@ -115,7 +110,8 @@ def odd_tables(seed: int) -> dict[str, list]:
             **{c: pick(DATE_TEXTS) for c in ("registration_date", "borrow_date", "return_date")},
         }
         given = [column for column in (*values, None) if rng.random() < 0.8]
-        return {**values, "seq": seq, "table_name": table, "given_columns": pick([given] * 9 + [None])}
+        given = pick([given] * 9 + [None])
+        return {**values, "seq": seq, "table_name": table, "given_columns": given}
 
     searches = [(kind, term) for kind in ("author", "title", "genre") for term in TERMS]
     searches += [*rng.choices(searches, k=20), ("isbn", "1"), (None, "")]

@@ -1,6 +1,5 @@
 """A library in plain dicts that serves one request at a time: the yardstick for the batch jobs."""
 
-import re
 from datetime import date
 
 from lendhall.schema import RUN_DATE, TABLES, UNKNOWN_COUNTRY
@@ -52,8 +51,8 @@ class OneByOne:
         for name, text in given.items():
             if name.endswith("_date") and text is not None:
                 try:
-                    given[name] = date(*map(int, re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)", text).groups()))
-                except (AttributeError, ValueError):
+                    given[name] = date.fromisoformat(text)
+                except ValueError:
                     return "malformed", None
         return self.insert(script_row["table_name"], given)
 

@@ -53,7 +53,8 @@ def test_a_replay_with_crowded_books_and_no_broadcasts(
 def test_removals(spark, data_dir, library_dir):
     tables = read_folder(data_dir)
     model = OneByOne(tables, TODAY)
-    expected = [(r["seq"], r["kind"], *model.remove(r)) for r in in_order(tables["delete_requests"])]
+    requests = in_order(tables["delete_requests"])
+    expected = [(request["seq"], request["kind"], *model.remove(request)) for request in requests]
     assert_same_rows(removals.apply_removals(spark, data_dir, library_dir), expected)
     assert_same_library(open_library(spark, library_dir), model)
 

@@ -10,7 +10,7 @@ import pytest
 from lendhall.analytics.communities import find_communities
 from lendhall.analytics.network import book_centrality, books_borrowed_together
 from lendhall.jobs import analytics, quality
-from lendhall.operators.duplicates import similar_titles
+from lendhall.operators.titles import similar_titles
 from tests.support import assert_same_rows, library_of, run_sql, sample_data, tuples
 
 
@@ -98,13 +98,26 @@ def test_similar_titles_near_the_threshold(spark):
     titles = []
     for length in [*range(6, 60), 2600] * 4:
         title = "".join(rng.choices("абвгдежзиклмнопр 📖\n", k=length))
-        titles += [title, title.upper(), title + "".join(rng.choices("xyzuvw", k=(length - 2) // 4))]
+        ending = "".join(rng.choices("xyzuvw", k=(length - 2) // 4))
+        titles += [title, title.upper(), title + ending]
     books = [(book_id, title, 1) for book_id, title in enumerate(titles)]
     expected = similar_by_brute_force(books)
     assert len(expected) > 150
     assert_nearly_all_found(tuples(similar_titles(library_of(spark, books=books))), expected)
 
 
+def test_a_crowded_series_loses_no_pair_that_plain_buckets_find(spark, monkeypatch):
+    rng = random.Random(7)
+    parts = ["".join(rng.choices("абвгдежзик", k=rng.randrange(1, 9))) for _ in range(150)]
+    books = [(n, f"Полное собрание сочинений: {part}", 1) for n, part in enumerate(parts)]
+    library = library_of(spark, books=books)
+    monkeypatch.setattr("lendhall.plans.joins.TILE_ROWS", 5)
+    found = tuples(similar_titles(library))
+    assert_nearly_all_found(found, similar_by_brute_force(books))
+    monkeypatch.setattr("lendhall.operators.titles.MAX_PLAIN_BUCKET", len(books))
+    assert_same_rows(similar_titles(library), found)
+
+
 def network_library(spark, edges: list[tuple[int, int]]):
     return library_of(
         spark,
@@ -115,7 +128,8 @@ def network_library(spark, edges: list[tuple[int, int]]):
 
 
 @pytest.mark.parametrize("min_shared", [2, 3, 5])
-def test_institutions_count_towards_books_borrowed_together(spark, min_shared):
+def test_institutions_count_towards_books_borrowed_together(spark, monkeypatch, min_shared):
+    monkeypatch.setattr("lendhall.plans.joins.TILE_ROWS", 8)
     rng = random.Random(5)
     shares = [1, 1, 0.6, 0.6] + [0.12] * 25
     edges = [(b, r) for r, share in enumerate(shares) for b in range(50) if rng.random() < share]

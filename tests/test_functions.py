@@ -42,7 +42,8 @@ def test_trigrams_are_made_of_code_points(spark):
 
 
 def test_only_exact_real_dates_parse(spark):
-    bad = ["2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\n", "2024-02-09T1", "0000-01-01", ""]
+    bad = ["2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\n", "2024-02-09T1"]
+    bad += ["0000-01-01", ""]
     parsed = evaluate(spark, strict_date(F.col("t")), "t string", ["2024-02-29", *bad])
     assert parsed == [date(2024, 2, 29)] + [None] * len(bad)
 

@@ -24,7 +24,8 @@ def results(request, spark, folders):
         result = JOBS[job](spark, folders[data])
         return result.columns, tuples(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -32,7 +32,7 @@ def test_ids_follow_seq_whatever_the_layout(spark, many_partitions):
 @pytest.mark.parametrize(("aggregate", "plain"), [(F.sum, sum), (F.min, min), (F.max, max)])
 def test_running_aggregates_carry_across_slices(spark, many_partitions, aggregate, plain):
     rng = random.Random(2)
-    rows = [(rng.choice("abbbbbc"), n, rng.choice([None, rng.randrange(-99, 99)])) for n in range(300)]
+    rows = [(rng.choice("abbbbbc"), n, rng.choice([None, n * 37 % 199 - 99])) for n in range(300)]
     expected = []
     for group, n, _ in rows:
         values = [v for g, m, v in rows if g == group and m <= n and v is not None]
@@ -50,9 +50,9 @@ def test_batches_are_consecutive_and_complete(spark):
     assert len(batches) == 4 and min(map(len, batches)) > 15
 
 
-@pytest.mark.parametrize(("longest_fold", "block_size"), [(10_000, 100), (40, 16), (0, 1000), (0, 3)])
-def test_turns_equal_serving_claims_one_by_one(spark, monkeypatch, longest_fold, block_size):
-    monkeypatch.setattr(turns, "MAX_FOLDED_QUEUE", longest_fold)
+@pytest.mark.parametrize(("fold_limit", "block_size"), [(10_000, 100), (40, 16), (0, 1000), (0, 3)])
+def test_turns_equal_serving_claims_one_by_one(spark, monkeypatch, fold_limit, block_size):
+    monkeypatch.setattr(turns, "MAX_FOLDED_QUEUE", fold_limit)
     monkeypatch.setattr(turns, "BLOCK_SIZE", block_size)
     rng = random.Random(block_size)
     claims = []
@@ -71,7 +71,7 @@ def test_turns_equal_serving_claims_one_by_one(spark, monkeypatch, longest_fold,
     claimed = table(spark, "k bigint, seq bigint, until bigint", claims)
     held_at_start = table(spark, "k bigint, until bigint", holds)
     crowded = turns.crowded_keys(claimed, "k")
-    assert (crowded is None) == (longest_fold == 10_000)
+    assert (crowded is None) == (fold_limit == 10_000)
     assert_same_rows(turns.unblocked(claimed, held_at_start, "k", crowded), expected)
 
 

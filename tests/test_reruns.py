@@ -48,7 +48,7 @@ def test_merging_resumes_after_a_stop_even_with_other_cuts(spark, odd_dir, tmp_p
 def test_author_counts_take_each_change_once(spark, odd_dir, tmp_path):
     tables = read_folder(odd_dir)
     book_id = next(book["book_id"] for book in tables["books"] if book["author_id"] == -3)
-    tables["delete_requests"] += [{"seq": s, "kind": "book", "book_id": book_id} for s in (-99, 999)]
+    tables["delete_requests"] += [dict(seq=seq, kind="book", book_id=book_id) for seq in (-99, 999)]
     early = {
         feed: [request for request in tables[feed] if request["seq"] < 300]
         for feed in ("book_requests", "delete_requests")

@@ -55,6 +55,17 @@ def test_earlier_snapshots_stay_readable_and_a_saved_folder_can_move(spark, tmp_
         open_library(spark, folder, version=3)
 
 
+def test_a_new_folder_can_start_from_a_saved_one_without_changing_it(spark, tmp_path):
+    origin, trial = str(tmp_path / "origin"), str(tmp_path / "trial")
+    removal = Merge(["genre_id"], removed=frame(spark, "genres", [(7,)]))
+    save_library(library_of(spark, genres=GENRES), origin).publish("remove", {"genres": removal})
+    start = resume(spark, trial, origin)
+    assert start.library.last_ids("genres") == {"genres": 7}
+    start.publish("add", {"genres": Append(frame(spark, "genres", [(8, "Сага")]))})
+    assert_same_rows(open_library(spark, trial).genres, [*GENRES[:2], (8, "Сага")])
+    assert_same_rows(open_library(spark, origin).genres, GENRES[:2])
+
+
 def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
     start = resume(spark, str(tmp_path))
     start.publish("first", {"genres": frame(spark, "genres", GENRES)})
@@ -66,6 +77,7 @@ def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
 @pytest.mark.parametrize("patch_share", [0, 1000])
 def test_edits_read_back_the_same_through_compaction(spark, tmp_path, monkeypatch, patch_share):
     monkeypatch.setattr(snapshots, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(snapshots, "MAX_PATCH_BYTES", 0)
     monkeypatch.setattr(snapshots, "MAX_PATCH_SHARE", patch_share)
     saved, expected = resume(spark, str(tmp_path)), {}
     for step in range(5):

@@ -220,7 +220,8 @@ def test_an_omitted_column_gets_its_default_and_a_null_stays(spark, shelf):
 
 
 def test_a_book_goes_out_again_once_it_is_back(spark, shelf):
-    log = [(1, "checkout", 20, 3, 1), (2, "return", 2), (3, "checkout", 21, 3, 1), (4, "return", 20)]
+    log = [(1, "checkout", 20, 3, 1), (2, "return", 2)]
+    log += [(3, "checkout", 21, 3, 1), (4, "return", 20)]
     change = replay_circulation(shelf, frame(spark, "circulation_log", log))
     assert by_seq(change.outcomes, "status") == ["already_on_loan", "ok", "ok", "loan_not_found"]
     assert change.last_ids == {"borrowings": 21}
