@@ -1,15 +1,16 @@
 """Auditing a library and finding its duplicate records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendhall.jobs.common import saved_library
+from lendhall.library import Change, Library
 from lendhall.operators import audits, duplicates, titles
 from lendhall.plans.scratch import scratch_scope
-from lendhall.sources.snapshots import open_library
+from lendhall.sources.snapshots import Snapshot, open_library
 from lendhall.sources.tables import read_feed
 
-AUTHOR_MERGE = "author_merge"
-
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required values that are missing."""
@@ -64,7 +65,19 @@ def merge_duplicate_authors(
 ) -> DataFrame:
     """Merge authors who were entered more than once, and tell where each one's books went."""
     saved = saved_library(spark, data_dir, library_dir)
-    with scratch_scope(spark):
-        change = duplicates.merge_duplicate_authors(saved.library)
-        writes = {**change.edits, AUTHOR_MERGE: change.outcomes}
-        return saved.publish(AUTHOR_MERGE, writes, change.last_ids).read(AUTHOR_MERGE)
+    return _merge(saved, duplicates.merge_duplicate_authors, "author_merge")
+
+
+def merge_duplicate_readers(
+    spark: SparkSession, data_dir: str, library_dir: str | None = None
+) -> DataFrame:
+    """Merge readers who registered more than once, and tell where each one's loans went."""
+    saved = saved_library(spark, data_dir, library_dir)
+    return _merge(saved, duplicates.merge_duplicate_readers, "reader_merge")
+
+
+def _merge(saved: Snapshot, merge: Callable[[Library], Change], report: str) -> DataFrame:
+    with scratch_scope(saved.spark):
+        change = merge(saved.library)
+        writes = {**change.edits, report: change.outcomes}
+        return saved.publish(report, writes, change.last_ids).read(report)

@@ -1,17 +1,17 @@
 """Records that stand for the same author or reader although exact matching parts them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.numbers import or_zero
 from lendhall.functions.similarity import deletion_keys
 from lendhall.functions.text import tidy
 from lendhall.library import Change, Library, Merge
-from lendhall.operators.reports import with_book_count
 from lendhall.plans.components import lowest_connected
 from lendhall.plans.joins import lookup
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
+from lendhall.schema import AUTHORS, BOOKS, BORROWINGS, READERS, Table
 
 # The digits of the number that the desk enters when a reader gives none.
 PLACEHOLDER_PHONE = "9990000000000"
@@ -65,37 +65,59 @@ def merge_duplicate_authors(library: Library) -> Change:
     Their books move to the kept author first, so that no cascade takes them. The outcomes have one
     row per author: ``kept_id``, and the book counts before and after.
     """
-    name = tidy("name")
-    identity = F.when(name != "", F.struct(name.alias("name"), "birth_year", "country"))
-    authors = library.authors.select("author_id", identity.alias("identity"))
+    identities = library.authors.select("author_id", _identity("name", "birth_year", "country"))
+    return _merge_records(library, AUTHORS, BOOKS, identities, "books")
+
+
+def merge_duplicate_readers(library: Library) -> Change:
+    """Merge readers of one contact group who also agree in tidy name into the lowest id.
+
+    Contacts alone would merge a family that shares a phone. The loans move to the kept reader. The
+    outcomes have one row per reader: ``kept_id``, and the loan counts before and after.
+    """
+    grouped = library.readers.join(duplicate_reader_groups(library), "reader_id")
+    linked = grouped.where(F.col("group_size") > 1)
+    identities = materialize(linked.select("reader_id", _identity("full_name", "group_id")))
+    return _merge_records(library, READERS, BORROWINGS, identities, "loans")
+
+
+def _identity(name: str, *details: str) -> Column:
+    """What duplicates agree in. A record without a name has no identity and so no duplicate."""
+    return F.when(tidy(name) != "", F.struct(tidy(name).alias(name), *details)).alias("identity")
+
+
+def _merge_records(
+    library: Library, table: Table, child: Table, identities: DataFrame, counted: str
+) -> Change:
+    """Keep the lowest id of each ``identity``, and point the others' children to it."""
+    key, children = table.key, library.table(child.name)
     kept = (
-        authors.groupBy("identity")
-        .agg(F.min("author_id").alias("kept_id"), F.count("*").alias("records"))
+        identities.groupBy("identity")
+        .agg(F.min(key).alias("kept_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
     )
-    duplicates = lookup(authors, kept, "identity", "inner").select("author_id", "kept_id")
+    duplicates = lookup(identities, kept, "identity", "inner").select(key, "kept_id")
     merged, last_ids = together(
         library.spark,
-        lambda: materialize(duplicates.where(F.col("author_id") != F.col("kept_id"))),
-        lambda: library.last_ids("authors"),
+        lambda: materialize(duplicates.where(F.col(key) != F.col("kept_id"))),
+        lambda: library.last_ids(table.name),
     )
 
-    moved = lookup(library.books, merged, "author_id", "inner")
-    moved = moved.withColumn("author_id", F.col("kept_id")).drop("kept_id")
-    gained = moved.groupBy("author_id").agg(F.count("*").alias("gained"))
-    books_after = F.when(F.isnull("kept_id"), F.col("book_count") + or_zero("gained")).otherwise(0)
+    moved = lookup(children, merged, key, "inner").withColumn(key, F.col("kept_id")).drop("kept_id")
+    after = F.when(F.isnull("kept_id"), or_zero("own") + or_zero("gained")).otherwise(0)
     outcomes = (
-        with_book_count(library.keys("authors"), library, "author_id")
-        .join(merged, "author_id", "left")
-        .join(gained, "author_id", "left")
+        library.keys(table.name)
+        .join(merged, key, "left")
+        .join(children.groupBy(key).agg(F.count("*").alias("own")), key, "left")
+        .join(moved.groupBy(key).agg(F.count("*").alias("gained")), key, "left")
         .select(
-            "author_id",
-            F.coalesce("kept_id", "author_id").alias("kept_id"),
-            F.col("book_count").alias("books_before"),
-            books_after.alias("books_after"),
+            key,
+            F.coalesce("kept_id", key).alias("kept_id"),
+            or_zero("own").alias(f"{counted}_before"),
+            after.alias(f"{counted}_after"),
         )
     )
-    edits = {"authors": Merge(["author_id"], removed=merged), "books": Merge(["book_id"], moved)}
+    edits = {table.name: Merge([key], removed=merged), child.name: Merge([child.key], moved)}
     return Change(library, outcomes, edits, last_ids)
 
 

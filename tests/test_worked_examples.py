@@ -9,7 +9,8 @@ from lendhall import Library
 from lendhall.operators import audits, reports, search
 from lendhall.operators.cataloguing import add_books, resolve_authors
 from lendhall.operators.circulation import replay_circulation
-from lendhall.operators.duplicates import merge_duplicate_authors
+from lendhall.operators.duplicates import merge_duplicate_authors, merge_duplicate_readers
+from lendhall.operators.inspection import differences
 from lendhall.operators.lending import checkout_books, return_loans
 from lendhall.operators.registration import add_readers
 from lendhall.operators.removals import apply_removals
@@ -253,3 +254,18 @@ def test_merged_authors_hand_over_their_books(spark):
     assert sorted(column(merged.authors, "author_id")) == [1, 3]
     assert sorted(tuples(merged.books, "book_id", "author_id")) == [(1, 1), (2, 3), (3, 9)]
     assert merge_duplicate_authors(merged).outcomes.where("author_id <> kept_id").isEmpty()
+
+
+def test_a_reader_registered_twice_is_merged_but_not_with_a_relative(spark):
+    # The names and contacts are made up for the test.
+    readers = [
+        (1, "Ива Лор", "iva@example.org", None),
+        (2, "Тан Лор", "IVA@example.org", "+1 555 01"),
+        (3, "ива лор", None, "155501"),
+        (4, "Ива Лор", None, None),
+    ]
+    library = library_of(spark, readers=readers, borrowings=[(1, 1, 2), (2, 1, 3)])
+    assert sorted(tuples(differences(library, merge_duplicate_readers(library).library))) == [
+        ("borrowings", 2, "updated", ["reader_id"]),
+        ("readers", 3, "deleted", ["full_name", "phone"]),
+    ]
