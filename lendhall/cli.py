@@ -54,6 +54,17 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     Mapping[str, str] | None: {"action": _Pairs, "nargs": "+", "metavar": "KEY=VALUE"},
 }
 
+_HELP = {
+    "data_dir": "the folder with the feeds, and with the tables as files or as a saved library",
+    "library_dir": "the saved library to work on; a changing job starts it from data_dir if new",
+    "output_dir": "where to save; by default a new folder under spark.checkpoint.dir",
+    "feed_dir": "the folder to follow; by default the recorded feed in data_dir is streamed",
+    "checkpoint_dir": "the stream's checkpoint; by default within the library's folder",
+    "max_files": "the most files of the feed folder in one batch",
+    "url": "the JDBC address",
+    "properties": "options of the connection, such as user and password",
+}
+
 
 def _parameters(job: Callable) -> Iterator[inspect.Parameter]:
     return (p for p in inspect.signature(job).parameters.values() if p.name != "spark")
@@ -62,7 +73,8 @@ def _parameters(job: Callable) -> Iterator[inspect.Parameter]:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in _parameters(job):
         name, default = parameter.name, parameter.default
-        form = _OPTION_FORMS.get(parameter.annotation, {})
+        note = None if default in (None, parameter.empty) else "default: %(default)s"
+        form = {"help": _HELP.get(name, note), **_OPTION_FORMS.get(parameter.annotation, {})}
         if is_dataclass(parameter.annotation):
             _add_options(command, parameter.annotation)
         elif default is parameter.empty:
@@ -71,8 +83,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name, nargs="?")
         else:
             default = date.today() if name == "run_date" else default
-            note = None if default is None else "default: %(default)s"
-            command.add_argument(f"--{name.replace('_', '-')}", default=default, help=note, **form)
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, **form)
 
 
 def _arguments(job: Callable, given: argparse.Namespace) -> dict[str, Any]:

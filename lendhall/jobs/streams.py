@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendhall import ledger
+from lendhall.functions.requests import is_ok
 from lendhall.jobs.common import DEFAULT_RUN_DATE, output_folder
-from lendhall.operators.screening import is_ok
 from lendhall.schema import BOOKS, FEEDS
 from lendhall.sources.snapshots import Snapshot
 from lendhall.sources.tables import read_feed

@@ -1,21 +1,17 @@
-"""Applying requests to a saved library exactly once.
+"""The change operators, made durable.
 
-Each feed has a journal: a table of outcomes that is published in the same snapshot as the changes
-it describes. A request in the journal is never applied again. That one rule makes reruns, resumed
-runs, repeated batches and redelivered rows harmless, for batch jobs and streams alike.
-
-Every ``post_`` function takes a snapshot and requests, and returns the snapshot after them.
+Every ``post_`` function takes a snapshot and requests, serves those that its journal has not seen,
+and returns the snapshot after them. Batch jobs and streams call the same functions.
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhall.library import Append, Change, Edit, Library
+from lendhall.library import Append, Change, Library
 from lendhall.operators import (
     author_counts,
     cataloguing,
@@ -26,133 +22,77 @@ from lendhall.operators import (
     registration,
     removals,
 )
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import once
-from lendhall.plans.joins import lookup, named_by
-from lendhall.plans.parallel import for_each
-from lendhall.plans.scratch import materialize, scratch_scope
-from lendhall.sources.snapshots import Snapshot
-
-
-@dataclass(frozen=True)
-class Journal:
-    """The saved outcomes of one feed.
-
-    Attributes:
-        table: The table that gets every outcome.
-        quarantine: The table that also gets the refused requests, for repair.
-        key: The columns that tell a repeated request from a new one.
-    """
-
-    table: str
-    quarantine: str | None = None
-    key: tuple[str, ...] = ("seq",)
-
-    def read(self, snapshot: Snapshot) -> DataFrame | None:
-        """All outcomes so far; None before the first batch."""
-        return snapshot.get(self.table)
-
-    def unseen(self, snapshot: Snapshot, requests: DataFrame) -> DataFrame | None:
-        """The requests that have no outcome yet; None if there is nothing to publish.
-
-        Only outcomes from the batch's lowest ``seq`` on are read. For a feed that arrives in order
-        there are none, which the files' statistics show without a scan.
-        """
-        outcomes = self.read(snapshot)
-        if outcomes is None:
-            return requests
-        lowest = requests.agg(F.min("seq")).first()[0]
-        if lowest is None:
-            return None
-        recent = outcomes.where(F.col("seq") >= lowest).select(*self.key)
-        if recent.isEmpty():
-            return requests
-        fresh = materialize(lookup(requests, recent, self.key, "left_anti"))
-        return None if fresh.isEmpty() else fresh
-
-    def entries(self, outcomes: DataFrame) -> dict[str, Edit]:
-        """The writes that record a batch's outcomes."""
-        entries = {self.table: Append(outcomes)}
-        if self.quarantine:
-            entries[self.quarantine] = Append(outcomes.where(~is_ok()))
-        return entries
-
+from lendhall.plans.joins import named_by
+from lendhall.sources.journal import Journal, Posting, post
+from lendhall.sources.snapshots import Snapshot, Writes
 
 READERS = Journal("reader_outcomes", "rejected_reader_requests")
 BOOKS = Journal("book_outcomes", "rejected_book_requests")
 CIRCULATION = Journal("circulation_outcomes")
+DESK = dict(zip(desk.DESK_FEEDS, (READERS, BOOKS, CIRCULATION)))
+
 CHECKOUTS = Journal("checkout_outcomes")
 RETURNS = Journal("return_outcomes")
 AUTHOR_NAMES = Journal("author_name_outcomes")
 GENRE_NAMES = Journal("genre_name_outcomes")
-REMOVALS = Journal("removal_outcomes")
+
 # Every script counts its rows from the start, so a row is known by its position and its content.
 SCRIPT_ROWS = Journal("load_outcomes", "rejected_script_rows", ("seq", "row_hash"))
 
-DESK = dict(zip(desk.DESK_FEEDS, (READERS, BOOKS, CIRCULATION)))
+REMOVALS = Journal("removal_outcomes")
+REMOVED_ROWS = "removed_rows"
 
 COUNTED_DELETIONS = Journal("counted_deletions")
 COUNTED_ADDITIONS = Journal("counted_additions")
-
-REMOVED_ROWS = "removed_rows"
 AUTHOR_COUNTS = "author_counts"
 
-Writes = Mapping[str, DataFrame | Edit]
-
 
-def post(
+def _post_change(
     snapshot: Snapshot,
     journal: Journal,
     requests: DataFrame,
     operator: Callable[[Library, DataFrame], Change],
 ) -> Snapshot:
-    """Apply the requests that ``journal`` has not seen, and publish their change and outcomes."""
-    with scratch_scope(snapshot.spark):
-        fresh = journal.unseen(snapshot, requests)
-        if fresh is None:
-            return snapshot
+    def serve(fresh: DataFrame) -> Posting:
         change = operator(snapshot.library, fresh)
-        writes = {**change.edits, **journal.entries(change.outcomes)}
-        if isinstance(change, removals.Removal):
-            writes[REMOVED_ROWS] = Append(change.removed)
-        return snapshot.publish(journal.table, writes, change.last_ids)
+        return Posting([change.outcomes], change.edits, change.last_ids)
+
+    return post(snapshot, {journal: requests}, serve)
 
 
 def post_readers(snapshot: Snapshot, requests: DataFrame, run_date: date | None = None) -> Snapshot:
-    return post(snapshot, READERS, requests, partial(registration.add_readers, run_date=run_date))
+    register = partial(registration.add_readers, run_date=run_date)
+    return _post_change(snapshot, READERS, requests, register)
 
 
 def post_books(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
-    return post(snapshot, BOOKS, requests, cataloguing.add_books)
+    return _post_change(snapshot, BOOKS, requests, cataloguing.add_books)
 
 
 def post_author_names(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
-    return post(snapshot, AUTHOR_NAMES, requests, cataloguing.resolve_authors)
+    return _post_change(snapshot, AUTHOR_NAMES, requests, cataloguing.resolve_authors)
 
 
 def post_genre_names(snapshot: Snapshot, requests: DataFrame) -> Snapshot:
-    return post(snapshot, GENRE_NAMES, requests, cataloguing.resolve_genres)
+    return _post_change(snapshot, GENRE_NAMES, requests, cataloguing.resolve_genres)
 
 
 def post_checkouts(
     snapshot: Snapshot, requests: DataFrame, run_date: date | None = None
 ) -> Snapshot:
-    return post(snapshot, CHECKOUTS, requests, partial(lending.checkout_books, run_date=run_date))
+    lend = partial(lending.checkout_books, run_date=run_date)
+    return _post_change(snapshot, CHECKOUTS, requests, lend)
 
 
 def post_returns(snapshot: Snapshot, requests: DataFrame, run_date: date | None = None) -> Snapshot:
-    return post(snapshot, RETURNS, requests, partial(lending.return_loans, run_date=run_date))
+    take_back = partial(lending.return_loans, run_date=run_date)
+    return _post_change(snapshot, RETURNS, requests, take_back)
 
 
 def post_circulation(snapshot: Snapshot, log: DataFrame) -> Snapshot:
     replay = partial(circulation.replay_circulation, earlier=CIRCULATION.read(snapshot))
-    return post(snapshot, CIRCULATION, log, replay)
-
-
-def post_removals(
-    snapshot: Snapshot, requests: DataFrame, kinds: Collection[str] = tuple(removals.TARGETS)
-) -> Snapshot:
-    return post(snapshot, REMOVALS, requests, partial(removals.apply_removals, kinds=kinds))
+    return _post_change(snapshot, CIRCULATION, log, replay)
 
 
 def with_row_hash(script_rows: DataFrame) -> DataFrame:
@@ -164,17 +104,20 @@ def post_script_rows(
     snapshot: Snapshot, script_rows: DataFrame, run_date: date | None = None
 ) -> Snapshot:
     load = partial(loading.bulk_load, run_date=run_date)
-    return post(snapshot, SCRIPT_ROWS, with_row_hash(script_rows), load)
+    return _post_change(snapshot, SCRIPT_ROWS, with_row_hash(script_rows), load)
+
+
+def post_removals(
+    snapshot: Snapshot, requests: DataFrame, kinds: Collection[str] = tuple(removals.TARGETS)
+) -> Snapshot:
+    """Post deletions, and list the rows that they take in ``REMOVED_ROWS``."""
 
+    def serve(fresh: DataFrame) -> Posting:
+        removal = removals.apply_removals(snapshot.library, fresh, kinds)
+        writes = {**removal.edits, REMOVED_ROWS: Append(removal.removed)}
+        return Posting([removal.outcomes], writes, removal.last_ids)
 
-def _unseen_of_each(
-    snapshot: Snapshot, feeds: Mapping[Journal, DataFrame]
-) -> list[DataFrame] | None:
-    """The unseen requests of several feeds; None if there is nothing to publish for any."""
-    fresh = for_each(snapshot.spark, feeds, lambda each: each.unseen(snapshot, feeds[each]))
-    if all(requests is None for requests in fresh.values()):
-        return None
-    return [feeds[journal].limit(0) if new is None else new for journal, new in fresh.items()]
+    return post(snapshot, {REMOVALS: requests}, serve)
 
 
 def post_desk_session(
@@ -182,18 +125,15 @@ def post_desk_session(
     feeds: Mapping[str, DataFrame],
     run_date: date | None = None,
     derived: Callable[[desk.DeskSession], Writes] | None = None,
-    label: str = "desk_session",
 ) -> Snapshot:
     """Post the desk's three feeds in one snapshot, with any tables ``derived`` from the session."""
-    with scratch_scope(snapshot.spark):
-        fresh = _unseen_of_each(snapshot, {journal: feeds[feed] for feed, journal in DESK.items()})
-        if fresh is None:
-            return snapshot
+
+    def serve(*fresh: DataFrame) -> Posting:
         session = desk.desk_session(snapshot.library, *fresh, run_date, CIRCULATION.read(snapshot))
         writes = {**session.edits, **(derived(session) if derived else {})}
-        for feed, journal in DESK.items():
-            writes.update(journal.entries(session.changes[feed].outcomes))
-        return snapshot.publish(label, writes, session.last_ids)
+        return Posting([session.changes[feed].outcomes for feed in DESK], writes, session.last_ids)
+
+    return post(snapshot, {journal: feeds[feed] for feed, journal in DESK.items()}, serve)
 
 
 def post_view(
@@ -203,13 +143,11 @@ def post_view(
     update: Callable[[Snapshot, DataFrame], Writes],
 ) -> Snapshot:
     """Update tables derived from a feed. The journal keeps the requests themselves."""
-    with scratch_scope(snapshot.spark):
-        fresh = journal.unseen(snapshot, requests)
-        if fresh is None:
-            return snapshot
-        fresh = once(fresh)
-        writes = {**update(snapshot, fresh), **journal.entries(fresh)}
-        return snapshot.publish(journal.table, writes)
+
+    def serve(fresh: DataFrame) -> Posting:
+        return Posting([once(fresh)], update(snapshot, once(fresh)))
+
+    return post(snapshot, {journal: requests}, serve)
 
 
 def post_author_counts(
@@ -218,20 +156,15 @@ def post_author_counts(
     """Merge deletions and additions into the saved author counts, saving those first if need be."""
     if AUTHOR_COUNTS not in snapshot.tables:
         initial = author_counts.initial_counts(snapshot.library)
-        snapshot = snapshot.publish("initial_author_counts", {AUTHOR_COUNTS: initial})
-    with scratch_scope(snapshot.spark):
-        feeds = {COUNTED_DELETIONS: book_deletions, COUNTED_ADDITIONS: book_requests}
-        fresh = _unseen_of_each(snapshot, feeds)
-        if fresh is None:
-            return snapshot
-        deletions, additions = fresh
+        snapshot = snapshot.publish(AUTHOR_COUNTS, {AUTHOR_COUNTS: initial})
+
+    def serve(deletions: DataFrame, additions: DataFrame) -> Posting:
         removed = named_by(snapshot.library.books, deletions, "book_id")
         if (counted := COUNTED_DELETIONS.read(snapshot)) is not None:
             removed = removed.join(counted.select("book_id").distinct(), "book_id", "left_anti")
-        counts = snapshot.read(AUTHOR_COUNTS)
-        writes = {
-            AUTHOR_COUNTS: author_counts.count_changes(counts, removed, additions),
-            **COUNTED_DELETIONS.entries(once(deletions.select("seq", "book_id"))),
-            **COUNTED_ADDITIONS.entries(once(additions.select("seq"))),
-        }
-        return snapshot.publish(AUTHOR_COUNTS, writes)
+        changes = author_counts.count_changes(snapshot.read(AUTHOR_COUNTS), removed, additions)
+        outcomes = [once(deletions.select("seq", "book_id")), once(additions.select("seq"))]
+        return Posting(outcomes, {AUTHOR_COUNTS: changes})
+
+    feeds = {COUNTED_DELETIONS: book_deletions, COUNTED_ADDITIONS: book_requests}
+    return post(snapshot, feeds, serve)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.numbers import or_zero
+from lendhall.functions.requests import is_ok
 from lendhall.library import Library, Merge
 from lendhall.operators.cataloguing import find_or_create, screen_book_requests
-from lendhall.operators.screening import is_ok
 from lendhall.plans.joins import narrowed
 from lendhall.schema import AUTHORS
 

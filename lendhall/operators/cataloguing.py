@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendhall.functions.requests import is_ok
 from lendhall.functions.text import cut_to, too_long
 from lendhall.library import Append, Change, Library
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import conform, once, stack
 from lendhall.plans.joins import lookup, narrowed
 from lendhall.plans.ordering import assign_ids

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.loans import is_open
+from lendhall.functions.requests import is_checkout, is_ok, is_return
 from lendhall.library import Change, Library, Merge
 from lendhall.operators.lending import check_book_and_reader
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import once, stack
 from lendhall.plans.joins import lookup, mark, named_by, narrowed
 from lendhall.plans.parallel import together
@@ -25,14 +25,6 @@ from lendhall.schema import BORROWINGS
 LOAN = "borrowing_id"
 
 
-def is_checkout() -> Column:
-    return F.col("kind") == "checkout"
-
-
-def is_return() -> Column:
-    return F.col("kind") == "return"
-
-
 def replay_circulation(
     library: Library,
     log: DataFrame,

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendhall.functions.requests import is_ok
 from lendhall.library import Change, Edit, Library
 from lendhall.operators.cataloguing import add_books
 from lendhall.operators.circulation import replay_circulation
 from lendhall.operators.registration import add_readers
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import stack
 from lendhall.plans.parallel import together
 

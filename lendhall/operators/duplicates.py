@@ -41,7 +41,8 @@ def suggest_authors(library: Library, book_requests: DataFrame) -> DataFrame:
     )
 
     def keyed(forms: DataFrame, form: str) -> DataFrame:
-        return forms.withColumn("key", F.explode(deletion_keys(F.col(form))))
+        # Spark underestimates exploded rows, and without the hint might broadcast them.
+        return forms.withColumn("key", F.explode(deletion_keys(F.col(form)))).hint("merge")
 
     best = F.min(F.struct("edits", "author_id"))
     suggestions = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lendhall.functions.dates import run_day
 from lendhall.functions.loans import is_open
+from lendhall.functions.requests import is_ok
 from lendhall.library import Append, Change, Library, Merge
-from lendhall.operators.screening import default_of, is_ok
+from lendhall.operators.screening import default_of
 from lendhall.plans.frames import conform, once, stack
 from lendhall.plans.joins import lookup, mark, narrowed
 from lendhall.plans.ordering import assign_ids

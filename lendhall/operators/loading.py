@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import strict_date
+from lendhall.functions.requests import is_ok
 from lendhall.library import Append, Change, Library
-from lendhall.operators.screening import accepted, append_rows, default_of, is_ok, screen
+from lendhall.operators.screening import accepted, append_rows, default_of, screen
 from lendhall.plans.frames import stack
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import for_each

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendhall.functions.requests import is_ok
 from lendhall.functions.text import cut_to
 from lendhall.library import Change, Library
-from lendhall.operators.screening import append_rows, is_ok
+from lendhall.operators.screening import append_rows
 from lendhall.plans.frames import once
 from lendhall.schema import READERS
 

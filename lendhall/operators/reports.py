@@ -126,10 +126,10 @@ def add_totals(*totals: DataFrame) -> DataFrame:
     return rows.agg(*(F.sum(name).cast(data_type).alias(name) for name, data_type in rows.dtypes))
 
 
-def headline_figures(totals: DataFrame) -> DataFrame:
-    """Table sizes, open loans and mean book length, from the library's totals."""
+def headline_figures(totals: DataFrame, *kept: str) -> DataFrame:
+    """Table sizes, open loans and mean book length from the totals, and any ``kept`` sums."""
     avg_pages = mean_in_tenths(F.col("pages"), F.col("paged_books")).alias("avg_pages")
-    return totals.select("books", "authors", "readers", "genres", "borrowed", avg_pages)
+    return totals.select("books", "authors", "readers", "genres", "borrowed", avg_pages, *kept)
 
 
 def library_stats(library: Library) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import run_day
+from lendhall.functions.requests import is_ok
 from lendhall.functions.text import cut_to, too_long
 from lendhall.library import Append, Change, Library
 from lendhall.plans.frames import stack
@@ -14,11 +15,6 @@ from lendhall.plans.ordering import assign_ids
 from lendhall.schema import RUN_DATE, Table
 
 
-def is_ok() -> Column:
-    """Whether a row was accepted."""
-    return F.col("status") == "ok"
-
-
 def default_of(table: Table, column: str, run_date: date | None) -> Column:
     """The value of an omitted column: its declared default, else null."""
     default = table.defaults.get(column)

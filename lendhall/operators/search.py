@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lendhall.functions.loans import is_open
 from lendhall.functions.patterns import contains_pattern, longest_literal, matches, shape_of
+from lendhall.functions.requests import is_ok
 from lendhall.library import Library
 from lendhall.operators.cataloguing import screen_book_requests
 from lendhall.operators.reports import author_names, genre_names
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, mark
+from lendhall.plans.joins import broadcast_if_small, lookup, mark
 from lendhall.plans.ordering import running
 
 SEARCH_KINDS = ("author", "title", "genre")
@@ -170,4 +170,5 @@ def _pattern_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     )
     is_first_occurrence = F.instr("text", F.col("anchor")) == F.col("start")
     is_match = matches(F.col("text"), F.col("pattern"), F.col("literal"), F.col("shape"))
-    return pieces.join(anchored, ["anchor", "width"]).where(F.when(is_first_occurrence, is_match))
+    candidates = pieces.join(broadcast_if_small(anchored), ["anchor", "width"])
+    return candidates.where(F.when(is_first_occurrence, is_match))

@@ -80,6 +80,15 @@ def narrowed(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     return named_by(table, requests, on)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join with exploded rows: broadcast if they fit, else both sides are shuffled.
+
+    Spark's estimates ignore how far ``explode`` multiplies rows, so left to itself it might
+    broadcast the exploded side.
+    """
+    return rows.hint("broadcast" if _fits_broadcast(rows) else "merge")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

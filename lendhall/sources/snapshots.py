@@ -36,6 +36,9 @@ MAX_FOLDERS = 16
 MAX_PATCH_BYTES = 64 * 2**20
 MAX_PATCH_SHARE = 0.05
 
+# Per table, its new rows or an edit of its present ones.
+Writes = Mapping[str, DataFrame | Edit]
+
 
 class IncompleteSnapshot(Exception):
     """The folder holds no finished snapshot, or not the one that was asked for."""
@@ -43,12 +46,16 @@ class IncompleteSnapshot(Exception):
 
 @dataclass(frozen=True)
 class SavedTable:
-    """Where a table's rows lie: in ``parts``, overridden by key through the later ``patches``."""
+    """Where a table's rows lie: in ``parts``, overridden by key through the later ``patches``.
+
+    ``version`` is the snapshot that last wrote to the table.
+    """
 
     schema: str
     parts: Sequence[str]
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    version: int = 0
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,7 @@ class Snapshot:
     Attributes:
         origin: The plain folder that supplies each library table until it is first changed.
         label: What the step that made this snapshot did.
+        reached: For each journal, the highest ``seq`` that has been posted.
     """
 
     spark: SparkSession
@@ -66,6 +74,7 @@ class Snapshot:
     label: str = ""
     origin: str | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    reached: Mapping[str, int] = field(default_factory=dict)
     tables: Mapping[str, SavedTable] = field(default_factory=dict)
 
     @cached_property
@@ -89,26 +98,31 @@ class Snapshot:
     def publish(
         self,
         label: str,
-        writes: Mapping[str, DataFrame | Edit],
+        writes: Writes,
         last_ids: Mapping[str, int] | None = None,
+        reached: Mapping[str, int] | None = None,
     ) -> Snapshot:
-        """Make the next snapshot. A DataFrame replaces its table; other tables carry over."""
+        """Make the next snapshot. Whatever is not given carries over."""
         Location(self.spark, f"{self.folder}/snapshots").make_folder()
-        written = for_each(self.spark, writes, lambda name: self._save(name, writes[name]))
+        saved = for_each(self.spark, writes, lambda name: self._save(name, writes[name]))
+        written = {name: replace(table, version=self.version + 1) for name, table in saved.items()}
         published = replace(
             self,
             version=self.version + 1,
             label=label,
             last_ids={**self.last_ids, **(last_ids or {})},
+            reached={**self.reached, **(reached or {})},
             tables={**self.tables, **written},
         )
         manifest = {
             "label": published.label,
             "origin": published.origin,
             "last_ids": published.last_ids,
+            "reached": published.reached,
             "tables": {name: asdict(table) for name, table in published.tables.items()},
         }
-        _manifest(self.spark, self.folder, published.version).create_text(json.dumps(manifest))
+        text = json.dumps(manifest, indent=1)
+        _manifest(self.spark, self.folder, published.version).create_text(text)
         return published
 
     def _save(self, name: str, write: DataFrame | Edit) -> SavedTable:
@@ -222,7 +236,7 @@ def resume(spark: SparkSession, folder: str, origin: str | None = None) -> Snaps
         name: replace(table, parts=source.paths(table.parts), patches=source.paths(table.patches))
         for name, table in source.tables.items()
     }
-    return replace(source, folder=folder, version=0, tables=tables)
+    return replace(source, folder=folder, tables=tables)
 
 
 def open_library(

@@ -5,18 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhall.ledger import Writes, post_desk_session
+from lendhall.functions.requests import is_checkout, is_ok, is_return
+from lendhall.ledger import post_desk_session
 from lendhall.library import Append, Library
-from lendhall.operators.circulation import is_checkout, is_return
 from lendhall.operators.desk import DESK_FEEDS, DeskSession
 from lendhall.operators.reports import add_totals, headline_figures, library_totals
-from lendhall.operators.screening import is_ok
 from lendhall.plans.frames import conform, stack
-from lendhall.schema import FEEDS, TEXT, columns
-from lendhall.sources.snapshots import Snapshot
+from lendhall.schema import FEEDS, TABLES, TEXT, columns
+from lendhall.sources.snapshots import Snapshot, Writes
 from lendhall.sources.tables import read_feed
 
-TOTALS = "library_totals"
+FIGURES = "library_figures"
 
 # The three feeds as one, so that a batch covers the same span of seq in all of them.
 DESK_FEED = columns(feed=TEXT, **{f.name: f.dataType for feed in DESK_FEEDS for f in FEEDS[feed]})
@@ -29,22 +28,26 @@ def read_desk_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(snapshot: Snapshot) -> DataFrame:
-    """The saved totals if this stream published last; after any other job, a recount."""
-    return snapshot.read(TOTALS) if snapshot.label == TOTALS else library_totals(snapshot.library)
+    """The totals behind the saved figures; a recount if another job has changed a table since."""
+    versions = {name: table.version for name, table in snapshot.tables.items()}
+    if FIGURES in versions and all(versions.get(name, 0) <= versions[FIGURES] for name in TABLES):
+        return snapshot.read(FIGURES).drop("avg_pages")
+    return library_totals(snapshot.library)
 
 
 def post_desk_batch(snapshot: Snapshot, batch: DataFrame, run_date: date | None = None) -> Snapshot:
-    """Apply a batch, and add what it changed to the totals in the same snapshot."""
+    """Apply a batch, and add what it changed to the figures in the same snapshot."""
 
-    def new_totals(session: DeskSession) -> Writes:
+    def new_figures(session: DeskSession) -> Writes:
         added = {name: e.rows for name, e in session.edits.items() if isinstance(e, Append)}
+        growth = library_totals(Library.of(snapshot.spark, **added))
         served = session.changes["circulation_log"].outcomes.where(is_ok())
         balance = served.agg(F.count_if(is_checkout()) - F.count_if(is_return())).toDF("borrowed")
-        growth = library_totals(Library.of(snapshot.spark, **added))
-        return {TOTALS: add_totals(_totals(snapshot), growth, balance)}
+        totals = add_totals(_totals(snapshot), growth, balance)
+        return {FIGURES: headline_figures(totals, "pages", "paged_books")}
 
     feeds = {f: batch.where(F.col("feed") == f).select(FEEDS[f].fieldNames()) for f in DESK_FEEDS}
-    return post_desk_session(snapshot, feeds, run_date, new_totals, label=TOTALS)
+    return post_desk_session(snapshot, feeds, run_date, new_figures)
 
 
 def current_figures(snapshot: Snapshot) -> DataFrame:

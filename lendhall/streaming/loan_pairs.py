@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import interval
-from lendhall.ledger import Journal, Writes, post_view
+from lendhall.functions.requests import is_checkout, is_return
+from lendhall.ledger import post_view
 from lendhall.library import Merge
-from lendhall.operators.circulation import LOAN, is_checkout, is_return
+from lendhall.operators.circulation import LOAN
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import named_by
 from lendhall.plans.ordering import running
-from lendhall.sources.snapshots import Snapshot
+from lendhall.sources.journal import Journal
+from lendhall.sources.snapshots import Snapshot, Writes
 
 PAIRS = "loan_pairs"
 CLOCK = "loan_pair_clock"

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import hour_start
-from lendhall.ledger import Journal, Writes, post_view
+from lendhall.functions.requests import is_checkout, is_return
+from lendhall.ledger import post_view
 from lendhall.library import Library
-from lendhall.operators.circulation import is_checkout, is_return
 from lendhall.operators.lending import check_book_and_reader
 from lendhall.plans.frames import stack
-from lendhall.sources.snapshots import Snapshot
+from lendhall.sources.journal import Journal
+from lendhall.sources.snapshots import Snapshot, Writes
 
 HOURS = "desk_hours"
 COUNTED = Journal("desk_hour_requests")

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhall.functions.dates import interval, slot_number
-from lendhall.ledger import Journal, Writes, post_view
+from lendhall.functions.requests import is_checkout
+from lendhall.ledger import post_view
 from lendhall.library import Merge
-from lendhall.operators.circulation import is_checkout
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup, named_by
 from lendhall.plans.scratch import materialize
-from lendhall.sources.snapshots import Snapshot
+from lendhall.sources.journal import Journal
+from lendhall.sources.snapshots import Snapshot, Writes
 
 VISITS = "reader_visits"
 GROUPED = Journal("reader_visit_requests")

@@ -7,7 +7,7 @@ import pytest
 from lendhall import open_library
 from lendhall.cli import JOBS
 from lendhall.jobs import desk, reports, sql, storage
-from lendhall.sources.snapshots import versions
+from lendhall.sources.snapshots import open_snapshot, versions
 from tests.one_by_one import OneByOne
 from tests.support import (
     assert_same_library,
@@ -36,6 +36,9 @@ def test_merging_resumes_after_a_stop_even_with_other_cuts(spark, odd_dir, tmp_p
     with stop_before_snapshot(2):
         desk.merge_circulation_batches(spark, odd_dir, folder, batches=3)
     assert versions(spark, folder) == [1]
+    saved = open_snapshot(spark, folder)
+    served = column(saved.read("circulation_outcomes"), "seq")
+    assert saved.label == f"circulation_outcomes {min(served)}..{max(served)}"
 
     changed = desk.merge_circulation_batches(spark, odd_dir, folder, batches=2)
     assert_same_rows(changed, run_sql(odd_dir, sql.statement("merge_circulation_batches"))[1])

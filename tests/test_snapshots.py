@@ -61,8 +61,8 @@ def test_a_new_folder_can_start_from_a_saved_one_without_changing_it(spark, tmp_
     save_library(library_of(spark, genres=GENRES), origin).publish("remove", {"genres": removal})
     start = resume(spark, trial, origin)
     assert start.library.last_ids("genres") == {"genres": 7}
-    start.publish("add", {"genres": Append(frame(spark, "genres", [(8, "Сага")]))})
-    assert_same_rows(open_library(spark, trial).genres, [*GENRES[:2], (8, "Сага")])
+    start.publish("restore", {"genres": Merge(["genre_id"], frame(spark, "genres", [(7, "Сага")]))})
+    assert_same_rows(open_library(spark, trial).genres, [*GENRES[:2], (7, "Сага")])
     assert_same_rows(open_library(spark, origin).genres, GENRES[:2])
 
 
