@@ -21,6 +21,8 @@ from lendhall.plans.scratch import materialize
 
 YEAR = 365.25
 HARMONICS = 2
+# The trend is level before this, so that a mistyped date in the distant past cannot blow it up.
+TREND_YEARS = 10
 # With fewer busy weeks, a yearly wave cannot be told from a trend, and the season is taken as flat.
 MIN_SEASON_WEEKS = 78
 # The age in days at which a day counts half: long if the season is known, short if it is not.
@@ -80,7 +82,7 @@ def forecast_genre_demand(library: Library, start: date, days: int = 28) -> Mode
 def _season_terms(day: Column) -> list[Column]:
     years = day / YEAR
     angles = [years * (2 * math.pi * harmonic) for harmonic in range(1, HARMONICS + 1)]
-    return [years, *map(F.sin, angles), *map(F.cos, angles)]
+    return [F.greatest(years, F.lit(-TREND_YEARS)), *map(F.sin, angles), *map(F.cos, angles)]
 
 
 def _fit_season(history: DataFrame, first_day: int) -> Column:

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
 from lendhall.models.common import ModelRun
 from lendhall.plans.frames import stack
@@ -85,9 +86,14 @@ def _by_liked_authors(
         (F.col("readers") / F.col("shelf_readers")).alias("share"),
     )
     score = (F.col("count") - CHANCE_DISCOUNT) * F.col("share")
-    return _unread_heads(tastes, shelved, ["author_id"], read, places).select(
-        *_PAIR, score.alias("score")
-    )
+
+    # A long enough shelf fills a list by itself, with scores no lower than that of the last book
+    # considered there. Whatever scores below such a floor can be dropped before any shuffle.
+    last_books = shelved.withColumn("count", F.col("position") + 1 - places)
+    filled = lookup(tastes, last_books, ["author_id", "count"], "inner")
+    floors = filled.groupBy("reader_id").agg(F.max(score).alias("floor"))
+    heads = _unread_heads(lookup(tastes, floors, "reader_id"), shelved, ["author_id"], read, places)
+    return heads.where(score >= or_zero("floor")).select(*_PAIR, score.alias("score"))
 
 
 def _by_popularity(read: DataFrame, books: DataFrame, places: int) -> DataFrame:

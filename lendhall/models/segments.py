@@ -17,7 +17,10 @@ TOLERANCE = 1e-3
 
 
 def reader_profiles(library: Library, genre_ids: list[int]) -> DataFrame:
-    """Each borrowing reader's ``loans`` and ``profile``: the share of them in each given genre."""
+    """Each borrowing reader's ``loans`` and ``profile``: the share of them in each given genre.
+
+    Loans are counted first, so a reader's list has one entry per genre and not one per loan.
+    """
     counts = (
         with_genre(library.borrowings, library)
         .groupBy("reader_id", "genre_id")

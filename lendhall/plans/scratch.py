@@ -36,12 +36,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a shared table and return that table, in ``spark`` if given.
 
     The table cuts lineage and outlives any executor. Unlike a checkpoint, it is read by column and
-    tells the optimizer its true size.
+    tells the optimizer its true size. It is removed with its scope, or else when the application
+    ends.
     """
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.parquet(path)
+    if not scope:
+        Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

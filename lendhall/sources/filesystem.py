@@ -35,6 +35,10 @@ class Location:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_on_exit(self) -> None:
+        """Remove the path when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
