@@ -30,14 +30,10 @@ def saved_library(spark: SparkSession, data_dir: str, library_dir: str | None) -
 
 
 def publish(
-    spark: SparkSession,
-    output_dir: str | None,
-    label: str,
-    tables: Mapping[str, DataFrame],
-    last_ids: Mapping[str, int] | None = None,
+    spark: SparkSession, output_dir: str | None, label: str, tables: Mapping[str, DataFrame]
 ) -> Snapshot:
     """Replace the given tables of an output folder, all together or not at all."""
-    return resume(spark, output_folder(spark, output_dir, label)).publish(label, tables, last_ids)
+    return resume(spark, output_folder(spark, output_dir, label)).publish(label, tables)
 
 
 def requests_of_kind(spark: SparkSession, data_dir: str, feed: str, *kinds: str) -> DataFrame:

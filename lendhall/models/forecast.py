@@ -48,7 +48,7 @@ def forecast_genre_demand(library: Library, start: date, days: int = 28) -> Mode
     season = _fit_season(history, first_day) if is_seasonal else F.lit(1.0)
     weight = F.pow(F.lit(2.0), day / (LONG_MEMORY if is_seasonal else SHORT_MEMORY))
 
-    past_days = library.spark.range(first_day or 0, 0, numPartitions=1).toDF("day")
+    past_days = _days_in_service(history).where(day >= F.lit(first_day))
     exposure = past_days.groupBy(weekday).agg(F.sum(weight * season).alias("exposure"))
     rates = (
         history.groupBy("genre_id", weekday)
@@ -79,6 +79,12 @@ def forecast_genre_demand(library: Library, start: date, days: int = 28) -> Mode
     return ModelRun(forecasts, report)
 
 
+def _days_in_service(history: DataFrame) -> DataFrame:
+    """Each ``day`` of the four-week periods with any loan. In the others the library was shut."""
+    periods = history.select((F.floor(F.col("day") / 28) * 28).alias("first")).distinct()
+    return periods.select(F.explode(F.sequence("first", F.col("first") + 27)).alias("day"))
+
+
 def _season_terms(day: Column) -> list[Column]:
     years = day / YEAR
     angles = [years * (2 * math.pi * harmonic) for harmonic in range(1, HARMONICS + 1)]

@@ -75,15 +75,17 @@ def replay_circulation(
 
 
 def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """One row per loan id in the log, with the stored loan's columns if ``is_stored``.
+    """One row per loan id in the log: whether it ``is_stored``, and its columns if it is open.
 
     ``proposed_at`` is the seq of the only checkout that may use the id; null if none may.
     ``closed_at`` and ``closed_on`` belong to the first return that would find the loan open.
     """
     first_checkout = F.min(F.when(is_checkout(), F.col("seq")))
     proposals = log.where(F.isnotnull(LOAN)).groupBy(LOAN).agg(first_checkout.alias("proposed_at"))
-    stored = named_by(library.borrowings, log, LOAN).withColumn("is_stored", F.lit(True))
-    ids = proposals.join(stored, LOAN, "left")
+    # Of the long history only the ids are read; whole rows only of the open loans.
+    stored = named_by(library.keys("borrowings"), log, LOAN).withColumn("is_stored", F.lit(True))
+    still_open = narrowed(library.borrowings.where(is_open()), log, LOAN)
+    ids = proposals.join(stored, LOAN, "left").join(still_open, LOAN, "left")
     is_unused = F.isnull("is_stored")
     if earlier is not None:
         spent = narrowed(earlier.where(is_checkout()).select(LOAN), log, LOAN).distinct()

@@ -34,7 +34,7 @@ def screen(library: Library, table: Table, rows: DataFrame, order: str) -> DataF
     refusals += [F.when(F.isnull(column), "not_null") for column in (order, *table.required)]
     checked = rows
     for link, parent in table.links.items():
-        checked = mark(checked, library.keys(parent), f"_found_{link}")
+        checked = mark(checked, narrowed(library.keys(parent), rows, link), f"_found_{link}")
         refusals.append(F.when(F.isnotnull(link) & ~F.col(f"_found_{link}"), "foreign_key"))
     checked = checked.withColumn("status", F.coalesce(*refusals))
 

@@ -36,6 +36,10 @@ MAX_FOLDERS = 16
 MAX_PATCH_BYTES = 64 * 2**20
 MAX_PATCH_SHARE = 0.05
 
+# How rows are ordered within each file. The desk mostly asks for the few loans that are open, and
+# with those side by side Parquet's statistics let it skip the rest.
+FILE_ORDER = {"borrowings": ["returned"]}
+
 # Per table, its new rows or an edit of its present ones.
 Writes = Mapping[str, DataFrame | Edit]
 
@@ -149,12 +153,12 @@ class Snapshot:
         return replace(table, parts=parts)
 
     def _save_merged(self, name: str, edit: Merge) -> SavedTable:
-        removed = None if edit.removed is None else edit.removed.select(*edit.key)
-        patch = stack(
-            rows.withColumns({"_removed": F.lit(rows is removed), "_version": F.lit(self.version)})
-            for rows in (edit.rows, removed)
-            if rows is not None
-        )
+        changes = []
+        if edit.rows is not None:
+            changes.append(edit.rows.withColumn("_removed", F.lit(False)))
+        if edit.removed is not None:
+            changes.append(edit.removed.select(*edit.key, F.lit(True).alias("_removed")))
+        patch = stack(changes).withColumn("_version", F.lit(self.version))
         table = self.tables[name]
         table = replace(table, patches=[*table.patches, self._write(name, patch)], key=edit.key)
         size = self._size(*table.patches)
@@ -184,6 +188,8 @@ class Snapshot:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
+        if name in FILE_ORDER and set(FILE_ORDER[name]) <= set(rows.columns):
+            rows = rows.sortWithinPartitions(FILE_ORDER[name])
         rows.write.parquet(f"{self.folder}/{part}")
         return part
 
@@ -229,7 +235,7 @@ def resume(spark: SparkSession, folder: str, origin: str | None = None) -> Snaps
     if finished:
         return open_snapshot(spark, folder, finished[-1])
     origin = origin and Location(spark, origin).absolute()
-    if not _is_saved_folder(spark, origin):
+    if origin == Location(spark, folder).absolute() or not _is_saved_folder(spark, origin):
         return Snapshot(spark, folder, origin=origin)
     source = open_snapshot(spark, origin)
     tables = {

@@ -74,7 +74,8 @@ def odd_tables(seed: int) -> dict[str, list]:
 
     def feed(count: int, make) -> list[tuple]:
         """Requests in no order, some repeated, on a scale so short that the feeds tie in seq."""
-        rows = [(seq, *make()) for seq in sorted(rng.sample(range(-50, 700), count))]
+        seqs = [-(2**63), *sorted(rng.sample(range(-50, 700), count - 2)), 2**63 - 2]
+        rows = [(seq, *make()) for seq in seqs]
         rows += rng.choices(rows, k=count // 6)
         return rng.sample(rows, len(rows))
 

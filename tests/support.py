@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from lendhall.schema import FEEDS, TABLES
 from lendhall.sources.filesystem import Location
 from tests.one_by_one import OneByOne
 
+ROOT = Path(__file__).resolve().parent.parent
 SCHEMAS = {**{name: table.schema for name, table in TABLES.items()}, **FEEDS}
 
 Rows = Iterable[Sequence | Mapping]
@@ -29,6 +31,13 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def documented_columns(job: str) -> list[tuple[str, str]]:
+    """The names and types that the documentation promises for a job's result."""
+    text = (ROOT / "docs" / "jobs.md").read_text(encoding="utf-8")
+    result = re.search(rf"### `{job}`\n.*?Result: ([^\n]*)", text, re.DOTALL)[1]
+    return re.findall(r"`(\w+) ([^`]+)`", result)
+
+
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of a table or feed, as mappings or as tuples that may stop short; the rest is null."""
     schema = to_arrow_schema(SCHEMAS[name])

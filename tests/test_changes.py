@@ -95,3 +95,5 @@ def test_a_library_stays_clean_through_all_kinds_of_change(spark, odd_dir, libra
     storage.bulk_load(spark, odd_dir, library_dir, TODAY)
     assert_same_library(open_library(spark, library_dir), model)
     assert tuples(check_rules(open_library(spark, library_dir))) == []
+    with pytest.raises(FileExistsError, match="in use"):
+        storage.library_setup(spark, odd_dir, library_dir)

@@ -1,10 +1,9 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from lendhall import cli, open_library
-from tests.support import tuples, write_folder
+from tests.support import ROOT, documented_columns, tuples, write_folder
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +41,6 @@ def test_an_unknown_job_is_refused():
         cli.main(["burn_books", "d"])
 
 
-def test_the_readme_names_every_job():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [job for job in cli.JOBS if f"`{job}`" not in readme] == []
+def test_every_job_is_documented():
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
+    assert all(f"`{job}`" in readme and documented_columns(job) for job in cli.JOBS)

@@ -6,7 +6,7 @@ import pytest
 
 from lendhall.cli import JOBS
 from lendhall.jobs import sql
-from tests.support import assert_same_rows, run_sql, sample_data, tuples
+from tests.support import assert_same_rows, documented_columns, run_sql, sample_data, tuples
 
 STATEMENTS = sql.statements()
 
@@ -20,9 +20,9 @@ def folders(odd_dir, empty_dir) -> dict[str, str]:
 def results(request, spark, folders):
     """The selected jobs, run side by side because each spends most of its time being planned."""
 
-    def run(job: str, data: str) -> tuple[list[str], list[tuple]]:
+    def run(job: str, data: str) -> tuple[list[tuple], list[tuple]]:
         result = JOBS[job](spark, folders[data])
-        return result.columns, tuples(result)
+        return result.dtypes, tuples(result)
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = [item.callspec.params for item in items]
@@ -36,5 +36,6 @@ def results(request, spark, folders):
 def test_job_matches_its_statement(results, folders, job, data):
     columns, rows = results[job, data].result()
     expected_columns, expected_rows = run_sql(folders[data], STATEMENTS[job])
-    assert columns == expected_columns
+    assert columns == documented_columns(job)
+    assert [name for name, _ in columns] == expected_columns
     assert_same_rows(rows, expected_rows)
