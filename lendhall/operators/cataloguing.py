@@ -13,6 +13,7 @@ from lendhall.plans.frames import conform, once, stack
 from lendhall.plans.joins import lookup, narrowed
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import together
+from lendhall.plans.scratch import materialize
 from lendhall.schema import AUTHORS, BOOKS, GENRES, UNKNOWN_COUNTRY, Table
 
 REQUEST_LIMITS = {
@@ -133,9 +134,11 @@ def add_books(library: Library, requests: DataFrame) -> Change:
     )
     books = lookup(numbered.where(is_ok()), authors.ids_by("author_name"), "author_name")
     books = lookup(books, genres.ids_by("genre_name"), "genre_name")
+    outcomes = materialize(stack([books, numbered.where(~is_ok())]))
+    new_books = Append(conform(outcomes.where(is_ok()), BOOKS.schema))
     return Change(
         library,
-        books.unionByName(numbered.where(~is_ok()), allowMissingColumns=True),
-        {**authors.edits(), **genres.edits(), "books": Append(conform(books, BOOKS.schema))},
+        outcomes,
+        {**authors.edits(), **genres.edits(), "books": new_books},
         {**authors.last_ids, **genres.last_ids, **last_book_id},
     )

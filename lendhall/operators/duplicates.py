@@ -105,12 +105,14 @@ def _merge_records(
     )
 
     moved = lookup(children, merged, key, "inner").withColumn(key, F.col("kept_id")).drop("kept_id")
+    own = children.groupBy(key).agg(F.count("*").alias("own"))
+    gained = merged.join(own, key).groupBy("kept_id").agg(F.sum("own")).toDF(key, "gained")
     after = F.when(F.isnull("kept_id"), or_zero("own") + or_zero("gained")).otherwise(0)
     outcomes = (
         library.keys(table.name)
         .join(merged, key, "left")
-        .join(children.groupBy(key).agg(F.count("*").alias("own")), key, "left")
-        .join(moved.groupBy(key).agg(F.count("*").alias("gained")), key, "left")
+        .join(own, key, "left")
+        .join(gained, key, "left")
         .select(
             key,
             F.coalesce("kept_id", key).alias("kept_id"),
