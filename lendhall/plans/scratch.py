@@ -49,15 +49,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized within the block when it ends.
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Give the block a new folder for the tables it materializes, and remove that when it ends.
 
     Whatever must outlive the block has to be saved elsewhere by then.
     """
     folder = new_folder(spark, "scratch")
     token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope.reset(token)
         Location(spark, folder).remove()

@@ -18,6 +18,7 @@ from lendhall.plans.scratch import materialize
 # As the end of a hold: the resource is never given back.
 NEVER = 2**63 - 1
 
+# The most claims that are ever gathered in one row, and the most events in one group of a task.
 MAX_FOLDED_QUEUE = 10_000
 BLOCK_SIZE = 100_000
 
@@ -105,6 +106,7 @@ def _visited(steps: DataFrame, last_position: int) -> DataFrame:
         return marked.withColumn("block", block_of("position")).groupBy("block")
 
     def exits(block: pd.DataFrame) -> pd.DataFrame:
+        """For each entry, the first position beyond the block that a walk from it reaches."""
         block = block.sort_values("position")
         first, beyond = int(block["position"].iloc[0]), block["next"].tolist()
         for index in reversed(range(len(beyond))):
@@ -113,6 +115,7 @@ def _visited(steps: DataFrame, last_position: int) -> DataFrame:
         return block.assign(next=beyond).loc[block["is_entry"], ["position", "next"]]
 
     def stops(block: pd.DataFrame) -> pd.DataFrame:
+        """The positions of the block that the walk from its one entry reaches."""
         following = dict(zip(block["position"].tolist(), block["next"].tolist()))
         path, position = [], block.loc[block["is_entry"], "position"].min()
         while position in following:

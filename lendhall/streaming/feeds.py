@@ -7,7 +7,8 @@ journals make a batch that is delivered again harmless.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,13 @@ from lendhall.plans.scratch import materialize, scratch_scope
 from lendhall.sources.filesystem import Location
 from lendhall.sources.snapshots import Snapshot, resume
 
+SOURCE_OPTIONS = {
+    # A batch of several files can then be delivered at once, by moving its folder into the feed.
+    "recursiveFileLookup": "true",
+    # By default Spark ignores a file that is dated a week before the newest one.
+    "maxFileAge": "36500d",
+}
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -49,7 +57,7 @@ class FeedStream:
         that are there now have been posted.
         """
         Location(self.spark, self.feed_dir).make_folder()
-        source = self.spark.readStream.schema(self.schema)
+        source = self.spark.readStream.schema(self.schema).options(**SOURCE_OPTIONS)
         if max_files:
             source = source.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -72,10 +80,17 @@ class FeedStream:
         return self.post(after, empty(self.spark, self.schema))
 
     def backfill(self, recorded: DataFrame, batches: int) -> Snapshot:
-        """Deliver a recorded feed to the feed folder in parts, catching up after each."""
-        for part in split_by_seq(recorded, batches):
-            part.write.mode("append").parquet(self.feed_dir)
-            snapshot = self.catch_up()
+        """Stream a recorded feed in consecutive ``seq`` ranges, in place of the feed folder.
+
+        Each run delivers to a folder of its own, so a range that an earlier run left half delivered
+        is never read. The journals skip whatever earlier runs posted.
+        """
+        checkpoint_dir = f"{self.checkpoint_dir}/backfills/{uuid4().hex}"
+        with scratch_scope(self.spark) as scratch:
+            stream = replace(self, feed_dir=f"{scratch}/feed", checkpoint_dir=checkpoint_dir)
+            for part in split_by_seq(recorded, batches):
+                part.write.mode("append").parquet(stream.feed_dir)
+                snapshot = stream.catch_up()
         return snapshot
 
     def _post_batch(self, batch: DataFrame, _batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -86,6 +87,28 @@ def test_a_running_stream_follows_its_feed_and_survives_a_lost_checkpoint(spark,
     assert column(saved.library.readers.orderBy("reader_id"), "full_name") == ["Второй", "Первый"]
 
 
+def test_an_old_file_in_a_subfolder_is_still_read(spark, empty_dir, tmp_path):
+    options = StreamOptions(str(tmp_path / "feed"), str(tmp_path / "library"))
+    deliver(tmp_path / "feed", "reader_requests", [(1, "Первый")])
+    streams.stream_add_readers(spark, empty_dir, options)
+    deliver(tmp_path / "feed" / "found", "reader_requests", [(2, "Второй")])
+    os.utime(tmp_path / "feed" / "found" / "0.parquet", (1_500_000_000,) * 2)
+    assert streams.stream_add_readers(spark, empty_dir, options).count() == 2
+
+
+def test_a_backfill_resumes_and_the_live_feed_carries_on(spark, odd_dir, tmp_path):
+    options = StreamOptions(library_dir=str(tmp_path / "library"), batches=2)
+    with stop_before_snapshot(2):
+        streams.stream_add_readers(spark, odd_dir, options)
+    _, expected = run_sql(odd_dir, sql.statement("stream_add_readers"))
+    assert_same_rows(streams.stream_add_readers(spark, odd_dir, options), expected)
+
+    repeated = read_folder(odd_dir)["reader_requests"]
+    deliver(tmp_path / "feed", "reader_requests", [*repeated, (2**63 - 1, "Последний")])
+    live = replace(options, feed_dir=str(tmp_path / "feed"))
+    assert streams.stream_add_readers(spark, odd_dir, live).count() == len(expected) + 1
+
+
 def test_a_late_request_joins_two_visits(spark, tmp_path):
     def at(hour: int, minute: int) -> datetime:
         return datetime(2025, 1, 1, hour, minute)
