@@ -49,10 +49,15 @@ def similar_titles(library: Library, threshold: float = 0.8, miss_rate: float =
 
     pairs = lookup(candidates.distinct(), works.toDF("author_id", "title_a", "a"), "a", "inner")
     pairs = lookup(pairs, works.toDF("author_id", "title_b", "b"), ["author_id", "b"], "inner")
-    similarity = jaccard(trigrams(F.col("title_a")), trigrams(F.col("title_b")))
-    scored = pairs.select("a", "b", "author_id", similarity)
-    scored = scored.toDF("book_a", "book_b", "author_id", "similarity")
-    return scored.where(F.col("similarity") >= threshold)
+    score = jaccard(trigrams(F.col("title_a")), trigrams(F.col("title_b")))
+    # Exploding the one score keeps the filter out of the join, where Spark would cut both titles
+    # into trigrams anew for every mention of them.
+    return (
+        pairs.withColumn("score", score)
+        .select("a", "b", "author_id", F.explode(F.array("score")))
+        .toDF("book_a", "book_b", "author_id", "similarity")
+        .where(F.col("similarity") >= threshold)
+    )
 
 
 def _shared_buckets(works: DataFrame, bands: int) -> DataFrame:
@@ -71,26 +76,31 @@ def _by_rare_trigrams(members: DataFrame, works: DataFrame, threshold: float) ->
     commonest. Similar titles have in common at least a share ``t`` of the larger one's trigrams and
     ``2t / (1 + t)`` of the smaller one's, where ``t`` is the threshold.
     """
+    # A work is in at most one bucket per band.
     grams = (
-        lookup(members, works, "book_id", "inner")
+        members.groupBy("book_id")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .join(works, "book_id")
         .withColumn("grams", trigrams(F.col("title")))
-        .select("bucket", "book_id", F.size("grams").alias("size"), F.explode("grams"))
-        .withColumnRenamed("col", "gram")
+        .select("book_id", "buckets", F.size("grams").alias("size"), F.explode("grams"))
+        .withColumn("bucket", F.explode("buckets"))
+        .select("book_id", "bucket", "size", F.xxhash64("bucket", "col").alias("gram"))
     )
-    key = ["bucket", "gram"]
-    commonest_first = Window.partitionBy("bucket", "book_id").orderBy(F.desc("count"), "gram")
-    ranked = lookup(grams, grams.groupBy(key).count(), key, "inner").withColumn(
+    # A trigram that no other work of the bucket has would rank last and match nothing.
+    shared = grams.groupBy("gram").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("book_id", "bucket").orderBy(F.desc("count"), "gram")
+    ranked = lookup(grams, materialize(shared), "gram", "inner").withColumn(
         "rank", F.row_number().over(commonest_first)
     )
 
     def is_kept(common_share: float) -> Column:
         return F.col("rank") >= F.col("size") * common_share - 1e-6
 
-    rare = materialize(ranked.where(is_kept(threshold)))
-    larger = rare.select(*key, "book_id", "size").toDF(*key, "other_id", "other_size")
+    rare = materialize(ranked.where(is_kept(threshold)).drop("bucket", "count"))
+    larger = rare.select("gram", "book_id", "size").toDF("gram", "other_id", "other_size")
     smaller = rare.where(is_kept(2 * threshold / (1 + threshold)))
     return (
-        tiled_join(smaller, larger, key)
+        tiled_join(smaller, larger, ["gram"])
         .where("size < other_size OR size = other_size AND book_id < other_id")
         .select(F.least("book_id", "other_id"), F.greatest("book_id", "other_id"))
     )
