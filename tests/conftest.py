@@ -18,7 +18,7 @@ TEST_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=400m"
     ),
     # A zone with daylight saving, which must not affect any result.
     "spark.sql.session.timeZone": "America/New_York",

@@ -9,6 +9,7 @@ from lendhall import Library
 from lendhall.operators import audits, reports, search
 from lendhall.operators.cataloguing import add_books, resolve_authors
 from lendhall.operators.circulation import replay_circulation
+from lendhall.operators.desk import desk_session
 from lendhall.operators.duplicates import merge_duplicate_authors, merge_duplicate_readers
 from lendhall.operators.inspection import differences
 from lendhall.operators.lending import checkout_books, return_loans
@@ -228,6 +229,23 @@ def test_a_book_goes_out_again_once_it_is_back(spark, shelf):
     assert change.last_ids == {"borrowings": 21}
 
 
+def test_a_new_reader_can_borrow_a_new_book_from_the_moment_both_exist(spark, shelf):
+    session = desk_session(
+        shelf,
+        frame(spark, "reader_requests", [(3, "Новый читатель")]),
+        frame(spark, "book_requests", [(2, "Чайка", "Антон Чехов", "Драма")]),
+        frame(spark, "circulation_log", [(n, "checkout", 20 + n, 13, 7) for n in (1, 2, 3)]),
+    )
+    assert sorted(tuples(session.outcomes)) == [
+        ("book_requests", 2, "ok", 13),
+        ("circulation_log", 1, "book_not_found", None),
+        ("circulation_log", 2, "reader_not_found", None),
+        ("circulation_log", 3, "ok", 23),
+        ("reader_requests", 3, "ok", 7),
+    ]
+    assert "Чайка" in column(reports.open_loans(session.library), "title")
+
+
 def test_deletions_cascade_but_a_genre_leaves_its_books(spark, shelf):
     requests = [(1, "genre", None, 1), (2, "author", 1), (3, "reader", None, None, None, 4)]
     change = apply_removals(shelf, frame(spark, "delete_requests", requests))
