@@ -47,12 +47,22 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole or not at all. An existing file is never replaced."""
         draft = self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        self._rename(draft, self._path)
+
+    def rename(self, path: str) -> None:
+        """Move this file or folder to an unused path on the same file system."""
+        self._rename(self._path, self._new_path(path))
+
+    def _rename(self, source, target) -> None:
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())
