@@ -18,7 +18,7 @@ from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
 from lendhall.models.common import ModelRun
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, mark
+from lendhall.plans.joins import lookup, mark, spread_join
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
@@ -85,6 +85,7 @@ def _by_liked_authors(
         (F.col("position") - F.col("start")).alias("position"),
         (F.col("readers") / F.col("shelf_readers")).alias("share"),
     )
+    shelved = materialize(shelved)
     score = (F.col("count") - CHANCE_DISCOUNT) * F.col("share")
 
     # A long enough shelf fills a list by itself, with scores no lower than that of the last book
@@ -107,6 +108,7 @@ def _unread_heads(
     """For each reader and shelf, the unread books among its first ``places + count``.
 
     Positions are grouped into tiers of doubling size, which turns that range into a few equalities.
+    Everyone wants the first tier of a popular shelf, so the join has to be spread.
     """
 
     def tier(position: Column) -> Column:
@@ -114,7 +116,8 @@ def _unread_heads(
 
     depth = F.col("count") + places
     wanted = tastes.withColumn("tier", F.explode(F.sequence(F.lit(1), tier(depth - 1))))
-    heads = wanted.join(shelved.withColumn("tier", tier(F.col("position"))), [*shelf, "tier"])
+    offered = shelved.withColumn("tier", tier(F.col("position")))
+    heads = spread_join(wanted, offered, [*shelf, "tier"])
     return heads.where(F.col("position") < depth).join(read.select(_PAIR), _PAIR, "left_anti")
 
 

@@ -1,6 +1,6 @@
 """Catalogue searches, one at a time or a whole table of them at once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,17 @@ from lendhall.library import Library
 from lendhall.operators.cataloguing import screen_book_requests
 from lendhall.operators.reports import author_names, genre_names
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import broadcast_if_small, lookup, mark
+from lendhall.plans.joins import fits_broadcast, lookup, mark, spread_join, tiled_join
 from lendhall.plans.ordering import running
+from lendhall.plans.parallel import together
+from lendhall.plans.scratch import materialize
 
 SEARCH_KINDS = ("author", "title", "genre")
 
 # The lengths of the pieces by which texts and patterns are joined.
 ANCHOR_WIDTHS = (0, 1, 2, 4)
+# The size of the hash filter that stands in for anchors that are too many to broadcast.
+ANCHOR_CELLS = 2**18
 
 
 def books_by_author(library: Library, text: str) -> DataFrame:
@@ -89,17 +93,20 @@ def answer_searches(library: Library, searches: DataFrame) -> DataFrame:
     Each distinct term is matched once, and author and genre terms against names, not books.
     """
     books = library.books.select("book_id", "title", "author_id", "genre_id", "year_published")
-    authors = _hits(author_names(library), searches, "author").drop("author")
-    genres = _hits(genre_names(library), searches, "genre").drop("genre")
+    authors, genres = together(
+        library.spark,
+        lambda: materialize(_hits(author_names(library), searches, "author").drop("author")),
+        lambda: materialize(_hits(genre_names(library), searches, "genre").drop("genre")),
+    )
     found = stack(
         [
             _hits(books, searches, "title"),
-            books.join(authors, "author_id"),
-            books.join(genres, "genre_id"),
+            spread_join(books, authors, ["author_id"]),
+            spread_join(books, genres, ["genre_id"]),
         ]
     )
     named = lookup(found, author_names(library), "author_id", "inner")
-    answers = named.join(searches, ["kind", "term"])
+    answers = spread_join(named, searches, ["kind", "term"])
     return answers.select("seq", "book_id", "title", "author", "year_published")
 
 
@@ -164,15 +171,43 @@ def _pattern_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         .withColumn("anchor", F.left("literal", fitting))
         .withColumn("key", F.xxhash64("anchor", F.char_length("anchor")))
     )
+    is_match = matches(F.col("text"), F.col("pattern"), F.col("literal"), F.col("shape"))
+    if not fits_broadcast(anchored):
+        return _shuffled_candidates(texts, materialize(anchored)).where(is_match)
+    is_first_occurrence = F.instr("text", F.col("anchor")) == F.col("start")
+    candidates = _pieces(texts, ANCHOR_WIDTHS).join(anchored.hint("broadcast"), "key")
+    return candidates.where(F.when(is_first_occurrence, is_match))
+
+
+def _pieces(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each text with the ``start`` and ``key`` of each of its pieces of these widths."""
     starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)))
-    pieces = (
+    return (
         texts.withColumn("start", F.explode(starts))
-        .withColumn("ahead", F.substr("text", "start", F.lit(max(ANCHOR_WIDTHS))))
-        .withColumn("width", F.explode(widths))
+        .withColumn("ahead", F.substr("text", "start", F.lit(max(widths))))
+        .withColumn("width", F.explode(F.lit(list(widths))))
         .where((F.col("width") > 0) | (F.col("start") == 1))
         .withColumn("key", F.xxhash64(F.left("ahead", "width"), "width"))
     )
-    is_first_occurrence = F.instr("text", F.col("anchor")) == F.col("start")
-    is_match = matches(F.col("text"), F.col("pattern"), F.col("literal"), F.col("shape"))
-    candidates = pieces.join(broadcast_if_small(anchored), "key")
-    return candidates.where(F.when(is_first_occurrence, is_match))
+
+
+def _shuffled_candidates(texts: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Each text with each pattern whose anchor it may hold, without broadcasting the patterns.
+
+    A filter of fixed size drops most pieces that anchor nothing. The rest travel as two hashes,
+    and each text is attached once afterwards.
+    """
+    cell = F.pmod("key", F.lit(ANCHOR_CELLS)).cast("int")
+    cells, widths = anchored.agg(F.collect_set(cell), F.collect_set(F.char_length("anchor"))).first()
+    in_use = bytearray(ANCHOR_CELLS)
+    for number in cells:
+        in_use[number] = 1
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    pieces = (
+        _pieces(hashed, widths or [0])
+        .where(F.substring(F.lit(in_use), cell + 1, 1) == b"\1")
+        .select("text_hash", "key")
+        .distinct()
+    )
+    pairs = tiled_join(materialize(pieces), anchored, ["key"])
+    return lookup(hashed, pairs, "text_hash", "inner")

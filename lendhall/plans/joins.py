@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendhall.plans.scratch import materialize
+
 # In a tiled join, about this many rows of one side meet each row of the other.
 TILE_ROWS = 500
 
@@ -57,6 +59,26 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return dealt.join(copied.hint("merge"), [*on, "_tiles"]).drop("_tiles")
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join: ``right`` is broadcast if it fits, and else the join is tiled."""
+    if fits_broadcast(right):
+        return left.join(right.hint("broadcast"), list(on))
+    return tiled_join(materialize(left), right, on)
+
+
+def id_ranges(requests: DataFrame, on: str, last_id: int) -> Column:
+    """A condition that all ids in ``requests`` meet, and that lets a scan skip files and pages.
+
+    Ids are grouped by the magnitude of their distance from ``last_id``. That makes at most 34
+    ranges, and one stray old id does not widen the range of the recent ones.
+    """
+    distance = F.col(on).cast("double") - last_id
+    magnitude = F.floor(F.log2(F.abs(distance) + 1) / 4)
+    groups = requests.where(F.isnotnull(on)).groupBy(distance > 0, magnitude)
+    ranges = sorted(row[-2:] for row in groups.agg(F.min(on), F.max(on)).collect())
+    return F.expr(" OR ".join(f"{on} BETWEEN {low}L AND {high}L" for low, high in ranges) or "false")
+
+
 def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     """The rows of ``table`` whose key some request names.
 
@@ -64,7 +86,7 @@ def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     as a filter, the test also moves below any joins that ``table`` is made of.
     """
     keys = requests.select(on).dropna()
-    if not _fits_broadcast(keys):
+    if not fits_broadcast(keys):
         keys = keys.distinct()
     return table.where(F.isnotnull(on) & _identity(on).isin(keys.select(_identity(on))))
 
@@ -75,21 +97,15 @@ def narrowed(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     An outer join cannot broadcast its outer side, so a small batch would shuffle all of a large
     table. If the table is small, or the batch is large too, cutting it down would only add a step.
     """
-    if _fits_broadcast(table) or not _fits_broadcast(requests.select(on)):
+    if fits_broadcast(table) or not fits_broadcast(requests.select(on)):
         return table
     return named_by(table, requests, on)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` for a join with exploded rows: broadcast if they fit, else both sides are shuffled.
-
-    Spark's estimates ignore how far ``explode`` multiplies rows, so left to itself it might
-    broadcast the exploded side.
-    """
-    return rows.hint("broadcast" if _fits_broadcast(rows) else "merge")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -74,8 +74,21 @@ def running(
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. Group keys must not be null.
     """
+    return running_all(rows, {name: value}, aggregate, group_by, order_by)
+
+
+def running_all(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """``running`` for several named values at the cost of one sort."""
     combine = {F.sum: _add, F.min: F.least, F.max: F.greatest}[aggregate]
-    placed = _slices(rows.withColumn("_value", value), [*group_by, *order_by])
+    inputs = {f"_value_{name}": value for name, value in values.items()}
+    carries = [f"_carried_{name}" for name in values]
+    placed = _slices(rows.withColumns(inputs), [*group_by, *order_by])
     run = [*group_by, "_slice"]
 
     earlier_slices = (
@@ -83,16 +96,18 @@ def running(
     )
     carried = (
         placed.groupBy(run)
-        .agg(aggregate("_value").alias("_value"))
-        .select(*run, aggregate("_value").over(earlier_slices).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        .agg(*(aggregate(value).alias(value) for value in inputs))
+        .select(*run, *(aggregate(value).over(earlier_slices) for value in inputs))
+        .toDF(*run, *carries)
+        .dropna("all", subset=carries)
     )
     so_far = Window.partitionBy(run).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    within = placed.withColumn(name, aggregate("_value").over(so_far))
+    within = placed.withColumns({value: aggregate(value).over(so_far) for value in inputs})
+    totals = (combine(F.col(value), F.col(carry)) for value, carry in zip(inputs, carries))
     return (
         lookup(within, carried, run)
-        .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop("_value", "_slice", "_place", "_carried")
+        .withColumns(dict(zip(values, totals)))
+        .drop("_slice", "_place", *inputs, *carries)
     )
 
 

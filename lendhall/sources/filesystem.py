@@ -32,6 +32,12 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def set_modified(self, seconds: int) -> None:
+        """Date the file, or fail if the store ignores that."""
+        self._files.setTimes(self._path, 1000 * seconds, -1)
+        if self._files.getFileStatus(self._path).getModificationTime() != 1000 * seconds:
+            raise OSError(f"cannot set the time of {self._path.toString()}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
