@@ -22,7 +22,7 @@ from lendhall.plans.joins import lookup
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
 
-MAX_PASSES = 16
+# A pass that gains less is the last. Modularity stays below 1, so the passes always end.
 MIN_GAIN = 0.01
 
 
@@ -75,7 +75,7 @@ def find_communities(library: Library, start_by: str = "author_id") -> Communiti
     )
 
     best = None
-    for _ in range(MAX_PASSES):
+    while True:
         readers = _move(edges, "reader_id", books, total)
         books = _move(edges, "book_id", readers, total)
         # Each book's gain is its own part of the modularity.

@@ -3,13 +3,15 @@
 A forecast is the genre's rate on that weekday times the season of the day. The season, a yearly
 wave on a trend, is fitted to the weekly totals of all genres, where it stands out from the noise.
 A rate is the genre's loans over the seasons of the days they came from, recent days counting more.
+
+With little history a yearly wave cannot be told from a trend. The fewer the weeks, the more the
+season is shrunk towards a flat one, and the more the rates rely on the latest days instead.
 """
 
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ YEAR = 365.25
 HARMONICS = 2
 # The trend is level before this, so that a mistyped date in the distant past cannot blow it up.
 TREND_YEARS = 10
-# With fewer busy weeks, a yearly wave cannot be told from a trend, and the season is taken as flat.
-MIN_SEASON_WEEKS = 78
-# The age in days at which a day counts half: long if the season is known, short if it is not.
+# Trust in the season rises smoothly with the busy weeks, and is one half at this many.
+HALF_TRUSTED_WEEKS = 45
+# The age in days at which a day counts half, with full trust in the season and with none.
 LONG_MEMORY, SHORT_MEMORY = 365, 28
+# Each term of the season is pulled towards zero as if by this many loans.
+SEASON_RIDGE = 10.0
 BASELINE_DAYS = 28
 
 
@@ -44,9 +48,9 @@ def forecast_genre_demand(library: Library, start: date, days: int = 28) -> Mode
     )
     history = demand.where(day < 0)
     first_day, weeks = history.agg(F.min(day), F.count_distinct(F.floor(day / 7))).first()
-    is_seasonal = weeks >= MIN_SEASON_WEEKS
-    season = _fit_season(history, first_day) if is_seasonal else F.lit(1.0)
-    weight = F.pow(F.lit(2.0), day / (LONG_MEMORY if is_seasonal else SHORT_MEMORY))
+    trust = 1 - 1 / (1 + (weeks / HALF_TRUSTED_WEEKS) ** 8)
+    season = F.exp(trust * _log_season(history, first_day))
+    weight = F.pow(F.lit(2.0), day / (SHORT_MEMORY * (LONG_MEMORY / SHORT_MEMORY) ** trust))
 
     past_days = _days_in_service(history).where(day >= F.lit(first_day))
     exposure = past_days.groupBy(weekday).agg(F.sum(weight * season).alias("exposure"))
@@ -91,19 +95,28 @@ def _season_terms(day: Column) -> list[Column]:
     return [F.greatest(years, F.lit(-TREND_YEARS)), *map(F.sin, angles), *map(F.cos, angles)]
 
 
-def _fit_season(history: DataFrame, first_day: int) -> Column:
-    """The season as a function of ``day``, by regression on the logarithm of whole weeks' loans."""
-    midweek = F.floor(F.col("day") / 7) * 7 + 3
+def _log_season(history: DataFrame, first_day: int | None) -> Column:
+    """The season's logarithm by ``day``, from a ridge regression on whole weeks' loans.
+
+    Spark sums the normal equations, and the few coefficients are solved for here.
+    """
+    day, terms = F.col("day"), _season_terms(F.col("day"))
     weeks = (
-        history.groupBy(midweek.alias("day"))
+        history.groupBy((F.floor(day / 7) * 7 + 3).alias("day"))
         .agg(F.sum("loans").alias("loans"))
-        .where(F.col("day") - 3 >= first_day)
-        .select(
-            F.log("loans").alias("label"),
-            array_to_vector(F.array(*_season_terms(F.col("day")))).alias("features"),
-            (F.col("loans") * F.pow(F.lit(2.0), F.col("day") / LONG_MEMORY)).alias("weight"),
-        )
+        .where(day - 3 >= F.lit(first_day))
+        .withColumn("weight", F.col("loans") * F.pow(F.lit(2.0), day / LONG_MEMORY))
+        .withColumn("values", F.array(*terms, F.lit(1.0), F.log("loans")))
+    )
+    products = (
+        weeks.select("weight", "values", F.posexplode("values").alias("row", "left"))
+        .select("*", F.posexplode("values").alias("column", "right"))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("weight") * F.col("left") * F.col("right")))
     )
-    model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(weeks)
-    terms = zip(_season_terms(F.col("day")), model.coefficients.toArray().tolist())
-    return F.exp(sum(term * coefficient for term, coefficient in terms))
+    sums = np.zeros((len(terms) + 2, len(terms) + 2))
+    for row, column, total in products.collect():
+        sums[row, column] = total
+    penalty = np.diag([SEASON_RIDGE] * len(terms) + [1e-9])
+    coefficients = np.linalg.solve(sums[:-1, :-1] + penalty, sums[:-1, -1])
+    return sum(term * coefficient for term, coefficient in zip(terms, coefficients.tolist()))

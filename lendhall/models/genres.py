@@ -1,16 +1,16 @@
 """Proposing a genre for every book with naive Bayes on title words, author, length and decade.
 
-The model is a table with one row per feature and is applied by a join. It can thus hold every word
-and author of any catalogue, without hashing them into a vector of fixed size.
+The model is a table with one row per feature and genre seen together, and is applied by joins. It
+can thus hold every word, author and genre of any catalogue. Each feature nominates the genre that
+is commonest with it and the one that it speaks for most, and all of a book's features then choose
+among its nominees. The work per book therefore does not grow with the number of genres.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
-from lendhall.models.common import ModelRun, collect_genres, size_class
+from lendhall.models.common import ModelRun, size_class
 from lendhall.plans.joins import lookup, mark
 from lendhall.plans.scratch import materialize
 
@@ -33,15 +33,22 @@ def predict_genres(library: Library) -> ModelRun:
         (F.col("is_labelled") & is_drawn).alias("held_out"),
         _features().alias("features"),
     )
-    training = books.where(F.isnotnull("known_genre_id") & ~F.col("held_out"))
-    sizes = dict(collect_genres(training.groupBy("known_genre_id").count()))
-    commonest = F.lit(max(sizes, key=sizes.get, default=None)).cast("bigint")
-
-    if sizes:
-        priors = {genre: size / sum(sizes.values()) for genre, size in sizes.items()}
-        predictions = materialize(_classify(books, _evidence(training, priors), priors))
-    else:
-        predictions = books.drop("features").withColumn("predicted_genre_id", commonest)
+    books = materialize(books)
+    training = books.where(F.isnotnull("known_genre_id") & ~F.col("held_out")).select(
+        F.col("known_genre_id").alias("genre_id"), "features"
+    )
+    sizes = materialize(training.groupBy("genre_id").count())
+    total, commonest = sizes.agg(F.sum("count"), _best_genre("count")).first()
+    commonest = F.lit(commonest).cast("bigint")
+    priors = sizes.select("genre_id", (F.col("count") / F.lit(total)).alias("prior"))
+
+    chosen = _classify(books, materialize(_evidence(training, priors)))
+    predictions = materialize(
+        books.join(chosen, "book_id", "left").select(
+            *("book_id", "known_genre_id", "held_out"),
+            F.coalesce("genre_id", commonest).alias("predicted_genre_id"),
+        )
+    )
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("known_genre_id")).cast("int"))
@@ -68,35 +75,41 @@ def _features() -> Column:
     )
 
 
-def _evidence(training: DataFrame, priors: dict[int, float]) -> DataFrame:
-    """Per feature, its ``weights``: for each genre, how far it raises the log odds."""
-    counts = (
-        training.select(F.explode("features").alias("feature"), "known_genre_id")
-        .groupBy("feature")
-        .pivot("known_genre_id", list(priors))
-        .count()
-    )
-    weights = F.zip_with(
-        F.array(*(f"`{genre}`" for genre in priors)),
-        F.lit(list(priors.values())),
-        lambda books, prior: F.log1p(F.coalesce(books, F.lit(0)) / (prior * PRIOR_BOOKS)),
-    )
-    return counts.select("feature", weights.cast("array<float>").alias("weights"))
+def _best_genre(measure: str) -> Column:
+    return F.max(F.struct(measure, "genre_id"))["genre_id"]
+
 
+def _evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """Per feature and genre, their ``count`` and the ``weight`` by which it raises the log odds."""
+    pairs = training.select(F.explode("features").alias("feature"), "genre_id")
+    counts = lookup(pairs.groupBy("feature", "genre_id").count(), priors, "genre_id", "inner")
+    return counts.withColumn("weight", F.log1p(F.col("count") / (F.col("prior") * PRIOR_BOOKS)))
 
-def _classify(books: DataFrame, evidence: DataFrame, priors: dict[int, float]) -> DataFrame:
-    book = ["book_id", "known_genre_id", "held_out"]
-    scores = F.array(
-        *(
-            F.coalesce(F.sum(F.col("weights")[index]), F.lit(0.0)) + math.log(prior)
-            for index, prior in enumerate(priors.values())
+
+def _classify(books: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The best ``genre_id`` of each book that has any known feature."""
+    leaders = (
+        F.max(F.struct(measure, "genre_id", "prior")).dropFields(measure)
+        for measure in ("count", "weight")
+    )
+    nominations = evidence.groupBy("feature").agg(F.array(*leaders).alias("nominees"))
+    features = books.select("book_id", F.explode("features").alias("feature"))
+    ballots = (
+        lookup(features, nominations, "feature")
+        .groupBy("book_id")
+        .agg(
+            F.collect_list("feature").alias("features"),
+            F.array_distinct(F.flatten(F.collect_list("nominees"))).alias("nominees"),
         )
+        .select("book_id", "features", F.inline("nominees"))
+        .withColumn("feature", F.explode("features"))
     )
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    genre = F.element_at(F.lit(list(priors)).cast("array<bigint>"), best)
+    # Rounding keeps the order of summation from settling a tie.
+    score = F.round(F.log("prior") + F.sum("weight"), 9)
     return (
-        lookup(books.select(*book, F.explode("features").alias("feature")), evidence, "feature")
-        .groupBy(book)
-        .agg(scores.alias("scores"))
-        .select(*book, genre.alias("predicted_genre_id"))
+        lookup(ballots, evidence.select("feature", "genre_id", "weight"), ["feature", "genre_id"])
+        .groupBy("book_id", "genre_id", "prior")
+        .agg(score.alias("score"))
+        .groupBy("book_id")
+        .agg(_best_genre("score").alias("genre_id"))
     )

@@ -1,72 +1,115 @@
-"""Dividing readers into segments by the mix of genres that they borrow, with k-means."""
+"""Dividing readers into segments by the mix of genres that they borrow, with k-means.
+
+Profiles are sparse throughout: a reader costs as much as the genres that they have borrowed,
+however many the library knows.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendhall.analytics.demand import with_genre
 from lendhall.library import Library
-from lendhall.models.common import ModelRun, collect_genres
+from lendhall.models.common import ModelRun
 from lendhall.plans.joins import lookup
+from lendhall.plans.ordering import assign_ids
 from lendhall.plans.scratch import materialize
 
-MAX_ITERATIONS = 40
-TOLERANCE = 1e-3
+# The fit first runs until no centre moves further than this.
+FIRST_TOLERANCE = 1e-3
+# It is repeated more finely until this share of the readers is nearest to their own mean.
+SETTLED_SHARE = 0.98
+_UNLIMITED = 2**31 - 1
+
+
+def reader_segments(library: Library, segments: int = 8, seed: int = 1) -> ModelRun:
+    """Give each reader a ``segment`` and the squared ``distance`` to its mean profile.
+
+    The report has each segment's size and mean profile, as a map from genre id to share.
+    """
+    profiles, tolerance = materialize(reader_profiles(library)), FIRST_TOLERANCE
+    while True:
+        assigned = profiles.withColumn("segment", F.lit(0))
+        if not profiles.isEmpty():
+            fitting = KMeans(
+                k=segments, seed=seed, maxIter=_UNLIMITED, tol=tolerance, predictionCol="segment"
+            )
+            assigned = materialize(fitting.fit(profiles).transform(profiles).drop("features"))
+        # The fitted centres are those of the assignment before the last, so means are taken anew.
+        means = materialize(_mean_shares(assigned))
+        members = materialize(_distances(assigned, means, segments))
+        is_settled = F.col("distance") <= F.col("nearest") + 1e-12
+        settled, readers = members.agg(F.count_if(is_settled), F.count("*")).first()
+        if settled >= SETTLED_SHARE * readers:
+            break
+        tolerance /= 10
 
+    mean_profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre_id", "mean"))))
+    report = means.groupBy("segment", "readers").agg(mean_profile.alias("mean_profile"))
+    return ModelRun(members.drop("nearest"), report)
 
-def reader_profiles(library: Library, genre_ids: list[int]) -> DataFrame:
-    """Each borrowing reader's ``loans`` and ``profile``: the share of them in each given genre.
 
-    Loans are counted first, so a reader's list has one entry per genre and not one per loan.
+def reader_profiles(library: Library) -> DataFrame:
+    """Each borrowing reader's ``loans``, their ``genres`` with counts, and these as ``features``.
+
+    The features are a sparse vector of shares, with one dimension per borrowed genre.
     """
-    counts = (
-        with_genre(library.borrowings, library)
-        .groupBy("reader_id", "genre_id")
-        .count()
+    loans = with_genre(library.borrowings, library).groupBy("reader_id", "genre_id").count()
+    counts = materialize(lookup(loans, library.keys("readers"), "reader_id", "inner"))
+    borrowed = counts.select("genre_id").distinct()
+    axes, last = assign_ids(borrowed, "axis", F.lit("axes"), {"axes": -1}, ["genre_id"])
+    readers = (
+        lookup(counts, axes, "genre_id", "inner")
         .groupBy("reader_id")
         .agg(
             F.sum("count").alias("loans"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("by_genre"),
+            F.sort_array(F.collect_list(F.struct("axis", "genre_id", "count"))).alias("genres"),
         )
-        .join(library.keys("readers"), "reader_id", "left_semi")
     )
-    profile = F.transform(
-        F.lit(genre_ids).cast("array<bigint>"),
-        lambda genre: F.coalesce(F.try_element_at("by_genre", genre), F.lit(0)) / F.col("loans"),
+    # Spark has no function that builds a sparse vector, but it can parse one from its fields.
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(last["axes"] + 1).alias("size"),
+        F.col("genres.axis").alias("indices"),
+        F.transform("genres.count", lambda count: count / F.col("loans")).alias("values"),
     )
-    return counts.select("reader_id", "loans", profile.alias("profile"))
+    text = F.to_json(F.struct(fields.alias("vector")))
+    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+    return readers.withColumn("features", vector)
 
 
-def reader_segments(library: Library, segments: int = 8, seed: int = 1) -> ModelRun:
-    """Give each reader a ``segment`` and the squared ``distance`` to its mean profile.
+def _shares(assigned: DataFrame) -> DataFrame:
+    entries = assigned.select("reader_id", "loans", "segment", F.inline("genres"))
+    return entries.withColumn("share", F.col("count") / F.col("loans"))
 
-    The report has each segment's size and mean profile, as a map from genre id to share.
-    """
-    genre_ids = [row.genre_id for row in collect_genres(library.keys("genres"))]
-    profiles = materialize(reader_profiles(library, genre_ids))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        means = KMeans(
-            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
-        )
-        assigned = means.fit(points).transform(points)
 
-    # The fitted centres are those of the assignment before the last, so the means are taken anew.
-    centres = materialize(
-        assigned.groupBy("segment").agg(
-            F.count("*").alias("readers"),
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
-        )
+def _mean_shares(assigned: DataFrame) -> DataFrame:
+    """Per segment and genre borrowed in it: the segment's ``readers`` and their ``mean`` share."""
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("readers"))
+    totals = _shares(assigned).groupBy("segment", "genre_id").agg(F.sum("share").alias("total"))
+    return lookup(totals, sizes, "segment").withColumn("mean", F.col("total") / F.col("readers"))
+
+
+def _distances(assigned: DataFrame, means: DataFrame, segments: int) -> DataFrame:
+    """Each reader's squared ``distance`` to their own segment's mean, and to the ``nearest``.
+
+    The distance of an empty profile is corrected for each genre that the reader has.
+    """
+    share, mean = F.col("share"), F.col("mean")
+    from_empty = dict(means.groupBy("segment").agg(F.sum(mean * mean)).collect())
+    side_by_side = (F.max(F.when(F.col("segment") == n, mean).otherwise(0)) for n in range(segments))
+    by_genre = means.groupBy("genre_id").agg(F.array(*side_by_side).alias("means"))
+    distances = (
+        F.sum(share * (share - 2 * F.col("means")[number])) + F.lit(from_empty.get(number))
+        for number in range(segments)
     )
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    members = lookup(assigned, centres, "segment").select(
-        "reader_id", "loans", "segment", distance.alias("distance")
+    return (
+        lookup(_shares(assigned), by_genre, "genre_id")
+        .groupBy("reader_id", "loans", "segment")
+        .agg(F.array(*distances).alias("distances"))
+        .withColumn("distance", F.greatest(F.get("distances", "segment"), F.lit(0.0)))
+        .withColumn("nearest", F.array_min("distances"))
+        .drop("distances")
     )
-    mean_profile = F.map_from_arrays(F.lit(genre_ids).cast("array<bigint>"), "centre")
-    report = centres.select("segment", "readers", mean_profile.alias("mean_profile"))
-    return ModelRun(members, report)
