@@ -92,7 +92,9 @@ def daily_loans_out(library: Library) -> DataFrame:
         )
     )
     calendar = moves.where(F.col("lent") > 0).agg(F.sequence(F.min("on_date"), F.max("on_date")))
-    days = library.genres.withColumn("days", calendar.scalar())
+    # The genres are few rows in one file, so they are dealt out before each becomes a calendar.
+    tasks = int(library.spark.conf.get("spark.sql.shuffle.partitions"))
+    days = library.genres.repartition(tasks, "genre_id").withColumn("days", calendar.scalar())
     so_far = Window.partitionBy("genre_id").orderBy("on_date")
     return (
         days.select("genre_id", F.explode("days").alias("on_date"))

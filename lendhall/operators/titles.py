@@ -1,8 +1,8 @@
 """Nearly equal titles by one author, which are probably one work catalogued twice.
 
 Works meet only where a MinHash band of their titles agrees, so an author with very many titles is
-spread over very many buckets. A bucket can still be crowded, as by the volumes of a series. Its
-works are then matched by the trigrams that are rarest in that bucket, which loses no true pair.
+spread over very many buckets. A bucket can still be crowded, as by the volumes of a series. An
+author's works in such buckets are matched by their rarest trigrams, which loses no true pair.
 """
 
 import math
@@ -45,7 +45,8 @@ def similar_titles(library: Library, threshold: float = 0.8, miss_rate: float =
     candidates = candidates.select("a", "b")
     crowded = members.where(F.col("works") > MAX_PLAIN_BUCKET)
     if not crowded.isEmpty():
-        candidates = candidates.union(_by_rare_trigrams(crowded, works, threshold))
+        in_crowds = works.join(crowded.select("book_id").distinct(), "book_id")
+        candidates = candidates.union(_by_rare_trigrams(materialize(in_crowds), threshold))
 
     pairs = lookup(candidates.distinct(), works.toDF("author_id", "title_a", "a"), "a", "inner")
     pairs = lookup(pairs, works.toDF("author_id", "title_b", "b"), ["author_id", "b"], "inner")
@@ -69,26 +70,21 @@ def _shared_buckets(works: DataFrame, bands: int) -> DataFrame:
     return lookup(members, sizes.where(F.col("works") > 1), "bucket", "inner")
 
 
-def _by_rare_trigrams(members: DataFrame, works: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a < b`` of a bucket that can be similar, by prefix filtering.
+def _by_rare_trigrams(works: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a < b`` of one author's works that can be similar, by prefix filtering.
 
     If two sets have ``n`` items in common, they still have one after each drops its ``n - 1``
     commonest. Similar titles have in common at least a share ``t`` of the larger one's trigrams and
     ``2t / (1 + t)`` of the smaller one's, where ``t`` is the threshold.
     """
-    # A work is in at most one bucket per band.
     grams = (
-        members.groupBy("book_id")
-        .agg(F.collect_list("bucket").alias("buckets"))
-        .join(works, "book_id")
-        .withColumn("grams", trigrams(F.col("title")))
-        .select("book_id", "buckets", F.size("grams").alias("size"), F.explode("grams"))
-        .withColumn("bucket", F.explode("buckets"))
-        .select("book_id", "bucket", "size", F.xxhash64("bucket", "col").alias("gram"))
+        works.withColumn("grams", trigrams(F.col("title")))
+        .select("book_id", "author_id", F.size("grams").alias("size"), F.explode("grams"))
+        .select("book_id", "size", F.xxhash64("author_id", "col").alias("gram"))
     )
-    # A trigram that no other work of the bucket has would rank last and match nothing.
+    # A trigram that no other of these works has would rank last and match nothing.
     shared = grams.groupBy("gram").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("book_id", "bucket").orderBy(F.desc("count"), "gram")
+    commonest_first = Window.partitionBy("book_id").orderBy(F.desc("count"), "gram")
     ranked = lookup(grams, materialize(shared), "gram", "inner").withColumn(
         "rank", F.row_number().over(commonest_first)
     )
@@ -96,7 +92,7 @@ def _by_rare_trigrams(members: DataFrame, works: DataFrame, threshold: float) ->
     def is_kept(common_share: float) -> Column:
         return F.col("rank") >= F.col("size") * common_share - 1e-6
 
-    rare = materialize(ranked.where(is_kept(threshold)).drop("bucket", "count"))
+    rare = materialize(ranked.where(is_kept(threshold)).drop("count"))
     larger = rare.select("gram", "book_id", "size").toDF("gram", "other_id", "other_size")
     smaller = rare.where(is_kept(2 * threshold / (1 + threshold)))
     return (
