@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhall.plans.frames import empty, stack
+from lendhall.plans.joins import lookup
 from lendhall.schema import TABLES
 
 
@@ -17,6 +18,7 @@ class Library:
     """One immutable state of the five tables and of the last id issued in each.
 
     A table is opened when it is first used, so a job touches only the tables that it reads.
+    ``base`` is the folder and number of the snapshot that this state is or descends from, if any.
     """
 
     def __init__(
@@ -24,8 +26,10 @@ class Library:
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
         last_ids: Mapping[str, int] | None = None,
+        base: tuple[str, int] | None = None,
     ):
         self.spark = spark
+        self.base = base
         self.table = cache(open_table)
         self._last_ids = dict(last_ids or {})
 
@@ -83,7 +87,7 @@ class Library:
         def open_table(name: str) -> DataFrame:
             return edits[name].apply(self.table(name)) if name in edits else self.table(name)
 
-        return Library(self.spark, open_table, {**self._last_ids, **last_ids})
+        return Library(self.spark, open_table, {**self._last_ids, **last_ids}, self.base)
 
 
 @dataclass(frozen=True)
@@ -114,6 +118,22 @@ class Merge:
         return kept if self.rows is None else kept.unionByName(self.rows)
 
 
+@dataclass(frozen=True)
+class Cascade(Merge):
+    """Drop the rows that link to any of the ``parents``; ``removed`` holds those rows' keys.
+
+    Each parent is one column of link values. They are far fewer than the rows that they take, so
+    the table can usually be filtered without a shuffle.
+    """
+
+    parents: Sequence[DataFrame] = ()
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        for parent in self.parents:
+            table = lookup(table, parent, parent.columns, "left_anti")
+        return table
+
+
 Edit = Append | Merge
 
 

@@ -13,7 +13,8 @@ from lendhall.functions.loans import is_open
 from lendhall.functions.text import too_long
 from lendhall.library import Library
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup
+from lendhall.plans.joins import fits_broadcast, lookup, mark
+from lendhall.plans.scratch import materialize
 from lendhall.schema import TABLES, Table
 
 
@@ -79,11 +80,22 @@ def check_unique(library: Library) -> DataFrame:
 
 
 def check_foreign_keys(library: Library) -> DataFrame:
-    """Links that name no row. A null link is valid."""
+    """Links that name no row. A null link is valid.
+
+    Against a large parent table only the distinct link values are shuffled. The few that name no
+    row then filter a second scan.
+    """
 
     def orphans(table: Table, link: str) -> DataFrame:
         linked = library.table(table.name).where(F.isnotnull(link))
-        dangling = lookup(linked, library.keys(table.links[link]), link, "left_anti")
+        parents = library.keys(table.links[link])
+        if fits_broadcast(parents):
+            dangling = lookup(linked, parents, link, "left_anti")
+        else:
+            # Spark would move an anti-join below the distinct, and shuffle every row after all.
+            values = mark(linked.select(link).distinct(), parents, "is_stored")
+            missing = materialize(values.where("NOT is_stored").select(link))
+            dangling = lookup(linked, missing, link, "left_semi")
         return _violations(dangling, table, F.lit(link), "foreign_key")
 
     return stack(orphans(table, link) for table in TABLES.values() for link in table.links)

@@ -16,7 +16,7 @@ from lendhall.plans.frames import stack
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import for_each
 from lendhall.plans.scratch import materialize
-from lendhall.schema import DATE, TABLES, Table
+from lendhall.schema import DATE, FEEDS, TABLES, Table
 
 # The tables of one stage link only to those of earlier stages, so they can load side by side.
 LOAD_STAGES = (("authors", "genres", "readers"), ("books",), ("borrowings",))
@@ -63,7 +63,7 @@ def _script_value(table: Table, column: str, run_date: date | None) -> Column:
 
 
 def _decode(script_rows: DataFrame, table: Table, run_date: date | None) -> DataFrame:
-    """The script rows for one table in that table's types, each with the row as it was given."""
+    """The script rows for one table in that table's types, with their tags."""
     bad_date = F.lit(False)
     for column in (field.name for field in table.schema if field.dataType == DATE):
         bad_date |= _is_given(column) & F.isnotnull(column) & F.isnull(strict_date(F.col(column)))
@@ -71,10 +71,15 @@ def _decode(script_rows: DataFrame, table: Table, run_date: date | None) -> Data
         "seq",
         *(_script_value(table, column, run_date).alias(column) for column in table.columns[1:]),
         F.when(bad_date, "malformed").alias("status"),
-        F.struct("*").alias("given"),
+        *_tags(script_rows),
     )
 
 
+def _tags(script_rows: DataFrame) -> list[str]:
+    """The columns that the caller has added to the script rows."""
+    return [name for name in script_rows.columns if name not in FEEDS["import_rows"].names]
+
+
 def apply_defaults(script_rows: DataFrame, run_date: date | None = None) -> DataFrame:
     """The columns that have defaults, for the script rows of the tables that declare any.
 
@@ -105,22 +110,29 @@ def bulk_load(library: Library, script_rows: DataFrame, run_date: date | None =
     """Append script rows to the tables they name, with new ids, defaults and all declared rules.
 
     Parents load first, so a row may link to an id that the same load issues. A row is ``malformed``
-    if it names no table or gives a date that is not real. The outcomes are the script rows with
-    their ``status`` and ``row_id``.
+    if it names no table or gives a date that is not real. An outcome has ``seq``, ``table_name``,
+    ``status``, ``row_id`` and any columns that the caller added; that of a refused row also has
+    the values as they were given.
     """
     run_date = run_date or date.today()
 
     def load_table(state: Library, name: str) -> Change:
         return append_rows(state, TABLES[name], _decode(script_rows, TABLES[name], run_date))
 
-    names_a_table = F.coalesce(F.col("table_name").isin(list(TABLES)), F.lit(False))
-    outcomes = [script_rows.where(~names_a_table).withColumn("status", F.lit("malformed"))]
-    edits, last_ids = {}, library.last_ids(*TABLES)
+    verdicts, edits, last_ids = [], {}, library.last_ids(*TABLES)
     for stage in LOAD_STAGES:
         state = library.edited(dict(edits), last_ids)
         for name, change in for_each(library.spark, stage, partial(load_table, state)).items():
             edits.update(change.edits)
             last_ids.update(change.last_ids)
-            row_id = F.col(TABLES[name].key).alias("row_id")
-            outcomes.append(change.outcomes.select("given.*", "status", row_id))
+            placed = [F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_id")]
+            verdicts.append(change.outcomes.select("seq", "status", *placed, *_tags(script_rows)))
+
+    judged = stack(verdicts)
+    names_a_table = F.coalesce(F.col("table_name").isin(list(TABLES)), F.lit(False))
+    outcomes = [
+        script_rows.where(~names_a_table).withColumn("status", F.lit("malformed")),
+        script_rows.join(judged.where(~is_ok()).select("seq", "status"), "seq"),
+        judged.where(is_ok()),
+    ]
     return Change(library, stack(outcomes), edits, last_ids)

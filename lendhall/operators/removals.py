@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.numbers import or_zero
-from lendhall.library import Change, Library, Merge
+from lendhall.library import Cascade, Change, Library, Merge
 from lendhall.plans.frames import once, stack
 from lendhall.plans.joins import lookup
 from lendhall.plans.parallel import for_each, together
@@ -59,13 +59,16 @@ def apply_removals(
     changed = [name for name, causes in CHANGED_BY.items() if causes.intersection(kinds)]
     reached = Library.of(library.spark, **{name: library.table(name) for name in changed})
     is_served = F.coalesce(F.col("kind").isin(list(kinds)), F.lit(False))
-    (gone, unlinked), last_ids = together(
+    (gone, unlinked, emptied), last_ids = together(
         library.spark,
         lambda: _trace(reached, requests.where(is_served), changed),
         lambda: library.last_ids(*changed),
     )
 
     edits = {name: Merge([TABLES[name].key], removed=gone[name]) for name in changed}
+    if "borrowings" in changed:
+        parents = [emptied.select("book_id"), gone["readers"].select("reader_id")]
+        edits["borrowings"] = Cascade(["borrowing_id"], removed=gone["borrowings"], parents=parents)
     if "genre" in kinds:
         kept = unlinked.where(F.isnull("seq")).withColumn("genre_id", F.lit(None).cast("bigint"))
         edits["books"] = Merge(["book_id"], kept.select(BOOKS.columns), gone["books"])
@@ -100,8 +103,13 @@ def apply_removals(
 
 def _trace(
     library: Library, requests: DataFrame, changed: Collection[str]
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Per table, the keys that go and the ``seq`` that takes each; and the books losing a genre."""
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Follow the requests down the links.
+
+    Returns:
+        Per table, the keys that go and the ``seq`` that takes each; the books that lose their
+        genre; and the book ids that lose their loans.
+    """
 
     def earliest(kind: str, name: str) -> DataFrame:
         named = requests.where(F.col("kind") == kind).groupBy(TARGETS[kind])
@@ -124,9 +132,10 @@ def _trace(
     gone["books"] = books.where(F.isnotnull("seq")).select("book_id", "seq")
     unlinked = books.where(F.col("by_genre") == F.least("by_genre", "seq"))
 
-    emptied = stack([gone["books"], earliest("book_loans", "seq")]).groupBy("book_id")
-    loans = lookup(library.borrowings, emptied.agg(F.min("seq").alias("by_book")), "book_id")
+    causes = stack([gone["books"], earliest("book_loans", "seq")])
+    emptied = causes.groupBy("book_id").agg(F.min("seq").alias("by_book"))
+    loans = lookup(library.borrowings, emptied, "book_id")
     loans = lookup(loans, gone["readers"].withColumnRenamed("seq", "by_reader"), "reader_id")
     loans = loans.select("borrowing_id", F.least("by_book", "by_reader").alias("seq"))
     gone["borrowings"] = settle("borrowings", loans.where(F.isnotnull("seq")))
-    return gone, unlinked
+    return gone, unlinked, emptied
