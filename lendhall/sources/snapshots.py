@@ -37,8 +37,8 @@ MAX_PATCH_BYTES = 64 * 2**20
 MAX_PATCH_SHARE = 0.05
 
 # How rows are ordered within each file. The desk mostly asks for the few loans that are open, and
-# with those side by side Parquet's statistics let it skip the rest.
-FILE_ORDER = {"borrowings": ["returned"]}
+# for recent ids. With those side by side, Parquet's statistics let it skip the rest.
+FILE_ORDER = {"borrowings": ["returned", "borrowing_id"]}
 
 # Per table, its new rows or an edit of its present ones.
 Writes = Mapping[str, DataFrame | Edit]
@@ -70,6 +70,7 @@ class Snapshot:
         origin: The plain folder that supplies each library table until it is first changed.
         label: What the step that made this snapshot did.
         reached: For each journal, the highest ``seq`` that has been posted.
+        replaced_at: The last snapshot that put another library in place of the folder's own.
     """
 
     spark: SparkSession
@@ -80,10 +81,12 @@ class Snapshot:
     last_ids: Mapping[str, int] = field(default_factory=dict)
     reached: Mapping[str, int] = field(default_factory=dict)
     tables: Mapping[str, SavedTable] = field(default_factory=dict)
+    replaced_at: int = 0
 
     @cached_property
     def library(self) -> Library:
-        return Library(self.spark, self.read, self.last_ids)
+        base = (self.folder, self.version) if self.version else None
+        return Library(self.spark, self.read, self.last_ids, base)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table in this state."""
@@ -123,6 +126,7 @@ class Snapshot:
             "origin": published.origin,
             "last_ids": published.last_ids,
             "reached": published.reached,
+            "replaced_at": published.replaced_at,
             "tables": {name: asdict(table) for name, table in published.tables.items()},
         }
         text = json.dumps(manifest, indent=1)
@@ -259,6 +263,19 @@ def open_library(
 
 
 def save_library(library: Library, folder: str) -> Snapshot:
-    """Write all five tables and their last issued ids as the next snapshot of ``folder``."""
-    tables = for_each(library.spark, TABLES, library.table)
-    return resume(library.spark, folder).publish("save", tables, library.last_ids(*TABLES))
+    """Write all five tables and their last issued ids as the next snapshot of ``folder``.
+
+    A library that was opened from this folder keeps the journals and derived tables that it had
+    then, so nothing is applied to it twice. Any other starts without them: they tell of requests
+    that it has never seen.
+    """
+    spark = library.spark
+    version = max(finished := versions(spark, folder), default=0)
+    start = Snapshot(spark, folder, version, replaced_at=version + 1)
+    if library.base:
+        base_folder, base_version = library.base
+        is_own = Location(spark, base_folder).absolute() == Location(spark, folder).absolute()
+        if is_own and base_version in finished:
+            start = replace(open_snapshot(spark, folder, base_version), version=version)
+    tables = for_each(spark, TABLES, library.table)
+    return start.publish("save", tables, library.last_ids(*TABLES))
