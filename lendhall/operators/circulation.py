@@ -16,7 +16,7 @@ from lendhall.functions.requests import is_checkout, is_ok, is_return
 from lendhall.library import Change, Library, Merge
 from lendhall.operators.lending import check_book_and_reader
 from lendhall.plans.frames import once, stack
-from lendhall.plans.joins import lookup, mark, named_by, narrowed
+from lendhall.plans.joins import id_ranges, lookup, mark, named_by, narrowed
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
 from lendhall.plans.turns import NEVER, crowded_keys, unblocked
@@ -45,12 +45,11 @@ def replay_circulation(
         new_readers: Likewise for readers.
     """
     asked = log.where(is_checkout()).select("seq", LOAN, "book_id", "reader_id", "on_date")
-    loans, checked, crowded, last_ids = together(
+    loans, checked, crowded = together(
         library.spark,
         lambda: materialize(_loan_ids(library, log, earlier)),
         lambda: materialize(check_book_and_reader(library, once(asked), new_books, new_readers)),
         lambda: crowded_keys(asked, "book_id"),
-        lambda: library.last_ids("borrowings"),
     )
     checkouts = materialize(_decide_checkouts(library, checked, loans, crowded))
     opened = checkouts.where(is_ok())
@@ -65,7 +64,7 @@ def replay_circulation(
     changed = stack(
         [opened.withColumnRenamed("on_date", "borrow_date"), stored.where(F.isnotnull("closed_at"))]
     ).withColumns({"return_date": F.col("closed_on"), "returned": F.isnotnull("closed_at")})
-    last_id = opened.agg(F.greatest(F.max(LOAN), F.lit(last_ids["borrowings"]))).first()[0]
+    last_id = opened.agg(F.greatest(F.max(LOAN), F.lit(_last_id(library)))).first()[0]
     return Change(
         library,
         stack(part.select("seq", "kind", LOAN, "status") for part in outcomes),
@@ -74,6 +73,10 @@ def replay_circulation(
     )
 
 
+def _last_id(library: Library) -> int:
+    return library.last_ids("borrowings")["borrowings"]
+
+
 def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """One row per loan id in the log: whether it ``is_stored``, and its columns if it is open.
 
@@ -82,13 +85,15 @@ def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> Da
     """
     first_checkout = F.min(F.when(is_checkout(), F.col("seq")))
     proposals = log.where(F.isnotnull(LOAN)).groupBy(LOAN).agg(first_checkout.alias("proposed_at"))
-    # Of the long history only the ids are read; whole rows only of the open loans.
-    stored = named_by(library.keys("borrowings"), log, LOAN).withColumn("is_stored", F.lit(True))
+    # Of the long history only ids near the log's are read; whole rows only of the open loans.
+    is_near = id_ranges(log, LOAN, _last_id(library))
+    stored = named_by(library.keys("borrowings").where(is_near), log, LOAN)
+    stored = stored.withColumn("is_stored", F.lit(True))
     still_open = narrowed(library.borrowings.where(is_open()), log, LOAN)
     ids = proposals.join(stored, LOAN, "left").join(still_open, LOAN, "left")
     is_unused = F.isnull("is_stored")
     if earlier is not None:
-        spent = narrowed(earlier.where(is_checkout()).select(LOAN), log, LOAN).distinct()
+        spent = narrowed(earlier.where(is_checkout() & is_near).select(LOAN), log, LOAN).distinct()
         ids = ids.join(spent.withColumn("is_spent", F.lit(True)), LOAN, "left")
         is_unused &= F.isnull("is_spent")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendhall.functions.requests import is_ok
 from lendhall.library import Append
-from lendhall.plans.joins import lookup
+from lendhall.plans.joins import lookup, named_by
 from lendhall.plans.parallel import for_each
 from lendhall.plans.scratch import materialize, scratch_scope
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -53,15 +53,30 @@ class Journal:
     def unseen(self, snapshot: Snapshot, requests: DataFrame) -> Batch:
         """The requests that have no outcome yet.
 
-        A batch that lies beyond all earlier ones is new as a whole. Any other is compared with the
-        outcomes in its own span only.
+        Those beyond all earlier batches are new without a look. The keys of the others, usually a
+        few redelivered rows, filter a scan of the outcomes in their span.
         """
         batch, reached = Batch.of(requests), snapshot.reached.get(self.table)
         if batch.span is None or reached is None or batch.span[0] > reached:
             return batch
-        served = self.read(snapshot).where(F.col("seq").between(*batch.span)).select(*self.key)
+        old = Batch.of(materialize(requests.where(F.col("seq") <= reached).select("seq")))
+        outcomes = self.read(snapshot).where(F.col("seq").between(*old.span)).select(*self.key)
+        served = materialize(named_by(outcomes, old.requests, "seq"))
         return Batch.of(materialize(lookup(requests, served, self.key, "left_anti")))
 
+    def owed_to(self, requests: DataFrame, rows: DataFrame, before: Snapshot) -> DataFrame:
+        """Those ``rows`` of the journal, or of a table that grows with it, that ``requests`` made.
+
+        ``before`` is the state that the requests were posted to.
+        """
+        if self.table not in before.tables:
+            return rows
+        return lookup(rows, requests.select(*self.key), self.key, "left_semi")
+
+    def outcomes(self, requests: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
+        """The outcomes of just these requests, whether they were served now or by an earlier run."""
+        return self.owed_to(requests, self.read(after), before)
+
     def entries(self, outcomes: DataFrame) -> Writes:
         """The writes that record a batch's outcomes."""
         entries = {self.table: Append(outcomes)}

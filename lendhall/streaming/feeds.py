@@ -6,17 +6,21 @@ must be open to batch jobs and reports. The checkpoint only remembers which file
 journals make a batch that is delivered again harmless.
 """
 
+import re
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from uuid import uuid4
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendhall.plans.frames import empty
-from lendhall.plans.ordering import split_by_seq
-from lendhall.plans.scratch import materialize, scratch_scope
+from lendhall.plans.joins import estimated_bytes
+from lendhall.sources.editions import new_edition
 from lendhall.sources.filesystem import Location
 from lendhall.sources.snapshots import Snapshot, resume
 
@@ -26,6 +30,7 @@ SOURCE_OPTIONS = {
     # By default Spark ignores a file that is dated a week before the newest one.
     "maxFileAge": "36500d",
 }
+BACKFILL_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,7 @@ class FeedStream:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             source.parquet(self.feed_dir)
+            .select(F.col("_metadata.file_path").alias("file"))
             .writeStream.foreachBatch(self._post_batch)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
@@ -82,18 +88,46 @@ class FeedStream:
     def backfill(self, recorded: DataFrame, batches: int) -> Snapshot:
         """Stream a recorded feed in consecutive ``seq`` ranges, in place of the feed folder.
 
-        Each run delivers to a folder of its own, so a range that an earlier run left half delivered
-        is never read. The journals skip whatever earlier runs posted.
+        The sorted feed and its checkpoint are kept under a name that stands for these requests and
+        this library, so a second run carries on where the first one stopped.
         """
-        checkpoint_dir = f"{self.checkpoint_dir}/backfills/{uuid4().hex}"
-        with scratch_scope(self.spark) as scratch:
-            stream = replace(self, feed_dir=f"{scratch}/feed", checkpoint_dir=checkpoint_dir)
-            for part in split_by_seq(recorded, batches):
-                part.write.mode("append").parquet(stream.feed_dir)
-                snapshot = stream.catch_up()
-        return snapshot
+        if batches < 1:
+            raise ValueError("at least one batch is needed")
+        content = recorded.agg(F.count("*"), F.sum(F.xxhash64("seq").cast("decimal(28,0)"))).first()
+        library = Location(self.spark, self.library_dir).absolute(), self.snapshot().replaced_at
+        name = sha256(repr((*content, *library)).encode()).hexdigest()[:32]
+        folder = f"{self.checkpoint_dir}/backfills/{name}"
+        stream = replace(self, feed_dir=f"{folder}/feed", checkpoint_dir=f"{folder}/checkpoint")
+        feed = Location(self.spark, stream.feed_dir)
+        if not feed.exists():
+            with new_edition(self.spark, folder, ["feed"]) as staging:
+                _deliver_in_order(recorded, f"{staging}/feed", batches)
+        return stream.catch_up(max(len(_data_files(feed)) // batches, 1))
 
     def _post_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        # As a table of the caller's session, the batch is read once and is planned adaptively.
-        with scratch_scope(self.spark):
-            self.post(self.snapshot(), materialize(batch, self.spark))
+        # Read from its files in the caller's session, the batch has a known size, is pruned and is
+        # planned adaptively, none of which holds for the frame that Spark hands over.
+        files = [_literal_path(row.file) for row in batch.distinct().collect()]
+        if files:
+            self.post(self.snapshot(), self.spark.read.schema(self.schema).parquet(*files))
+
+
+def _deliver_in_order(recorded: DataFrame, folder: str, batches: int) -> None:
+    """Write files of consecutive ``seq`` ranges, dated so that a stream reads them in order."""
+    spark = recorded.sparkSession
+    per_batch = estimated_bytes(recorded) // (batches * BACKFILL_FILE_BYTES) + 1
+    recorded.repartitionByRange(batches * per_batch, "seq").write.parquet(folder)
+    names = _data_files(Location(spark, folder))
+    for second, name in enumerate(names, int(time.time()) - len(names)):
+        Location(spark, f"{folder}/{name}").set_modified(second)
+
+
+def _data_files(folder: Location) -> list[str]:
+    """The files that Spark wrote to a folder, by partition number."""
+    names = [name for name in folder.names() if name.startswith("part-")]
+    return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+
+def _literal_path(uri: str) -> str:
+    """The path of a file's URI, with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))

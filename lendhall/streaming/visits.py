@@ -60,10 +60,14 @@ def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
 
     covered = F.explode(F.sequence(_slot("first_time"), _slot("last_time")))
     slots = touched.select("reader_id", "visit", covered.alias("slot")).distinct()
+    slotted = requests.withColumn("slot", _slot("desk_time"))
     if (earlier := GROUPED.read(snapshot)) is not None:
         since = touched.agg(F.min("first_time")).scalar()
-        requests = stack([requests, earlier.where(F.col("desk_time") >= since)])
-    slotted = requests.withColumn("slot", _slot("desk_time"))
+        earlier = earlier.where(F.col("desk_time") >= since).withColumn("slot", _slot("desk_time"))
+        # However late a row is, only the requests of the visits that it touches come back.
+        cell = {"cell": F.xxhash64("reader_id", "slot")}
+        again = named_by(earlier.withColumns(cell), slots.withColumns(cell), "cell")
+        slotted = stack([slotted, again])
     visits = (
         lookup(slotted, slots, ["reader_id", "slot"], "inner")
         .groupBy("reader_id", F.col("visit").alias("first_time"))

@@ -1,3 +1,4 @@
+import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -10,11 +11,11 @@ from tests.support import write_folder
 # Tests run many tiny queries, so start-up and planning matter and throughput does not.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.wholeStage": os.environ.get("TEST_WHOLE_STAGE_CODEGEN", "false"),
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "5",
-    "spark.ui.retainedJobs": "20",
-    "spark.ui.retainedStages": "20",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "400",
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (

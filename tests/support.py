@@ -4,9 +4,10 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -22,7 +23,9 @@ from lendhall.sources.filesystem import Location
 from tests.one_by_one import OneByOne
 
 ROOT = Path(__file__).resolve().parent.parent
-SCHEMAS = {**{name: table.schema for name, table in TABLES.items()}, **FEEDS}
+SCHEMAS = FEEDS | {
+    prefix + name: table.schema for prefix in ("", "later_") for name, table in TABLES.items()
+}
 
 Rows = Iterable[Sequence | Mapping]
 
@@ -125,6 +128,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and bytes that the action writes to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    ran = [store.lastStageAttempt(stage) for stage in stages]
+    return sum(s.shuffleWriteRecords() for s in ran), sum(s.shuffleWriteBytes() for s in ran)
+
+
 @contextmanager
 def stop_before_snapshot(version: int) -> Iterator[None]:
     """Expect the block to die after writing the tables of a snapshot but before publishing it."""

@@ -4,11 +4,15 @@ import re
 
 import pytest
 
-from lendhall import Merge
+from lendhall import Merge, open_library
 from lendhall.cli import JOBS
+from lendhall.jobs import sql
+from lendhall.operators import circulation
+from lendhall.operators.search import answer_searches
 from lendhall.plans.joins import named_by
+from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import resume
-from tests.support import executed_plan, sample_data
+from tests.support import assert_same_rows, executed_plan, frame, run_sql, sample_data, shuffled_by
 
 DECLARATIVE_JOBS = """
     book_catalog genre_book_counts author_book_counts open_loans prolific_authors oldest_books
@@ -70,3 +74,43 @@ def test_a_small_batch_narrows_a_patched_table_before_any_shuffle(spark, tmp_pat
     scan = next(at for at, line in enumerate(lines) if "items/00000001" in line)
     above = next(line for line in reversed(lines[:scan]) if re.search("Join|Exchange", line))
     assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_a_redelivered_row_shuffles_no_journal(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    journal, outcomes = Journal("outcomes"), spark.range(200_000).toDF("seq")
+    saved = resume(spark, str(tmp_path))
+    saved = saved.publish("history", {journal.table: outcomes}, reached={journal.table: 199_999})
+    requests = spark.range(200_000, 200_100).union(spark.range(5, 6)).toDF("seq")
+    batches = []
+    rows, _ = shuffled_by(spark, lambda: batches.append(journal.unseen(saved, requests)))
+    assert batches[0].span == (200_000, 200_099) and 0 < rows < 100
+
+
+def test_a_batch_reads_only_the_loan_ids_near_its_own(spark):
+    log = frame(spark, "circulation_log", [(n, "return", n) for n in (7, 10**9 + 1, 10**9 + 4)])
+    library = open_library(spark, sample_data("sf0.001")).edited({}, {"borrowings": 10**9})
+    plan = executed_plan(circulation._loan_ids(library, log, None))
+    for low, high in ((7, 7), (10**9 + 1, 10**9 + 4)):
+        assert f"GreaterThanOrEqual(borrowing_id,{low}),LessThanOrEqual(borrowing_id,{high})" in plan
+
+
+@pytest.mark.parametrize("job", ["answer_searches", "desk_session_answers", "check_foreign_keys"])
+def test_without_broadcasts_results_stay_the_same(spark, configure, odd_dir, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(JOBS[job](spark, odd_dir), run_sql(odd_dir, sql.statement(job))[1])
+
+
+def test_without_broadcasts_a_search_does_not_shuffle_every_piece_of_text(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    library = open_library(spark, sample_data("sf0.01"))
+    searches = frame(spark, "search_requests", [(1, "title", "теор"), (2, "title", "ъъ")])
+    rows, _ = shuffled_by(spark, lambda: answer_searches(library, searches).collect())
+    assert 0 < rows < 4 * library.books.count()
+
+
+def test_erasing_a_few_books_loans_shuffles_no_loans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    folder = sample_data("sf0.01")
+    rows, _ = shuffled_by(spark, lambda: JOBS["delete_book_loans"](spark, folder))
+    assert 0 < rows < open_library(spark, folder).borrowings.count() / 10

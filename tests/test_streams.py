@@ -131,3 +131,26 @@ def test_live_figures_equal_a_recount_after_every_snapshot(spark, odd_dir, tmp_p
     for version in (1, 2, 3):
         live = figures.current_figures(open_snapshot(spark, folder, version))
         assert tuples(live) == tuples(library_stats(open_library(spark, folder, version)))
+
+
+def test_a_backfill_carries_on_from_its_checkpoint(spark, tmp_path):
+    posted = []
+
+    def post(snapshot, batch):
+        posted.append(sorted(column(batch, "seq")))
+        return ledger.post_readers(snapshot, batch)
+
+    folders = (str(tmp_path / name) for name in ("feed", "library", "checkpoint"))
+    stream = FeedStream(spark, FEEDS["reader_requests"], post, *folders)
+    recorded = frame(spark, "reader_requests", [(seq, "А") for seq in (6, 1, 4, 3, 2, 5)])
+    with stop_before_snapshot(2):
+        stream.backfill(recorded, 3)
+    assert stream.backfill(recorded, 3).library.readers.count() == 6
+    assert posted == [[1, 2], [3, 4], [3, 4], [5, 6]]
+
+
+def test_a_file_name_may_hold_spaces_and_pattern_characters(spark, empty_dir, tmp_path):
+    deliver(tmp_path / "feed", "reader_requests", [(1, "Первый")])
+    (tmp_path / "feed" / "0.parquet").rename(tmp_path / "feed" / "день [1] {a} 50%+.parquet")
+    options = StreamOptions(str(tmp_path / "feed"), str(tmp_path / "library"))
+    assert streams.stream_add_readers(spark, empty_dir, options).count() == 1
