@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhall import ledger
-from lendhall.jobs.common import publish, requests_of_kind, saved_library
+from lendhall.jobs.common import output_folder, requests_of_kind, saved_library
 from lendhall.operators import author_counts, reports
 from lendhall.plans.frames import stack
+from lendhall.plans.parallel import for_each
+from lendhall.sources.editions import new_edition
 from lendhall.sources.snapshots import open_library
 from lendhall.sources.tables import read_feed
 
@@ -71,17 +73,21 @@ def publish_reports(
 ) -> DataFrame:
     """Write the fixed reports from one state of the library, and count the rows written.
 
-    Each report gets a folder of its own. A rerun publishes a new edition in place of the old one.
+    Each report is a plain Parquet folder under its own name. A rerun replaces the whole edition.
     """
     unknown = [name for name in names if name not in reports.FIXED_REPORTS]
     if unknown or not names:
         raise ValueError(f"choose reports among {list(reports.FIXED_REPORTS)}, not {unknown}")
     library = open_library(spark, data_dir)
     chosen = {name: reports.FIXED_REPORTS[name](library) for name in names}
-    edition = publish(spark, output_dir, "reports", chosen)
+    folder = output_folder(spark, output_dir, "reports")
+    with new_edition(spark, folder, reports.FIXED_REPORTS) as staging:
+        for_each(spark, chosen, lambda name: chosen[name].write.parquet(f"{staging}/{name}"))
     return stack(
-        edition.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name in chosen
+        spark.read.schema(report.schema)
+        .parquet(f"{folder}/{name}")
+        .agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name, report in chosen.items()
     )
 
 

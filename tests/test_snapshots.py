@@ -2,11 +2,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendhall import Append, Library, Merge, open_library, save_library
-from lendhall.jobs import reports, storage
+from lendhall.jobs import desk, reports, storage, streams
+from lendhall.jobs.streams import StreamOptions
+from lendhall.operators.reports import FIXED_REPORTS
 from lendhall.schema import TABLES
 from lendhall.sources import snapshots
+from lendhall.sources.editions import new_edition
 from lendhall.sources.snapshots import IncompleteSnapshot, open_snapshot, resume, versions
-from tests.support import assert_same_rows, frame, library_of, tuples
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    library_of,
+    sample_data,
+    tuples,
+    write_folder,
+)
 
 GENRES = [(1, ""), (2, None), (7, "Ода ")]
 
@@ -98,11 +109,50 @@ def test_edits_read_back_the_same_through_compaction(spark, tmp_path, monkeypatc
         assert_same_rows(open_library(spark, str(tmp_path)).genres, expected.items())
 
 
-def test_republishing_reports_does_not_double_them(spark, odd_dir, tmp_path):
-    names = ["list_readers", "library_stats"]
-    first = tuples(reports.publish_reports(spark, odd_dir, str(tmp_path), names))
-    assert_same_rows(reports.publish_reports(spark, odd_dir, str(tmp_path), names), first)
-    assert set(open_snapshot(spark, str(tmp_path)).tables) == set(names)
+def test_saving_another_library_forgets_what_was_posted_to_the_old_one(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", readers=[(1, "А")], reader_requests=[(5, "Б")])
+    folder = str(tmp_path / "library")
+    for add_readers in (
+        lambda: desk.add_readers(spark, data_dir, folder),
+        lambda: streams.stream_add_readers(spark, data_dir, StreamOptions(library_dir=folder)),
+    ):
+        add_readers()
+        storage.save_library(spark, data_dir, folder)
+        assert open_library(spark, folder).readers.count() == 1
+        add_readers()
+        assert sorted(column(open_library(spark, folder).readers, "full_name")) == ["А", "Б"]
+
+
+def test_saving_a_folders_own_state_keeps_that_states_journals(spark, tmp_path):
+    first = write_folder(tmp_path / "first", reader_requests=[(5, "А")])
+    both = write_folder(tmp_path / "both", reader_requests=[(5, "А"), (6, "Б")])
+    folder = str(tmp_path / "library")
+    desk.add_readers(spark, first, folder)
+    desk.add_readers(spark, both, folder)
+    for version in (None, 1):
+        save_library(open_library(spark, folder, version), f"{folder}/")
+        desk.add_readers(spark, both, folder)
+        assert sorted(column(open_library(spark, folder).readers, "full_name")) == ["А", "Б"]
+
+
+def test_republished_reports_replace_the_old_ones_in_plain_folders(spark, odd_dir, tmp_path):
+    reports.publish_reports(spark, sample_data("sf0.001"), str(tmp_path))
+    reports.publish_reports(spark, odd_dir, str(tmp_path))
+    for name, report in FIXED_REPORTS.items():
+        expected = tuples(report(open_library(spark, odd_dir)))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
+    reports.publish_reports(spark, odd_dir, str(tmp_path), ["open_loans"])
+    assert {path.name for path in tmp_path.iterdir()} == {"open_loans", "_superseded"}
+
+
+def test_an_edition_that_fails_leaves_the_last_one_in_place(spark, tmp_path):
+    with new_edition(spark, str(tmp_path), ["numbers"]) as staging:
+        spark.range(3).write.parquet(f"{staging}/numbers")
+    with pytest.raises(OSError), new_edition(spark, str(tmp_path), ["numbers"]) as staging:
+        spark.range(9).write.parquet(f"{staging}/numbers")
+        raise OSError("stopped on purpose")
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
 
 
 def test_an_unknown_report_is_refused_before_anything_is_written(spark, odd_dir, tmp_path):
