@@ -24,15 +24,17 @@ def add_readers(
 ) -> DataFrame:
     """Register the requested readers, and show each request's status and new reader."""
     requests = read_feed(spark, data_dir, "reader_requests")
-    saved = ledger.post_readers(saved_library(spark, data_dir, library_dir), requests, run_date)
-    return registrations(ledger.READERS.read(saved))
+    before = saved_library(spark, data_dir, library_dir)
+    after = ledger.post_readers(before, requests, run_date)
+    return registrations(ledger.READERS.outcomes(requests, before, after))
 
 
 def add_books(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
     """Catalogue the requested books, and show each request's status and ids."""
     requests = read_feed(spark, data_dir, "book_requests")
-    saved = ledger.post_books(saved_library(spark, data_dir, library_dir), requests)
-    return ledger.BOOKS.read(saved).select("seq", "status", "book_id", "author_id", "genre_id")
+    before = saved_library(spark, data_dir, library_dir)
+    outcomes = ledger.BOOKS.outcomes(requests, before, ledger.post_books(before, requests))
+    return outcomes.select("seq", "status", "book_id", "author_id", "genre_id")
 
 
 def _requested_names(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -44,15 +46,15 @@ def resolve_authors(
 ) -> DataFrame:
     """Give each requested author name an id, creating the authors that are new."""
     names = _requested_names(spark, data_dir, "author_name")
-    saved = ledger.post_author_names(saved_library(spark, data_dir, library_dir), names)
-    return ledger.AUTHOR_NAMES.read(saved)
+    before = saved_library(spark, data_dir, library_dir)
+    return ledger.AUTHOR_NAMES.outcomes(names, before, ledger.post_author_names(before, names))
 
 
 def resolve_genres(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
     """Give each requested genre name an id, creating the genres that are new."""
     names = _requested_names(spark, data_dir, "genre_name")
-    saved = ledger.post_genre_names(saved_library(spark, data_dir, library_dir), names)
-    return ledger.GENRE_NAMES.read(saved)
+    before = saved_library(spark, data_dir, library_dir)
+    return ledger.GENRE_NAMES.outcomes(names, before, ledger.post_genre_names(before, names))
 
 
 def validate_checkouts(
@@ -83,8 +85,9 @@ def return_loans(
 ) -> DataFrame:
     """Serve only the log's returns, and show each one's status and its loan afterwards."""
     requests = requests_of_kind(spark, data_dir, "circulation_log", "return")
-    saved = ledger.post_returns(saved_library(spark, data_dir, library_dir), requests, run_date)
-    return ledger.RETURNS.read(saved)
+    before = saved_library(spark, data_dir, library_dir)
+    after = ledger.post_returns(before, requests, run_date)
+    return ledger.RETURNS.outcomes(requests, before, after)
 
 
 def replay_circulation(
@@ -92,8 +95,16 @@ def replay_circulation(
 ) -> DataFrame:
     """Serve the log's checkouts and returns in order of arrival, and show each one's status."""
     log = read_feed(spark, data_dir, "circulation_log")
-    saved = ledger.post_circulation(saved_library(spark, data_dir, library_dir), log)
-    return ledger.CIRCULATION.read(saved)
+    before = saved_library(spark, data_dir, library_dir)
+    return ledger.CIRCULATION.outcomes(log, before, ledger.post_circulation(before, log))
+
+
+def issue_loan_ids(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
+    """Serve a log whose checkouts carry only slip numbers, giving each new loan the next id."""
+    log = read_feed(spark, data_dir, "circulation_log")
+    before = saved_library(spark, data_dir, library_dir)
+    outcomes = ledger.SLIPS.outcomes(log, before, ledger.post_slips(before, log))
+    return outcomes.select("seq", "status", "loan_id")
 
 
 def merge_circulation_batches(
@@ -104,10 +115,11 @@ def merge_circulation_batches(
     Each batch is a snapshot of its own, so a stop loses at most the batch in progress. A rerun
     skips the batches that are in the journal.
     """
-    saved = saved_library(spark, data_dir, library_dir)
-    for batch in split_by_seq(read_feed(spark, data_dir, "circulation_log"), batches):
+    log = read_feed(spark, data_dir, "circulation_log")
+    before = saved = saved_library(spark, data_dir, library_dir)
+    for batch in split_by_seq(log, batches):
         saved = ledger.post_circulation(saved, batch)
-    return changed_loans(saved.library, ledger.CIRCULATION.read(saved))
+    return changed_loans(saved.library, ledger.CIRCULATION.outcomes(log, before, saved))
 
 
 def desk_session(
@@ -118,5 +130,8 @@ def desk_session(
 ) -> DataFrame:
     """Serve new readers, new books, checkouts and returns together, in order of arrival."""
     feeds = {feed: read_feed(spark, data_dir, feed) for feed in DESK_FEEDS}
-    saved = ledger.post_desk_session(saved_library(spark, data_dir, library_dir), feeds, run_date)
-    return desk_outcomes({feed: journal.read(saved) for feed, journal in ledger.DESK.items()})
+    before = saved_library(spark, data_dir, library_dir)
+    after = ledger.post_desk_session(before, feeds, run_date)
+    return desk_outcomes(
+        {feed: journal.outcomes(feeds[feed], before, after) for feed, journal in ledger.DESK.items()}
+    )

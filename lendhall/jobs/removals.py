@@ -11,8 +11,8 @@ from lendhall.sources.tables import read_feed
 def apply_removals(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
     """Serve delete requests of every kind, and count the books and loans that each one took."""
     requests = read_feed(spark, data_dir, "delete_requests")
-    saved = ledger.post_removals(saved_library(spark, data_dir, library_dir), requests)
-    return ledger.REMOVALS.read(saved)
+    before = saved_library(spark, data_dir, library_dir)
+    return ledger.REMOVALS.outcomes(requests, before, ledger.post_removals(before, requests))
 
 
 def _remove(spark: SparkSession, data_dir: str, library_dir: str | None, *kinds: str) -> Snapshot:
@@ -22,8 +22,11 @@ def _remove(spark: SparkSession, data_dir: str, library_dir: str | None, *kinds:
 
 def delete_cascade(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
     """Delete authors, books and readers with all that depends on them, and list what went."""
-    saved = _remove(spark, data_dir, library_dir, "author", "book", "reader")
-    return saved.read(ledger.REMOVED_ROWS)
+    kinds = ("author", "book", "reader")
+    requests = requests_of_kind(spark, data_dir, "delete_requests", *kinds)
+    before = saved_library(spark, data_dir, library_dir)
+    removed = ledger.post_removals(before, requests, kinds).read(ledger.REMOVED_ROWS)
+    return ledger.REMOVALS.owed_to(requests, removed, before)
 
 
 def delete_genres(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from lendhall.operators import (
     loading,
     registration,
     removals,
+    slips,
 )
 from lendhall.plans.frames import once
 from lendhall.plans.joins import named_by
@@ -32,6 +33,7 @@ BOOKS = Journal("book_outcomes", "rejected_book_requests")
 CIRCULATION = Journal("circulation_outcomes")
 DESK = dict(zip(desk.DESK_FEEDS, (READERS, BOOKS, CIRCULATION)))
 
+SLIPS = Journal("slip_outcomes")
 CHECKOUTS = Journal("checkout_outcomes")
 RETURNS = Journal("return_outcomes")
 AUTHOR_NAMES = Journal("author_name_outcomes")
@@ -95,6 +97,11 @@ def post_circulation(snapshot: Snapshot, log: DataFrame) -> Snapshot:
     return _post_change(snapshot, CIRCULATION, log, replay)
 
 
+def post_slips(snapshot: Snapshot, log: DataFrame) -> Snapshot:
+    issue = partial(slips.issue_loan_ids, earlier=SLIPS.read(snapshot))
+    return _post_change(snapshot, SLIPS, log, issue)
+
+
 def with_row_hash(script_rows: DataFrame) -> DataFrame:
     """Add ``row_hash``, a digest of the whole row in which a null differs from any value."""
     return script_rows.withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))

@@ -6,7 +6,7 @@ import pytest
 
 from lendhall import open_library
 from lendhall.cli import JOBS
-from lendhall.jobs import desk, reports, sql, storage
+from lendhall.jobs import desk, removals, reports, sql, storage
 from lendhall.sources.snapshots import open_snapshot, versions
 from tests.one_by_one import OneByOne
 from tests.support import (
@@ -23,7 +23,8 @@ from tests.support import (
 
 
 @pytest.mark.parametrize(
-    "job", ["add_books", "checkout_books", "return_loans", "desk_session", "delete_cascade"]
+    "job",
+    "add_books checkout_books return_loans desk_session delete_cascade issue_loan_ids".split(),
 )
 def test_a_rerun_publishes_nothing_and_returns_the_same(spark, odd_dir, tmp_path, job):
     first = tuples(JOBS[job](spark, odd_dir, str(tmp_path)))
@@ -79,3 +80,40 @@ def test_a_corrected_script_loads_only_its_corrected_rows(spark, tmp_path):
     assert by_seq(load("corrected", "А", "Б", "В"), "row_id") == [1, 3, 2]
     authors = open_library(spark, str(tmp_path / "library")).authors
     assert sorted(column(authors, "name")) == ["А", "Б", "В"]
+
+
+def test_a_refused_script_row_is_set_aside_as_it_was_given(spark, tmp_path):
+    row = dict(seq=1, table_name="borrowings", given_columns=["borrow_date"], borrow_date="soon")
+    data_dir, folder = write_folder(tmp_path / "data", import_rows=[row]), f"{tmp_path}/library"
+    storage.bulk_load(spark, data_dir, folder)
+    set_aside = open_snapshot(spark, folder).read("rejected_script_rows")
+    assert tuples(set_aside, *row, "status") == [(*row.values(), "malformed")]
+
+
+def test_a_cascade_lists_only_the_rows_that_its_own_requests_took(spark, odd_dir, tmp_path):
+    removals.delete_genres(spark, odd_dir, str(tmp_path))
+    listed = removals.delete_cascade(spark, odd_dir, str(tmp_path))
+    assert_same_rows(listed, run_sql(odd_dir, sql.statement("delete_cascade"))[1])
+
+
+@pytest.mark.parametrize(
+    "job",
+    """
+    add_readers add_books resolve_authors resolve_genres return_loans replay_circulation
+    merge_circulation_batches desk_session apply_removals delete_cascade
+    """.split(),
+)
+def test_a_second_days_feed_returns_only_its_own_rows(spark, tmp_path, job):
+    for day in (100, 200):
+        data_dir = write_folder(
+            tmp_path / str(day),
+            books=[(100,), (200,)],
+            readers=[(1,)],
+            reader_requests=[(day, "А")],
+            book_requests=[(day, "Б", "В", "Г")],
+            circulation_log=[(day, "checkout", day, day, 1), (day + 1, "return", day)],
+            delete_requests=[dict(seq=day, kind="book", book_id=day)],
+        )
+        result = JOBS[job](spark, data_dir, str(tmp_path / "library"))
+    numbers = column(result, "seq" if "seq" in result.columns else "borrowing_id")
+    assert numbers and set(numbers) <= {200, 201}
