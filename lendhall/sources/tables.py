@@ -6,12 +6,12 @@ from lendhall.plans.frames import empty
 from lendhall.schema import FEEDS, TABLES
 
 
-def read_table(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
-    """A stored table under its declared schema; empty if no folder is named."""
+def read_table(spark: SparkSession, folder: str | None, name: str, prefix: str = "") -> DataFrame:
+    """A table under its declared schema, from ``PREFIXNAME.parquet``; empty without a folder."""
     schema = TABLES[name].schema
     if folder is None:
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{folder}/{prefix}{name}.parquet")
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:

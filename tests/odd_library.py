@@ -116,7 +116,7 @@ def odd_tables(seed: int) -> dict[str, list]:
 
     searches = [(kind, term) for kind in ("author", "title", "genre") for term in TERMS]
     searches += [*rng.choices(searches, k=20), ("isbn", "1"), (None, "")]
-    return {
+    tables = {
         "authors": [(author_id, *author()) for author_id in author_ids],
         "genres": list(zip(genre_ids, [GENRES[0], *rng.sample(GENRES[1:], 5)])),
         "books": [(book_id, *book()) for book_id in book_ids],
@@ -129,3 +129,13 @@ def odd_tables(seed: int) -> dict[str, list]:
         "search_requests": [(s, *x) for s, x in zip(rng.sample(range(-50, 700), 200), searches)],
         "import_rows": [script_row(seq) for seq in rng.sample(range(5000), 250)],
     }
+
+    def later(rows: list[tuple]) -> list[tuple]:
+        """The rows with one moved to a new id, and some values taken from other rows."""
+        mixed = [
+            (row[0], *(pick([row] * 5 + [pick(rows)])[at] for at in range(1, len(row))))
+            for row in rows[1:]
+        ]
+        return [*mixed, (BIG + 7, *rows[0][1:])]
+
+    return tables | {f"later_{name}": later(tables[name]) for name in SCRIPT_COLUMNS}

@@ -284,6 +284,6 @@ def test_a_reader_registered_twice_is_merged_but_not_with_a_relative(spark):
     ]
     library = library_of(spark, readers=readers, borrowings=[(1, 1, 2), (2, 1, 3)])
     assert sorted(tuples(differences(library, merge_duplicate_readers(library).library))) == [
-        ("borrowings", 2, "updated", ["reader_id"]),
-        ("readers", 3, "deleted", ["full_name", "phone"]),
+        ("borrowings", 2, "updated", "reader_id", "1|3" + "|<null>" * 3, "1|1" + "|<null>" * 3),
+        ("readers", 3, "deleted", None, "ива лор|<null>|155501|<null>", None),
     ]
