@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from lendhall.jobs import (
     analytics,
     desk,
+    history,
     models,
     quality,
     removals,
@@ -27,12 +29,22 @@ from lendhall.jobs import (
 )
 from lendhall.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (storage, desk, removals, reports, search, quality, analytics, models, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
+    storage, desk, removals, history, reports, search, quality, analytics, models, streams
+)
 
 
 class _Pairs(argparse.Action):
@@ -61,6 +73,8 @@ _HELP = {
     "feed_dir": "the folder to follow; by default the recorded feed in data_dir is streamed",
     "checkpoint_dir": "the stream's checkpoint; by default within the library's folder",
     "max_files": "the most files of the feed folder in one batch",
+    "later_dir": "the library to compare with; by default the later_ tables in data_dir",
+    "history_dir": "the output folder of library_history",
     "url": "the JDBC address",
     "properties": "options of the connection, such as user and password",
 }
@@ -95,10 +109,10 @@ def _arguments(job: Callable, given: argparse.Namespace) -> dict[str, Any]:
     return {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lendhall", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -108,11 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lendhall").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     result = job(build_session(), **_arguments(job, given))
     if given.result_dir:
         result.write.parquet(given.result_dir)
