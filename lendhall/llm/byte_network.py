@@ -22,7 +22,7 @@ _CHUNKS_PER_STEP = 32
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``filters[place, symbol]`` is what a symbol at that place adds to each filter."""
+    """The weights. ``filters[place, symbol]`` is what a symbol there adds to each filter."""
 
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -50,15 +50,20 @@ class ByteNetwork(NamedTuple):
             responses += self.filters[place].take(chunks[place : place + places], axis=0)
         return responses
 
-    def describe(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh((pooled + self.filter_bias) @ self.hidden + self.hidden_bias)
+    def describe(self, pooled: np.ndarray, gates: np.ndarray | float = 1.0) -> np.ndarray:
+        return np.tanh(((pooled + self.filter_bias) * gates) @ self.hidden + self.hidden_bias)
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[float, "ByteNetwork"]:
-        """The mean cross-entropy and its gradients, for equally many chunks of each example."""
+    def gradients(
+        self, chunks: np.ndarray, labels: np.ndarray, gates: np.ndarray
+    ) -> tuple[float, "ByteNetwork"]:
+        """The mean cross-entropy and its gradients, for equally many chunks of each example.
+
+        ``gates`` scales each chunk's response to each filter, for dropout.
+        """
         responses = self.convolve(chunks)
         strongest = responses.argmax(axis=0)
         pooled = np.take_along_axis(responses, strongest[None], axis=0)[0]
-        described = self.describe(pooled)
+        described = self.describe(pooled, gates)
         per_example = len(pooled) // len(labels)
         means = described.reshape(len(labels), per_example, -1).mean(axis=1)
         logits = means @ self.output + self.output_bias
@@ -66,7 +71,7 @@ class ByteNetwork(NamedTuple):
         by_logit = (sigmoid(logits) - labels) / len(labels)
         by_chunk = np.repeat(by_logit, per_example) / per_example
         by_hidden = np.outer(by_chunk, self.output) * (1 - described**2)
-        by_pooled = by_hidden @ self.hidden.T
+        by_pooled = (by_hidden @ self.hidden.T) * gates
         # Only the bytes under each filter's strongest response had any effect.
         width, symbols, count = self.filters.shape
         by_filter = np.empty_like(self.filters)
@@ -78,7 +83,7 @@ class ByteNetwork(NamedTuple):
         return loss, ByteNetwork(
             filters=by_filter,
             filter_bias=by_pooled.sum(axis=0),
-            hidden=(pooled + self.filter_bias).T @ by_hidden,
+            hidden=((pooled + self.filter_bias) * gates).T @ by_hidden,
             hidden_bias=by_hidden.sum(axis=0),
             output=by_logit @ means,
             output_bias=by_logit.sum(keepdims=True),
@@ -103,13 +108,14 @@ def cut_chunks(texts: Texts, rows: np.ndarray, starts: np.ndarray) -> np.ndarray
 class NetworkTrainer:
     """Adam on minibatches, each example seen through a few chunks drawn anew from all its text."""
 
-    filters: int = 32
+    filters: int = 48
     width: int = 4
     hidden: int = 16
     steps: int = 500
     batch: int = 32
     chunks: int = 4
     learning_rate: float = 0.01
+    dropout: float = 0.4
     seed: int = 0
 
     def fit(self, texts: Texts, labels: np.ndarray) -> ByteNetwork:
@@ -123,7 +129,8 @@ class NetworkTrainer:
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
         for step in range(1, self.steps + 1):
             rows, chunks = self._draw(texts, random)
-            _, gradients = network.gradients(chunks, labels[rows])
+            is_open = random.random((chunks.shape[1], self.filters)) >= self.dropout
+            _, gradients = network.gradients(chunks, labels[rows], is_open / (1 - self.dropout))
             rate = self.learning_rate * (1 - (step - 1) / self.steps)
             rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for weights, gradient, (mean, square) in zip(network, gradients, moments):
@@ -135,7 +142,7 @@ class NetworkTrainer:
     def untrained(self, random: np.random.Generator) -> ByteNetwork:
         shape = (self.width, PADDING + 1, self.filters)
         return ByteNetwork(
-            filters=random.normal(0, self.width**-0.5, shape).astype(np.float32),
+            filters=random.normal(0, (3 * self.width) ** -0.5, shape).astype(np.float32),
             filter_bias=np.zeros(self.filters),
             hidden=random.normal(0, self.filters**-0.5, (self.filters, self.hidden)),
             hidden_bias=np.zeros(self.hidden),

@@ -32,10 +32,11 @@ def test_gradients_match_finite_differences():
     untrained = NetworkTrainer(filters=5, hidden=3).untrained(random)
     weights = untrained._make(random.normal(0, 0.4, own.shape) for own in untrained)
     chunks, marks = random.integers(6, size=(20, 8)), np.array([0, 1, 1, 0])
-    loss, gradients = weights.gradients(chunks, marks)
+    gates = 2 * random.integers(2, size=(8, 5))
+    loss, gradients = weights.gradients(chunks, marks, gates)
     for name, own in weights._asdict().items():
         nudge = random.normal(0, 1e-7, own.shape)
-        nudged, _ = weights._replace(**{name: own + nudge}).gradients(chunks, marks)
+        nudged, _ = weights._replace(**{name: own + nudge}).gradients(chunks, marks, gates)
         assert nudged - loss == pytest.approx(np.sum(getattr(gradients, name) * nudge), rel=1e-3)
 
 
