@@ -1,5 +1,7 @@
 """The corpus tables, and what makes a row a document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,24 +19,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+def identified(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
     """One row per id, for the operators whose results refer to rows by id.
 
     A row without an id cannot be referred to and is left out. Rows that share an id are one
-    record: the least of them, comparing columns from left to right. Only the ids are read to
-    find out whether there are any such rows.
+    record: the least of them in the columns ``by``, and after that in all others. Only the ids
+    are read to find out whether there are any such rows.
     """
     rows = rows.where(F.isnotnull(key)).withColumn(key, F.col(key).cast("bigint"))
     if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    return settle(rows.groupBy(key).agg(F.min(F.struct("*")).alias("row")).select("row.*"))
+    least = F.min_by(F.struct("*"), F.struct(*by, F.to_json(F.struct("*"))))
+    return settle(rows.groupBy(key).agg(least.alias("row")).select("row.*"))
 
 
 def keep_marked(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The ``identified`` documents, with all their columns, unless their verdict is not ``kept``."""
+    """The ``identified`` documents with all their columns, but for those that are not ``kept``."""
     dropped = settle(verdicts.where(~F.col("kept")).select("doc_id"))
-    whole = identified(documents.select("doc_id", "text", F.struct("*").alias("row")))
-    return whole.select("row.*").join(dropped, "doc_id", "left_anti").select(all_columns(documents))
+    return identified(documents).join(dropped, "doc_id", "left_anti").select(all_columns(documents))
 
 
 def all_columns(rows: DataFrame) -> list[str]:

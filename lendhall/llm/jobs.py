@@ -1,41 +1,21 @@
 """The corpus operators with production settings, each applied to the tables of a data folder."""
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendhall.llm import warc
-from lendhall.llm.byte_network import ByteNetwork
+from lendhall.llm import presets, warc
 from lendhall.llm.corpus import read_table
 from lendhall.llm.exact_duplicates import find_exact_duplicates
 from lendhall.llm.language import fit_language_model, identify_languages
-from lendhall.llm.mixing import Mix, cycled_weights, measure_sizes, plan_mix
 from lendhall.llm.near_duplicates import find_near_duplicates
-from lendhall.llm.packing import pack_documents
-from lendhall.llm.quality_classifier import fit_quality_network, score_quality
+from lendhall.llm.quality_classifier import score_quality
 from lendhall.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from lendhall.llm.repeated_passages import remove_repeated_passages
 from lendhall.llm.tasks import settle
-from lendhall.llm.tokens import Vocabulary
-from lendhall.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from lendhall.llm.url_filter import filter_urls
 from lendhall.plans.scratch import new_folder
 from lendhall.sources.filesystem import Location
 
-URL_RULES = (
-    Rule(ALLOW, "com", "/"),
-    Rule(BLOCK, "example.com", "/en/"),
-    Rule(ALLOW, "www.example.com", "/en/"),
-    Rule(BLOCK, "net", "/es/"),
-    Rule(BLOCK, "net", "/fr/"),
-)
-# Below one half, because losing a good document costs more than keeping a doubtful one.
-MIN_QUALITY = 0.3
-SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
-MIX_VOLUME = 1.5
-VOCABULARY_FILE = "word_bpe_49k.json"
-END_OF_DOCUMENT = 2
-
 
 def warc_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC files, read those back, and list what each record holds.
@@ -63,8 +43,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``, or else by the addresses that it resembles."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block each page by the preset rules, or else by the addresses that it resembles."""
+    return filter_urls(read_table(spark, data_dir, "pages"), presets.URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +62,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its statistics, with trees learned from the quality labels."""
     documents = read_table(spark, data_dir, "documents")
-    forest = fit_quality_trees(documents, _training_labels(spark, data_dir))
+    forest = fit_quality_trees(documents, presets.training_labels(spark, data_dir))
     return apply_quality_rules(documents, forest).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "score"),
@@ -92,11 +72,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality from its bytes. No held-out document's label is learned."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_quality(documents, quality_network(documents, data_dir)).select(
+    return score_quality(documents, presets.quality_network(documents, data_dir)).select(
         "doc_id",
-        _held_out_from_quality().alias("held_out"),
+        presets.held_out_from_quality().alias("held_out"),
         "score",
-        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+        (F.col("score") >= presets.MIN_QUALITY).cast("int").alias("predicted"),
     )
 
 
@@ -104,52 +84,19 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list the pieces with checksums."""
-    return pack(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return presets.pack(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report how many words each document gives."""
-    return weighted_mix(read_table(spark, data_dir, "documents")).account()
+    return presets.weighted_mix(read_table(spark, data_dir, "documents")).account()
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. Nothing is learned from the held-out third."""
     documents = read_table(spark, data_dir, "documents")
-    held_out = _fold(3) == 1
+    held_out = presets.fold(3) == 1
     model = fit_language_model(documents.where(~held_out))
     return identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
-
-
-def quality_network(documents: DataFrame, data_dir: str) -> ByteNetwork:
-    """The network that the folder's labels teach for these documents."""
-    return fit_quality_network(documents, _training_labels(documents.sparkSession, data_dir))
-
-
-def weighted_mix(documents: DataFrame) -> Mix:
-    """``MIX_VOLUME`` times the documents' words, with ``SOURCE_WEIGHTS`` dealt out in turn."""
-    sizes = measure_sizes(documents)
-    return plan_mix(sizes, cycled_weights(sizes, SOURCE_WEIGHTS), MIX_VOLUME)
-
-
-def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces, with ``VOCABULARY_FILE`` from the given folder or else from ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack_documents(documents, Vocabulary.from_file(path, END_OF_DOCUMENT)).select(
-        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
-        *("doc_tokens", "sequence_id", "offset", "ids"),
-    )
-
-
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
-
-
-def _held_out_from_quality() -> Column:
-    return _fold(5) == 0
-
-
-def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~_held_out_from_quality())
-    return labels.select("doc_id", F.col("quality").alias("label"))

@@ -66,7 +66,8 @@ def fit_language_model(
     vectors = _all_tf_idf(_with_excerpts(table["text"].filter(~held_back)), idf)
     seen = np.bincount(vectors.columns, minlength=FEATURES) > 0
     compact = vectors._replace(columns=(np.cumsum(seen, dtype=np.int32) - 1)[vectors.columns])
-    weights = optimiser.fit(compact, np.repeat(classes[~held_back], 2), (seen.sum(), len(languages)))
+    shape = (seen.sum(), len(languages))
+    weights = optimiser.fit(compact, np.repeat(classes[~held_back], 2), shape)
 
     useful = weights.any(axis=1)
     rows = np.zeros(FEATURES, np.int32)

@@ -49,14 +49,14 @@ class Mix:
     pieces: DataFrame
 
     def account(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
         sized = self.sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
         found = lookup(_keyed(sized), _keyed(self.sources).drop("source"), "source_key")
         return found.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self, documents: DataFrame) -> DataFrame:
-        """The mix itself: ``shard``, ``position`` and ``text``, with a line break between pieces."""
+        """The mix itself: ``shard``, ``position`` and ``text``, with line breaks between pieces."""
         piece = F.struct("start", "words", "shard", "position", "offset")
         wanted = self.pieces.groupBy("doc_id").agg(F.collect_list(piece).alias("piece"))
         texts = identified(documents.select("doc_id", "text")).join(wanted, "doc_id")
@@ -83,7 +83,8 @@ class Mix:
         )
         passes = self.pieces.groupBy("doc_id", "epoch").agg(stretches.alias("stretches"))
         others = all_columns(documents.drop("text"))
-        packed = identified(documents.select("doc_id", "text", F.struct(*others).alias("row")))
+        single = identified(documents, by=["text", "source"])
+        packed = single.select("doc_id", "text", F.struct(*others).alias("row"))
         text = F.array_join(_excerpts("text", "stretches"), "\n")
         taken = packed.join(passes, "doc_id").select("row.*", text.alias("text"))
         return taken.select(all_columns(documents))
@@ -101,7 +102,7 @@ def measure_sizes(documents: DataFrame) -> DataFrame:
             given = {name: batch[name][rows] for name in ("doc_id", "source")}
             yield given | {"size": np.diff(texts.words().offsets)}
 
-    documents = identified(documents.select("doc_id", "text", "source"))
+    documents = identified(documents.select("doc_id", "text", "source"), by=["text", "source"])
     return settle(map_batches(documents, measure, "doc_id bigint, source string, size bigint"))
 
 
@@ -197,7 +198,9 @@ def _targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     while True:
         full = (weight > 0) & (cap <= weight * level)
         words, given, free_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(full, cap).otherwise(0)), F.sum(F.when(~full, weight))
+            F.sum("source_size"),
+            F.sum(F.when(full, cap).otherwise(0)),
+            F.sum(F.when(~full, weight)),
         ).first()
         raised = (volume * words - given) / free_weight if free_weight else level
         if raised <= level:

@@ -107,7 +107,7 @@ def measure_texts(texts: Texts) -> dict[str, np.ndarray]:
     """The ``STATISTICS`` of each text. Words and lines are compared exactly.
 
     ``word_chars`` counts the code points in words. Only lines with a word count, and a duplicate
-    line equals an earlier one. A repeat word lies in a run of three words that occurs twice or more.
+    line equals an earlier one. A repeat word lies in a run of three words that occurs again.
     """
     data, words = texts.data, texts.words()
     solid, n_words = ~is_space(data), np.diff(words.offsets)

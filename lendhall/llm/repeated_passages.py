@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhall.llm.arrays import changes, dense_ids, offsets_of, owners, ranges, scramble
+from lendhall.llm.arrays import changes, dense_ids, owners, ranges, scramble
 from lendhall.llm.corpus import identified
 from lendhall.llm.phrases import Parser, Windows, anchor
 from lendhall.llm.suffix_order import order_windows
@@ -131,7 +131,7 @@ def _difference(whole: DataFrame, part: DataFrame) -> DataFrame:
 
 def _windows(batch: pa.RecordBatch) -> Windows:
     counts = batch["starts"].value_lengths().fill_null(0).to_numpy()
-    starts, ends = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("starts", "ends"))
+    starts, ends = (np.int64(batch[name].flatten().to_numpy()) for name in ("starts", "ends"))
     return Windows(owners(counts), starts, ends)
 
 

@@ -74,11 +74,12 @@ def _encodes_words_alone(definition: dict) -> bool:
     normalizer, split = definition["normalizer"], definition["pre_tokenizer"] or {}
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = split.get("pretokenizers", [split])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in _WORD_LOCAL_STEPS for step in steps)
         and first in _SPACE_DROPPING_SPLITS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        and all(token.split() == [token] for token in added)
     )
 
 

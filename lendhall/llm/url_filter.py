@@ -169,7 +169,8 @@ def _gram_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
     def probability(verdict: str) -> Column:
         def refine(shorter: Column, level: Column) -> Column:
             total, kinds = level[f"{verdict}_total"], level[f"{verdict}_kinds"]
-            return F.coalesce(F.try_divide(level[verdict] + kinds * shorter, total + kinds), shorter)
+            mixed = F.try_divide(level[verdict] + kinds * shorter, total + kinds)
+            return F.coalesce(mixed, shorter)
 
         return F.aggregate("levels", F.lit(_FLOOR), refine)
 

@@ -69,7 +69,7 @@ def write_archive(
     if Location(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds an archive")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    pages = identified(pages.select("page_id", "url", payload), "page_id")
+    pages = identified(pages.select("page_id", "url", payload), "page_id", ["payload"])
     size, digest = F.length("payload").cast("bigint"), F.sha2("payload", 256)
     outline = settle(pages.select("page_id", "url", size.alias("size"), digest.alias("digest")))
 
@@ -109,7 +109,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 columns = dict(zip(Record._fields, zip(*records)))
                 yield columns | {"file": [entry["file"]] * len(records)}
 
-    return map_batches(manifest.repartition(max(manifest.count(), 1)), read, RECORD_SCHEMA)
+    one_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
+    return map_batches(one_each, read, RECORD_SCHEMA)
 
 
 def follow_revisits(records: DataFrame, column: str, name: str) -> DataFrame:
@@ -124,10 +125,10 @@ def follow_revisits(records: DataFrame, column: str, name: str) -> DataFrame:
 
 def _revisits(outline: DataFrame) -> DataFrame:
     """The pages whose payload another page stores, with that page's id and address."""
-    last = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
+    page = F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url"))
     originals = (
         outline.groupBy("digest")
-        .agg(last.alias("original"), F.count("*").alias("pages"))
+        .agg(F.max(page).alias("original"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
     )
     noted = lookup(outline, originals, "digest", "inner").select("page_id", "original.*")

@@ -45,7 +45,8 @@ def test_chunks_make_up_the_text_and_keep_their_limits(spark):
 
 
 def test_an_insertion_changes_only_the_chunks_around_it(spark):
-    listed = dict(tuples(recipes(documents(spark, enumerate([LONG, "new " + LONG]))), "doc_id", "recipe"))
+    given = documents(spark, enumerate([LONG, "new " + LONG]))
+    listed = dict(tuples(recipes(given), "doc_id", "recipe"))
     assert len(listed[0]) > 300 and listed[0][0] != listed[1][0]
     assert listed[0][-300:] == listed[1][-300:]
 

@@ -70,7 +70,7 @@ def test_odd_rows(spark, model):
     cases += [(5, mostly_bb, "bb"), *[(6, "水火", "cc")] * 2]
     found = identify_languages(documents(spark, [case[:2] for case in cases]), model).collect()
     assert_same_rows([row[:2] for row in found], [(doc_id, lang) for doc_id, _, lang in cases])
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= score <= 1 and (score == 0) == (lang == "und") for _, lang, score in found)
 
 
 def test_with_one_language_or_none(spark):
@@ -88,7 +88,8 @@ def test_the_job_predicts_held_out_languages_without_seeing_them(spark, tmp_path
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     unseen = [row for row in rows if row.held_out]
     accuracy = mean(row.lang_pred == truth[row.doc_id] for row in unseen)
-    assert accuracy >= 0.99 and mean(row.score for row in unseen) == pytest.approx(accuracy, abs=0.02)
+    assert accuracy >= 0.99
+    assert mean(row.score for row in unseen) == pytest.approx(accuracy, abs=0.02)
 
     hidden = F.when(F.col("doc_id").isin([row.doc_id for row in unseen]), "xx")
     given = read_table(spark, folder, "documents").withColumn("lang", F.coalesce(hidden, "lang"))

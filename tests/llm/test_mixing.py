@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from lendhall.llm import jobs
+from lendhall.llm import jobs, presets
 from lendhall.llm.mixing import cycled_weights, draw_counts, measure_sizes, permute, plan_mix
 from tests.llm.support import documents, query
 from tests.support import assert_same_rows, column, sample_data, table, tuples
@@ -27,7 +27,7 @@ def targets_by_hand(sizes: dict) -> dict:
     while True:
         rest = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
         shares = {source: rest * own / sum(weights.values()) for source, own in weights.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not over:
             return targets | shares
         targets |= over
@@ -129,8 +129,8 @@ def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_limit(sp
 
 
 def test_nothing_to_mix(spark):
-    assert jobs.weighted_mix(documents(spark, [])).account().isEmpty()
-    blank = jobs.weighted_mix(documents(spark, [(1, " ")])).account()
+    assert presets.weighted_mix(documents(spark, [])).account().isEmpty()
+    blank = presets.weighted_mix(documents(spark, [(1, " ")])).account()
     assert tuples(blank) == [(1, 0, 0, 0.0, 0, None)]
 
 

@@ -79,7 +79,8 @@ def test_base_rules_and_learned_verdicts(spark):
 
 def test_without_labels_only_the_base_rules_apply(spark):
     forest = fit_quality_trees(documents(spark, []), labels(spark, []))
-    assert column(apply_quality_rules(documents(spark, [(1, junk(1, 80))]), forest), "kept") == [True]
+    spoilt = documents(spark, [(1, junk(1, 80))])
+    assert column(apply_quality_rules(spoilt, forest), "kept") == [True]
     assert apply_quality_rules(documents(spark, []), forest).isEmpty()
 
 

@@ -32,7 +32,7 @@ def by_brute_force(texts: list[str | None], length: int) -> list[tuple]:
 
 def cleaned(spark, rows, *options) -> list[tuple]:
     found = remove_repeated_passages(documents(spark, rows), *options).collect()
-    return sorted((row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in found)
+    return sorted((n, size, list(map(tuple, spans)), kept) for n, size, spans, kept in found)
 
 
 @given(

@@ -4,10 +4,10 @@ from statistics import mean
 
 import pytest
 
-from lendhall.llm import jobs
+from lendhall.llm import jobs, presets
 from lendhall.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model
 from tests.llm.support import pages, prose
-from tests.support import assert_same_rows, column, sample_data, tuples
+from tests.support import assert_same_rows, column, sample_data
 
 # All addresses are made up for the test.
 RULED = [
@@ -62,7 +62,7 @@ def log_likelihood(taught: list[str], text: str, order: int) -> float:
 def test_the_longest_fitting_rule_decides(spark):
     given = pages(spark, [(number, row[0]) for number, row in enumerate(RULED)])
     expected = [(number, *row[1:]) for number, row in enumerate(RULED)]
-    assert_same_rows(apply_rules(given, jobs.URL_RULES), expected)
+    assert_same_rows(apply_rules(given, presets.URL_RULES), expected)
 
 
 def test_of_equal_rules_the_blocking_one_wins(spark):
@@ -74,7 +74,8 @@ def test_of_equal_rules_the_blocking_one_wins(spark):
 
 def test_every_row_gets_a_verdict(spark):
     numbered = [*enumerate(RULED), (0, RULED[0]), (7, RULED[7]), (None, RULED[8])]
-    judged = filter_urls(pages(spark, [(n, row[0]) for n, row in numbered]), jobs.URL_RULES).collect()
+    given = pages(spark, [(n, row[0]) for n, row in numbered])
+    judged = filter_urls(given, presets.URL_RULES).collect()
     assert_same_rows([row[:4] for row in judged], [(n, *row[1:4]) for n, row in numbered])
     by_rule = {row[3]: row[4] for row in RULED}
     for row in judged:
@@ -94,7 +95,7 @@ def test_risks_follow_the_smoothed_likelihood_ratio(spark, many_partitions):
 def test_unruled_addresses_go_with_those_they_resemble(spark):
     unseen = [address(number, "info") for number in range(400, 600)]
     judged = filter_urls(pages(spark, enumerate(TAUGHT + unseen)), ZONES).where("rule IS NULL")
-    right = [(v == BLOCK) == (number % 2 == 1) for number, v in tuples(judged, "page_id", "verdict")]
+    right = [(row.verdict == BLOCK) == (row.page_id % 2 == 1) for row in judged.collect()]
     assert len(right) == 200 and mean(right) >= 0.97
 
 
