@@ -133,5 +133,5 @@ def desk_session(
     before = saved_library(spark, data_dir, library_dir)
     after = ledger.post_desk_session(before, feeds, run_date)
     return desk_outcomes(
-        {feed: journal.outcomes(feeds[feed], before, after) for feed, journal in ledger.DESK.items()}
+        {name: kept.outcomes(feeds[name], before, after) for name, kept in ledger.DESK.items()}
     )

@@ -99,7 +99,9 @@ def _distances(assigned: DataFrame, means: DataFrame, segments: int) -> DataFram
     """
     share, mean = F.col("share"), F.col("mean")
     from_empty = dict(means.groupBy("segment").agg(F.sum(mean * mean)).collect())
-    side_by_side = (F.max(F.when(F.col("segment") == n, mean).otherwise(0)) for n in range(segments))
+    side_by_side = (
+        F.max(F.when(F.col("segment") == number, mean).otherwise(0)) for number in range(segments)
+    )
     by_genre = means.groupBy("genre_id").agg(F.array(*side_by_side).alias("means"))
     distances = (
         F.sum(share * (share - 2 * F.col("means")[number])) + F.lit(from_empty.get(number))

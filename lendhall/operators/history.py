@@ -37,10 +37,10 @@ class History:
     def library_before(self, seq: int) -> Library:
         """The library after all requests with a lower ``seq``."""
         has_begun = F.isnull("from_seq") | (F.col("from_seq") < seq)
-        still_holds = F.isnull("to_seq") | (F.col("to_seq") >= seq)
+        holds = F.isnull("to_seq") | (F.col("to_seq") >= seq)
         return Library(
             self.tables["books"].sparkSession,
-            lambda name: self.tables[name].where(has_begun & still_holds).select(TABLES[name].columns),
+            lambda name: conform(self.tables[name].where(has_begun & holds), TABLES[name].schema),
         )
 
     def as_text(self) -> DataFrame:
@@ -81,9 +81,9 @@ class History:
         """What each row adds to the sums from its ``from_seq`` to its ``to_seq``."""
         listed = out = self.tables["borrowings"].where(is_open())
         for link, parent in TABLES["borrowings"].links.items():
-            arrivals = self.tables[parent].select(link, F.col("from_seq").alias("arrived"))
+            arrivals = self.tables[parent].select(link, F.col("from_seq").alias("since"))
             listed = lookup(listed, arrivals, link, "inner")
-            listed = listed.withColumn("from_seq", F.greatest("from_seq", "arrived")).drop("arrived")
+            listed = listed.withColumn("from_seq", F.greatest("from_seq", "since")).drop("since")
         # An orphaned loan may be closed before its book or reader comes to exist.
         listed = listed.where(F.coalesce(F.col("from_seq") < F.col("to_seq"), F.lit(True)))
         counted = {**self.tables, "borrowed": out, "listed_loans": listed}
@@ -92,7 +92,7 @@ class History:
             F.col("pages").cast("decimal(10,0)"),
             F.isnotnull("pages").cast("int").alias("paged_books"),
         )
-        ones = (counted[name].select("from_seq", "to_seq", F.lit(1).alias(name)) for name in _COUNTS)
+        ones = (counted[n].select("from_seq", "to_seq", F.lit(1).alias(n)) for n in _COUNTS)
         return stack([lengths, *ones])
 
 
@@ -105,7 +105,8 @@ def session_history(session: DeskSession) -> History:
         added[name] = session.edits[name].rows.join(first_mentions, TABLES[name].key)
 
     changed = session.edits["borrowings"].rows
-    checkouts, returns = (served.where(kind).select(LOAN, "seq") for kind in (is_checkout(), is_return()))
+    checkouts = served.where(is_checkout()).select(LOAN, "seq")
+    returns = served.where(is_return()).select(LOAN, "seq")
     opened = changed.join(checkouts, LOAN)
     added["borrowings"] = opened.drop("return_date").withColumn("returned", F.lit(False))
 

@@ -198,7 +198,7 @@ def _shuffled_candidates(texts: DataFrame, anchored: DataFrame) -> DataFrame:
     and each text is attached once afterwards.
     """
     cell = F.pmod("key", F.lit(ANCHOR_CELLS)).cast("int")
-    cells, widths = anchored.agg(F.collect_set(cell), F.collect_set(F.char_length("anchor"))).first()
+    cells, widths = anchored.agg(F.collect_set(cell), F.collect_set(F.length("anchor"))).first()
     in_use = bytearray(ANCHOR_CELLS)
     for number in cells:
         in_use[number] = 1

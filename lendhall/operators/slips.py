@@ -54,7 +54,8 @@ def issue_loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None =
 def _loans_by_slip(library: Library, requests: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The ``named_loan`` of each ``slip``; null if an earlier batch refused its first checkout."""
     stored = named_by(library.keys("borrowings").toDF("slip"), requests, "slip")
-    claims = [requests.where(is_checkout()).select("slip", "seq", F.col("provisional").alias("loan_id"))]
+    proposed = requests.where(is_checkout()).withColumnRenamed("provisional", "loan_id")
+    claims = [proposed.select("slip", "seq", "loan_id")]
     if earlier is not None:
         checkouts = earlier.where(is_checkout()).select("slip", "seq", "loan_id")
         issued = named_by(checkouts.select(F.col("loan_id").alias("slip")), requests, "slip")

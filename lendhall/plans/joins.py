@@ -76,7 +76,8 @@ def id_ranges(requests: DataFrame, on: str, last_id: int) -> Column:
     magnitude = F.floor(F.log2(F.abs(distance) + 1) / 4)
     groups = requests.where(F.isnotnull(on)).groupBy(distance > 0, magnitude)
     ranges = sorted(row[-2:] for row in groups.agg(F.min(on), F.max(on)).collect())
-    return F.expr(" OR ".join(f"{on} BETWEEN {low}L AND {high}L" for low, high in ranges) or "false")
+    tests = [f"{on} BETWEEN {low}L AND {high}L" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:

@@ -74,7 +74,7 @@ class Journal:
         return lookup(rows, requests.select(*self.key), self.key, "left_semi")
 
     def outcomes(self, requests: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
-        """The outcomes of just these requests, whether they were served now or by an earlier run."""
+        """The outcomes of just these requests, whether served now or by an earlier run."""
         return self.owed_to(requests, self.read(after), before)
 
     def entries(self, outcomes: DataFrame) -> Writes:

@@ -72,7 +72,8 @@ def test_books_lose_a_deleted_genre_but_keep_an_unknown_one(check):
 
 
 def test_a_search_counts_only_books_that_came_before_it(check):
-    searches = [(10, "title", "ёс"), (11, "title", "ёс"), (12, "title", "ЁС"), (13, "author", "иВ_")]
+    searches = [(10, "title", "ёс"), (11, "title", "ёс"), (12, "title", "ЁС")]
+    searches += [(13, "author", "иВ_")]
     searches += [(30, "genre", "Ода"), (31, "genre", "Од"), (32, "title", None), (33, "isbn", "")]
     check(
         "desk_session_answers",
@@ -242,7 +243,8 @@ def test_traffic_counts_a_late_request_in_its_own_hour(check):
 def test_a_return_pairs_up_to_exactly_thirty_days_later(check):
     start, due, late = datetime(2025, 1, 1), datetime(2025, 1, 31), datetime(2025, 1, 31, 0, 0, 1)
     events = [("return", 1, due), ("checkout", 1, start), ("checkout", 2, start)]
-    events += [("return", 2, late), ("checkout", 3, due), ("return", 3, start), ("checkout", 4, None)]
+    events += [("return", 2, late), ("checkout", 3, due), ("return", 3, start)]
+    events += [("checkout", 4, None)]
     log = [dict(seq=n, kind=k, borrowing_id=i, desk_time=t) for n, (k, i, t) in enumerate(events)]
     expected = [(1, 1, start, due, "returned"), (2, 2, start, None, "kept")]
     check("stream_loan_pairs", [*expected, (4, 3, due, None, "pending")], circulation_log=log)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 
 import pytest
 
@@ -74,7 +75,7 @@ def test_every_version_is_kept_and_any_moment_can_be_restored(spark, odd_dir, tm
     expected = [
         (*row, number, seq, to_seq, as_text(values))
         for row, known in versions.items()
-        for number, ((seq, values), (to_seq, _)) in enumerate(zip(known, [*known[1:], [None] * 2]), 1)
+        for number, ((seq, values), (to_seq, _)) in enumerate(pairwise([*known, (None, None)]), 1)
     ]
 
     folder, restored = str(tmp_path / "history"), str(tmp_path / "restored")
@@ -93,7 +94,8 @@ def test_figures_at_each_moment_equal_a_recount(spark, odd_dir):
     for seq in (search["seq"] for search in tables["search_requests"]):
         then = served_before(tables, seq).tables
         out = [loan for loan in then["borrowings"].values() if loan["returned"] is False]
-        listed = [o for o in out if o["book_id"] in then["books"] and o["reader_id"] in then["readers"]]
+        with_book = [loan for loan in out if loan["book_id"] in then["books"]]
+        listed = [loan for loan in with_book if loan["reader_id"] in then["readers"]]
         pages = [book["pages"] for book in then["books"].values() if book["pages"] is not None]
         mean = (Decimal(sum(pages)) / len(pages)).quantize(Decimal("0.1"), ROUND_HALF_UP)
         sizes = (len(then[name]) for name in ("books", "authors", "readers", "genres"))

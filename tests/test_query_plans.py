@@ -92,7 +92,8 @@ def test_a_batch_reads_only_the_loan_ids_near_its_own(spark):
     library = open_library(spark, sample_data("sf0.001")).edited({}, {"borrowings": 10**9})
     plan = executed_plan(circulation._loan_ids(library, log, None))
     for low, high in ((7, 7), (10**9 + 1, 10**9 + 4)):
-        assert f"GreaterThanOrEqual(borrowing_id,{low}),LessThanOrEqual(borrowing_id,{high})" in plan
+        pushed = f"GreaterThanOrEqual(borrowing_id,{low}),LessThanOrEqual(borrowing_id,{high})"
+        assert pushed in plan
 
 
 @pytest.mark.parametrize("job", ["answer_searches", "desk_session_answers", "check_foreign_keys"])
