@@ -23,6 +23,10 @@ SEARCH_KINDS = ("author", "title", "genre")
 ANCHOR_WIDTHS = (0, 1, 2, 4)
 # The size of the hash filter that stands in for anchors that are too many to broadcast.
 ANCHOR_CELLS = 2**18
+# About this many searches for one term are matched as one.
+BUNDLE_SEARCHES = 100
+
+_TERM = ["kind", "term"]
 
 
 def books_by_author(library: Library, text: str) -> DataFrame:
@@ -90,24 +94,33 @@ def book_availability(library: Library) -> DataFrame:
 def answer_searches(library: Library, searches: DataFrame) -> DataFrame:
     """One row per search (``seq``, ``kind``, ``term``) and matching book with a stored author.
 
-    Each distinct term is matched once, and author and genre terms against names, not books.
+    Searches for one term are matched together, and author and genre terms against names, not
+    books. The answers far outnumber both inputs, so they are made last and never shuffled.
     """
     books = library.books.select("book_id", "title", "author_id", "genre_id", "year_published")
-    authors, genres = together(
+    books = lookup(books, author_names(library), "author_id", "inner")
+    terms = materialize(_bundled(searches))
+
+    def matching(names: DataFrame, kind: str) -> DataFrame:
+        hits = materialize(_hits(names, terms, kind).select(f"{kind}_id", "seqs"))
+        return spread_join(books, hits, [f"{kind}_id"])
+
+    found = together(
         library.spark,
-        lambda: materialize(_hits(author_names(library), searches, "author").drop("author")),
-        lambda: materialize(_hits(genre_names(library), searches, "genre").drop("genre")),
+        lambda: _hits(books, terms, "title"),
+        lambda: matching(author_names(library), "author"),
+        lambda: matching(genre_names(library), "genre"),
     )
-    found = stack(
-        [
-            _hits(books, searches, "title"),
-            spread_join(books, authors, ["author_id"]),
-            spread_join(books, genres, ["genre_id"]),
-        ]
-    )
-    named = lookup(found, author_names(library), "author_id", "inner")
-    answers = spread_join(named, searches, ["kind", "term"])
-    return answers.select("seq", "book_id", "title", "author", "year_published")
+    seq = F.explode("seqs").alias("seq")
+    return stack(found).select(seq, "book_id", "title", "author", "year_published")
+
+
+def _bundled(searches: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``term`` with its ``seqs``, in as many rows as keep those lists short."""
+    sizes = searches.groupBy(_TERM).agg(F.ceil(F.count("*") / BUNDLE_SEARCHES).alias("bundles"))
+    bundle = F.pmod(F.xxhash64("seq"), "bundles").alias("bundle")
+    sized = lookup(searches, sizes, _TERM, "inner")
+    return sized.groupBy(*_TERM, bundle).agg(F.collect_list("seq").alias("seqs")).drop("bundle")
 
 
 def count_matches_on_arrival(
@@ -135,7 +148,8 @@ def count_matches_on_arrival(
     def texts(kind: str) -> DataFrame:
         return stack([stored_texts[kind].select(kind, "count"), added.select(kind, "count", "seq")])
 
-    hits = stack(_hits(texts(kind), searches, kind) for kind in SEARCH_KINDS)
+    terms = searches.select(_TERM).dropna().distinct()
+    hits = stack(_hits(texts(kind), terms, kind) for kind in SEARCH_KINDS)
     arrivals = hits.groupBy("kind", "term", "seq").agg(F.sum("count").alias("count"))
 
     # Stored books have no seq and sort first. A search sorts before a book with the same seq.
@@ -146,15 +160,15 @@ def count_matches_on_arrival(
     return answers.select("seq", "kind", F.coalesce("total", F.lit(0)).alias("match_count"))
 
 
-def _hits(rows: DataFrame, searches: DataFrame, kind: str) -> DataFrame:
-    """``rows`` with ``kind`` and each ``term`` that matches their column named after the kind."""
-    terms = searches.where(F.col("kind") == kind).select("kind", "term").dropna().distinct()
+def _hits(rows: DataFrame, terms: DataFrame, kind: str) -> DataFrame:
+    """``rows`` with each of the ``terms`` of this kind that matches their column of that name."""
+    terms = terms.where(F.col("kind") == kind)
     if kind == "genre":
         return rows.join(terms, F.col("genre") == F.col("term"))
     fold = F.lower if kind == "author" else F.col
     texts = rows.withColumn("text", fold(kind)).where(F.isnotnull(kind))
     patterns = terms.withColumn("pattern", contains_pattern(fold("term")))
-    return _pattern_join(texts, patterns).select(*rows.columns, "kind", "term")
+    return _pattern_join(texts, patterns).select(*rows.columns, *terms.columns)
 
 
 def _pattern_join(texts: DataFrame, patterns: DataFrame) -> DataFrame:
