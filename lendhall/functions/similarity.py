@@ -5,6 +5,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SKETCH_WORDS = 4
+
 
 def deletion_keys(text: Column) -> Column:
     """Hashes of the text and of each text that one deletion makes of it.
@@ -29,6 +31,25 @@ def jaccard(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def parity_sketch(items: Column) -> Column:
+    """256 bits for a set, of which each item flips the one that its hash names."""
+    bits = F.transform(items, lambda item: F.pmod(F.hash(item), F.lit(64 * _SKETCH_WORDS)))
+
+    def word(number: int) -> Column:
+        own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == number)
+        one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        return F.aggregate(
+            own, zero, lambda total, bit: total.bitwiseXOR(F.call_function("shiftleft", one, bit))
+        )
+
+    return F.array(*map(word, range(_SKETCH_WORDS)))
+
+
+def sure_differences(left: Column, right: Column) -> Column:
+    """From two parity sketches, a lower bound on the items that only one of the sets has."""
+    return sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(_SKETCH_WORDS))
+
+
 def minhash_bands(items: Column, bands: int, rows: int) -> Column:
     """One key per band for a non-empty set.
 

@@ -10,7 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhall.functions.similarity import jaccard, minhash_bands, trigrams
+from lendhall.functions.similarity import (
+    jaccard,
+    minhash_bands,
+    parity_sketch,
+    sure_differences,
+    trigrams,
+)
 from lendhall.functions.text import tidy
 from lendhall.library import Library
 from lendhall.plans.joins import lookup, tiled_join
@@ -92,11 +98,15 @@ def _by_rare_trigrams(works: DataFrame, threshold: float) -> DataFrame:
     def is_kept(common_share: float) -> Column:
         return F.col("rank") >= F.col("size") * common_share - 1e-6
 
-    rare = materialize(ranked.where(is_kept(threshold)).drop("count"))
-    larger = rare.select("gram", "book_id", "size").toDF("gram", "other_id", "other_size")
+    sketches = works.select("book_id", parity_sketch(trigrams(F.col("title"))).alias("sketch"))
+    rare = materialize(ranked.where(is_kept(threshold)).drop("count").join(sketches, "book_id"))
+    larger = rare.select("gram", F.struct("size", "book_id", "sketch").alias("other"))
     smaller = rare.where(is_kept(2 * threshold / (1 + threshold)))
+    # Most pairs that share one rare trigram differ in too many others, and never leave the join.
+    allowed = (F.col("size") + F.col("other.size")) * (1 - threshold) / (1 + threshold) + 1e-6
     return (
         tiled_join(smaller, larger, ["gram"])
-        .where("size < other_size OR size = other_size AND book_id < other_id")
-        .select(F.least("book_id", "other_id"), F.greatest("book_id", "other_id"))
+        .where("size < other.size OR size = other.size AND book_id < other.book_id")
+        .where(sure_differences(F.col("sketch"), F.col("other.sketch")) <= allowed)
+        .select(F.least("book_id", "other.book_id"), F.greatest("book_id", "other.book_id"))
     )
