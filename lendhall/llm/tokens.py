@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -12,7 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from lendhall.llm.arrays import changes, dense_ids, offsets_of, ranges
-from lendhall.llm.texts import Texts, span_hashes
+from lendhall.llm.texts import Texts, between, is_space, span_hashes
 
 # Normalisers that treat a word the same whatever stands around it.
 _WORD_LOCAL_STEPS = (
@@ -21,10 +22,9 @@ _WORD_LOCAL_STEPS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# First splits that drop all white space and look at nothing beyond it.
-_SPACE_DROPPING_SPLITS = (
+# First splits that drop all white space and part letters from punctuation.
+_WORD_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -48,7 +48,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> Self:
-        """Read on the driver only; executors receive the content."""
+        """The file is read here and now, so executors need no access to it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def size(self) -> int:
@@ -70,19 +70,33 @@ def _encoder(definition: str) -> "_Encoder":
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its words, one after the other."""
+    """Whether a text's ids are certain to be those of its ``_plain_words``, one by one."""
     normalizer, split = definition["normalizer"], definition["pre_tokenizer"] or {}
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = split.get("pretokenizers", [split])
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in _WORD_LOCAL_STEPS for step in steps)
-        and first in _SPACE_DROPPING_SPLITS
+        and {"type": "Lowercase"} in steps
+        and first in _WORD_SPLITS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
+        and all(re.fullmatch(r"[<\[][^\s.,]*", token) for token in added)
     )
 
 
+def _plain_words(texts: Texts) -> Texts:
+    """The texts without initial capitals, and with a space before a comma or stop after a letter.
+
+    Such variants make up about a third of all distinct words. Only a capital before a plain letter
+    is lowered, because a combining mark may compose differently with the small letter.
+    """
+    data, small = texts.data.copy(), between(texts.data, "a", "z")
+    data[1:-1] += (is_space(data[:-2]) & between(data[1:-1], "A", "Z") & small[2:]) * np.uint8(0x20)
+    marks = np.flatnonzero(small[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))) + 1
+    offsets = texts.offsets + np.searchsorted(marks, texts.offsets)
+    return Texts(np.insert(data, marks, 0x20), offsets)
+
+
 class _Encoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
@@ -116,6 +130,7 @@ class _WordEncoder(_Encoder):
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _CACHE_IDS:
             self._slots[:], self._used = 0, 0
+        texts = _plain_words(texts)
         words = texts.words()
         hashes = span_hashes(texts.data, words.starts, words.lengths)
         slots = (hashes % _CACHE_SLOTS).astype(np.int64)

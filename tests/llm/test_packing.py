@@ -22,7 +22,8 @@ WORD_PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 VOCABULARY, TOKENIZER = Vocabulary.from_file(WORD_PIECES, 2), Tokenizer.from_file(WORD_PIECES)
 
-TRICKY = [*" \t\n\x0b\xa0\x00\x1c\x85\u0301'Σİe1.😀", "'s", "the", "<|endoftext|>", "x" * 70]
+TRICKY = [*" \t\n\x0b\xa0\x00\x1c\x85\u0301\u030c'ΣİJe1.,😀", "'s", "The", "x" * 70]
+TRICKY += ["<|endoftext|>", "<|Endoftext|>", " J\u030c", " I\u0307"]
 
 
 def encoded(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
