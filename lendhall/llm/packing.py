@@ -7,7 +7,7 @@ is cut, and its rest seeds the next window; so only a shard's last window needs
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -61,7 +61,10 @@ def pack_documents(
     def pack(shard: pa.Table) -> pa.Table:
         return packer.pack(shard)
 
-    sharded = _deal(parts, corpus, stored, shard_tokens)
+    # Shards are few and equally large, so they are dealt in turn; hashing would double some up.
+    shards = max(math.ceil(corpus.tokens / shard_tokens), 1)
+    tasks = min(shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sharded = _deal(parts, corpus, stored, shards).repartitionById(tasks, "shard")
     return sharded.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)
 
 
@@ -98,9 +101,7 @@ def _statistics(parts: DataFrame, stored: np.dtype, size: int) -> CorpusStatisti
     return CorpusStatistics(totals[:size], *totals[size:].tolist())
 
 
-def _deal(
-    parts: DataFrame, corpus: CorpusStatistics, stored: np.dtype, shard_tokens: int
-) -> DataFrame:
+def _deal(parts: DataFrame, corpus: CorpusStatistics, stored: np.dtype, shards: int) -> DataFrame:
     """Add each part's ``shard``.
 
     A part's key term is a MinHash of its terms that favours rare ones, so parts share it the more
@@ -117,7 +118,7 @@ def _deal(
         return np.minimum.reduceat(ranks.take(ids), offsets_of(lengths)[:-1])
 
     loads = _total(parts, stored, lambda *own: np.bincount(keys(*own), own[1], size), size)
-    stretches, shards = offsets_of(loads), math.ceil(corpus.tokens / shard_tokens)
+    stretches = offsets_of(loads)
 
     def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
         draws = _draws(batch)
@@ -125,9 +126,9 @@ def _deal(
             key = keys(*_from_binary(own, stored))
             places = stretches[key] + draws[rows] * loads[key]
             given = {name: batch[name][rows] for name in batch.schema.names}
-            yield given | {"shard": np.int64(places * shards / corpus.tokens)}
+            yield given | {"shard": np.int32(places * shards / corpus.tokens)}
 
-    return map_batches(parts, deal, f"{parts.schema.toDDL()}, shard bigint")
+    return map_batches(parts, deal, f"{parts.schema.toDDL()}, shard int")
 
 
 def _draws(batch: pa.RecordBatch) -> np.ndarray:
@@ -140,7 +141,7 @@ def _draws(batch: pa.RecordBatch) -> np.ndarray:
     return (scramble(hashes) >> 11) / 2**53
 
 
-def _total(parts: DataFrame, stored: np.dtype, measure, cells: int) -> np.ndarray:
+def _total(parts: DataFrame, stored: np.dtype, measure: Callable, cells: int) -> np.ndarray:
     """The sum of ``measure(ids, lengths)``, a vector of ``cells`` counts, over all parts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
