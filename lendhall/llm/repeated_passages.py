@@ -24,7 +24,7 @@ from lendhall.llm.arrays import changes, dense_ids, owners, ranges, scramble
 from lendhall.llm.corpus import identified
 from lendhall.llm.phrases import Parser, Windows, anchor
 from lendhall.llm.suffix_order import order_windows
-from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle
+from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle, settle_only
 from lendhall.llm.texts import Texts, rolling_hashes
 from lendhall.plans.joins import lookup
 
@@ -54,24 +54,29 @@ def remove_repeated_passages(
         exclusive ``end``) and ``kept``, which is binary because a cut may split a character.
     """
     documents = identified(documents.select("doc_id", "text"))
-    suspects = settle(_by_document(_sieve(documents, parser.length)))
+    repeats = settle_only(documents.sparkSession, lambda: _repeats(documents, parser, crowd))
+    return map_batches(
+        documents.join(repeats, "doc_id", "left"),
+        partial(_cut, length=parser.length),
+        "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary",
+    )
+
+
+def _repeats(documents: DataFrame, parser: Parser, crowd: int) -> DataFrame:
+    """Each document's runs of windows that also occur earlier."""
 
     def parse(batch: pa.RecordBatch) -> Iterator[Columns]:
         return parser.parse(batch["doc_id"], Texts.of(batch["text"]), _windows(batch))
 
-    parsed = settle(_earliest(map_batches(documents.join(suspects, "doc_id"), parse, _OCCURRENCES)))
-    spread = _split_crowds(parsed, parser.length, crowd)
+    suspects = settle(_by_document(_sieve(documents, parser.length)))
+    parsed = map_batches(documents.join(suspects, "doc_id"), parse, _OCCURRENCES)
+    spread = _split_crowds(settle(_earliest(parsed), "zstd"), parser.length, crowd)
     firsts = map_partitions(
         spread.repartition("bucket").sortWithinPartitions("bucket"),
         lambda batches: (_first_windows(own, parser.length) for own in _whole_buckets(batches)),
         "doc_id bigint, start int, end int",
     )
-    repeats = settle(_difference(suspects, _by_document(firsts)))
-    return map_batches(
-        documents.join(repeats, "doc_id", "left"),
-        partial(_cut, length=parser.length),
-        "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary",
-    )
+    return _difference(suspects, _by_document(firsts))
 
 
 def _sieve(documents: DataFrame, length: int) -> DataFrame:

@@ -3,8 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextvars import copy_context
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -12,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendhall.plans.scratch import materialize, new_folder
+from lendhall.plans.scratch import materialize, new_folder, scratch_scope
 from lendhall.sources.filesystem import Location
 
 Columns = Mapping[str, Any]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPRESSION = "spark.sql.parquet.compression.codec"
 _CODE_ARCHIVE = "lendhall-code.zip"
+_shipping = Lock()
 
 
 def map_partitions(
@@ -47,26 +51,39 @@ def map_batches(
     )
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Materialize ``rows`` in the shared folder and free the shuffle files that led to them.
 
     Spark would keep those until some later garbage collection, so the phases of one operator
     would hold several copies of the corpus on the executors' disks at once.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    before = {name: settings.get(name) for name in (_SHUFFLE_CLEANUP, _COMPRESSION)}
     settings.set(_SHUFFLE_CLEANUP, "true")
+    settings.set(_COMPRESSION, compression or before[_COMPRESSION])
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
+
+
+def settle_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``build`` returns, and remove the tables that it settled on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, build())
 
 
 def ship_code(spark: SparkSession) -> None:
     """Make the package importable on executors, once per application, installed there or not."""
     context = spark.sparkContext
-    if any(name.endswith(f"/{_CODE_ARCHIVE}") for name in context.listFiles):
-        return
+    with _shipping:
+        if not any(name.endswith(f"/{_CODE_ARCHIVE}") for name in context.listFiles):
+            context.addPyFile(_write_code_archive(spark))
+
+
+def _write_code_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files("lendhall"), "lendhall"):
@@ -75,7 +92,7 @@ def ship_code(spark: SparkSession) -> None:
     target = Location(spark, f"{folder}/{_CODE_ARCHIVE}")
     target.create(content.getvalue())
     Location(spark, folder).remove_on_exit()
-    context.addPyFile(target.absolute())
+    return target.absolute()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
