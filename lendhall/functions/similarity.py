@@ -45,9 +45,9 @@ def parity_sketch(items: Column) -> Column:
     return F.array(*map(word, range(_SKETCH_WORDS)))
 
 
-def sure_differences(left: Column, right: Column) -> Column:
+def sure_differences(left: Column, right: Column, words: int = _SKETCH_WORDS) -> Column:
     """From two parity sketches, a lower bound on the items that only one of the sets has."""
-    return sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(_SKETCH_WORDS))
+    return sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(words))
 
 
 def minhash_bands(items: Column, bands: int, rows: int) -> Column:
