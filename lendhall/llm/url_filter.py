@@ -73,14 +73,14 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
-    """Learn from all rows with ``host``, ``path`` and a ``verdict``, using up to ``order``
-    characters of context.
+    """Learn from the ``host`` and ``path`` of all rows that have a ``verdict``.
 
-    To calibrate, a fifth of the addresses is scored by the counts of the others.
+    The models look back up to ``order`` characters. To calibrate, a fifth of the addresses is
+    scored by the counts of the others.
     """
-    addresses = (
+    addresses = settle(
         examples.where(F.col("verdict").isin(*VERDICTS))
-        .select(_address().alias("address"), "verdict")
+        .select(_address(), "verdict")
         .distinct()
         .withColumn("held_back", F.crc32("address") % 5 == 0)
     )
@@ -113,9 +113,9 @@ def filter_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled)
-    ruled = ruled.withColumn("address", _address())
-    undecided = ruled.where(F.isnull("rule")).select("address").distinct()
-    scored = lookup(ruled, _ratios(undecided, model.counts, model.order), "address")
+    undecided = settle(ruled.where(F.isnull("rule")).select(_address()).distinct())
+    ratios = _ratios(undecided, model.counts, model.order)
+    scored = lookup(ruled.withColumn("key", _key(_address())), ratios, "key")
     risk = 1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.intercept)))
     verdict = F.coalesce("verdict", F.when(risk > max_risk, BLOCK).otherwise(ALLOW))
     return scored.select(
@@ -124,7 +124,12 @@ def filter_urls(
 
 
 def _address() -> Column:
-    return F.concat("host", "path")
+    return F.concat("host", "path").alias("address")
+
+
+def _key(address: Column) -> Column:
+    """What each character carries in place of its address, which may be long."""
+    return F.unhex(F.md5(address))
 
 
 def _grams(addresses: DataFrame, order: int) -> DataFrame:
@@ -135,13 +140,14 @@ def _grams(addresses: DataFrame, order: int) -> DataFrame:
 
 
 def _ratios(addresses: DataFrame, counts: DataFrame, order: int) -> DataFrame:
-    """Add ``ratio``: the mean log-likelihood per character as rejected, less that as accepted."""
-    # The characters carry a hash of their address, which stays short however long that is.
-    keyed = addresses.withColumn("key", F.unhex(F.md5("address")))
-    grams = _grams(keyed.select("key", "address"), order)
+    """Replace ``address`` by its ``key`` and its ``ratio``.
+
+    That is its mean log-likelihood per character as a rejected address, less that as an accepted.
+    """
+    grams = _grams(addresses.withColumn("key", _key(F.col("address"))), order)
     by_gram = settle(_gram_ratios(grams.select("gram").distinct(), counts, order))
-    means = lookup(grams, by_gram, "gram").groupBy("key").agg(F.avg("ratio").alias("ratio"))
-    return keyed.join(means, "key").drop("key")
+    per_address = lookup(grams, by_gram, "gram").groupBy(grams.drop("gram").columns)
+    return per_address.agg(F.avg("ratio").alias("ratio"))
 
 
 def _gram_ratios(grams: DataFrame, counts: DataFrame, order: int) -> DataFrame:
