@@ -21,14 +21,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendhall.functions.similarity import sure_differences
 from lendhall.llm.arrays import owners
 from lendhall.llm.corpus import identified
 from lendhall.llm.minhash import CirculantMinHash, hashed_shingles, shingles
-from lendhall.llm.tasks import Columns, map_batches, settle
+from lendhall.llm.tasks import Columns, map_batches, settle, settle_only
 from lendhall.llm.texts import Texts
 from lendhall.plans.components import lowest_connected
 from lendhall.plans.joins import lookup, tiled_join
 
+_SKETCH_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -63,6 +66,10 @@ def find_near_duplicates(
         ``kept`` (whether that is its own).
     """
     documents = identified(documents.select("doc_id", "text"))
+    return settle_only(documents.sparkSession, lambda: _groups(documents, likeness, minhash))
+
+
+def _groups(documents: DataFrame, likeness: Likeness, minhash: CirculantMinHash) -> DataFrame:
     signed = settle(_sign(documents, likeness, minhash))
     by_set = signed.where(F.col("n_shingles") > 0).groupBy("set_digest")
     distinct = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
@@ -75,7 +82,7 @@ def find_near_duplicates(
     parents = _components(_verified(around_pivots, texts, likeness), "doc_id", "other_id")
 
     undecided = _undecided(_raised(spokes, parents, "doc_id"))
-    further = _prefix_candidates(texts.join(undecided, "doc_id"), likeness)
+    further = _prefix_candidates(settle(texts.join(undecided, "doc_id")), likeness)
     mergers = _components(_verified(further, texts, likeness), "component", "other_component")
 
     copied = by_set.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -138,7 +145,8 @@ def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
     (2008). With shingles ordered from rare to common, two sets can share only those ``remaining``
     from their first shared one on, so that one must come early in both. A common passage comes
-    last, and pairs up only documents that consist of little else.
+    last, and pairs up only documents that consist of little else. Their parity sketches then rule
+    out, still inside the join, nearly all pairs that differ in too many shingles.
     """
     entries = settle(_prefix_entries(texts, likeness))
     # The smaller set of a pair has a partner of at least its own size, so its prefix is shorter.
@@ -160,10 +168,32 @@ def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         .where(possible & (F.col("component") != F.col("other_component")))
         .drop("other_size", "other_remaining")
     )
-    pairs = tiled_join(probes, indexed, key).where(possible)
+    sketches = settle(_sketches(texts, likeness))
+    probed = lookup(indexed, probes.select(key).distinct(), key, "left_semi")
+    probes = lookup(probes, sketches, "doc_id", "inner")
+    probed = lookup(probed, sketches.toDF("other_id", "other_sketch"), "other_id", "inner")
+    sizes = F.col("size") + F.col("other_size")
+    differences = sure_differences(F.col("sketch"), F.col("other_sketch"), _SKETCH_WORDS)
+    close = likeness.reachable((sizes - differences) / 2, sizes)
+    pairs = tiled_join(probes, probed, key).where(possible & close)
     return pairs.select("doc_id", "other_id", "component", "other_component").distinct()
 
 
+def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A fixed number of bits per document, of which each shingle flips one."""
+
+    def sketch(hashes: np.ndarray) -> np.ndarray:
+        bits = 64 * _SKETCH_WORDS
+        return np.packbits(np.bincount(np.int64(hashes % bits), minlength=bits) % 2).view(np.int64)
+
+    def sketch_all(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows, own in Texts.of(batch["text"]).slices():
+            found = list(map(sketch, hashed_shingles(own, likeness.width)))
+            yield {"doc_id": batch["doc_id"][rows], "sketch": found}
+
+    return map_batches(texts, sketch_all, "doc_id bigint, sketch array<bigint>")
+
+
 def _prefix_entries(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's shingles that could be the first one it shares with a partner."""
 
