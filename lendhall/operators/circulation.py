@@ -83,43 +83,40 @@ def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> Da
     ``proposed_at`` is the seq of the only checkout that may use the id; null if none may.
     ``closed_at`` and ``closed_on`` belong to the first return that would find the loan open.
     """
-    first_checkout = F.min(F.when(is_checkout(), F.col("seq")))
-    proposals = log.where(F.isnotnull(LOAN)).groupBy(LOAN).agg(first_checkout.alias("proposed_at"))
+    named = log.where(F.isnotnull(LOAN))
+    checkouts = named.where(is_checkout()).select(LOAN, F.col("seq").alias("proposed_at"))
+    proposals = checkouts.groupBy(LOAN).agg(F.min("proposed_at").alias("proposed_at"))
+    returns = lookup(named.where(is_return()).select(LOAN, "seq", "on_date"), proposals, LOAN)
+
     # Of the long history only ids near the log's are read; whole rows only of the open loans.
     is_near = id_ranges(log, LOAN, _last_id(library))
-    stored = named_by(library.keys("borrowings").where(is_near), log, LOAN)
-    stored = stored.withColumn("is_stored", F.lit(True))
-    still_open = narrowed(library.borrowings.where(is_open()), log, LOAN)
-    ids = proposals.join(stored, LOAN, "left").join(still_open, LOAN, "left")
-    is_unused = F.isnull("is_stored")
+    known = [
+        library.keys("borrowings").where(is_near).withColumn("is_stored", F.lit(True)),
+        library.borrowings.where(is_open()),
+    ]
     if earlier is not None:
-        spent = narrowed(earlier.where(is_checkout() & is_near).select(LOAN), log, LOAN).distinct()
-        ids = ids.join(spent.withColumn("is_spent", F.lit(True)), LOAN, "left")
-        is_unused &= F.isnull("is_spent")
+        known.append(earlier.where(is_checkout() & is_near).select(LOAN))
+    used = named_by(stack(known), log, LOAN).withColumn("is_used", F.lit(True))
 
+    # One aggregate gathers what all these rows say of an id, in place of a join for each kind.
+    is_unused = F.count("is_used") == 0
     seq_after_proposal = F.when(F.col("seq") > F.col("proposed_at"), F.col("seq"))
-    returns = (
-        lookup(log.where(is_return()), proposals, LOAN, "inner")
+
+    def closing(name: str) -> Column:
+        of_stored_loan = F.when(F.bool_or(is_open()), F.min_by(name, "seq"))
+        return of_stored_loan.when(is_unused, F.min_by(name, seq_after_proposal))
+
+    return (
+        stack([checkouts, returns, used])
         .groupBy(LOAN)
         .agg(
-            F.min("seq").alias("first_at"),
-            F.min_by("on_date", "seq").alias("first_on"),
-            F.min(seq_after_proposal).alias("next_at"),
-            F.min_by("on_date", seq_after_proposal).alias("next_on"),
+            *(F.max(name).alias(name) for name in (*BORROWINGS.columns[1:], "is_stored")),
+            F.when(is_unused, F.min("proposed_at")).alias("proposed_at"),
+            closing("seq").alias("closed_at"),
+            closing("on_date").alias("closed_on"),
         )
     )
 
-    def closing(first: str, after_proposal: str) -> Column:
-        return F.when(is_open(), F.col(first)).when(is_unused, F.col(after_proposal))
-
-    return ids.join(returns, LOAN, "left").select(
-        *BORROWINGS.columns,
-        "is_stored",
-        F.when(is_unused, F.col("proposed_at")).alias("proposed_at"),
-        closing("first_at", "next_at").alias("closed_at"),
-        closing("first_on", "next_on").alias("closed_on"),
-    )
-
 
 def _decide_checkouts(
     library: Library, checked: DataFrame, loans: DataFrame, crowded: DataFrame | None
