@@ -101,9 +101,9 @@ def answer_searches(library: Library, searches: DataFrame) -> DataFrame:
     books = lookup(books, author_names(library), "author_id", "inner")
     terms = materialize(_bundled(searches))
 
-    def matching(names: DataFrame, kind: str) -> DataFrame:
+    def matching(names: DataFrame, kind: str) -> DataFrame | None:
         hits = materialize(_hits(names, terms, kind).select(f"{kind}_id", "seqs"))
-        return spread_join(books, hits, [f"{kind}_id"])
+        return None if hits.isEmpty() else spread_join(books, hits, [f"{kind}_id"])
 
     found = together(
         library.spark,
