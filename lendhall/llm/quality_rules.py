@@ -53,7 +53,7 @@ def fit_quality_trees(
 ) -> Forest:
     """Learn the ``label`` (1 good, 0 bad) of ``doc_id`` from at most ``max_examples`` documents.
 
-    Only their statistics reach the driver. Other labels are ignored, and of conflicting ones the
+    Only their statistics are collected. Other labels are ignored, and of conflicting ones the
     lower counts. Without any, the trees pass every document.
     """
 
