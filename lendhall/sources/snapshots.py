@@ -70,7 +70,7 @@ class Snapshot:
         origin: The plain folder that supplies each library table until it is first changed.
         label: What the step that made this snapshot did.
         reached: For each journal, the highest ``seq`` that has been posted.
-        replaced_at: The last snapshot that put another library in place of the folder's own.
+        replaced_at: The last snapshot that did not follow on from the one before it.
     """
 
     spark: SparkSession
@@ -270,12 +270,14 @@ def save_library(library: Library, folder: str) -> Snapshot:
     that it has never seen.
     """
     spark = library.spark
-    version = max(finished := versions(spark, folder), default=0)
-    start = Snapshot(spark, folder, version, replaced_at=version + 1)
+    latest = max(versions(spark, folder), default=0)
+    start = Snapshot(spark, folder)
     if library.base:
         base_folder, base_version = library.base
         is_own = Location(spark, base_folder).absolute() == Location(spark, folder).absolute()
-        if is_own and base_version in finished:
-            start = replace(open_snapshot(spark, folder, base_version), version=version)
+        if is_own and _manifest(spark, folder, base_version).exists():
+            start = open_snapshot(spark, folder, base_version)
+    if start.version != latest:
+        start = replace(start, version=latest, replaced_at=latest + 1)
     tables = for_each(spark, TABLES, library.table)
     return start.publish("save", tables, library.last_ids(*TABLES))

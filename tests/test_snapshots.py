@@ -135,6 +135,15 @@ def test_saving_a_folders_own_state_keeps_that_states_journals(spark, tmp_path):
         assert sorted(column(open_library(spark, folder).readers, "full_name")) == ["А", "Б"]
 
 
+def test_a_backfill_runs_again_after_the_library_was_rolled_back(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "data", reader_requests=[(5, "А"), (6, "Б")])
+    options = StreamOptions(library_dir=str(tmp_path / "library"), batches=2)
+    streams.stream_add_readers(spark, data_dir, options)
+    earlier = open_library(spark, options.library_dir, version=1)
+    assert save_library(earlier, options.library_dir).library.readers.count() == 1
+    assert streams.stream_add_readers(spark, data_dir, options).count() == 2
+
+
 def test_republished_reports_replace_the_old_ones_in_plain_folders(spark, odd_dir, tmp_path):
     reports.publish_reports(spark, sample_data("sf0.001"), str(tmp_path))
     reports.publish_reports(spark, odd_dir, str(tmp_path))
