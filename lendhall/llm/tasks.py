@@ -38,6 +38,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        # The worker outlives the task, and Arrow would keep its largest batch's memory for it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

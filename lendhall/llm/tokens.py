@@ -35,7 +35,7 @@ _WORD_SPLITS = (
 # Stands between words that are encoded in one call. No word can contain it.
 _SEPARATOR = "\n"
 _WORDS_PER_CALL = 256
-_CACHE_SLOTS = 2**22
+_CACHE_SLOTS = 2**21
 _CACHE_IDS = 2**23
 
 
