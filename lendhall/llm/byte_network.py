@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. Each filter slides over a chunk and keeps its strongest
 response. A hidden layer turns these into a description of the chunk, and the mean description of
 all the text's chunks gives one probability.
+
+A filter a few bytes wide cannot see that a text goes round in circles. So a byte that continues a
+repeat within its chunk is shown as a symbol of its own, and the labels teach what that is worth.
 """
 
 from dataclasses import dataclass
@@ -11,12 +14,15 @@ from typing import NamedTuple
 import numpy as np
 
 from lendhall.llm.arrays import offsets_of, owners, ranges, sigmoid, sums
-from lendhall.llm.texts import Texts
+from lendhall.llm.texts import Texts, rolling_hashes
 
 CHUNK_BYTES = 160
 OVERLAP_BYTES = 16
-# The symbol that fills up the chunk of a short text, after the 256 byte values.
-PADDING = 256
+# The symbols after the 256 byte values. One fills up the chunk of a short text; the other stands
+# for the last of ``ECHO_BYTES`` bytes that also occur earlier in the chunk.
+PADDING, ECHO = 256, 257
+SYMBOLS = ECHO + 1
+ECHO_BYTES = 16
 
 _CHUNKS_PER_STEP = 32
 
@@ -101,9 +107,20 @@ def cut_chunks(texts: Texts, rows: np.ndarray, starts: np.ndarray) -> np.ndarray
     inside = places < texts.offsets[rows + 1]
     chunks = np.full(places.shape, PADDING)
     chunks[inside] = texts.data[places[inside]]
+    chunks[inside & _echoes(chunks)] = ECHO
     return chunks
 
 
+def _echoes(chunks: np.ndarray) -> np.ndarray:
+    """Whether each symbol ends a run of ``ECHO_BYTES`` that also ends earlier in its column."""
+    hashes = rolling_hashes(chunks, ECHO_BYTES).T.astype(np.int64, order="C")
+    keys = np.sort((hashes << 16) | np.arange(ECHO_BYTES - 1, len(chunks)))
+    columns, ranks = np.nonzero(np.diff(keys >> 16) == 0)
+    echoes = np.zeros(chunks.shape, bool)
+    echoes[keys[columns, ranks + 1] & 0xFFFF, columns] = True
+    return echoes
+
+
 @dataclass(frozen=True)
 class NetworkTrainer:
     """Adam on minibatches, each example seen through a few chunks drawn anew from all its text."""
@@ -140,7 +157,7 @@ class NetworkTrainer:
         return network
 
     def untrained(self, random: np.random.Generator) -> ByteNetwork:
-        shape = (self.width, PADDING + 1, self.filters)
+        shape = (self.width, SYMBOLS, self.filters)
         return ByteNetwork(
             filters=random.normal(0, (3 * self.width) ** -0.5, shape).astype(np.float32),
             filter_bias=np.zeros(self.filters),

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from lendhall.llm import jobs
 from lendhall.llm.byte_network import (
     CHUNK_BYTES,
+    ECHO,
+    ECHO_BYTES,
     OVERLAP_BYTES,
+    PADDING,
+    SYMBOLS,
     ByteNetwork,
     NetworkTrainer,
     chunk_counts,
+    cut_chunks,
 )
 from lendhall.llm.corpus import read_table
 from lendhall.llm.quality_classifier import fit_quality_network, score_quality
@@ -47,6 +52,31 @@ def test_chunks_are_enough_to_overlap():
     assert (counts[: CHUNK_BYTES + 1] == 1).all()
 
 
+def test_echoes_are_the_bytes_that_continue_a_repeat_in_their_chunk():
+    def symbol(text: bytes, place: int) -> int:
+        start = place + 1 - ECHO_BYTES
+        return ECHO if start > 0 and text.find(text[start : place + 1]) < start else text[place]
+
+    texts = [b"", b"a" * 16, b"a" * 17, b"ab " * 60, (prose(1, 8) * 2).encode()]
+    texts += [prose(2, 50).encode()] * 2
+    chunks = cut_chunks(texts_of(*texts), np.arange(len(texts)), np.zeros(len(texts), int))
+    for text, chunk in zip(texts, chunks.T):
+        expected = [symbol(text, place) for place in range(len(text))] + [PADDING] * CHUNK_BYTES
+        assert chunk.tolist() == expected[:CHUNK_BYTES]
+
+
+@pytest.mark.parametrize("mark", [0, 1])
+def test_few_labels_teach_what_repetition_of_unseen_words_is_worth(mark):
+    def stutter(seed: int) -> str:
+        return "".join(f"{word} " * 20 for word in prose(seed, 5).split())
+
+    examples = texts_of(*map(stutter, range(6)), *(prose(n, 100) for n in range(30)))
+    taught = NetworkTrainer(steps=150).fit(examples, np.array([mark] * 6 + [1 - mark] * 30))
+    repeated = taught.probabilities(texts_of(*map(stutter, range(100, 200))))
+    varied = taught.probabilities(texts_of(*(prose(n, 100) for n in range(100, 200))))
+    assert (repeated.round() == mark).all() and (varied.round() != mark).all()
+
+
 def test_unseen_texts_are_told_apart(network):
     good = network.probabilities(texts_of(*(prose(n, 60) for n in range(300, 400))))
     bad = network.probabilities(texts_of(*(junk(n, 60) for n in range(300, 400))))
@@ -60,7 +90,7 @@ def test_every_part_of_a_text_counts(network):
 
 @pytest.mark.parametrize("length", [4, 159, 160, 161, 304, 305, 1000])
 def test_a_filter_finds_its_pattern_at_every_place(length):
-    filters = np.zeros((4, 257, 1), np.float32)
+    filters = np.zeros((4, SYMBOLS, 1), np.float32)
     filters[:, ord("#")] = 1
     unit = np.ones(1)
     detector = ByteNetwork(filters, -3.5 * unit, 100 * unit[None], 0 * unit, 100 * unit, 95 * unit)
