@@ -14,7 +14,7 @@ from lendhall.library import Append, Change, Library
 from lendhall.operators.screening import accepted, append_rows, default_of, screen
 from lendhall.plans.frames import stack
 from lendhall.plans.ordering import assign_ids
-from lendhall.plans.parallel import for_each
+from lendhall.plans.parallel import for_each, together
 from lendhall.plans.scratch import materialize
 from lendhall.schema import DATE, FEEDS, TABLES, Table
 
@@ -114,15 +114,23 @@ def bulk_load(library: Library, script_rows: DataFrame, run_date: date | None =
     ``status``, ``row_id`` and any columns that the caller added; that of a refused row also has
     the values as they were given.
     """
-    run_date = run_date or date.today()
+    spark, run_date = library.spark, run_date or date.today()
+
+    # Screening and numbering read their rows several times, so the wide feed is decoded only once.
+    def decode(name: str) -> DataFrame:
+        return materialize(_decode(script_rows, TABLES[name], run_date))
+
+    decoded, last_ids = together(
+        spark, partial(for_each, spark, TABLES, decode), partial(library.last_ids, *TABLES)
+    )
 
     def load_table(state: Library, name: str) -> Change:
-        return append_rows(state, TABLES[name], _decode(script_rows, TABLES[name], run_date))
+        return append_rows(state, TABLES[name], decoded[name])
 
-    verdicts, edits, last_ids = [], {}, library.last_ids(*TABLES)
+    verdicts, edits = [], {}
     for stage in LOAD_STAGES:
         state = library.edited(dict(edits), last_ids)
-        for name, change in for_each(library.spark, stage, partial(load_table, state)).items():
+        for name, change in for_each(spark, stage, partial(load_table, state)).items():
             edits.update(change.edits)
             last_ids.update(change.last_ids)
             placed = [F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_id")]

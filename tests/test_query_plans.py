@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendhall import Merge, open_library
 from lendhall.cli import JOBS
 from lendhall.jobs import sql
-from lendhall.operators import circulation
+from lendhall.operators import circulation, loading
 from lendhall.operators.search import answer_searches
 from lendhall.plans.joins import named_by
+from lendhall.schema import TABLES
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import resume
+from lendhall.sources.tables import read_feed
 from tests.support import assert_same_rows, executed_plan, frame, run_sql, sample_data, shuffled_by
 
 DECLARATIVE_JOBS = """
@@ -115,3 +118,17 @@ def test_erasing_a_few_books_loans_shuffles_no_loans(spark, configure):
     folder = sample_data("sf0.01")
     rows, _ = shuffled_by(spark, lambda: JOBS["delete_book_loans"](spark, folder))
     assert 0 < rows < open_library(spark, folder).borrowings.count() / 10
+
+
+def test_a_bulk_load_is_screened_with_one_read_of_its_feed_per_table(spark, odd_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(name):
+        reads.add(1)
+        return name
+
+    feed = read_feed(spark, odd_dir, "import_rows")
+    watched = feed.withColumn("table_name", counted.asNondeterministic()("table_name"))
+    loading.bulk_load(open_library(spark, odd_dir), watched)
+    assert reads.value == len(TABLES) * feed.count()
