@@ -27,8 +27,10 @@ def draw(labels: DataFrame, max_rows: int, balanced: bool = False) -> DataFrame:
 
     A balanced sample takes about equally many rows of each label, as far as a label has them.
     """
-    labels = labels.withColumn("stratum", F.col("label") if balanced else F.lit(0))
-    sized = lookup(labels, labels.groupBy("stratum").count(), "stratum", "inner")
+    if balanced:
+        sized = lookup(labels, labels.groupBy("label").count(), "label", "inner")
+    else:
+        sized = labels.withColumn("count", labels.agg(F.count("*")).scalar())
     ranked = sized.select("doc_id", "label", (uniform("doc_id") * F.col("count")).alias("turn"))
     # The filter keeps the top-k step from gathering ``max_rows`` rows from every partition.
     early = ranked.where(F.col("turn") < 2 * max_rows)
