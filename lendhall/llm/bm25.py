@@ -1,13 +1,20 @@
 """One shard of a BM25 inverted index over token ids, scored with corpus-wide statistics."""
 
+from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-from lendhall.llm.arrays import offsets_of, ranges, tally
+from lendhall.llm.arrays import offsets_of, owners, portions, ranges, sums, tally
 
 # The customary BM25 constants: how fast a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
+# A term that joins more than this share of all pairs of query and document is cheaper to score in
+# a matrix product than posting by posting.
+_DENSE_SHARE = 1 / 400
+_POSTINGS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -21,6 +28,12 @@ class CorpusStatistics:
     def idf(self) -> np.ndarray:
         return np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5))
 
+    def telling_terms(self, ids: np.ndarray, limit: int) -> np.ndarray:
+        """A document's terms with the highest TF-IDF, of those that others have too."""
+        terms, counts = tally(ids[self.frequencies[ids] > 1])
+        weights = (1 + np.log(counts)) * self.idf()[terms]
+        return terms[np.argsort(-weights, kind="stable")[:limit]]
+
 
 def postings(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Term, document and count of each distinct pair, by term, for documents laid end to end."""
@@ -31,26 +44,67 @@ def postings(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.int32(pairs >> bits), np.int32(pairs % 2**bits), counts
 
 
+@dataclass(frozen=True)
+class Queries:
+    """``count`` queries by term: ``sizes[i]`` of the ``askers`` in turn ask for ``terms[i]``."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    askers: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, queries: Sequence[np.ndarray]) -> Self:
+        terms, askers, _ = postings(np.concatenate(queries), np.array(list(map(len, queries))))
+        return cls(*tally(terms), askers.astype(np.min_scalar_type(len(queries))), len(queries))
+
+
 class InvertedIndex:
     """For each term, the shard's documents that hold it and what it adds to their scores."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics):
-        terms, self._documents, counts = postings(ids, lengths)
-        self._idf, self._size = np.float32(corpus.idf()), len(lengths)
-        self._sizes = np.bincount(terms, minlength=len(self._idf))
-        self._starts = offsets_of(self._sizes)
+        terms, documents, counts = postings(ids, lengths)
+        self._terms, self._sizes = tally(terms)
+        self._size = len(lengths)
+        self._documents = documents.astype(np.min_scalar_type(self._size))
         damping = np.float32(K1 * (1 - B + B * lengths * (corpus.documents / corpus.tokens)))
-        counts = np.float32(counts)
-        self._scores = self._idf[terms] * (K1 + 1) * counts / (counts + damping[self._documents])
+        idf, counts = np.float32(corpus.idf()), np.float32(counts)
+        self._scores = idf[terms] * (K1 + 1) * counts / (counts + damping[documents])
 
-    def telling_terms(self, ids: np.ndarray, limit: int) -> np.ndarray:
-        """An indexed document's terms with the highest TF-IDF, of those that others have too."""
-        terms, counts = tally(ids)
-        shared = self._sizes[terms] > 1
-        weights = (1 + np.log(counts[shared])) * self._idf[terms[shared]]
-        return terms[shared][np.argsort(-weights, kind="stable")[:limit]]
+    def only(self, kept: np.ndarray) -> Self:
+        """The index of the marked documents, which are numbered anew."""
+        index, stays = copy(self), kept.take(self._documents)
+        index._size, index._sizes = int(kept.sum()), sums(stays, offsets_of(self._sizes))
+        places = np.flatnonzero(stays)
+        index._documents = (np.cumsum(kept) - 1).take(self._documents.take(places))
+        index._scores = self._scores.take(places)
+        return index
 
     def search(self, terms: np.ndarray) -> np.ndarray:
         """The BM25 score of every document."""
-        hits = ranges(self._starts[terms], self._sizes[terms])
-        return np.bincount(self._documents[hits], self._scores[hits], self._size).astype(float)
+        return self.search_all(Queries.of([terms]))[0]
+
+    def search_all(self, queries: Queries) -> np.ndarray:
+        """The BM25 score of every document, in one row per query."""
+        _, own, asked = np.intersect1d(self._terms, queries.terms, return_indices=True)
+        starts, sizes = offsets_of(self._sizes)[own], self._sizes[own]
+        firsts, demands = offsets_of(queries.sizes)[asked], queries.sizes[asked]
+        dense = sizes * demands > _DENSE_SHARE * queries.count * self._size
+
+        hits = ranges(starts[dense], sizes[dense])
+        weights = np.zeros((dense.sum(), self._size), np.float32)
+        weights[owners(sizes[dense]), self._documents[hits]] = self._scores[hits]
+        wanted = np.zeros((dense.sum(), queries.count), np.float32)
+        wanted[owners(demands[dense]), queries.askers[ranges(firsts[dense], demands[dense])]] = 1
+        scores = wanted.T @ weights
+
+        demands = np.where(dense, 0, demands)
+        rows = queries.askers[ranges(firsts, demands)].astype(np.int64) * self._size
+        starts, sizes = np.repeat(starts, demands), np.repeat(sizes, demands)
+        # ``add.at`` is fast only with NumPy's own dtype object, which an unpickled array lacks.
+        addends = self._scores.view(np.float32)
+        for some in portions(sizes, _POSTINGS_AT_ONCE):
+            hits = ranges(starts[some], sizes[some])
+            cells = np.repeat(rows[some], sizes[some]) + self._documents.take(hits)
+            np.add.at(scores.reshape(-1), cells, addends.take(hits))
+        return scores

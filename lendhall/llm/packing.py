@@ -1,26 +1,32 @@
 """Packing documents into training sequences, so that related documents share a window.
 
-Documents are tokenised once and dealt into shards of bounded size, those with a rare term in
-common side by side. Each shard gets a BM25 inverted index. A seed document opens a window, and the
-unused documents that the index ranks highest for it fill the window. The one that no longer fits
-is cut, and its rest seeds the next window; so only a shard's last window needs any padding.
+Documents are tokenised once and dealt into the shards of a BM25 inverted index. A seed document
+opens a window, and the unused documents that rank highest for it in the whole corpus fill the
+window. The one that no longer fits is cut, so only the very last window needs any padding.
+
+Seeds search in blocks. A cut document's rest seeds the next window if it is in the block; otherwise
+it remains a candidate and leads the next block. Tasks do the scoring and move the tokens. Windows
+compete for documents, so they are handed out in one place, from the hits and each part's length.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhall.llm.arrays import changes, offsets_of, owners, ranges, scramble
-from lendhall.llm.bm25 import CorpusStatistics, InvertedIndex, postings
-from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle
+from lendhall.llm.bm25 import CorpusStatistics, postings
+from lendhall.llm.neighbours import SHARD_SCHEMA, Rankings, index_shard
+from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle, settle_only
 from lendhall.llm.texts import Texts
 from lendhall.llm.tokens import Vocabulary
+from lendhall.plans.ordering import assign_ids
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
@@ -28,6 +34,10 @@ PIECE_SCHEMA = (
 )
 # A longer document is indexed in parts of this many windows, so that it fits into a shard.
 _WINDOWS_PER_PART = 32
+# A task holds a score for each seed of a block and each part of a shard.
+_SEEDS_PER_BLOCK = 1024
+_PARTS_PER_SHARD = 2048
+_PIECES_PER_TABLE = 2**17
 
 
 def pack_documents(
@@ -45,27 +55,42 @@ def pack_documents(
     Of equally good neighbours the lowest id comes first. An empty table gives an empty result.
 
     Args:
-        shard_tokens: About how many tokens share an index. This bounds a task's memory.
+        shard_tokens: About how many tokens a shard of the index holds. This bounds a task's
+            memory; every seed searches all shards.
         query_terms: How many of a seed's most telling terms make up its query.
 
     Returns:
         Per piece: ``doc_id``; its ``start`` and ``length`` among the document's ``doc_tokens``;
         ``sequence_id`` and the ``offset`` there; and ``ids`` as little-endian 32-bit integers.
     """
-    size = vocabulary.size()
+    spark, size = documents.sparkSession, vocabulary.size()
     stored = np.min_scalar_type(size - 1).newbyteorder("<")
-    parts = settle(_tokenise(documents, vocabulary, stored, _WINDOWS_PER_PART * window))
+    tokenised = _tokenise(documents, vocabulary, stored, _WINDOWS_PER_PART * window)
+    keys = {"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
+    parts = settle(tokenised.withColumns(keys))
     corpus = _statistics(parts, stored, size)
-    packer = _ShardPacker(corpus, stored, window, query_terms)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return packer.pack(shard)
+    if not corpus.documents:
+        return spark.createDataFrame([], PIECE_SCHEMA)
+    shards = math.ceil(max(corpus.tokens / shard_tokens, corpus.documents / _PARTS_PER_SHARD))
+    parts = parts.withColumn("shard", (F.col("draw") * shards).cast("int"))
+
+    def build(tokens: pa.Table, numbers: pa.Table) -> pa.Table:
+        shard = tokens.sort_by("row").append_column("part", numbers.sort_by("row")["part"])
+        return index_shard(shard.sort_by("part"), corpus, stored, query_terms)
+
+    def plan() -> DataFrame:
+        numbers = _number(parts)
+        by_shard = parts.select("shard", "row", "content", "ids").groupBy("shard")
+        built = by_shard.cogroup(numbers.groupBy("shard")).applyInArrow(build, SHARD_SCHEMA)
+        # With a file per shard, the searching tasks get even shares.
+        index = settle(built.repartitionById(shards, "shard"))
+        index = index.coalesce(spark.sparkContext.defaultParallelism)
+        lengths = numbers.orderBy("part").select("size").toArrow()["size"].to_numpy()
+        return _place(spark, _fill(index, stored, lengths, window), window).join(
+            numbers.select("part", "row"), "part"
+        )
 
-    # Shards are few and equally large, so they are dealt in turn; hashing would double some up.
-    shards = max(math.ceil(corpus.tokens / shard_tokens), 1)
-    tasks = min(shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sharded = _deal(parts, corpus, stored, shards).repartitionById(tasks, "shard")
-    return sharded.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)
+    return _cut(parts.join(settle_only(spark, plan).hint("shuffle_hash"), "row"), stored)
 
 
 def _tokenise(
@@ -74,6 +99,7 @@ def _tokenise(
     shipped = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
+        hashes = _row_hashes(batch)
         for rows, texts in Texts.of(batch["text"]).slices():
             ids, offsets = shipped.value.encode(texts)
             lengths = np.diff(offsets)
@@ -83,10 +109,12 @@ def _tokenise(
                 "doc_id": batch["doc_id"][rows].take(own),
                 "start": starts,
                 "doc_tokens": lengths[own],
+                "size": np.minimum(lengths[own] - starts, part_tokens),
+                "draw": (scramble(hashes[rows][own] + starts) >> 11) / 2**53,
                 "ids": _as_binary(ids.astype(stored), np.append(offsets[own] + starts, len(ids))),
             }
 
-    schema = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+    schema = "doc_id bigint, start bigint, doc_tokens bigint, size int, draw double, ids binary"
     return map_batches(documents.select("doc_id", "text"), encode, schema)
 
 
@@ -101,44 +129,21 @@ def _statistics(parts: DataFrame, stored: np.dtype, size: int) -> CorpusStatisti
     return CorpusStatistics(totals[:size], *totals[size:].tolist())
 
 
-def _deal(parts: DataFrame, corpus: CorpusStatistics, stored: np.dtype, shards: int) -> DataFrame:
-    """Add each part's ``shard``.
-
-    A part's key term is a MinHash of its terms that favours rare ones, so parts share it the more
-    often the more telling terms they share. The terms divide one line in proportion to the tokens
-    they key, each part takes a random place in its term's stretch, and shards are equal cuts of
-    the line. A term that keys much of the corpus thus spreads over as many shards as it needs.
-    """
-    size = len(corpus.frequencies)
-    weights = np.where(corpus.frequencies > 1, corpus.idf() ** 4, 0) + 1e-30
-    races = np.random.default_rng(0).exponential(size=size) / weights
-    ranks = np.argsort(np.argsort(races)).astype(stored)
-
-    def keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum.reduceat(ranks.take(ids), offsets_of(lengths)[:-1])
-
-    loads = _total(parts, stored, lambda *own: np.bincount(keys(*own), own[1], size), size)
-    stretches = offsets_of(loads)
-
-    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
-        draws = _draws(batch)
-        for rows, own in Texts.of(batch["ids"]).slices():
-            key = keys(*_from_binary(own, stored))
-            places = stretches[key] + draws[rows] * loads[key]
-            given = {name: batch[name][rows] for name in batch.schema.names}
-            yield given | {"shard": np.int32(places * shards / corpus.tokens)}
-
-    return map_batches(parts, deal, f"{parts.schema.toDDL()}, shard int")
-
-
-def _draws(batch: pa.RecordBatch) -> np.ndarray:
-    """A number in [0, 1) that a part's id and start fix. Its copies in the batch get other ones."""
-    doc_ids = batch["doc_id"].fill_null(0).to_numpy()
-    hashes = scramble(scramble(doc_ids).view(np.int64) + batch["start"].to_numpy())
+def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    """A number that a row's id fixes. Rows of the batch that share an id get different ones."""
+    hashes = scramble(batch["doc_id"].fill_null(0).to_numpy())
     order = np.argsort(hashes, kind="stable")
     copies = np.diff(np.flatnonzero(changes(hashes[order])), append=len(order))
     hashes[order] += ranges(0, copies).astype(np.uint64)
-    return (scramble(hashes) >> 11) / 2**53
+    return scramble(hashes).view(np.int64)
+
+
+def _number(parts: DataFrame) -> DataFrame:
+    """Number each ``row`` as a ``part``, from zero and lowest id first."""
+    keys = parts.select("doc_id", "start", "content", "doc_tokens", "row", "shard", "size")
+    order = [F.asc_nulls_last("doc_id"), "start", "content", "doc_tokens", "row"]
+    numbered, _ = assign_ids(keys, "part", F.lit("part"), {"part": -1}, order)
+    return numbered.select("shard", "row", "part", "size")
 
 
 def _total(parts: DataFrame, stored: np.dtype, measure: Callable, cells: int) -> np.ndarray:
@@ -172,45 +177,48 @@ class _Piece(NamedTuple):
     length: int
 
 
-@dataclass(frozen=True)
-class _ShardPacker:
-    corpus: CorpusStatistics
-    stored: np.dtype
-    window: int
-    query_terms: int
-
-    def pack(self, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-        ids, lengths = _from_binary(Texts.of(shard["ids"]), self.stored)
-        parts, skips, sizes = np.array(list(self._fill(ids, lengths))).T
-        places = offsets_of(sizes)
-        packed = ids[ranges(offsets_of(lengths)[parts] + skips, sizes)]
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(parts),
-                "start": shard["start"].to_numpy()[parts] + skips,
-                "length": sizes,
-                "doc_tokens": shard["doc_tokens"].take(parts),
-                "sequence_id": (shard["shard"][0].as_py() << 32) + places[:-1] // self.window,
-                "offset": places[:-1] % self.window,
-                "ids": _as_binary(packed.astype("<u4"), places),
-            }
-        )
-
-    def _fill(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[_Piece]:
-        """The pieces in order. Every window but the last is filled exactly."""
-        index, offsets = InvertedIndex(ids, lengths, self.corpus), offsets_of(lengths)
-        contents = _as_binary(ids, offsets).dictionary_encode().indices.to_numpy()
-        left, part = lengths.copy(), 0
-        while left.any():
-            seed = part if left[part] else int((left > 0).argmax())
-            own = ids[offsets[seed] : offsets[seed + 1]]
-            scores = index.search(index.telling_terms(own, self.query_terms))
-            scores[contents == contents[seed]] = -1
-            scores[left == 0] = -np.inf
-            scores[seed], room = np.inf, self.window
-            while room and left[part := int(scores.argmax())]:
-                taken = min(room, left[part])
-                yield _Piece(part, lengths[part] - left[part], taken)
-                left[part] -= taken
-                scores[part], room = -np.inf, room - taken
+def _fill(index: DataFrame, stored: np.dtype, lengths: np.ndarray, window: int) -> Iterator[_Piece]:
+    """The pieces in order. Every window but the last is filled exactly."""
+    left = lengths.copy()
+    while len(unused := np.flatnonzero(left)):
+        rests_first = np.argsort(left[unused] == lengths[unused], kind="stable")
+        block = unused[rests_first[:_SEEDS_PER_BLOCK]].tolist()
+        rankings = Rankings(index, stored, block, left)
+        for seed in block:
+            while left[seed] >= window or (left[seed] and seed in rankings):
+                room = window
+                for part in [seed, *rankings.best(seed, window - int(left[seed]))]:
+                    taken = min(room, int(left[part]))
+                    yield _Piece(part, int(lengths[part] - left[part]), taken)
+                    left[part] -= taken
+                    room -= taken
+                seed = part
+
+
+def _place(spark: SparkSession, pieces: Iterator[_Piece], window: int) -> DataFrame:
+    """The pieces as a table, laid end to end over the sequences."""
+    tables, placed = [], 0
+    while len(some := np.fromiter(islice(pieces, _PIECES_PER_TABLE), (np.int64, 3))):
+        columns = dict(zip(_Piece._fields, some.T))
+        places = placed + offsets_of(columns["length"])
+        columns["sequence_id"], columns["offset"] = np.divmod(places[:-1], window)
+        tables.append(settle(spark.createDataFrame(pa.table(columns))))
+        placed = places[-1]
+    return reduce(lambda first, second: first.unionByName(second), tables)
+
+
+def _cut(pieces: DataFrame, stored: np.dtype) -> DataFrame:
+    """Narrow each piece's ``start`` and ``ids`` from those of its part to its own."""
+
+    def widen(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows, own in Texts.of(batch["ids"]).slices():
+            ids, lengths = _from_binary(own, stored)
+            given = {name: batch[name][rows] for name in batch.schema.names}
+            yield given | {"ids": _as_binary(ids.astype("<u4"), offsets_of(lengths))}
+
+    skip, length = F.col("skip"), F.col("length")
+    ids = F.substring("ids", skip * stored.itemsize + 1, length * stored.itemsize)
+    own = pieces.withColumns({"start": F.col("start") + skip, "ids": ids}).select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
+    )
+    return map_batches(own, widen, PIECE_SCHEMA)

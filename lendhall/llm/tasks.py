@@ -10,7 +10,7 @@ from threading import Lock
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,17 @@ def settle_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
         return outside.run(settle, build())
 
 
+def gather(rows: DataFrame) -> list[Row]:
+    """Collect a small result and, as ``settle`` does, free the shuffle files that led to it."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return rows.collect()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the package importable on executors, once per application, installed there or not."""
     context = spark.sparkContext

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from lendhall.llm import jobs, tokens
+from lendhall.llm import bm25, jobs, tokens
 from lendhall.llm.bm25 import CorpusStatistics, InvertedIndex
 from lendhall.llm.packing import pack_documents
 from lendhall.llm.tokens import Vocabulary
@@ -44,6 +44,33 @@ def sequence_lengths(pieces: list[Row]) -> Counter:
     return lengths
 
 
+def assert_best_neighbours(pieces: list[Row], texts: list[str], window: int) -> None:
+    """Replays the windows, scoring every document with tokens left against each seed."""
+    ids = list(map(encoded, texts))
+    counts, left = list(map(Counter, ids)), list(map(len, ids))
+    holders, average = Counter(term for own in counts for term in own), mean(left)
+
+    def score(seed: int, other: int) -> float:
+        if ids[seed] == ids[other]:
+            return -1
+        damping = 1.2 * (0.25 + 0.75 * len(ids[other]) / average)
+        return sum(
+            math.log((len(ids) + 1) / (holders[term] + 0.5)) * count * 2.2 / (count + damping)
+            for term, count in counts[other].items()
+            if term in counts[seed]
+        )
+
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            best = max(score(seed, other) for other in range(len(ids)) if left[other])
+            assert score(seed, piece.doc_id) == pytest.approx(best)
+        left[piece.doc_id] -= piece.length
+    assert not any(left)
+    assert len(sequence_lengths(pieces)) == math.ceil(sum(map(len, ids)) / window)
+
+
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=5))
 @settings(deadline=None, max_examples=300)
 def test_encoding_word_by_word_changes_no_id(texts):
@@ -77,7 +104,7 @@ def test_scores_follow_the_bm25_formula():
 
     expected = [score(document, 1) + score(document, 2) for document in shard]
     assert index.search(np.array([1, 2])) == pytest.approx(expected)
-    assert index.telling_terms(np.array(shard[1]), 5).tolist() == [1, 3]
+    assert corpus.telling_terms(np.array(shard[1]), 5).tolist() == [2, 1, 3]
 
 
 def test_every_token_of_every_row_lies_in_one_piece(spark, many_partitions):
@@ -114,6 +141,30 @@ def test_related_documents_share_windows(spark):
     assert sorted(again.collect()) == sorted(pieces)
 
 
+def test_every_window_takes_the_best_neighbours_of_all_shards(spark):
+    texts = [prose(n, 1 + n % 6) for n in range(150)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 48, shard_tokens=300)
+    assert_best_neighbours(pieces.collect(), texts, 48)
+
+
+def test_seeds_whose_hits_are_used_up_search_again(spark, monkeypatch):
+    monkeypatch.setattr("lendhall.llm.neighbours._HITS_PER_SEARCH", 48)
+    monkeypatch.setattr("lendhall.llm.packing._SEEDS_PER_BLOCK", 6)
+    monkeypatch.setattr("lendhall.llm.packing._PIECES_PER_TABLE", 40)
+    texts = [prose(n % 40, 1 + n % 5) for n in range(60)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 48, shard_tokens=200)
+    assert_best_neighbours(pieces.collect(), texts, 48)
+
+
+def test_a_block_of_queries_scores_as_each_does_alone():
+    shard = np.random.default_rng(0).zipf(1.2, (200, 30)) % 2000
+    frequencies = np.bincount(np.concatenate([np.unique(own) for own in shard]))
+    corpus = CorpusStatistics(frequencies, len(shard), shard.size)
+    index, kept = InvertedIndex(shard.ravel(), np.full(200, 30), corpus), np.arange(200) % 3 > 0
+    expected = np.array([index.search(own)[kept] for own in shard])
+    assert index.only(kept).search_all(bm25.Queries.of(shard)) == pytest.approx(expected)
+
+
 def test_a_seed_prefers_any_document_to_its_own_copy(spark):
     rows = [(1, "red green blue"), (1, "red green blue"), (2, "one two three"), (3, "a b c")]
     pieces = pack_documents(documents(spark, rows), VOCABULARY, 8).orderBy("sequence_id", "offset")
