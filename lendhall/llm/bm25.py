@@ -28,11 +28,9 @@ class CorpusStatistics:
     def idf(self) -> np.ndarray:
         return np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5))
 
-    def telling_terms(self, ids: np.ndarray, limit: int) -> np.ndarray:
-        """A document's terms with the highest TF-IDF, of those that others have too."""
-        terms, counts = tally(ids[self.frequencies[ids] > 1])
-        weights = (1 + np.log(counts)) * self.idf()[terms]
-        return terms[np.argsort(-weights, kind="stable")[:limit]]
+    def shared_terms(self, ids: np.ndarray) -> np.ndarray:
+        """All of a document's terms that some other document has too."""
+        return tally(ids[self.frequencies[ids] > 1])[0]
 
 
 def postings(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -28,9 +28,7 @@ _HITS_PER_SEARCH = 2**22
 _PART_BITS = 32
 
 
-def index_shard(
-    shard: pa.Table, corpus: CorpusStatistics, stored: np.dtype, query_terms: int
-) -> pa.Table:
+def index_shard(shard: pa.Table, corpus: CorpusStatistics, stored: np.dtype) -> pa.Table:
     """One row of ``SHARD_SCHEMA`` for the rows of a ``shard``: ``part``, ``content``, ``ids``."""
     column = Texts.of(shard["ids"])
     ids, lengths = column.data.view(stored), column.lengths // stored.itemsize
@@ -40,7 +38,7 @@ def index_shard(
             "shard": shard["shard"][:1],
             "part": [shard["part"].to_numpy()],
             "content": [shard["content"].to_numpy()],
-            "query": [[corpus.telling_terms(own, query_terms).tobytes() for own in each]],
+            "query": [[corpus.shared_terms(own).tobytes() for own in each]],
             "postings": [pickle.dumps(InvertedIndex(ids, lengths, corpus))],
         }
     )

@@ -45,19 +45,18 @@ def pack_documents(
     vocabulary: Vocabulary,
     window: int = 4096,
     shard_tokens: int = 2**21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Place every token of every row's ``text`` in exactly one sequence of at most ``window``.
 
     Every row is packed, also one without a ``doc_id``; other columns are ignored. Repeated rows
     are each packed, as a mix that repeats documents means them to be, and a seed takes its own
     copies last. A null or blank text is the end id alone, and a long text spans several sequences.
-    Of equally good neighbours the lowest id comes first. An empty table gives an empty result.
+    A seed's query holds all of its terms, and of equally good neighbours the lowest id comes first.
+    An empty table gives an empty result.
 
     Args:
         shard_tokens: About how many tokens a shard of the index holds. This bounds a task's
             memory; every seed searches all shards.
-        query_terms: How many of a seed's most telling terms make up its query.
 
     Returns:
         Per piece: ``doc_id``; its ``start`` and ``length`` among the document's ``doc_tokens``;
@@ -76,7 +75,7 @@ def pack_documents(
 
     def build(tokens: pa.Table, numbers: pa.Table) -> pa.Table:
         shard = tokens.sort_by("row").append_column("part", numbers.sort_by("row")["part"])
-        return index_shard(shard.sort_by("part"), corpus, stored, query_terms)
+        return index_shard(shard.sort_by("part"), corpus, stored)
 
     def plan() -> DataFrame:
         numbers = _number(parts)

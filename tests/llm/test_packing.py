@@ -104,7 +104,9 @@ def test_scores_follow_the_bm25_formula():
 
     expected = [score(document, 1) + score(document, 2) for document in shard]
     assert index.search(np.array([1, 2])) == pytest.approx(expected)
-    assert corpus.telling_terms(np.array(shard[1]), 5).tolist() == [2, 1, 3]
+    assert corpus.shared_terms(np.array(shard[1])).tolist() == [1, 2, 3]
+    alone = CorpusStatistics(np.array([1, 2, 1, 2]), documents=3, tokens=9)
+    assert alone.shared_terms(np.array(shard[1])).tolist() == [1, 3]
 
 
 def test_every_token_of_every_row_lies_in_one_piece(spark, many_partitions):
@@ -156,6 +158,16 @@ def test_seeds_whose_hits_are_used_up_search_again(spark, monkeypatch):
     assert_best_neighbours(pieces.collect(), texts, 48)
 
 
+def test_a_seed_searches_with_all_of_its_terms(spark):
+    words = sorted(word[:-4] for word in TOKENIZER.get_vocab() if word.endswith("ing</w>"))
+    stressed, passing = words[:40], words[40:50]
+    texts = [" ".join(stressed * 2 + passing), *stressed, " ".join(passing)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 128).collect()
+    first = sorted((piece.offset, piece.doc_id) for piece in pieces if piece.sequence_id == 0)
+    assert [doc_id for _, doc_id in first[:2]] == [0, 41]
+    assert_best_neighbours(pieces, texts, 128)
+
+
 def test_a_block_of_queries_scores_as_each_does_alone():
     shard = np.random.default_rng(0).zipf(1.2, (200, 30)) % 2000
     frequencies = np.bincount(np.concatenate([np.unique(own) for own in shard]))
