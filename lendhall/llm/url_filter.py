@@ -47,7 +47,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``host``, ``path``, and the best fitting ``rule`` with its ``verdict`` or nulls.
+    """``page_id``, ``host``, ``path``, the best ``rule`` and its ``verdict`` or nulls, and ``url``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before any ``?``
     or ``#``. Both are empty if ``url`` is null or has no ``://``. The longest rule wins, then the
@@ -59,6 +59,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "page_id",
         F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
         F.regexp_extract(url, parts, 2).alias("path"),
+        "url",
     )
     best = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict)):
@@ -69,11 +70,11 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
         )
         best = F.when(under_host & F.col("path").startswith(rule.path), found).otherwise(best)
-    return split.withColumn("best", best).select("page_id", "host", "path", "best.*")
+    return split.withColumn("best", best).select("page_id", "host", "path", "best.*", "url")
 
 
 def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
-    """Learn from the ``host`` and ``path`` of all rows that have a ``verdict``.
+    """Learn from the whole ``url`` of all rows of ``apply_rules`` that have a ``verdict``.
 
     The models look back up to ``order`` characters. To calibrate, a fifth of the addresses is
     scored by the counts of the others.
@@ -102,14 +103,14 @@ def filter_urls(
     """Judge each row's ``url`` by the rules, or else by the model, which they teach by default.
 
     Every row gets its own result, repeated rows and those without a ``page_id`` too; other
-    columns are ignored. A null, empty or malformed address has an empty host and path and is
-    judged as such. An address of any length counts in full. A risk exactly at ``max_risk`` is
-    allowed, and so is everything if there was nothing to learn from. An empty table gives an
-    empty result.
+    columns are ignored. The rules see host and path, which a malformed address lacks. The model
+    sees every character of any address, with scheme, query and fragment; a null is an empty one.
+    A risk exactly at ``max_risk`` is allowed, and so is everything if there was nothing to learn
+    from. An empty table gives an empty result.
 
     Returns:
-        The columns of ``apply_rules`` with every ``verdict`` filled in, and ``risk``: the
-        probability of a rejection, where the model decided.
+        The columns of ``apply_rules`` but ``url``, with every ``verdict`` filled in, and ``risk``:
+        the probability of a rejection, where the model decided.
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled)
@@ -124,7 +125,9 @@ def filter_urls(
 
 
 def _address() -> Column:
-    return F.concat("host", "path").alias("address")
+    """The whole ``url``, with its ``host`` in lower case."""
+    url = F.coalesce("url", F.lit(""))
+    return F.overlay(url, "host", F.instr(url, "://") + 3).alias("address")
 
 
 def _key(address: Column) -> Column:

@@ -61,7 +61,7 @@ def log_likelihood(taught: list[str], text: str, order: int) -> float:
 
 def test_the_longest_fitting_rule_decides(spark):
     given = pages(spark, [(number, row[0]) for number, row in enumerate(RULED)])
-    expected = [(number, *row[1:]) for number, row in enumerate(RULED)]
+    expected = [(number, *row[1:], row[0]) for number, row in enumerate(RULED)]
     assert_same_rows(apply_rules(given, presets.URL_RULES), expected)
 
 
@@ -85,9 +85,10 @@ def test_every_row_gets_a_verdict(spark):
 def test_risks_follow_the_smoothed_likelihood_ratio(spark, many_partitions):
     model = fit_url_model(apply_rules(pages(spark, enumerate(TAUGHT)), ZONES), order=3)
     unseen = [address(500, "info"), address(501, "info"), "http://üü.info/", None]
-    blocked, allowed = ([url[7:] for url in TAUGHT[skip::2]] for skip in (1, 0))
+    unseen += ["ftp://a.info/x?Bet=1#win", "bet.info/777", "x", "😀://😀.INFO/a"]
+    blocked, allowed = TAUGHT[1::2], TAUGHT[::2]
     for row in filter_urls(pages(spark, enumerate(unseen)), ZONES, model).collect():
-        text = row.host + row.path
+        text = (unseen[row.page_id] or "").replace("INFO", "info")
         ratio = log_likelihood(blocked, text, 3) - log_likelihood(allowed, text, 3)
         assert row.risk == pytest.approx(1 / (1 + math.exp(-model.slope * ratio - model.intercept)))
 
@@ -99,6 +100,16 @@ def test_unruled_addresses_go_with_those_they_resemble(spark):
     assert len(right) == 200 and mean(right) >= 0.97
 
 
+def test_scheme_query_and_fragment_are_learned_and_scored(spark):
+    taught = [f"ftp://a.bad/{n}?bet=777#xxx" for n in range(100)]
+    taught += [f"https://a.good/{n}?library=edu#docs" for n in range(100)]
+    blocked = ["ftp://b.info/", "x://b.info/?bet=777", "x://b.info/#xxx", "b.info?bet=777"]
+    allowed = ["https://b.info/", "x://b.info/?library=edu", "x://b.info/#docs", "b.info?library"]
+    judged = filter_urls(pages(spark, enumerate(blocked + allowed + taught)), ZONES)
+    risks = {row.page_id: row.risk for row in judged.collect()}
+    assert all(risks[n] > risks[n + len(blocked)] for n in range(len(blocked)))
+
+
 def test_without_anything_to_learn_from_all_is_allowed(spark):
     assert column(filter_urls(pages(spark, [(1, "http://a.org/")]), ZONES), "verdict") == [ALLOW]
     assert filter_urls(pages(spark, []), ZONES).isEmpty()
