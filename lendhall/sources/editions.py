@@ -1,7 +1,7 @@
 """Results under fixed names, for readers that know nothing of snapshots."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,17 +14,27 @@ def new_edition(spark: SparkSession, folder: str, names: Collection[str]) -> Ite
     """Give the block a staging folder, and then put what it wrote there in place in ``folder``.
 
     All of ``names`` that an earlier edition left are first moved to ``_superseded``, so results of
-    different runs never stand side by side. Nothing earlier is deleted, and if the block fails,
-    nothing earlier is touched.
+    different runs never stand side by side. Nothing earlier is deleted. If the block fails, nothing
+    earlier is touched, and if a move fails, the earlier edition is put back whole.
     """
     edition = uuid4().hex
     staging, superseded = f"{folder}/_staging-{edition}", f"{folder}/_superseded/{edition}"
     try:
         yield staging
-        for name in set(names).intersection(Location(spark, folder).names()):
+        earlier = sorted(set(names).intersection(Location(spark, folder).names()))
+        if earlier:
             Location(spark, superseded).make_folder()
-            Location(spark, f"{folder}/{name}").rename(f"{superseded}/{name}")
-        for name in Location(spark, staging).names():
-            Location(spark, f"{staging}/{name}").rename(f"{folder}/{name}")
+        moves = [(f"{folder}/{name}", f"{superseded}/{name}") for name in earlier]
+        written = Location(spark, staging).names()
+        _move_all(spark, moves + [(f"{staging}/{name}", f"{folder}/{name}") for name in written])
     finally:
         Location(spark, staging).remove()
+
+
+def _move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Make all the moves in turn, or else take back those that were made."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            Location(spark, source).rename(target)
+            undo.callback(Location(spark, target).rename, source)
+        undo.pop_all()
