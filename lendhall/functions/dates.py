@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_FIRST_DAY = "0001-01-01"
 
 
 def run_day(run_date: date | None) -> Column:
@@ -26,10 +27,15 @@ def hour_start(time: Column | str) -> Column:
 
 def slot_number(time: Column, length: timedelta) -> Column:
     """The number of the slot that holds a zoneless time, for slots of whole seconds."""
-    seconds = (time - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
+    seconds = (time - F.lit(_FIRST_DAY).cast("timestamp_ntz")).cast("bigint")
     return F.call_function("div", seconds, F.lit(int(length.total_seconds())))
 
 
+def slot_start(number: int, length: timedelta) -> Column:
+    """The zoneless time at which a slot of ``slot_number`` begins."""
+    return F.lit(_FIRST_DAY).cast("timestamp_ntz") + interval(number * length)
+
+
 def interval(length: timedelta) -> Column:
     """A length of whole seconds, to be added to a time."""
     return F.make_dt_interval(F.lit(length.days), secs=F.lit(length.seconds))

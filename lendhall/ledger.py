@@ -24,7 +24,7 @@ from lendhall.operators import (
     slips,
 )
 from lendhall.plans.frames import once
-from lendhall.plans.joins import named_by
+from lendhall.plans.joins import named_by, unshuffled
 from lendhall.sources.journal import Journal, Posting, post
 from lendhall.sources.snapshots import Snapshot, Writes
 
@@ -152,7 +152,8 @@ def post_view(
     """Update tables derived from a feed. The journal keeps the requests themselves."""
 
     def serve(fresh: DataFrame) -> Posting:
-        return Posting([once(fresh)], update(snapshot, once(fresh)))
+        requests = once(unshuffled(fresh))
+        return Posting([requests], update(snapshot, requests))
 
     return post(snapshot, {journal: requests}, serve)
 

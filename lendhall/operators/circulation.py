@@ -3,27 +3,49 @@
 The order matters only within one book, and almost everything can be settled without it:
 
 1. Per loan id: which checkout may use the id, and which return would close the loan.
-2. Per checkout: whether its book and reader exist, and so how long it would keep the book.
-3. Per book: which checkouts find it on the shelf. Only this step is sequential in nature.
-4. Per return: whether its loan came to exist, and whether this return closed it.
+2. Per book: which checkouts find it on the shelf. Only this step is sequential in nature.
+3. Per return: whether its loan came to exist.
+
+The requests and the stored loans that they concern go through the first two steps as rows of one
+table, so each step is a single shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lendhall.functions.loans import is_open
 from lendhall.functions.requests import is_checkout, is_ok, is_return
 from lendhall.library import Change, Library, Merge
 from lendhall.operators.lending import check_book_and_reader
+from lendhall.plans import joins
 from lendhall.plans.frames import once, stack
-from lendhall.plans.joins import id_ranges, lookup, mark, named_by, narrowed
+from lendhall.plans.joins import lookup, mark
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
-from lendhall.plans.turns import NEVER, crowded_keys, unblocked
+from lendhall.plans.turns import NEVER, crowded_keys, take_turns
 from lendhall.schema import BORROWINGS
 
 LOAN = "borrowing_id"
 
+_NO_CHECKOUT = "kind IS DISTINCT FROM 'checkout'"
+
+
+@dataclass(frozen=True, kw_only=True)
+class Replay(Change):
+    """The change that a log makes, and when each copy was out during it.
+
+    Attributes:
+        checkouts: Each checkout with its ``status``, and ``closed_at``, the seq of the return that
+            closes its loan if it is accepted.
+        holds: Per loan that was open before the log, ``book_id`` and ``until``, the seq of its
+            return or else ``NEVER``. Books that no request concerns may be left out.
+    """
+
+    checkouts: DataFrame
+    holds: DataFrame
+
 
 def replay_circulation(
     library: Library,
@@ -31,7 +53,7 @@ def replay_circulation(
     earlier: DataFrame | None = None,
     new_books: DataFrame | None = None,
     new_readers: DataFrame | None = None,
-) -> Change:
+) -> Replay:
     """Apply a circulation log in ``seq`` order, so a book can go out, come back and go out again.
 
     A checkout brings the id of its loan. It is refused as ``book_not_found``, ``reader_not_found``,
@@ -44,124 +66,144 @@ def replay_circulation(
         new_books: Books beyond the stored ones, each with the ``seq`` from which it exists.
         new_readers: Likewise for readers.
     """
-    asked = log.where(is_checkout()).select("seq", LOAN, "book_id", "reader_id", "on_date")
-    loans, checked, crowded = together(
+    log = log.select("seq", "kind", LOAN, "book_id", "reader_id", "on_date")
+
+    def match() -> DataFrame:
+        requests, known = together(
+            library.spark,
+            lambda: _checked_requests(library, _set_apart(log), new_books, new_readers),
+            lambda: _known_loans(library, log, earlier),
+        )
+        return materialize(_match_by_id(stack([requests, known])))
+
+    matched, crowded, last_id = together(
         library.spark,
-        lambda: materialize(_loan_ids(library, log, earlier)),
-        lambda: materialize(check_book_and_reader(library, once(asked), new_books, new_readers)),
-        lambda: crowded_keys(asked, "book_id"),
+        match,
+        lambda: crowded_keys(log.where(is_checkout()), "book_id"),
+        lambda: library.last_ids("borrowings")["borrowings"],
     )
-    checkouts = materialize(_decide_checkouts(library, checked, loans, crowded))
+    out = matched.where(is_open())
+    holds = out.select("book_id", "until").dropna()
+    accepted = Observation()
+    decided = _decide_checkouts(matched.where(is_checkout()), holds, crowded)
+    highest = F.greatest(F.max(F.when(is_ok(), F.col(LOAN))), F.lit(last_id))
+    checkouts = materialize(decided.observe(accepted, highest.alias("borrowings")))
     opened = checkouts.where(is_ok())
-    stored = loans.where("is_stored")
-
-    is_known_kind = F.coalesce(is_checkout() | is_return(), F.lit(False))
-    outcomes = [
-        checkouts.withColumn("kind", F.lit("checkout")),
-        _decide_returns(log, stored, opened).withColumn("kind", F.lit("return")),
-        once(log.where(~is_known_kind)).withColumn("status", F.lit("bad_kind")),
-    ]
+
+    outcomes = [checkouts.withColumn("kind", F.lit("checkout")), _decide_others(matched, opened)]
     changed = stack(
-        [opened.withColumnRenamed("on_date", "borrow_date"), stored.where(F.isnotnull("closed_at"))]
+        [opened.withColumnRenamed("on_date", "borrow_date"), out.where(F.isnotnull("closed_at"))]
     ).withColumns({"return_date": F.col("closed_on"), "returned": F.isnotnull("closed_at")})
-    last_id = opened.agg(F.greatest(F.max(LOAN), F.lit(_last_id(library)))).first()[0]
-    return Change(
+    return Replay(
         library,
         stack(part.select("seq", "kind", LOAN, "status") for part in outcomes),
         {"borrowings": Merge([LOAN], changed.select(BORROWINGS.columns))},
-        {"borrowings": last_id},
+        accepted.get,
+        checkouts=checkouts,
+        holds=holds,
     )
 
 
-def _last_id(library: Library) -> int:
-    return library.last_ids("borrowings")["borrowings"]
+def _set_apart(log: DataFrame) -> DataFrame:
+    """Add ``apart``: the seq of a request that need not meet the others of its loan id, else null.
+
+    Only three requests of an id can change anything: its first checkout, its first return, and the
+    first return after that checkout. If some id is crowded, all others are set apart.
+    """
+    groups = log.select(F.coalesce(LOAN, "seq").alias("group"))
+    if joins.is_tiny(log) or crowded_keys(groups, "group") is None:
+        return log.withColumn("apart", F.when(F.isnull(LOAN), F.col("seq")))
+    named = log.where(F.isnotnull(LOAN) & (is_checkout() | is_return()))
+    proposals = named.where(is_checkout()).groupBy(LOAN).agg(F.min("seq").alias("proposed_at"))
+    phases = lookup(named, proposals, LOAN).groupBy(LOAN, "kind", F.expr("seq > proposed_at"))
+    marked = mark(once(log), phases.agg(F.min("seq").alias("seq")).select("seq"), "decides")
+    apart = F.when(~F.col("decides"), F.col("seq"))
+    return materialize(marked.withColumn("apart", apart).drop("decides"))
+
+
+def _checked_requests(
+    library: Library, log: DataFrame, new_books: DataFrame | None, new_readers: DataFrame | None
+) -> DataFrame:
+    """All requests, the checkouts with a ``refusal`` if their book or reader does not exist."""
+    checkouts = check_book_and_reader(library, log.where(is_checkout()), new_books, new_readers)
+    return stack([checkouts, log.where(_NO_CHECKOUT)])
 
 
-def _loan_ids(library: Library, log: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """One row per loan id in the log: whether it ``is_stored``, and its columns if it is open.
+def _known_loans(library: Library, log: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The open loans that the log concerns, and a row for each earlier use of one of its ids.
 
-    ``proposed_at`` is the seq of the only checkout that may use the id; null if none may.
-    ``closed_at`` and ``closed_on`` belong to the first return that would find the loan open.
+    An id ``is_used`` by a loan that ``is_stored``, or by any checkout of an earlier batch. Of a long
+    history only the ids near the log's are read, and whole rows only of the open loans.
     """
-    named = log.where(F.isnotnull(LOAN))
-    checkouts = named.where(is_checkout()).select(LOAN, F.col("seq").alias("proposed_at"))
-    proposals = checkouts.groupBy(LOAN).agg(F.min("proposed_at").alias("proposed_at"))
-    returns = lookup(named.where(is_return()).select(LOAN, "seq", "on_date"), proposals, LOAN)
-
-    # Of the long history only ids near the log's are read; whole rows only of the open loans.
-    is_near = id_ranges(log, LOAN, _last_id(library))
-    known = [
-        library.keys("borrowings").where(is_near).withColumn("is_stored", F.lit(True)),
-        library.borrowings.where(is_open()),
-    ]
-    if earlier is not None:
-        known.append(earlier.where(is_checkout() & is_near).select(LOAN))
-    used = named_by(stack(known), log, LOAN).withColumn("is_used", F.lit(True))
-
-    # One aggregate gathers what all these rows say of an id, in place of a join for each kind.
-    is_unused = F.count("is_used") == 0
-    seq_after_proposal = F.when(F.col("seq") > F.col("proposed_at"), F.col("seq"))
-
-    def closing(name: str) -> Column:
-        of_stored_loan = F.when(F.bool_or(is_open()), F.min_by(name, "seq"))
-        return of_stored_loan.when(is_unused, F.min_by(name, seq_after_proposal))
+    loans = library.borrowings.withColumn("is_stored", F.lit(True))
+    proposed = None if earlier is None else earlier.where(is_checkout()).select(LOAN)
+    uses = stack([loans, proposed]).withColumn("is_used", F.lit(True))
+    if joins.fits_broadcast(uses):
+        return uses.where(is_open() | joins.is_named(log, LOAN))
+    is_near = joins.within(LOAN, joins.value_ranges(log, F.col(LOAN)))
+    ids = joins.named_by(uses.select(LOAN, "is_stored", "is_used").where(is_near), log, LOAN)
+    return stack([ids, joins.narrowed(library.borrowings.where(is_open()), log, LOAN, "book_id")])
+
+
+def _match_by_id(rows: DataFrame) -> DataFrame:
+    """Each request once and the known loans, with the return that would find the id's loan open.
 
+    That return's seq and date are ``closed_at`` and ``closed_on``. An open loan, and the one
+    checkout that may use an id, also get ``until``: how long they would keep the book.
+    """
+    seq = F.col("seq")
+    in_order = Window.partitionBy(LOAN, "apart").orderBy(seq)
+    of_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_unused = F.isnull("apart") & (F.count("is_used").over(of_id) == 0)
+    facts = {
+        "is_copy": seq == F.lag(seq).over(in_order),
+        "was_open": F.bool_or(is_open()).over(of_id),
+        "proposed_at": F.when(is_unused, F.min(F.when(is_checkout(), seq)).over(of_id)),
+    }
+    closes = is_return() & (F.col("was_open") | (seq > F.col("proposed_at")))
+    closing = F.struct(seq.alias("closed_at"), F.col("on_date").alias("closed_on"))
+    keeps_book = is_open() | (seq == F.col("proposed_at"))
+    until = F.when(keeps_book, F.coalesce("closing.closed_at", F.lit(NEVER)))
     return (
-        stack([checkouts, returns, used])
-        .groupBy(LOAN)
-        .agg(
-            *(F.max(name).alias(name) for name in (*BORROWINGS.columns[1:], "is_stored")),
-            F.when(is_unused, F.min("proposed_at")).alias("proposed_at"),
-            closing("seq").alias("closed_at"),
-            closing("on_date").alias("closed_on"),
-        )
+        rows.withColumns(facts)
+        .where("is_copy IS NOT TRUE")
+        .withColumn("closing", F.min(F.when(closes, closing)).over(of_id))
+        .select(*rows.drop("apart", "is_used").columns, "closing.*", until.alias("until"))
     )
 
 
-def _decide_checkouts(
-    library: Library, checked: DataFrame, loans: DataFrame, crowded: DataFrame | None
-) -> DataFrame:
+def _decide_checkouts(checkouts: DataFrame, holds: DataFrame, longest_queue: int) -> DataFrame:
     """Each checkout with its ``status`` and the return that would close its loan."""
-    kept_until = F.coalesce("closed_at", F.lit(NEVER))
-    usable_ids = loans.select(
-        F.col("proposed_at").alias("seq"), "closed_at", "closed_on", kept_until.alias("until")
-    )
-    checkouts = checked.join(usable_ids, "seq", "left")
-    claims = checkouts.where(F.isnull("refusal")).select("book_id", "seq", "until")
-
-    # A book with several open loans is free only once the last of them is closed.
-    out = library.borrowings.where(is_open() & F.isnotnull("book_id")).select(LOAN, "book_id")
-    holds = (
-        narrowed(out, checked, "book_id")
-        .join(loans.select(LOAN, "closed_at"), LOAN, "left")
-        .groupBy("book_id")
-        .agg(F.max(kept_until).alias("until"))
-    )
+    kept = ["seq", LOAN, "book_id", "reader_id", "on_date", "closed_at", "closed_on"]
+    refused = checkouts.where(F.isnotnull("refusal")).select(*kept, F.col("refusal").alias("status"))
+    claims = checkouts.where(F.isnull("refusal")).select(*kept, "until")
     status = (
-        F.when(F.isnotnull("refusal"), F.col("refusal"))
-        .when(~F.col("on_shelf"), "already_on_loan")
+        F.when(~F.col("is_free"), "already_on_loan")
         .when(F.isnull(LOAN), "not_null")
         .when(F.isnull("until"), "unique")
         .otherwise("ok")
     )
-    decided = mark(checkouts, unblocked(claims, holds, "book_id", crowded), "on_shelf")
-    return decided.withColumn("status", status).drop("refusal", "on_shelf", "until")
+    return refused.union(take_turns(claims, holds, "book_id", longest_queue).select(*kept, status))
 
 
-def _decide_returns(log: DataFrame, stored: DataFrame, opened: DataFrame) -> DataFrame:
+def _decide_others(matched: DataFrame, opened: DataFrame) -> DataFrame:
+    """The requests that are not checkouts, each with its ``status``."""
     existing = stack(
         [
-            stored.select(LOAN, "closed_at", "is_stored"),
-            opened.select(LOAN, "closed_at", F.col("seq").alias("opened_at")),
+            matched.where("is_stored").select(LOAN, "is_stored"),
+            opened.select(LOAN, F.col("seq").alias("opened_at")),
         ]
     )
+    exists = F.col("is_stored") | (F.col("opened_at") < F.col("seq"))
     status = (
-        F.when(F.col("seq") == F.col("closed_at"), "ok")
-        .when(F.col("is_stored") | (F.col("opened_at") < F.col("seq")), "not_open")
-        .otherwise("loan_not_found")
+        F.when(is_return() & exists & (F.col("seq") == F.col("closed_at")), "ok")
+        .when(is_return() & exists, "not_open")
+        .when(is_return(), "loan_not_found")
+        .otherwise("bad_kind")
     )
-    returns = once(log.where(is_return()).select("seq", LOAN))
-    return lookup(returns, existing, LOAN).withColumn("status", status)
+    others = matched.where(f"seq IS NOT NULL AND {_NO_CHECKOUT}")
+    found = lookup(others.select("seq", "kind", LOAN, "closed_at"), existing, LOAN)
+    return found.withColumn("status", status)
 
 
 def changed_loans(library: Library, outcomes: DataFrame) -> DataFrame:

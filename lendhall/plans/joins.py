@@ -1,6 +1,8 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from lendhall.plans.scratch import materialize
 
 # In a tiled join, about this many rows of one side meet each row of the other.
 TILE_ROWS = 500
+# Adaptive execution would give a shuffle of this size to a single task anyway.
+TINY_BYTES = 2**20
 
 
 def lookup(
@@ -66,17 +70,22 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return tiled_join(materialize(left), right, on)
 
 
-def id_ranges(requests: DataFrame, on: str, last_id: int) -> Column:
-    """A condition that all ids in ``requests`` meet, and that lets a scan skip files and pages.
+def value_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
+    """At most 35 ranges, in order, that together cover an integer ``value`` of all the rows.
 
-    Ids are grouped by the magnitude of their distance from ``last_id``. That makes at most 34
-    ranges, and one stray old id does not widen the range of the recent ones.
+    Values are grouped by the magnitude of their distance from the median, so one stray old value
+    does not widen the range of the recent ones.
     """
-    distance = F.col(on).cast("double") - last_id
-    magnitude = F.floor(F.log2(F.abs(distance) + 1) / 4)
-    groups = requests.where(F.isnotnull(on)).groupBy(distance > 0, magnitude)
-    ranges = sorted(row[-2:] for row in groups.agg(F.min(on), F.max(on)).collect())
-    tests = [f"{on} BETWEEN {low}L AND {high}L" for low, high in ranges]
+    values = unshuffled(rows.select(value.alias("value")).dropna())
+    median = values.agg(F.percentile_approx("value", 0.5, 100)).scalar()
+    distances = values.withColumn("distance", F.col("value").cast("double") - median)
+    classes = distances.groupBy(F.expr("signum(distance) * ceil(log2(abs(distance) + 1) / 4)"))
+    return sorted(row[1:] for row in classes.agg(F.min("value"), F.max("value")).collect())
+
+
+def within(on: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Whether ``on`` lies in one of the ranges, in a form that lets a scan skip files and pages."""
+    tests = [f"{on} BETWEEN {low}L AND {high}L" for low, high in sorted(ranges)]
     return F.expr(" OR ".join(tests) or "false")
 
 
@@ -86,21 +95,40 @@ def named_by(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
     The keys of a small batch are broadcast, so a large table is scanned but not shuffled. Written
     as a filter, the test also moves below any joins that ``table`` is made of.
     """
+    return table.where(is_named(requests, on))
+
+
+def is_named(requests: DataFrame, on: str) -> Column:
+    """The condition of ``named_by``."""
     keys = requests.select(on).dropna()
     if not fits_broadcast(keys):
         keys = keys.distinct()
-    return table.where(F.isnotnull(on) & _identity(on).isin(keys.select(_identity(on))))
+    return F.isnotnull(on) & _identity(on).isin(keys.select(_identity(on)))
 
 
-def narrowed(table: DataFrame, requests: DataFrame, on: str) -> DataFrame:
-    """``table`` for an outer lookup by ``requests``, cut down to the named rows where that pays.
+def narrowed(table: DataFrame, requests: DataFrame, *on: str) -> DataFrame:
+    """``table`` cut down, where that pays, to the rows that ``requests`` name by any key ``on``.
 
     An outer join cannot broadcast its outer side, so a small batch would shuffle all of a large
     table. If the table is small, or the batch is large too, cutting it down would only add a step.
     """
-    if fits_broadcast(table) or not fits_broadcast(requests.select(on)):
+    if fits_broadcast(table) or not fits_broadcast(requests.select(*on)):
         return table
-    return named_by(table, requests, on)
+    return table.where(reduce(or_, (is_named(requests, key) for key in on)))
+
+
+def unshuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` in one partition if they are tiny, and else as they are.
+
+    One partition can be grouped in any way without a shuffle, which saves a micro-batch a Spark job
+    for every aggregate.
+    """
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``TINY_BYTES``."""
+    return estimated_bytes(rows) <= TINY_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

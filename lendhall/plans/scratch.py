@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendhall.sources.filesystem import Location
 
+# Nobody reads a scratch table before its write has returned, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     if not scope:
         Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)

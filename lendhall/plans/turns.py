@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, mark
+from lendhall.plans.joins import lookup, mark, unshuffled
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.scratch import materialize
 
@@ -25,45 +25,50 @@ BLOCK_SIZE = 100_000
 
 def crowded_keys(claims: DataFrame, key: str) -> DataFrame | None:
     """The resources with too many claims to be folded in one row; None if there are none."""
-    crowded = claims.groupBy(key).agg(F.count(key).alias("claims"))
+    crowded = unshuffled(claims.select(key)).groupBy(key).agg(F.count(key).alias("claims"))
     crowded = crowded.where(F.col("claims") > MAX_FOLDED_QUEUE).select(key)
     return None if crowded.isEmpty() else materialize(crowded)
 
 
-def unblocked(
+def take_turns(
     claims: DataFrame, holds: DataFrame, key: str, crowded: DataFrame | None
 ) -> DataFrame:
-    """The ``seq`` of each claim that finds its resource free.
+    """Add ``is_free``: whether the claim finds its resource free.
 
     Args:
         claims: ``key``, a unique ``seq``, and ``until``, the later moment up to which the claim
             would hold the resource; null if it only asks and would hold nothing.
-        holds: ``key`` and ``until`` of the resources that are held at the start, each once.
+        holds: ``key`` and ``until`` of the resources that are held at the start. One that is held
+            several times over is free when the last of those holds ends.
         crowded: The :func:`crowded_keys` of these claims, or of any rows that include them.
     """
     if crowded is None:
         return _fold_queues(claims, holds, key)
-    short = _fold_queues(lookup(claims, crowded, key, "left_anti"), holds, key)
-    long_queues = materialize(lookup(stack([claims, holds]), crowded, key, "left_semi"))
-    return short.union(_walk_queues(long_queues, key))
+    short, long = (lookup(claims, crowded, key, how) for how in ("left_anti", "left_semi"))
+    held = lookup(holds, crowded, key, "left_semi").groupBy(key).agg(F.max("until").alias("until"))
+    free = _walk_queues(materialize(stack([long.select(key, "seq", "until"), held])), key)
+    return _fold_queues(short, holds, key).unionByName(mark(long, free, "is_free"))
 
 
 def _fold_queues(claims: DataFrame, holds: DataFrame, key: str) -> DataFrame:
-    def state(until: Column, served: Column) -> Column:
-        return F.struct(until.alias("until"), served.alias("served"))
+    def state(until: Column, verdicts: Column) -> Column:
+        return F.struct(until.alias("until"), verdicts.alias("verdicts"))
 
     def serve(now: Column, claim: Column) -> Column:
-        after = state(claim["until"], F.array_append(now["served"], claim["seq"]))
-        return F.when(claim["seq"] <= now["until"], now).otherwise(after)
-
-    queue = F.sort_array(F.collect_list(F.struct("seq", "until")))
-    start = state(F.col("until"), F.array().cast("array<bigint>"))
+        is_free = F.coalesce(claim["seq"] > now["until"], F.lit(True))
+        until = F.when(is_free, claim["until"]).otherwise(now["until"])
+        return state(until, F.array_append(now["verdicts"], is_free))
+
+    others = [name for name in claims.columns if name not in (key, "seq")]
+    packed = claims.select(key, F.struct("seq", *others).alias("claim"))
+    start = state(F.col("until"), F.array().cast("array<boolean>"))
+    verdicts = F.aggregate("claim", start, serve, lambda end: end["verdicts"])
     return (
-        claims.groupBy(key)
-        .agg(queue.alias("queue"))
-        .join(holds, key, "left")
-        .select(F.explode(F.aggregate("queue", start, serve, lambda end: end["served"])))
-        .toDF("seq")
+        unshuffled(stack([packed, holds]))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("claim")).alias("claim"), F.max("until").alias("until"))
+        .select(key, F.inline(F.arrays_zip("claim", verdicts.alias("is_free"))))
+        .select(key, "claim.*", "is_free")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendhall.functions.requests import is_ok
 from lendhall.library import Append
-from lendhall.plans.joins import lookup, named_by
+from lendhall.plans.joins import lookup, named_by, unshuffled
 from lendhall.plans.parallel import for_each
 from lendhall.plans.scratch import materialize, scratch_scope
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -28,7 +28,7 @@ class Batch:
 
     @classmethod
     def of(cls, requests: DataFrame) -> "Batch":
-        first, last = requests.agg(F.min("seq"), F.max("seq")).first()
+        first, last = unshuffled(requests.select("seq")).agg(F.min("seq"), F.max("seq")).first()
         return cls(requests.limit(0), None) if first is None else cls(requests, (first, last))
 
 

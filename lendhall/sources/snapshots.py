@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lendhall.library import Append, Edit, Library, Merge
 from lendhall.plans.frames import stack
+from lendhall.plans.joins import unshuffled
 from lendhall.plans.parallel import for_each
 from lendhall.schema import TABLES
 from lendhall.sources.filesystem import Location
@@ -37,8 +38,15 @@ MAX_PATCH_BYTES = 64 * 2**20
 MAX_PATCH_SHARE = 0.05
 
 # How rows are ordered within each file. The desk mostly asks for the few loans that are open, and
-# for recent ids. With those side by side, Parquet's statistics let it skip the rest.
-FILE_ORDER = {"borrowings": ["returned", "borrowing_id"]}
+# for recent ids and times. With those side by side, Parquet's statistics let it skip the rest.
+FILE_ORDER = {
+    "borrowings": ["returned", "borrowing_id"],
+    "circulation_outcomes": ["kind", "borrowing_id"],
+    "loan_pairs": ["borrowing_id"],
+    "loan_pair_requests": ["kind", "borrowing_id"],
+    "reader_visits": ["last_time"],
+    "reader_visit_requests": ["desk_time"],
+}
 
 # Per table, its new rows or an edit of its present ones.
 Writes = Mapping[str, DataFrame | Edit]
@@ -98,6 +106,11 @@ class Snapshot:
         """The rows of a table that a job keeps; None before it is first saved."""
         return self.read(name) if name in self.tables else None
 
+    def latest(self) -> Snapshot:
+        """This state, or the folder's newest if any has been published since."""
+        is_stale = _manifest(self.spark, self.folder, self.version + 1).exists()
+        return open_snapshot(self.spark, self.folder) if is_stale else self
+
     def paths(self, parts: Sequence[str]) -> list[str]:
         """The full paths of a table's folders. Its own are kept relative, so the whole can move."""
         return [f"{self.folder}/{part}" if part.startswith("tables/") else part for part in parts]
@@ -157,13 +170,15 @@ class Snapshot:
         return replace(table, parts=parts)
 
     def _save_merged(self, name: str, edit: Merge) -> SavedTable:
+        table = self.tables[name]
+        if table.patches and list(table.key) != list(edit.key):
+            return self._save_whole(name, edit.apply(self._rows(table)))
         changes = []
         if edit.rows is not None:
             changes.append(edit.rows.withColumn("_removed", F.lit(False)))
         if edit.removed is not None:
             changes.append(edit.removed.select(*edit.key, F.lit(True).alias("_removed")))
         patch = stack(changes).withColumn("_version", F.lit(self.version))
-        table = self.tables[name]
         table = replace(table, patches=[*table.patches, self._write(name, patch)], key=edit.key)
         size = self._size(*table.patches)
         if size > MAX_PATCH_BYTES and size > MAX_PATCH_SHARE * self._size(*table.parts):
@@ -187,7 +202,7 @@ class Snapshot:
             return patches
         # A key stands at most once in each patch.
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-        ranked = patches.withColumn("_age", F.row_number().over(newest_first))
+        ranked = unshuffled(patches).withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
 
     def _write(self, name: str, rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ from lendhall.ledger import post_view
 from lendhall.library import Merge
 from lendhall.operators.circulation import LOAN
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import named_by
+from lendhall.plans.joins import named_by, unshuffled, value_ranges, within
 from lendhall.plans.ordering import running
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -22,6 +22,9 @@ MATCHED = Journal("loan_pair_requests")
 
 LOAN_PERIOD = timedelta(days=30)
 
+# With the loan id in the key, a bound on it also reaches the files of the table's patches.
+_PAIR = [LOAN, "seq"]
+
 
 def post_loan_pairs(snapshot: Snapshot, log: DataFrame) -> Snapshot:
     """Add a batch of the circulation log to the saved pairs."""
@@ -31,28 +34,32 @@ def post_loan_pairs(snapshot: Snapshot, log: DataFrame) -> Snapshot:
 
 def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
     """Match the new checkouts against all returns, and the new returns against the saved pairs."""
-    new_returns = requests.where(is_return())
-    new_pairs = requests.where(is_checkout()).select(
+    earliest = F.least("found", "return_time")
+    changed = (
+        _with_next_return(*_to_match(snapshot, requests))
+        .where(F.col("is_new") | ~F.equal_null(earliest, "return_time"))
+        .select("seq", LOAN, "checkout_time", earliest.alias("return_time"))
+    )
+    times = unshuffled(stack([snapshot.get(CLOCK), requests.select("desk_time")]))
+    return {PAIRS: Merge(_PAIR, changed), CLOCK: times.agg(F.max("desk_time").alias("desk_time"))}
+
+
+def _to_match(snapshot: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's pairs and returns, each with the saved ones that the other kind concerns."""
+    returns = requests.where(is_return())
+    pairs = requests.where(is_checkout()).select(
         "seq",
         LOAN,
         F.col("desk_time").alias("checkout_time"),
         F.lit(None).cast("timestamp_ntz").alias("return_time"),
         F.lit(True).alias("is_new"),
     )
-    pairs, returns = new_pairs, new_returns
-    if (saved := snapshot.get(PAIRS)) is not None:
-        earlier_returns = MATCHED.read(snapshot).where(is_return())
-        pairs = stack([new_pairs, named_by(saved, new_returns, LOAN)])
-        returns = stack([new_returns, named_by(earlier_returns, new_pairs, LOAN)])
-
-    earliest = F.least("found", "return_time")
-    changed = (
-        _with_next_return(pairs, returns)
-        .where(F.col("is_new") | ~F.equal_null(earliest, "return_time"))
-        .select("seq", LOAN, "checkout_time", earliest.alias("return_time"))
-    )
-    times = stack([snapshot.get(CLOCK), requests.select("desk_time")])
-    return {PAIRS: Merge(["seq"], changed), CLOCK: times.agg(F.max("desk_time").alias("desk_time"))}
+    if PAIRS not in snapshot.tables:
+        return pairs, returns
+    is_near = within(LOAN, value_ranges(requests, F.col(LOAN)))
+    saved_pairs = named_by(snapshot.read(PAIRS).where(is_near), returns, LOAN)
+    saved_returns = named_by(MATCHED.read(snapshot).where(is_return() & is_near), pairs, LOAN)
+    return stack([pairs, saved_pairs]), stack([returns, saved_returns])
 
 
 def _with_next_return(pairs: DataFrame, returns: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ The window over a reader's spans is then bounded by the calendar, however many r
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhall.functions.dates import interval, slot_number
+from lendhall.functions.dates import interval, slot_number, slot_start
 from lendhall.functions.requests import is_checkout
 from lendhall.ledger import post_view
 from lendhall.library import Merge
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, named_by
+from lendhall.plans.joins import lookup, named_by, value_ranges
 from lendhall.plans.scratch import materialize
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -25,7 +27,8 @@ GROUPED = Journal("reader_visit_requests")
 
 MAX_PAUSE = timedelta(minutes=30)
 
-_VISIT = ["reader_id", "first_time"]
+# With its end in the key, a bound on that also reaches the files of the table's patches.
+_VISIT = ["reader_id", "last_time"]
 
 
 def post_visits(snapshot: Snapshot, log: DataFrame) -> Snapshot:
@@ -48,15 +51,30 @@ def _chain(spans: DataFrame) -> DataFrame:
     return spans.withColumn("visit", opening).withColumn("visit", F.max("visit").over(in_order))
 
 
+def _within_reach(saved: DataFrame, requests: DataFrame) -> DataFrame:
+    """The saved visits of the requests' readers that lie near enough in time to be touched."""
+    reaches = [
+        (
+            F.col("last_time") >= slot_start(first - 1, MAX_PAUSE),
+            F.col("first_time") < slot_start(last + 2, MAX_PAUSE),
+        )
+        for first, last in value_ranges(requests, _slot("desk_time"))
+    ]
+    is_near = reduce(or_, (ends & begins for ends, begins in reaches), F.lit(False))
+    is_recent = reaches[0][0] if reaches else F.lit(False)
+    return named_by(saved.where(is_recent & is_near), requests, "reader_id")
+
+
 def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
     """Recount the visits that the new requests start, extend or join, and retire the absorbed."""
     spans = requests.groupBy("reader_id", _slot("desk_time").alias("new_slot")).agg(
         F.min("desk_time").alias("first_time"), F.max("desk_time").alias("last_time")
     )
     if (saved := snapshot.get(VISITS)) is not None:
-        spans = stack([spans, named_by(saved, requests, "reader_id").select(*_VISIT, "last_time")])
-    new_spans = F.count("new_slot").over(Window.partitionBy("reader_id", "visit"))
-    touched = materialize(_chain(spans).withColumn("new_spans", new_spans).where("new_spans > 0"))
+        spans = stack([spans, _within_reach(saved, requests).select(*_VISIT, "first_time")])
+    of_visit = Window.partitionBy("reader_id", "visit")
+    whole = {"new": F.count("new_slot").over(of_visit), "end": F.max("last_time").over(of_visit)}
+    touched = materialize(_chain(spans).withColumns(whole).where(F.col("new") > 0))
 
     covered = F.explode(F.sequence(_slot("first_time"), _slot("last_time")))
     slots = touched.select("reader_id", "visit", covered.alias("slot")).distinct()
@@ -77,5 +95,5 @@ def _update(snapshot: Snapshot, requests: DataFrame) -> Writes:
             F.count_distinct("book_id").alias("distinct_books"),
         )
     )
-    absorbed = touched.where(F.isnull("new_slot") & (F.col("first_time") != F.col("visit")))
+    absorbed = touched.where(F.isnull("new_slot") & (F.col("last_time") < F.col("end")))
     return {VISITS: Merge(_VISIT, visits, absorbed)}

@@ -70,6 +70,16 @@ def write_folder(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, feed: str, rows: list) -> None:
+    """Add a file that is younger than all the others."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(feed, rows), draft)
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(folder / f"{number}.parquet")
+
+
 def read_folder(folder: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
@@ -128,8 +138,8 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """The rows and bytes that the action writes to shuffles."""
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that the action runs."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -137,8 +147,13 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and bytes that the action writes to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, jobs_of(spark, action))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     ran = [store.lastStageAttempt(stage) for stage in stages]
     return sum(s.shuffleWriteRecords() for s in ran), sum(s.shuffleWriteBytes() for s in ran)

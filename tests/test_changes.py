@@ -7,7 +7,7 @@ import pytest
 from lendhall import open_library
 from lendhall.jobs import desk, removals, storage
 from lendhall.operators.audits import check_rules
-from lendhall.plans import turns
+from lendhall.plans import joins, turns
 from lendhall.schema import TABLES
 from lendhall.sources.snapshots import open_snapshot
 from tests.odd_library import odd_tables
@@ -36,13 +36,20 @@ def test_a_desk_session(spark, data_dir, library_dir):
     assert_same_library(open_library(spark, library_dir), model)
 
 
-def test_a_replay_with_crowded_books_and_no_broadcasts(
-    spark, configure, monkeypatch, data_dir, library_dir
+def test_a_replay_with_crowded_books_and_ids_and_no_broadcasts(
+    spark, configure, monkeypatch, data_dir, library_dir, tmp_path
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(turns, "MAX_FOLDED_QUEUE", 6)
     monkeypatch.setattr(turns, "BLOCK_SIZE", 25)
+    monkeypatch.setattr(joins, "TINY_BYTES", 0)
     tables = read_folder(data_dir)
+    log = in_order(tables["circulation_log"])
+    for place, request in enumerate(log):
+        if place % 3 == 0:
+            request["borrowing_id"] = log[place // 40 * 40]["borrowing_id"]
+    tables["circulation_log"] = log + log[:5] * 9
+    data_dir = write_folder(tmp_path / "crowded", **tables)
     model = OneByOne(tables, TODAY)
     expected = [row[1:3] for row in model.serve({"circulation_log": tables["circulation_log"]})]
     outcomes = desk.replay_circulation(spark, data_dir, library_dir)

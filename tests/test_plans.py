@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendhall.plans import turns
 from lendhall.plans.components import lowest_connected
-from lendhall.plans.joins import lookup, narrowed
+from lendhall.plans.joins import lookup, narrowed, value_ranges
 from lendhall.plans.ordering import assign_ids, running, split_by_seq
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize, scratch_scope, shared_folder
@@ -60,19 +60,19 @@ def test_turns_equal_serving_claims_one_by_one(spark, monkeypatch, fold_limit, b
         key = rng.choice([0, 0, 0, 0, 1, 1, rng.randrange(2, 9)])
         until = rng.choice([None, seq + 1, seq + 3, seq + rng.randrange(1, 60)])
         claims.append((key, seq, turns.NEVER if key and rng.random() < 0.05 else until))
-    holds = [(0, -80), (2, turns.NEVER), (3, 200), (99, 5)]
+    holds = [(0, -95), (0, -80), (2, turns.NEVER), (3, 10), (3, 200), (99, 5)]
 
     held, expected = dict(holds), []
     for key, seq, until in claims:
-        if held.get(key) is None or seq > held[key]:
+        if is_free := held.get(key) is None or seq > held[key]:
             held[key] = until
-            expected.append((seq,))
+        expected.append((key, seq, until, is_free))
 
     claimed = table(spark, "k bigint, seq bigint, until bigint", claims)
     held_at_start = table(spark, "k bigint, until bigint", holds)
     crowded = turns.crowded_keys(claimed, "k")
     assert (crowded is None) == (fold_limit == 10_000)
-    assert_same_rows(turns.unblocked(claimed, held_at_start, "k", crowded), expected)
+    assert_same_rows(turns.take_turns(claimed, held_at_start, "k", crowded), expected)
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
@@ -113,6 +113,13 @@ def test_only_a_small_batch_narrows_a_large_table(spark):
     assert sorted(column(narrowed(large, small, "id"), "id")) == [0, 1, 2]
 
 
+def test_ranges_cover_all_values_and_keep_strays_apart(spark):
+    values = [-(2**63), 5, *range(10**9, 10**9 + 100), 2**63 - 1]
+    ranges = value_ranges(table(spark, "id bigint", zip([*values, None])), F.col("id"))
+    assert [value for low, high in ranges for value in range(low, high + 1)] == values
+    assert value_ranges(spark.range(0), F.col("id")) == []
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def folder(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path).parent

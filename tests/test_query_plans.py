@@ -1,21 +1,33 @@
 """Properties of the plans that small results cannot show, but that decide at scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendhall import Merge, open_library
+from lendhall import Merge, ledger, open_library
 from lendhall.cli import JOBS
 from lendhall.jobs import sql
 from lendhall.operators import circulation, loading
 from lendhall.operators.search import answer_searches
+from lendhall.plans import joins
 from lendhall.plans.joins import named_by
+from lendhall.plans.ordering import split_by_seq
 from lendhall.schema import TABLES
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import resume
 from lendhall.sources.tables import read_feed
-from tests.support import assert_same_rows, executed_plan, frame, run_sql, sample_data, shuffled_by
+from lendhall.streaming import loan_pairs, visits
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    jobs_of,
+    run_sql,
+    sample_data,
+    shuffled_by,
+)
 
 DECLARATIVE_JOBS = """
     book_catalog genre_book_counts author_book_counts open_loans prolific_authors oldest_books
@@ -79,7 +91,8 @@ def test_a_small_batch_narrows_a_patched_table_before_any_shuffle(spark, tmp_pat
     assert "BroadcastHashJoin" in above and "LeftSemi" in above
 
 
-def test_a_redelivered_row_shuffles_no_journal(spark, configure, tmp_path):
+def test_a_redelivered_row_shuffles_no_journal(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "TINY_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     journal, outcomes = Journal("outcomes"), spark.range(200_000).toDF("seq")
     saved = resume(spark, str(tmp_path))
@@ -91,14 +104,54 @@ def test_a_redelivered_row_shuffles_no_journal(spark, configure, tmp_path):
 
 
 def test_a_batch_reads_only_the_loan_ids_near_its_own(spark):
-    log = frame(spark, "circulation_log", [(n, "return", n) for n in (7, 10**9 + 1, 10**9 + 4)])
-    library = open_library(spark, sample_data("sf0.001")).edited({}, {"borrowings": 10**9})
-    plan = executed_plan(circulation._loan_ids(library, log, None))
+    ids = (7, 10**9, 10**9, 10**9 + 1, 10**9 + 4)
+    log = frame(spark, "circulation_log", [(n, "return", n) for n in ids])
+    library = open_library(spark, sample_data("sf0.001"))
+    plan = executed_plan(circulation._known_loans(library, log, None))
     for low, high in ((7, 7), (10**9 + 1, 10**9 + 4)):
         pushed = f"GreaterThanOrEqual(borrowing_id,{low}),LessThanOrEqual(borrowing_id,{high})"
         assert pushed in plan
 
 
+def day_at_the_desk(spark, day: int):
+    time, loan = datetime(2025, 1, day, 10), 100 * day
+    log = [(loan, "checkout", loan, 1, 1, None, time), (loan + 1, "return", loan, *[None] * 3, time)]
+    return frame(spark, "circulation_log", log)
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    """The filters that are pushed down to each scan of a saved table."""
+    return re.findall(rf"tables/{table}/.*PushedFilters: (.*), ReadSchema", plan)
+
+
+def test_a_batch_reads_only_the_saved_pairs_and_returns_near_its_ids(spark, tmp_path):
+    saved = resume(spark, str(tmp_path))
+    for day in (1, 2, 3):
+        saved = loan_pairs.post_loan_pairs(saved, day_at_the_desk(spark, day))
+    pairs, returns = loan_pairs._to_match(saved, day_at_the_desk(spark, 4))
+    scans = scans_of(executed_plan(pairs), loan_pairs.PAIRS)
+    scans += scans_of(executed_plan(returns), loan_pairs.MATCHED.table)
+    assert len(scans) == 4 and all("GreaterThanOrEqual(borrowing_id,400)" in s for s in scans)
+
+
+def test_a_batch_reads_only_the_saved_visits_near_its_times(spark, tmp_path):
+    saved = resume(spark, str(tmp_path))
+    for day in (1, 2, 3):
+        saved = visits.post_visits(saved, day_at_the_desk(spark, day))
+    near = visits._within_reach(saved.read(visits.VISITS), day_at_the_desk(spark, 4))
+    scans = scans_of(executed_plan(near), visits.VISITS)
+    bound = "GreaterThanOrEqual(last_time,2025-01-04T09:30)"
+    assert len(scans) == 3 and all(bound in scan for scan in scans)
+
+
+def test_a_batch_of_the_log_takes_few_jobs(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    states = [resume(spark, str(tmp_path), sample_data("sf0.001"))]
+    for batch in split_by_seq(read_feed(spark, sample_data("sf0.001"), "circulation_log"), 4):
+        ran = jobs_of(spark, lambda: states.append(ledger.post_circulation(states[-1], batch)))
+        assert 0 < len(ran) <= 14
+
+
 @pytest.mark.parametrize("job", ["answer_searches", "desk_session_answers", "check_foreign_keys"])
 def test_without_broadcasts_results_stay_the_same(spark, configure, odd_dir, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
