@@ -57,6 +57,7 @@ class _Pairs(argparse.Action):
 
 
 _OPTION_FORMS: dict[Any, dict[str, Any]] = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
@@ -71,7 +72,8 @@ _HELP = {
     "library_dir": "the saved library to work on; a changing job starts it from data_dir if new",
     "output_dir": "where to save; by default a new folder under spark.checkpoint.dir",
     "feed_dir": "the folder to follow; by default the recorded feed in data_dir is streamed",
-    "checkpoint_dir": "the stream's checkpoint; by default within the library's folder",
+    "checkpoint_dir": "where the streams keep checkpoints; by default within the library's folder",
+    "adopt_checkpoint": "go on from a refused checkpoint, skipping the files that it has read",
     "max_files": "the most files of the feed folder in one batch",
     "later_dir": "the library to compare with; by default the later_ tables in data_dir",
     "history_dir": "the output folder of library_history",

@@ -28,9 +28,12 @@ class StreamOptions:
     """Where a stream reads and saves, and how it is cut into batches.
 
     Attributes:
-        checkpoint_dir: By default a folder within ``library_dir``, so that the two stay together.
+        checkpoint_dir: Each job keeps its checkpoint under its own name here. By default this is a
+            folder within ``library_dir``, so that the two stay together.
         max_files: The most files of ``feed_dir`` in one batch.
         batches: The number of batches of a backfill.
+        adopt_checkpoint: Go on from a checkpoint that would be refused, say after a rollback of the
+            library, and so leave out for good the files of ``feed_dir`` that it has read.
     """
 
     feed_dir: str | None = None
@@ -38,6 +41,7 @@ class StreamOptions:
     checkpoint_dir: str | None = None
     max_files: int | None = None
     batches: int = 3
+    adopt_checkpoint: bool = False
 
 
 BACKFILL = StreamOptions()
@@ -65,16 +69,20 @@ def _run(
     post: Callable[[Snapshot, DataFrame], Snapshot],
 ) -> Snapshot:
     library_dir = output_folder(spark, options.library_dir, "library")
+    own_folder = f"{options.checkpoint_dir or library_dir + '/streams'}/{name}"
     stream = FeedStream(
         spark,
         feed.schema,
         post,
-        feed_dir=options.feed_dir or f"{library_dir}/streams/{name}/feed",
+        feed_dir=options.feed_dir or f"{own_folder}/feed",
         library_dir=library_dir,
-        checkpoint_dir=options.checkpoint_dir or f"{library_dir}/streams/{name}/checkpoint",
+        checkpoint_dir=f"{own_folder}/checkpoint",
         origin=data_dir,
+        job=name,
     )
     if options.feed_dir:
+        if options.adopt_checkpoint:
+            stream.adopt_checkpoint()
         return stream.catch_up(options.max_files)
     return stream.backfill(feed.read_recorded(spark, data_dir), options.batches)
 

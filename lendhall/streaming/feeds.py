@@ -2,27 +2,29 @@
 
 The state of these streams is the saved library and not Spark's state store. No request may be
 dropped for being late, so there is no watermark that could bound a state store, and the same tables
-must be open to batch jobs and reports. The checkpoint only remembers which files were read; the
-journals make a batch that is delivered again harmless.
+must be open to batch jobs and reports. The checkpoint only remembers which files were read, by which
+job and for which library; the journals make a batch that is delivered again harmless.
 """
 
 import re
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from hashlib import sha256
+from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendhall.plans.frames import empty
-from lendhall.plans.joins import estimated_bytes
+from lendhall.plans.joins import estimated_bytes, unshuffled
 from lendhall.sources.editions import new_edition
 from lendhall.sources.filesystem import Location
 from lendhall.sources.snapshots import Snapshot, resume
+from lendhall.streaming.checkpoints import Checkpoint
 
 SOURCE_OPTIONS = {
     # A batch of several files can then be delivered at once, by moving its folder into the feed.
@@ -41,6 +43,7 @@ class FeedStream:
         post: Applies one batch to a snapshot and returns the next.
         feed_dir: Where Parquet files of requests arrive. They are read oldest first.
         origin: The plain folder with the tables to start from while nothing is saved.
+        job: The name under which the stream owns its checkpoint.
     """
 
     spark: SparkSession
@@ -50,17 +53,39 @@ class FeedStream:
     library_dir: str
     checkpoint_dir: str
     origin: str | None = None
+    _: KW_ONLY
+    job: str
 
     def snapshot(self) -> Snapshot:
         """The latest saved state."""
         return resume(self.spark, self.library_dir, self.origin)
 
+    def adopt_checkpoint(self) -> None:
+        """Take the checkpoint over, whoever wrote it. The files that it has read will be skipped."""
+        Checkpoint(self.spark, self.checkpoint_dir, self.job).claim(self.snapshot(), adopt=True)
+
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start the stream, with at most ``max_files`` files in a batch.
 
         With an interval such as ``"1 minute"`` it keeps running. Without one it ends once the files
         that are there now have been posted.
+
+        Raises:
+            ForeignCheckpoint: The checkpoint is another job's, or has fed another library, or the
+                library has been rolled back since.
         """
+        checkpoint, state = Checkpoint(self.spark, self.checkpoint_dir, self.job), self.snapshot()
+        checkpoint.claim(state)
+
+        def post_batch(batch: DataFrame, _batch_id: int) -> None:
+            nonlocal state
+            # Read from its files in the caller's session, the batch has a known size, is pruned and
+            # is planned adaptively, none of which holds for the frame that Spark hands over.
+            if files := _files_of(batch):
+                requests = self.spark.read.schema(self.schema).parquet(*files)
+                state = self.post(state.latest(), requests)
+                checkpoint.record(state)
+
         Location(self.spark, self.feed_dir).make_folder()
         source = self.spark.readStream.schema(self.schema).options(**SOURCE_OPTIONS)
         if max_files:
@@ -69,7 +94,7 @@ class FeedStream:
         return (
             source.parquet(self.feed_dir)
             .select(F.col("_metadata.file_path").alias("file"))
-            .writeStream.foreachBatch(self._post_batch)
+            .writeStream.foreachBatch(post_batch)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
             .start()
@@ -79,7 +104,7 @@ class FeedStream:
         """Post all files that have arrived, and return the state after them."""
         before = self.snapshot()
         self.start(max_files=max_files).awaitTermination()
-        after = self.snapshot()
+        after = before.latest()
         if after.version > before.version:
             return after
         # On a first run, an empty batch creates the job's tables. Later it changes nothing.
@@ -88,28 +113,34 @@ class FeedStream:
     def backfill(self, recorded: DataFrame, batches: int) -> Snapshot:
         """Stream a recorded feed in consecutive ``seq`` ranges, in place of the feed folder.
 
-        The sorted feed and its checkpoint are kept under a name that stands for these requests and
-        this library, so a second run carries on where the first one stopped.
+        The sorted feed is kept under a name that stands for the requests, the job and the library.
+        A second run carries on where the first one stopped, or starts over with a new checkpoint if
+        the library has lost what was posted.
         """
         if batches < 1:
             raise ValueError("at least one batch is needed")
-        content = recorded.agg(F.count("*"), F.sum(F.xxhash64("seq").cast("decimal(28,0)"))).first()
-        library = Location(self.spark, self.library_dir).absolute(), self.snapshot().replaced_at
-        name = sha256(repr((*content, *library)).encode()).hexdigest()[:32]
+        digest = F.sum(F.xxhash64("seq").cast("decimal(28,0)"))
+        content = unshuffled(recorded.select("seq")).agg(F.count("*"), digest).first()
+        owner = self.job, Location(self.spark, self.library_dir).absolute()
+        name = sha256(repr((*content, *owner)).encode()).hexdigest()[:32]
         folder = f"{self.checkpoint_dir}/backfills/{name}"
-        stream = replace(self, feed_dir=f"{folder}/feed", checkpoint_dir=f"{folder}/checkpoint")
-        feed = Location(self.spark, stream.feed_dir)
+        feed = Location(self.spark, f"{folder}/feed")
         if not feed.exists():
             with new_edition(self.spark, folder, ["feed"]) as staging:
                 _deliver_in_order(recorded, f"{staging}/feed", batches)
+
+        library = self.snapshot()
+        attempts = (Checkpoint(self.spark, f"{folder}/checkpoint-{n}", self.job) for n in count(1))
+        usable = next(attempt for attempt in attempts if not attempt.objection(library))
+        stream = replace(self, feed_dir=f"{folder}/feed", checkpoint_dir=usable.folder)
         return stream.catch_up(max(len(_data_files(feed)) // batches, 1))
 
-    def _post_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        # Read from its files in the caller's session, the batch has a known size, is pruned and is
-        # planned adaptively, none of which holds for the frame that Spark hands over.
-        files = [_literal_path(row.file) for row in batch.distinct().collect()]
-        if files:
-            self.post(self.snapshot(), self.spark.read.schema(self.schema).parquet(*files))
+
+def _files_of(batch: DataFrame) -> list[str]:
+    """The paths in a batch's column ``file``, gathered in one pass without a shuffle."""
+    seen = Observation()
+    batch.observe(seen, F.collect_set("file").alias("uris")).write.save(None, "noop", "append")
+    return sorted(map(_literal_path, seen.get["uris"]))
 
 
 def _deliver_in_order(recorded: DataFrame, folder: str, batches: int) -> None:

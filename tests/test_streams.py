@@ -4,9 +4,7 @@ import os
 import random
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from lendhall import ledger, open_library
@@ -19,9 +17,9 @@ from lendhall.sources.snapshots import open_snapshot, resume, versions
 from lendhall.streaming import figures, visits
 from lendhall.streaming.feeds import FeedStream
 from tests.support import (
-    arrow_table,
     assert_same_rows,
     column,
+    deliver,
     frame,
     read_folder,
     run_sql,
@@ -30,16 +28,6 @@ from tests.support import (
 )
 
 
-def deliver(folder: Path, feed: str, rows: list) -> None:
-    """Add a file that is younger than all the others."""
-    folder.mkdir(exist_ok=True)
-    number = len(list(folder.iterdir()))
-    draft = folder / ".draft"
-    pq.write_table(arrow_table(feed, rows), draft)
-    os.utime(draft, (1_700_000_000 + number,) * 2)
-    draft.rename(folder / f"{number}.parquet")
-
-
 @pytest.mark.parametrize(
     ("job", "feed", "arrives_in_order"),
     [
@@ -72,7 +60,7 @@ def test_overlapping_batches_and_a_stop(spark, odd_dir, tmp_path, job, feed, arr
 def test_a_running_stream_follows_its_feed_and_survives_a_lost_checkpoint(spark, tmp_path):
     def stream(checkpoint: str) -> FeedStream:
         folders = (str(tmp_path / name) for name in ("feed", "library", checkpoint))
-        return FeedStream(spark, FEEDS["reader_requests"], ledger.post_readers, *folders)
+        return FeedStream(spark, FEEDS["reader_requests"], ledger.post_readers, *folders, job="a")
 
     query = stream("first").start(every="100 milliseconds")
     try:
@@ -141,7 +129,7 @@ def test_a_backfill_carries_on_from_its_checkpoint(spark, tmp_path):
         return ledger.post_readers(snapshot, batch)
 
     folders = (str(tmp_path / name) for name in ("feed", "library", "checkpoint"))
-    stream = FeedStream(spark, FEEDS["reader_requests"], post, *folders)
+    stream = FeedStream(spark, FEEDS["reader_requests"], post, *folders, job="readers")
     recorded = frame(spark, "reader_requests", [(seq, "А") for seq in (6, 1, 4, 3, 2, 5)])
     with stop_before_snapshot(2):
         stream.backfill(recorded, 3)
