@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendhall.llm.tasks import settle
 
 SCHEMAS = {
+    "conversations": "conv_id bigint, turn int, role string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",

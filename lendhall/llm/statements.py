@@ -56,3 +56,20 @@ reached(doc_id, member) AS (
 SELECT doc_id, n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+CHAT_AUDIT_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS turns,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(turns) AS turns_sha256,
+       length(loss) AS loss_chars, sha256(loss) AS loss_sha256,
+       length(turns) + n_turns * (length('<turn><content></turn>') - 1) + len(regexp_extract_all(
+           turns, '<\\*(/?turn|content|image|audio|document|\|endoftext\|)>')) AS formatted_chars
+FROM joined
+"""
