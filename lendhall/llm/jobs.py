@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendhall.llm import presets, warc
+from lendhall.llm.alignment import GROUP_DIGESTS, align_tokenizers
+from lendhall.llm.chat import audit_chats, format_chats, text_messages
 from lendhall.llm.corpus import read_table
 from lendhall.llm.exact_duplicates import find_exact_duplicates
 from lendhall.llm.language import fit_language_model, identify_languages
@@ -11,6 +13,7 @@ from lendhall.llm.near_duplicates import find_near_duplicates
 from lendhall.llm.quality_classifier import score_quality
 from lendhall.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from lendhall.llm.repeated_passages import remove_repeated_passages
+from lendhall.llm.spellings import group_spellings, word_occurrences
 from lendhall.llm.tasks import settle
 from lendhall.llm.url_filter import filter_urls
 from lendhall.plans.scratch import new_folder
@@ -100,3 +103,28 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Format the conversations for training, and report what can be read back from the result.
+
+    The formatted conversations are kept if ``output_dir`` names a new folder for them.
+    """
+    formatted = format_chats(text_messages(read_table(spark, data_dir, "conversations")))
+    if not output_dir:
+        return audit_chats(settle(formatted))
+    formatted.write.parquet(output_dir)
+    return audit_chats(spark.read.parquet(output_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of the documents to one that is an edit away and far more frequent."""
+    return group_spellings(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on each document, and report how usual its links are in the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return align_tokenizers(documents, *presets.aligned_tokenizers(tokenizer_dir), GROUP_DIGESTS)

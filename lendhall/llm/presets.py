@@ -10,6 +10,7 @@ from lendhall.llm.corpus import read_table
 from lendhall.llm.mixing import Mix, cycled_weights, measure_sizes, plan_mix
 from lendhall.llm.packing import pack_documents
 from lendhall.llm.quality_classifier import fit_quality_network
+from lendhall.llm.token_bytes import ByteLevelFile, SentencePieceFile
 from lendhall.llm.tokens import Vocabulary
 from lendhall.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -26,6 +27,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_VOLUME = 1.5
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def quality_network(documents: DataFrame, data_dir: str) -> ByteNetwork:
@@ -41,13 +43,23 @@ def weighted_mix(documents: DataFrame) -> Mix:
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces, with ``VOCABULARY_FILE`` from the given folder or ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    path = _tokenizer_path(tokenizer_dir, VOCABULARY_FILE)
     return pack_documents(documents, Vocabulary.from_file(path, END_OF_DOCUMENT)).select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
         *("doc_tokens", "sequence_id", "offset", "ids"),
     )
 
 
+def aligned_tokenizers(tokenizer_dir: str | None = None) -> tuple[ByteLevelFile, SentencePieceFile]:
+    """The ``ALIGNED_FILES`` from the given folder or ``$TOKENIZER_DIR``."""
+    a, b = (_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_FILES)
+    return ByteLevelFile.read(a), SentencePieceFile.read(b)
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(folds: int) -> Column:
     """Which of so many folds a document is in, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendhall.llm.byte_network import ByteNetwork, NetworkTrainer
 from lendhall.llm.samples import binary_labels, collect_texts, labelled_texts
-from lendhall.llm.tasks import ship_code
+from lendhall.llm.tasks import prepare_workers
 from lendhall.llm.texts import Texts
 
 
@@ -52,5 +52,5 @@ def _quality(documents: DataFrame, network: ByteNetwork) -> Column:
             scores[rows] = network.probabilities(texts)
         return pa.array(scores)
 
-    ship_code(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return probability("text")

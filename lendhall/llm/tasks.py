@@ -21,6 +21,7 @@ Columns = Mapping[str, Any]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPRESSION = "spark.sql.parquet.compression.codec"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CODE_ARCHIVE = "lendhall-code.zip"
 _shipping = Lock()
 
@@ -31,7 +32,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as arrays by column name."""
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -88,8 +89,14 @@ def gather(rows: DataFrame) -> list[Row]:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Make the package importable on executors, once per application, installed there or not."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable on executors, installed there or not, and keep batches small.
+
+    An executor holds each task's batch several times over, outside its heap and in the Python
+    worker, and Spark would let one grow to 64 MB. A limit that the session has set itself stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * 2**20)
     context = spark.sparkContext
     with _shipping:
         if not any(name.endswith(f"/{_CODE_ARCHIVE}") for name in context.listFiles):

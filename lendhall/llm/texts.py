@@ -15,7 +15,7 @@ SLICE_BYTES = 256 * 1024
 # What a text costs in a slice besides its bytes. It limits a slice to 4,096 texts.
 ROW_BYTES = 64
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_SPAN = 64
 _ROLLING_BASE = 0x9E3779B1
 
@@ -118,11 +118,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     seeds = lengths.astype(np.uint64) * 0x9E3779B97F4A7C15
-    hashes = scramble(seeds ^ (eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]))
+    hashes = scramble(seeds ^ (eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]))
     unfinished = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_SPAN, 8):
         left = lengths[unfinished] - done
-        more = eights[starts[unfinished] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        more = eights[starts[unfinished] + done] & LOW_BYTES[np.minimum(left, 8)]
         hashes[unfinished] = scramble(hashes[unfinished] ^ more)
         unfinished = unfinished[left > 8]
     for span in unfinished:

@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 from lendhall import cli
 from lendhall.llm import jobs
-from lendhall.llm.tasks import settle, settle_only, ship_code
+from lendhall.llm.tasks import settle, settle_only, prepare_workers
 from tests.support import ROOT, column, sample_data
 
 
@@ -22,8 +22,8 @@ def test_only_the_result_outlives_its_making(spark):
 
 
 def test_the_code_is_shipped_once(spark):
-    ship_code(spark)
-    ship_code(spark)
+    prepare_workers(spark)
+    prepare_workers(spark)
     [archive] = spark.sparkContext.listFiles
     assert "lendhall/llm/texts.py" in zipfile.ZipFile(urlsplit(archive).path).namelist()
 
