@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendhall.analytics import communities, demand, estimates, network, readers
+from lendhall.analytics import communities, demand, estimates, network, readers, shortages
 from lendhall.jobs.common import DEFAULT_RUN_DATE, log, publish
 from lendhall.sources.snapshots import open_library
+from lendhall.sources.tables import read_feed
 
 READER_SKETCHES = "reader_sketches"
 
@@ -48,6 +49,15 @@ def idle_books(spark: SparkSession, data_dir: str, since: date = date(2023, 12,
     return demand.idle_books(open_library(spark, data_dir), since)
 
 
+def unmet_demand(spark: SparkSession, data_dir: str, library_dir: str | None = None) -> DataFrame:
+    """Find the works that need more copies: those asked for while every copy was out.
+
+    The log in ``data_dir`` is replayed against the library, which is left as it is.
+    """
+    requests = read_feed(spark, data_dir, "circulation_log")
+    return shortages.unmet_demand(open_library(spark, library_dir or data_dir), requests)
+
+
 def books_borrowed_together(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Pair the books that have several readers in common."""
     return network.books_borrowed_together(open_library(spark, data_dir), min_shared)

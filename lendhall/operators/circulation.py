@@ -34,17 +34,31 @@ _NO_CHECKOUT = "kind IS DISTINCT FROM 'checkout'"
 
 @dataclass(frozen=True, kw_only=True)
 class Replay(Change):
-    """The change that a log makes, and when each copy was out during it.
+    """The change that a log makes, and how it came about.
 
     Attributes:
         checkouts: Each checkout with its ``status``, and ``closed_at``, the seq of the return that
-            closes its loan if it is accepted.
-        holds: Per loan that was open before the log, ``book_id`` and ``until``, the seq of its
-            return or else ``NEVER``. Books that no request concerns may be left out.
+            would close its loan.
+        stored_returns: The id and ``closed_at`` of each stored loan that the log closes.
     """
 
     checkouts: DataFrame
-    holds: DataFrame
+    stored_returns: DataFrame
+
+    def spells_out(self) -> DataFrame:
+        """The times that each book was out: ``book_id``, and the seqs ``since`` and ``until``.
+
+        ``since`` is null if it was out from the start, and ``until`` is ``NEVER`` if it still is.
+        """
+        until = F.coalesce("closed_at", F.lit(NEVER))
+        out = self.before.borrowings.where(is_open()).join(self.stored_returns, LOAN, "left")
+        lent = self.checkouts.where(is_ok())
+        return stack(
+            [
+                lent.select("book_id", F.col("seq").alias("since"), until.alias("until")),
+                out.groupBy("book_id").agg(F.max(until).alias("until")),
+            ]
+        )
 
 
 def replay_circulation(
@@ -83,7 +97,7 @@ def replay_circulation(
         lambda: library.last_ids("borrowings")["borrowings"],
     )
     out = matched.where(is_open())
-    holds = out.select("book_id", "until").dropna()
+    holds, closed = out.select("book_id", "until").dropna(), out.where(F.isnotnull("closed_at"))
     accepted = Observation()
     decided = _decide_checkouts(matched.where(is_checkout()), holds, crowded)
     highest = F.greatest(F.max(F.when(is_ok(), F.col(LOAN))), F.lit(last_id))
@@ -91,16 +105,16 @@ def replay_circulation(
     opened = checkouts.where(is_ok())
 
     outcomes = [checkouts.withColumn("kind", F.lit("checkout")), _decide_others(matched, opened)]
-    changed = stack(
-        [opened.withColumnRenamed("on_date", "borrow_date"), out.where(F.isnotnull("closed_at"))]
-    ).withColumns({"return_date": F.col("closed_on"), "returned": F.isnotnull("closed_at")})
+    changed = stack([opened.withColumnRenamed("on_date", "borrow_date"), closed]).withColumns(
+        {"return_date": F.col("closed_on"), "returned": F.isnotnull("closed_at")}
+    )
     return Replay(
         library,
         stack(part.select("seq", "kind", LOAN, "status") for part in outcomes),
         {"borrowings": Merge([LOAN], changed.select(BORROWINGS.columns))},
         accepted.get,
         checkouts=checkouts,
-        holds=holds,
+        stored_returns=closed.select(LOAN, "closed_at"),
     )
 
 
@@ -132,8 +146,8 @@ def _checked_requests(
 def _known_loans(library: Library, log: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The open loans that the log concerns, and a row for each earlier use of one of its ids.
 
-    An id ``is_used`` by a loan that ``is_stored``, or by any checkout of an earlier batch. Of a long
-    history only the ids near the log's are read, and whole rows only of the open loans.
+    An id ``is_used`` by a loan that ``is_stored``, or by any checkout of an earlier batch. Of a
+    long history only the ids near the log's are read, and whole rows only of the open loans.
     """
     loans = library.borrowings.withColumn("is_stored", F.lit(True))
     proposed = None if earlier is None else earlier.where(is_checkout()).select(LOAN)
@@ -175,7 +189,7 @@ def _match_by_id(rows: DataFrame) -> DataFrame:
 def _decide_checkouts(checkouts: DataFrame, holds: DataFrame, longest_queue: int) -> DataFrame:
     """Each checkout with its ``status`` and the return that would close its loan."""
     kept = ["seq", LOAN, "book_id", "reader_id", "on_date", "closed_at", "closed_on"]
-    refused = checkouts.where(F.isnotnull("refusal")).select(*kept, F.col("refusal").alias("status"))
+    refused = checkouts.where(F.isnotnull("refusal")).selectExpr(*kept, "refusal AS status")
     claims = checkouts.where(F.isnull("refusal")).select(*kept, "until")
     status = (
         F.when(~F.col("is_free"), "already_on_loan")
