@@ -4,26 +4,34 @@ These jobs serve the feeds in ``data_dir`` against the library in ``library_dir`
 tables in ``data_dir``, and leave that library as it is.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendhall import ledger
 from lendhall.jobs.common import DEFAULT_RUN_DATE, output_folder
-from lendhall.operators.desk import DESK_FEEDS, desk_session
+from lendhall.operators.desk import DESK_FEEDS, DeskSession, desk_session
 from lendhall.operators.history import History, session_history
-from lendhall.operators.reports import library_stats
+from lendhall.operators.inspection import rows_as_text
 from lendhall.plans.parallel import for_each
 from lendhall.plans.scratch import scratch_scope
 from lendhall.schema import TABLES
 from lendhall.sources.editions import new_edition
+from lendhall.sources.filesystem import Location
 from lendhall.sources.snapshots import open_library, save_library
 from lendhall.sources.tables import read_feed
 
+# The part of a written history that holds the ids at the start and the outcomes of each feed.
+SESSION = "session"
 
-def _record(spark: SparkSession, data_dir: str, library_dir: str | None, run_date: date) -> History:
+
+def _serve(
+    spark: SparkSession, data_dir: str, library_dir: str | None, run_date: date
+) -> DeskSession:
     feeds = (read_feed(spark, data_dir, feed) for feed in DESK_FEEDS)
-    library = open_library(spark, library_dir or data_dir)
-    return session_history(desk_session(library, *feeds, run_date))
+    return desk_session(open_library(spark, library_dir or data_dir), *feeds, run_date)
 
 
 def _open(spark: SparkSession, folder: str) -> History:
@@ -39,30 +47,46 @@ def library_history(
 ) -> DataFrame:
     """Write every version that each row has during the desk's session, and list them as text.
 
-    Each table's versions are a Parquet folder under its name. A rerun replaces them.
+    Each table's versions are a Parquet folder under its name. The folder ``session`` holds the
+    requests' outcomes and the last ids issued before them. A rerun replaces all of these.
     """
     folder = output_folder(spark, output_dir, "history")
-    with scratch_scope(spark), new_edition(spark, folder, TABLES) as staging:
-        versions = _record(spark, data_dir, library_dir, run_date).tables
-        for_each(spark, TABLES, lambda name: versions[name].write.parquet(f"{staging}/{name}"))
+    with scratch_scope(spark), new_edition(spark, folder, [*TABLES, SESSION]) as staging:
+        session = _serve(spark, data_dir, library_dir, run_date)
+        tables = {f"{SESSION}/{feed}": change.outcomes for feed, change in session.changes.items()}
+        tables.update(session_history(session).tables)
+        for_each(spark, tables, lambda name: tables[name].write.parquet(f"{staging}/{name}"))
+        first_ids = json.dumps(session.before.last_ids(*TABLES))
+        Location(spark, f"{staging}/{SESSION}/last_ids.json").create_text(first_ids)
     return _open(spark, folder).as_text()
 
 
 def restore_library(
     spark: SparkSession, history_dir: str, seq: int, library_dir: str | None = None
 ) -> DataFrame:
-    """Save the library as a written history has it just before ``seq``, and give its figures.
+    """Save the library as a written history has it just before ``seq``, and list its rows as text.
 
-    Any report can then be run on ``library_dir``.
+    It becomes a new snapshot of ``library_dir``, with the last ids issued and the journals of the
+    requests served by then. Given the same feeds again, the desk goes on exactly from ``seq``.
     """
-    library = _open(spark, history_dir).library_before(seq)
-    saved = save_library(library, output_folder(spark, library_dir, "library"))
-    return library_stats(saved.library)
+    library, journals = _open(spark, history_dir).library_before(seq), {}
+    first_ids = Location(spark, f"{history_dir}/{SESSION}/last_ids.json")
+    if first_ids.exists():
+        # An id that was issued before the session stays used up, even if its row is gone.
+        issued, standing = json.loads(first_ids.read_text()), library.last_ids(*TABLES)
+        library = library.edited({}, {name: max(issued[name], standing[name]) for name in TABLES})
+        for feed, journal in ledger.DESK.items():
+            outcomes = spark.read.parquet(f"{history_dir}/{SESSION}/{feed}")
+            journals.update(journal.entries(outcomes.where(F.col("seq") < seq)))
+    folder = output_folder(spark, library_dir, "library")
+    reached = {journal.table: seq for journal in ledger.DESK.values() if journal.table in journals}
+    saved = save_library(library, folder, journals, reached)
+    return rows_as_text(open_library(spark, folder, saved.version))
 
 
 def desk_session_reports(
     spark: SparkSession, data_dir: str, library_dir: str | None = None
 ) -> DataFrame:
     """Give the headline figures and the number of listed loans at the moment of each search."""
-    history = _record(spark, data_dir, library_dir, DEFAULT_RUN_DATE)
+    history = session_history(_serve(spark, data_dir, library_dir, DEFAULT_RUN_DATE))
     return history.figures_before(read_feed(spark, data_dir, "search_requests"))

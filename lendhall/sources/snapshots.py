@@ -77,7 +77,7 @@ class Snapshot:
     Attributes:
         origin: The plain folder that supplies each library table until it is first changed.
         label: What the step that made this snapshot did.
-        reached: For each journal, the highest ``seq`` that has been posted.
+        reached: For each journal, a ``seq`` beyond which nothing has been posted.
         replaced_at: The last snapshot that did not follow on from the one before it.
     """
 
@@ -277,12 +277,17 @@ def open_library(
     return Library(spark, lambda name: read_table(spark, folder, name))
 
 
-def save_library(library: Library, folder: str) -> Snapshot:
+def save_library(
+    library: Library,
+    folder: str,
+    journals: Writes | None = None,
+    reached: Mapping[str, int] | None = None,
+) -> Snapshot:
     """Write all five tables and their last issued ids as the next snapshot of ``folder``.
 
     A library that was opened from this folder keeps the journals and derived tables that it had
     then, so nothing is applied to it twice. Any other starts without them: they tell of requests
-    that it has never seen.
+    that it has never seen. It may bring ``journals`` of its own, which go as far as ``reached``.
     """
     spark = library.spark
     latest = max(versions(spark, folder), default=0)
@@ -294,5 +299,5 @@ def save_library(library: Library, folder: str) -> Snapshot:
             start = open_snapshot(spark, folder, base_version)
     if start.version != latest:
         start = replace(start, version=latest, replaced_at=latest + 1)
-    tables = for_each(spark, TABLES, library.table)
-    return start.publish("save", tables, library.last_ids(*TABLES))
+    tables = {**for_each(spark, TABLES, library.table), **(journals or {})}
+    return start.publish("save", tables, library.last_ids(*TABLES), reached)

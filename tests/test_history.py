@@ -6,8 +6,8 @@ from itertools import pairwise
 
 import pytest
 
-from lendhall import open_library
-from lendhall.jobs import desk, history
+from lendhall import open_library, save_library
+from lendhall.jobs import analytics, desk, history
 from lendhall.schema import TABLES
 from tests.odd_library import odd_tables
 from tests.one_by_one import OneByOne, in_order
@@ -89,6 +89,42 @@ def test_every_version_is_kept_and_any_moment_can_be_restored(spark, odd_dir, tm
         assert_same_library(open_library(spark, restored), served_before(tables, seq))
 
 
+def test_the_desk_goes_on_from_a_restored_library(spark, odd_dir, tmp_path):
+    start, folder, restored = (str(tmp_path / name) for name in ("start", "history", "restored"))
+    tables = read_folder(odd_dir)
+    model = OneByOne(tables, TODAY)
+    # As if the readers with the five highest ids had been deleted.
+    model.last_ids["readers"] += 5
+    save_library(open_library(spark, odd_dir).edited({}, model.last_ids), start)
+    history.library_history(spark, odd_dir, start, folder)
+
+    history.restore_library(spark, folder, -(2**63), restored)
+    assert_same_library(open_library(spark, restored), model)
+    listed = history.restore_library(spark, folder, 300, restored)
+    assert listed.dtypes == documented_columns("restore_library")
+    assert_same_rows(desk.desk_session(spark, odd_dir, restored), model.serve(tables))
+    assert_same_library(open_library(spark, restored), model)
+
+
+def test_demand_is_unmet_only_while_every_copy_is_out(spark, tmp_path):
+    def checkout(seq: int, book: int, reader: int) -> tuple:
+        return seq, "checkout", 100 + seq, book, reader
+
+    data_dir = write_folder(
+        tmp_path,
+        books=[(1, None, None), (2, None, None), (3, "", None), (4, "Б", 1)],
+        readers=[(1,), (2,)],
+        borrowings=[(n, book, 1, None, None, False) for n, book in ((7, 1), (8, 1), (9, 3))],
+        circulation_log=[
+            *(checkout(1, 1, 1), checkout(2, 2, 1), checkout(3, 1, 1), checkout(3, 1, 1)),
+            *((4, "return", 7), checkout(5, 2, 1), (6, "return", 8), checkout(7, 2, 2)),
+            *(checkout(8, 3, 1), checkout(9, 3, 2), checkout(10, 3, 99), checkout(11, 4, 1)),
+        ],
+    )
+    expected = [(None, None, 2, 1, 4, 2, 1), (None, "", 1, 0, 2, 2, 2)]
+    assert_same_rows(analytics.unmet_demand(spark, data_dir), expected)
+
+
 def test_figures_at_each_moment_equal_a_recount(spark, odd_dir):
     tables, expected = read_folder(odd_dir), []
     for seq in (search["seq"] for search in tables["search_requests"]):
