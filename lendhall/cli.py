@@ -77,6 +77,7 @@ _HELP = {
     "max_files": "the most files of the feed folder in one batch",
     "later_dir": "the library to compare with; by default the later_ tables in data_dir",
     "history_dir": "the output folder of library_history",
+    "script_paths": "the script files, or folders of them, in order",
     "url": "the JDBC address",
     "properties": "options of the connection, such as user and password",
 }

@@ -55,7 +55,7 @@ def renumber(library: Library) -> Export:
         for link, parent in table.links.items():
             new_ids = numbered[parent][0].select(link, F.col("new_id").alias("linked_id"))
             rows = lookup(rows, new_ids, link).drop(link).withColumnRenamed("linked_id", link)
-        values = F.concat_ws(", ", *(_literal(table, column) for column in table.columns[1:]))
+        values = F.concat_ws(", ", *(literal(table, column) for column in table.columns[1:]))
         return rows.select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("row_id"),
@@ -68,7 +68,7 @@ def renumber(library: Library) -> Export:
     return Export(stack(map(relinked, TABLES.values())), sizes)
 
 
-def _literal(table: Table, column: str) -> Column:
+def literal(table: Table, column: str) -> Column:
     """The value as a standard SQL literal, in which only the quote itself is special."""
     text = F.col(column).cast("string")
     if table.schema[column].dataType in (TEXT, DATE):

@@ -1,9 +1,18 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files and folders whose names begin like this.
+_HIDDEN = ("_", ".")
+
+
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
 
 class Location:
     """A path on the Hadoop file system that its scheme names."""
@@ -25,6 +34,23 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def data_files(self) -> list[str]:
+        """The absolute path of this file, or those below this folder but the hidden, in order."""
+
+        def below(status) -> list[str]:
+            if status.isFile():
+                return [status.getPath().toString()]
+            inner = self._files.listStatus(status.getPath())
+            shown = (own for own in inner if not own.getPath().getName().startswith(_HIDDEN))
+            return [file for own in shown for file in below(own)]
+
+        if not self.exists():
+            raise FileNotFoundError(self.absolute())
+        status = self._files.getFileStatus(self._path)
+        if status.isFile() and self._path.getName().startswith(_HIDDEN):
+            raise ValueError(f"Spark does not read the hidden file {self.absolute()}")
+        return sorted(below(status))
+
     def size(self) -> int:
         """The bytes in and below this path."""
         return self._files.getContentSummary(self._path).getLength()

@@ -91,7 +91,7 @@ class Checkpoint:
             self._write(Receipt(self._job))
 
     def record(self, library: Snapshot) -> None:
-        """Note that ``library`` holds all that has been read. Spark commits the batch after this."""
+        """Note that ``library`` holds all that has been read. Spark commits a batch after this."""
         self._write(Receipt.of(self._job, library))
 
     def _write(self, receipt: Receipt) -> None:

@@ -2,11 +2,10 @@
 
 The state of these streams is the saved library and not Spark's state store. No request may be
 dropped for being late, so there is no watermark that could bound a state store, and the same tables
-must be open to batch jobs and reports. The checkpoint only remembers which files were read, by which
-job and for which library; the journals make a batch that is delivered again harmless.
+must be open to batch jobs and reports. The checkpoint only remembers which files were read, by
+which job and for which library; the journals make a batch that is delivered again harmless.
 """
 
-import re
 import time
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass, replace
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from lendhall.plans.frames import empty
 from lendhall.plans.joins import estimated_bytes, unshuffled
 from lendhall.sources.editions import new_edition
-from lendhall.sources.filesystem import Location
+from lendhall.sources.filesystem import Location, literal_path
 from lendhall.sources.snapshots import Snapshot, resume
 from lendhall.streaming.checkpoints import Checkpoint
 
@@ -61,7 +60,7 @@ class FeedStream:
         return resume(self.spark, self.library_dir, self.origin)
 
     def adopt_checkpoint(self) -> None:
-        """Take the checkpoint over, whoever wrote it. The files that it has read will be skipped."""
+        """Take the checkpoint over, whoever wrote it. The files that it has read are skipped."""
         Checkpoint(self.spark, self.checkpoint_dir, self.job).claim(self.snapshot(), adopt=True)
 
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
@@ -140,7 +139,7 @@ def _files_of(batch: DataFrame) -> list[str]:
     """The paths in a batch's column ``file``, gathered in one pass without a shuffle."""
     seen = Observation()
     batch.observe(seen, F.collect_set("file").alias("uris")).write.save(None, "noop", "append")
-    return sorted(map(_literal_path, seen.get["uris"]))
+    return sorted(literal_path(unquote(uri)) for uri in seen.get["uris"])
 
 
 def _deliver_in_order(recorded: DataFrame, folder: str, batches: int) -> None:
@@ -157,8 +156,3 @@ def _data_files(folder: Location) -> list[str]:
     """The files that Spark wrote to a folder, by partition number."""
     names = [name for name in folder.names() if name.startswith("part-")]
     return sorted(names, key=lambda name: int(name.split("-")[1]))
-
-
-def _literal_path(uri: str) -> str:
-    """The path of a file's URI, with the characters escaped that Spark would take for a pattern."""
-    return re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))

@@ -115,8 +115,8 @@ def test_a_batch_reads_only_the_loan_ids_near_its_own(spark):
 
 def day_at_the_desk(spark, day: int):
     time, loan = datetime(2025, 1, day, 10), 100 * day
-    log = [(loan, "checkout", loan, 1, 1, None, time), (loan + 1, "return", loan, *[None] * 3, time)]
-    return frame(spark, "circulation_log", log)
+    kinds = enumerate(("checkout", "return"), loan)
+    return frame(spark, "circulation_log", [(*kind, loan, 1, 1, None, time) for kind in kinds])
 
 
 def scans_of(plan: str, table: str) -> list[str]:

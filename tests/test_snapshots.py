@@ -174,7 +174,8 @@ def test_a_patched_table_may_change_its_key(spark, tmp_path):
     def rows(*values: tuple):
         return spark.createDataFrame(values, "a int, b int")
 
-    saved = resume(spark, str(tmp_path)).publish("whole", {"items": rows((1, 10), (2, 20), (3, 30))})
+    saved = resume(spark, str(tmp_path))
+    saved = saved.publish("whole", {"items": rows((1, 10), (2, 20), (3, 30))})
     saved = saved.publish("by a", {"items": Merge(["a"], rows((1, 11)), rows((2, None)))})
     saved = saved.publish("by b", {"items": Merge(["b"], rows((4, 30)))})
     assert sorted(map(tuple, saved.read("items").collect())) == [(1, 11), (4, 30)]
