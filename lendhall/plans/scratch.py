@@ -35,6 +35,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lendhall-{application}/{purpose}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path within the current scope, so that what is written there goes with it."""
+    scope = _scope.get()
+    return f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared table and return that table, in ``spark`` if given.
 
@@ -43,10 +49,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     ends.
     """
     spark = spark or rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+    path = scratch_path(spark)
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    if not scope:
+    if not _scope.get():
         Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
