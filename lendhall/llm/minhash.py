@@ -8,11 +8,12 @@ each coordinate, stands in for the hundreds of independent permutations of class
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lendhall.llm.arrays import changes, offsets_of, ranges, scramble
+from lendhall.llm.arrays import changes, offsets_of, ranges, scramble, tally
 from lendhall.llm.texts import Texts, span_hashes
 
 _SHINGLES_PER_STEP = 1024
@@ -20,27 +21,39 @@ _SHINGLES_PER_STEP = 1024
 
 def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The runs of ``width`` words, with A to Z in lower case. Fewer words make one shingle."""
+    return set(_in_order(text, width))
+
+
+def _in_order(text: bytes, width: int) -> Iterator[tuple[bytes, ...]]:
     words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
+    return zip(*(words[skip:] for skip in range(min(width, len(words)))))
 
 
-def hashed_shingles(texts: Texts, width: int) -> Iterator[np.ndarray]:
-    """Each text's ``shingles`` as sorted 64-bit hashes."""
+def hashed_shingles(texts: Texts, width: int, word_bits: int = 64) -> Iterator[np.ndarray]:
+    """For each text, a 64-bit number per member of its ``shingles``.
+
+    The hash is fast and easy to defeat, so nothing rests on it. Shingles of one text that collide
+    are told apart by their words and numbered. Two texts thus have at least as many numbers in
+    common as shingles, and a collision can only make a pair look more alike than it is.
+    """
     words = texts.words()
     counts = np.diff(words.offsets)
     # Zeros after each text keep shingles from crossing texts, and fill up that of a short text.
     offsets = offsets_of(counts + width - 1)
     spaced = np.zeros(offsets[-1], np.uint64)
-    spaced[ranges(offsets[:-1], counts)] = span_hashes(
-        texts.lowered().data, words.starts, words.lengths
-    )
+    word_hashes = span_hashes(texts.lowered().data, words.starts, words.lengths)
+    spaced[ranges(offsets[:-1], counts)] = word_hashes >> (64 - word_bits)
     hashes = spaced
     for skip in range(1, width):
         hashes = scramble(hashes[:-1]) + spaced[skip:]
     sizes = np.maximum(counts - width + 1, counts > 0)
-    for start, size in zip(offsets.tolist(), sizes.tolist()):
+    for text, start, size in zip(texts, offsets.tolist(), sizes.tolist()):
         own = np.sort(hashes[start : start + size])
-        yield own[changes(own)]
+        if not changes(own).all():
+            places = dict(zip(_in_order(text, width), count(start))).values()
+            values, repeats = tally(hashes[np.fromiter(places, np.int64)])
+            own = np.repeat(values, repeats) + scramble(ranges(0, repeats) << 32)
+        yield own
 
 
 @dataclass(frozen=True)

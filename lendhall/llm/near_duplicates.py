@@ -3,7 +3,7 @@
 Pairing up the members of a bucket would take quadratic time on a large group of copies, or on the
 unrelated documents that some common passage brings together. Instead:
 
-1. Documents with the same shingles are represented by one of them.
+1. Documents with the same words in the same order, by SHA-256, are represented by one of them.
 2. Each member of a bucket is compared with the bucket's pivot only. That links a group of near
    copies of any size in linear time.
 3. A bucket is done if its other members have ended up in one component. The members of the
@@ -14,10 +14,10 @@ So no bucket is capped, and no link between documents that share a bucket is los
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +35,17 @@ _SKETCH_WORDS = 32
 
 @dataclass(frozen=True)
 class Likeness:
-    """Two texts are linked if ``percent`` of their joint shingles of ``width`` words are shared."""
+    """Two texts are linked if ``percent`` of their joint shingles of ``width`` words are shared.
+
+    Candidates are found by hashes of ``word_bits`` a word. Fewer bits cost time, never a link.
+    """
 
     width: int = 5
     percent: int = 75
+    word_bits: int = 64
+
+    def hashed(self, texts: Texts) -> list[np.ndarray]:
+        return list(hashed_shingles(texts, self.width, self.word_bits))
 
     def links(self, left: set, right: set) -> bool:
         common = len(left & right)
@@ -71,8 +78,8 @@ def find_near_duplicates(
 
 def _groups(documents: DataFrame, likeness: Likeness, minhash: CirculantMinHash) -> DataFrame:
     signed = settle(_sign(documents, likeness, minhash))
-    by_set = signed.where(F.col("n_shingles") > 0).groupBy("set_digest")
-    distinct = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+    by_words = signed.where(F.col("n_shingles") > 0).groupBy("digest")
+    distinct = by_words.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
 
     members = settle(_shared_buckets(distinct))
     candidates = settle(members.select("doc_id").distinct())
@@ -85,8 +92,8 @@ def _groups(documents: DataFrame, likeness: Likeness, minhash: CirculantMinHash)
     further = _prefix_candidates(settle(texts.join(undecided, "doc_id")), likeness)
     mergers = _components(_verified(further, texts, likeness), "component", "other_component")
 
-    copied = by_set.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    found = lookup(signed.drop("buckets"), copied.where(F.col("copies") > 1), "set_digest")
+    copied = by_words.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    found = lookup(signed.drop("buckets"), copied.where(F.col("copies") > 1), "digest")
     found = found.withColumn("component", F.coalesce("first_id", "doc_id"))
     return _raised(_raised(found, parents, "component"), mergers, "component").select(
         "doc_id",
@@ -99,15 +106,15 @@ def _groups(documents: DataFrame, likeness: Likeness, minhash: CirculantMinHash)
 def _sign(documents: DataFrame, likeness: Likeness, minhash: CirculantMinHash) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, texts in Texts.of(batch["text"]).slices():
-            sets = list(hashed_shingles(texts, likeness.width))
+            sets = likeness.hashed(texts)
             yield {
                 "doc_id": batch["doc_id"][rows],
                 "n_shingles": [len(hashes) for hashes in sets],
-                "set_digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
+                "digest": [sha256(text.strip()).digest() for text in texts.lowered().squeezed()],
                 "buckets": [minhash.buckets(hashes) for hashes in sets],
             }
 
-    schema = "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     return map_batches(documents, sign, schema)
 
 
@@ -188,7 +195,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sketch_all(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, own in Texts.of(batch["text"]).slices():
-            found = list(map(sketch, hashed_shingles(own, likeness.width)))
+            found = list(map(sketch, likeness.hashed(own)))
             yield {"doc_id": batch["doc_id"][rows], "sketch": found}
 
     return map_batches(texts, sketch_all, "doc_id bigint, sketch array<bigint>")
@@ -199,7 +206,7 @@ def _prefix_entries(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def spread(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, own in Texts.of(batch["text"]).slices():
-            sets = list(hashed_shingles(own, likeness.width))
+            sets = likeness.hashed(own)
             sizes = np.array([len(hashes) for hashes in sets])
             yield {
                 "doc_id": batch["doc_id"][rows].take(owners(sizes)),

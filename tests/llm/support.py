@@ -14,6 +14,9 @@ from tests.support import table
 
 SYLLABLES = "ka lo mi ne ru sa te vo wi ya zu bre dho fé gür pla".split()
 
+# Two words with the same ``span_hashes``.
+COLLIDING_WORDS = ("hhoxukseaaaaaaaa", "xhtedktrcttxbvjb")
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
     address block bucket component count digest end epoch host kept key label length offset payload

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from lendhall.llm import jobs, presets
 from lendhall.llm.alignment import align_tokenizers
 from lendhall.llm.token_links import Linker
-from tests.llm.support import documents, prose, query, texts_of
+from tests.llm.support import COLLIDING_WORDS, documents, prose, query, texts_of
 from tests.support import assert_same_rows, sample_data
 
 PATH_A, PATH_B = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in presets.ALIGNED_FILES)
@@ -24,7 +24,7 @@ WORDWISE = Linker(*(file.load() for file in FILES))
 WHOLE = Linker(*(replace(file.load(), is_wordwise=False) for file in FILES))
 
 TRICKY = [*"   \n\n\r\t\xa0\x85\u2003\x00\x1c\u0301'e1..,éàßж日😀▁\ufffd", "'s", "The", "x" * 30]
-TRICKY += ["<|endoftext|>", "<s>", "<unk>", "<0x41>", "hhoxukseaaaaaaaa", "xhtedktrcttxbvjb"]
+TRICKY += ["<|endoftext|>", "<s>", "<unk>", "<0x41>", *COLLIDING_WORDS]
 
 
 def aligned(text: str | None) -> tuple[list[tuple], list[tuple]]:

@@ -6,9 +6,9 @@ import pytest
 
 from lendhall.llm import jobs
 from lendhall.llm.minhash import CirculantMinHash
-from lendhall.llm.near_duplicates import find_near_duplicates
+from lendhall.llm.near_duplicates import Likeness, find_near_duplicates
 from lendhall.llm.statements import NEAR_DUPLICATES_SQL
-from tests.llm.support import documents, edited, prose, query
+from tests.llm.support import COLLIDING_WORDS, documents, edited, prose, query
 from tests.support import assert_same_rows, sample_data
 
 # A universe of one element puts all documents into a single bucket.
@@ -66,6 +66,15 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions, minhash):
     assert_same_rows(found, by_brute_force(texts))
 
 
+@pytest.mark.parametrize("word_bits", [64, 2])
+def test_colliding_hashes_change_nothing(spark, word_bits):
+    one, other = COLLIDING_WORDS
+    texts = [one, other, f"{one} a b c d {other} a b c d", f"{one} a b c d {one} a b c d"]
+    texts += [edited(prose(n % 3, 120), n, 1 + n % 4) for n in range(24)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Likeness(word_bits=word_bits))
+    assert_same_rows(found, by_brute_force(texts))
+
+
 def test_all_coordinates_are_shifts_of_one_permutation():
     minhash = CirculantMinHash(bands=8, rows=8, universe=64)
     singles = [minhash.signature(np.array([item], np.uint64)) for item in range(64)]
