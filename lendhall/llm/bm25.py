@@ -1,9 +1,9 @@
 """One shard of a BM25 inverted index over token ids, scored with corpus-wide statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -11,10 +11,11 @@ from lendhall.llm.arrays import offsets_of, owners, portions, ranges, sums, tall
 
 # The customary BM25 constants: how fast a term's count saturates, and how much length matters.
 K1, B = 1.2, 0.75
-# A term that joins more than this share of all pairs of query and document is cheaper to score in
-# a matrix product than posting by posting.
-_DENSE_SHARE = 1 / 400
-_POSTINGS_AT_ONCE = 2**16
+# A term that more than this share of a shard's documents hold is cheaper to score in a matrix
+# product than posting by posting.
+_DENSE_SHARE = 1 / 20
+_QUERIES_AT_ONCE = 512
+_POSTINGS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -28,81 +29,76 @@ class CorpusStatistics:
     def idf(self) -> np.ndarray:
         return np.log1p((self.documents - self.frequencies + 0.5) / (self.frequencies + 0.5))
 
-    def shared_terms(self, ids: np.ndarray) -> np.ndarray:
-        """All of a document's terms that some other document has too."""
-        return tally(ids[self.frequencies[ids] > 1])[0]
 
-
-def postings(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and count of each distinct pair, by term, for documents laid end to end."""
-    bits = len(lengths).bit_length()
-    key = np.uint32 if int(ids.max(initial=0)).bit_length() + bits <= 32 else np.int64
-    documents = np.repeat(np.arange(len(lengths), dtype=key), lengths)
-    pairs, counts = tally((ids.astype(key) << bits) | documents)
-    return np.int32(pairs >> bits), np.int32(pairs % 2**bits), counts
-
-
-@dataclass(frozen=True)
-class Queries:
-    """``count`` queries by term: ``sizes[i]`` of the ``askers`` in turn ask for ``terms[i]``."""
+class Bags(NamedTuple):
+    """Document ``i`` holds the distinct ``terms`` from ``offsets[i]`` on, each ``counts`` times."""
 
     terms: np.ndarray
-    sizes: np.ndarray
-    askers: np.ndarray
-    count: int
+    counts: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, queries: Sequence[np.ndarray]) -> Self:
-        terms, askers, _ = postings(np.concatenate(queries), np.array(list(map(len, queries))))
-        return cls(*tally(terms), askers.astype(np.min_scalar_type(len(queries))), len(queries))
+    def of(cls, ids: np.ndarray, lengths: np.ndarray) -> Self:
+        """The bags of documents that are laid end to end."""
+        bits = int(ids.max(initial=0)).bit_length()
+        key = np.uint32 if len(lengths).bit_length() + bits <= 32 else np.int64
+        firsts = np.arange(len(lengths) + 1, dtype=key) << bits
+        pairs, counts = tally(np.repeat(firsts[:-1], lengths) | ids.astype(key))
+        return cls(pairs & (2**bits - 1), counts, np.searchsorted(pairs, firsts))
 
 
 class InvertedIndex:
-    """For each term, the shard's documents that hold it and what it adds to their scores."""
+    """For each term, the shard's documents that hold it and how often."""
 
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics):
-        terms, documents, counts = postings(ids, lengths)
-        self._terms, self._sizes = tally(terms)
-        self._size = len(lengths)
-        self._documents = documents.astype(np.min_scalar_type(self._size))
-        damping = np.float32(K1 * (1 - B + B * lengths * (corpus.documents / corpus.tokens)))
-        idf, counts = np.float32(corpus.idf()), np.float32(counts)
-        self._scores = idf[terms] * (K1 + 1) * counts / (counts + damping[documents])
+    def __init__(self, bags: Bags, corpus: CorpusStatistics):
+        lengths = sums(bags.counts, bags.offsets)
+        self._damping = np.float32(K1 * (1 - B + B * lengths * (corpus.documents / corpus.tokens)))
+        self._terms, self._sizes = tally(bags.terms)
+        self._idf = np.float32(corpus.idf()[self._terms])
+        by_term = np.argsort(bags.terms, kind="stable")
+        self._documents = _narrow(owners(np.diff(bags.offsets)))[by_term]
+        self._counts = _narrow(bags.counts)[by_term]
 
     def only(self, kept: np.ndarray) -> Self:
         """The index of the marked documents, which are numbered anew."""
-        index, stays = copy(self), kept.take(self._documents)
-        index._size, index._sizes = int(kept.sum()), sums(stays, offsets_of(self._sizes))
-        places = np.flatnonzero(stays)
-        index._documents = (np.cumsum(kept) - 1).take(self._documents.take(places))
-        index._scores = self._scores.take(places)
+        index, places = copy(self), np.flatnonzero(kept.take(self._documents))
+        index._damping, index._counts = self._damping[kept], self._counts.take(places)
+        index._sizes = np.diff(np.searchsorted(places, offsets_of(self._sizes)))
+        index._documents = _narrow(np.cumsum(kept) - kept).take(self._documents.take(places))
         return index
 
-    def search(self, terms: np.ndarray) -> np.ndarray:
-        """The BM25 score of every document."""
-        return self.search_all(Queries.of([terms]))[0]
-
-    def search_all(self, queries: Queries) -> np.ndarray:
-        """The BM25 score of every document, in one row per query."""
-        _, own, asked = np.intersect1d(self._terms, queries.terms, return_indices=True)
-        starts, sizes = offsets_of(self._sizes)[own], self._sizes[own]
-        firsts, demands = offsets_of(queries.sizes)[asked], queries.sizes[asked]
-        dense = sizes * demands > _DENSE_SHARE * queries.count * self._size
-
-        hits = ranges(starts[dense], sizes[dense])
-        weights = np.zeros((dense.sum(), self._size), np.float32)
-        weights[owners(sizes[dense]), self._documents[hits]] = self._scores[hits]
-        wanted = np.zeros((dense.sum(), queries.count), np.float32)
-        wanted[owners(demands[dense]), queries.askers[ranges(firsts[dense], demands[dense])]] = 1
-        scores = wanted.T @ weights
-
-        demands = np.where(dense, 0, demands)
-        rows = queries.askers[ranges(firsts, demands)].astype(np.int64) * self._size
-        starts, sizes = np.repeat(starts, demands), np.repeat(sizes, demands)
-        # ``add.at`` is fast only with NumPy's own dtype object, which an unpickled array lacks.
-        addends = self._scores.view(np.float32)
-        for some in portions(sizes, _POSTINGS_AT_ONCE):
-            hits = ranges(starts[some], sizes[some])
-            cells = np.repeat(rows[some], sizes[some]) + self._documents.take(hits)
-            np.add.at(scores.reshape(-1), cells, addends.take(hits))
-        return scores
+    def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The BM25 score of every document, in a row per query, some hundred rows at a time.
+
+        Query ``i`` is the distinct ``terms`` from ``offsets[i]`` to the next offset.
+        """
+        size, counts = len(self._damping), self._counts.astype(np.float32)
+        weights = counts / (counts + self._damping.take(self._documents))
+        weights *= np.repeat(self._idf * np.float32(K1 + 1), self._sizes)
+        starts, is_dense = offsets_of(self._sizes)[:-1], self._sizes > _DENSE_SHARE * size
+        # The first row stands for all terms that are not dense, and stays empty.
+        matrix = np.zeros((is_dense.sum() + 1, size), np.float32)
+        for row, start, count in zip(matrix[1:], starts[is_dense], self._sizes[is_dense]):
+            row[self._documents[start : start + count]] = weights[start : start + count]
+
+        # By term: its row of the matrix, or else where its postings start and how many they are.
+        places = np.zeros((3, int(max(terms.max(), self._terms.max())) + 1), np.int64)
+        places[:, self._terms] = np.cumsum(is_dense) * is_dense, starts, self._sizes * ~is_dense
+        for first in range(0, len(offsets) - 1, _QUERIES_AT_ONCE):
+            edges = offsets[first : first + _QUERIES_AT_ONCE + 1]
+            asked, askers = terms[edges[0] : edges[-1]], owners(np.diff(edges))
+            wanted = np.zeros((len(edges) - 1, len(matrix)), np.float32)
+            wanted[askers, places[0].take(asked)] = 1
+            scores = wanted @ matrix
+
+            rare = np.flatnonzero(places[2].take(asked))
+            rows, (firsts, sizes) = askers[rare] * size, places[1:, asked[rare]]
+            for some in portions(sizes, _POSTINGS_AT_ONCE):
+                postings = ranges(firsts[some], sizes[some])
+                cells = np.repeat(rows[some], sizes[some]) + self._documents.take(postings)
+                np.add.at(scores.reshape(-1), cells, weights.take(postings))
+            yield scores
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

@@ -1,8 +1,8 @@
-"""The best BM25 neighbours of a seed among all unused parts of a corpus.
+"""The unused documents of a corpus as a sharded BM25 index, and a seed's best neighbours in it.
 
-A block of seeds is scored against every shard of the index. Each task returns the head of its
-ranking, and the merged heads are trusted only as far as no task can have left out a better hit.
-A seed that needs more searches again, so the depth of a search never affects what is found.
+A block of seeds is scored against every shard. Each shard returns the head of its ranking, and the
+merged heads are trusted only as far as no shard can have left out a better hit. What is broadcast,
+merged or collected for a block has a fixed bound, however large the corpus is.
 """
 
 import pickle
@@ -11,135 +11,181 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhall.llm.arrays import offsets_of
-from lendhall.llm.bm25 import CorpusStatistics, InvertedIndex, Queries
-from lendhall.llm.tasks import Columns, gather, map_batches, map_partitions
+from lendhall.llm.arrays import changes, offsets_of, ranges
+from lendhall.llm.bm25 import Bags, CorpusStatistics, InvertedIndex
+from lendhall.llm.tasks import Columns, map_batches, map_partitions, save, shipped
 from lendhall.llm.texts import Texts
-
-SHARD_SCHEMA = (
-    "shard int, part array<bigint>, content array<bigint>, query array<binary>, postings binary"
+from lendhall.sources.filesystem import Location
+
+# A hit ``is_last`` if the ranking goes on after it, but is not known any further.
+HIT = np.dtype([("seed", "i4"), ("score", "f4"), ("part", "i8"), ("left", "i4"), ("is_last", "?")])
+COUNT_TYPE = np.dtype("<u4")
+
+# The most merged hits of a block, and the most terms in its queries unless one seed has more.
+_HITS_PER_SEARCH = 2**21
+_TERMS_PER_SEARCH = 2**22
+_MIN_HITS_PER_SHARD = 4
+_SHARD_SCHEMA = (
+    "part array<bigint>, content array<bigint>, left array<int>, width array<int>, postings binary"
 )
-# About how many hits one search returns, over all its seeds and tasks.
-_HITS_PER_SEARCH = 2**22
-# A hit is one integer that sorts best first: its negated score's bits, and below them its part.
-_PART_BITS = 32
-
-
-def index_shard(shard: pa.Table, corpus: CorpusStatistics, stored: np.dtype) -> pa.Table:
-    """One row of ``SHARD_SCHEMA`` for the rows of a ``shard``: ``part``, ``content``, ``ids``."""
-    column = Texts.of(shard["ids"])
-    ids, lengths = column.data.view(stored), column.lengths // stored.itemsize
-    each = np.split(ids, offsets_of(lengths)[1:-1])
-    return pa.table(
-        {
-            "shard": shard["shard"][:1],
-            "part": [shard["part"].to_numpy()],
-            "content": [shard["content"].to_numpy()],
-            "query": [[corpus.shared_terms(own).tobytes() for own in each]],
-            "postings": [pickle.dumps(InvertedIndex(ids, lengths, corpus))],
-        }
-    )
-
-
-class _Head(NamedTuple):
-    """A seed's best neighbours in order, and whether it has no others."""
+
+
+class Seeds(NamedTuple):
+    """Seed ``i`` is ``parts[i]``, and its query the ``terms`` from ``offsets[i]`` on."""
 
     parts: np.ndarray
-    complete: bool
-
-
-class Rankings:
-    """The neighbours of a block of seeds. The caller keeps ``left``, each part's unused tokens."""
-
-    def __init__(self, index: DataFrame, stored: np.dtype, seeds: list[int], left: np.ndarray):
-        entries = index.select(F.inline(F.arrays_zip("part", "content", "query")))
-        found = entries.where(f"part IN ({', '.join(map(str, seeds))})").collect()
-        self._contents = {row.part: row.content for row in found}
-        self._terms = {row.part: np.frombuffer(row.query, stored) for row in found}
-        self._index, self._seeds, self._left = index, seeds, left
-        self._tasks = index.select("part", "content", "postings").rdd.getNumPartitions()
-        self._heads: dict[int, _Head] = {}
-
-    def __contains__(self, part: int) -> bool:
-        return part in self._terms
-
-    def best(self, seed: int, tokens: int) -> list[int]:
-        """The seed's best unused neighbours in order: as many as hold ``tokens``, or else all."""
-        if tokens <= 0:
-            return []
-        company = len(self._seeds)
-        while (found := self._known(seed, tokens)) is None:
-            others = [own for own in self._seeds if self._left[own] and own != seed]
-            asked = [seed, *others[:company]]
-            depth = _HITS_PER_SEARCH // (len(asked) * self._tasks)
-            # Every part holds a token, so a seed that searches alone is certain to get enough.
-            self._search(asked, max(depth, 1 if company else tokens + 1))
-            company //= 2
-        return found
-
-    def _known(self, seed: int, tokens: int) -> list[int] | None:
-        """What ``best`` returns, if the last search went deep enough to tell."""
-        if seed not in self._heads:
-            return None
-        parts, complete = self._heads[seed]
-        parts = parts[(self._left[parts] > 0) & (parts != seed)]
-        needed = np.searchsorted(np.cumsum(self._left[parts]), tokens) + 1
-        return parts[:needed].tolist() if complete or needed <= len(parts) else None
-
-    def _search(self, seeds: list[int], depth: int) -> None:
-        queries = Queries.of([self._terms[seed] for seed in seeds])
-        contents = np.array([self._contents[seed] for seed in seeds])
-        unused_bits = np.packbits(self._left > 0)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            unused = np.unpackbits(unused_bits).view(bool)
-            best, complete = np.empty((queries.count, 0), np.int64), True
-            for hits in _hits(batches, queries, contents, unused):
-                best = np.hstack([best, hits])
-                if best.shape[1] > depth:
-                    best.partition(depth - 1)
-                    best, complete = best[:, :depth], False
-            yield {
-                "seed": seeds,
-                "hits": [own.tobytes() for own in best],
-                "limit": pa.nulls(len(seeds), pa.int64()) if complete else best.max(axis=1),
-            }
-
-        self._heads.clear()
-        shards = self._index.select("part", "content", "postings")
-        heads = (
-            map_partitions(shards, search, "seed bigint, hits binary, limit bigint")
-            .repartition(self._tasks, "seed")
-            .groupBy("seed")
-            .agg(F.collect_list("hits").alias("hits"), F.min("limit").alias("limit"))
+    contents: np.ndarray
+    left: np.ndarray
+    terms: np.ndarray
+    offsets: np.ndarray
+
+
+class Pool:
+    """A table with a row per shard, written anew whenever tokens are taken from it."""
+
+    def __init__(
+        self,
+        entries: DataFrame,
+        corpus: CorpusStatistics,
+        term_type: np.dtype,
+        shards: int,
+        folder: str,
+    ):
+        """Index the ``entries`` in a new ``folder``.
+
+        Each has its number as ``part``, a hash of its ``content``, the tokens it has ``left``, and
+        its ``terms`` and their ``counts`` as bytes. They should be stored in order of ``part``.
+        """
+
+        def build(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("part")
+            terms, offsets = _ragged(shard["terms"], term_type)
+            bags = Bags(terms, _ragged(shard["counts"], COUNT_TYPE)[0], offsets)
+            columns = {name: shard[name].to_numpy() for name in ("part", "content", "left")}
+            columns["width"] = np.int32(np.diff(offsets))
+            columns["postings"] = pickle.dumps(InvertedIndex(bags, corpus))
+            return pa.table({name: [value] for name, value in columns.items()})
+
+        self._entries, self._term_type, self._shard_count = entries, term_type, shards
+        self.spark, self._folder, self._version = entries.sparkSession, folder, 0
+        dealt = entries.withColumn("shard", (F.col("part") % shards).cast("int"))
+        by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+        self._replace(by_shard.applyInArrow(build, _SHARD_SCHEMA))
+
+    def seeds(self, most: int) -> Seeds:
+        """The first unused parts, each with all of its terms."""
+        unused = self._shards.select(F.inline(F.arrays_zip("part", "content", "left", "width")))
+        first = unused.orderBy("part").limit(most).toArrow()
+        fitting = np.searchsorted(np.cumsum(first["width"]), _TERMS_PER_SEARCH, "right")
+        first = first[: max(int(fitting), 1)]
+        parts, contents, left = (first[name].to_numpy() for name in ("part", "content", "left"))
+
+        named = F.broadcast(self.spark.createDataFrame(first.select(["part"])))
+        nearby = self._entries.where(F.col("part").between(int(parts[0]), int(parts[-1])))
+        queries = nearby.join(named, "part").select("part", "terms").toArrow().sort_by("part")
+        return Seeds(parts, contents, left, *_ragged(queries["terms"], self._term_type))
+
+    def search(self, seeds: Broadcast[Seeds], min_hits: int) -> DataFrame:
+        """Rows of ``hits``, as bytes of ``HIT``: each seed's neighbours from the best down.
+
+        A seed's copies come last, and of equally good parts the lowest first. A seed that searches
+        alone gets at least ``min_hits``, or all that there are.
+        """
+        share = max(_HITS_PER_SEARCH, min_hits) // len(seeds.value.parts) + 1
+        depth = max(
+            share // self._shard_count, min_hits // len(seeds.value.parts), _MIN_HITS_PER_SHARD
         )
-        for row in gather(map_batches(heads, _merge, "seed bigint, parts binary, whole boolean")):
-            self._heads[row.seed] = _Head(np.frombuffer(row.parts, np.uint32), row.whole)
+
+        def search(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for columns, index in _unpacked(batch):
+                for group, hits in enumerate(_best_hits(columns, index, seeds.value, depth)):
+                    yield {"group": [group], "hits": [hits.tobytes()]}
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            best = np.empty(0, HIT)
+            for batch in batches:
+                best = _heads(np.concatenate([best, Texts.of(batch["hits"]).data.view(HIT)]), share)
+            if len(best):
+                yield {"hits": [best.tobytes()]}
+
+        found = map_batches(self._shards, search, "group int, hits binary")
+        return map_partitions(found.repartition("group"), merge, "hits binary")
+
+    def take(self, parts: np.ndarray, lengths: np.ndarray) -> None:
+        """Use up so many tokens of these parts. Those with none left leave the index."""
+        order = np.argsort(parts)
+
+        def update(batch: pa.RecordBatch) -> Iterator[Columns]:
+            taken, totals = change.value
+            for columns, index in _unpacked(batch):
+                first, end = (taken.searchsorted(columns["part"], at) for at in ("left", "right"))
+                columns["left"] = np.int32(columns["left"] - (totals[end] - totals[first]))
+                if (kept := columns["left"] > 0).any():
+                    rest = {name: [values[kept]] for name, values in columns.items()}
+                    yield rest | {"postings": [pickle.dumps(index.only(kept))]}
+
+        with shipped(self.spark, (parts[order], offsets_of(lengths[order]))) as change:
+            self._replace(map_batches(self._shards, update, _SHARD_SCHEMA))
+
+    def _replace(self, shards: DataFrame) -> None:
+        # With a file per shard, a task holds one at a time and all tasks get even shares.
+        self._shards = save(shards, f"{self._folder}/{self._version + 1}", maxRecordsPerFile="1")
+        Location(self.spark, f"{self._folder}/{self._version}").remove()
+        self._version += 1
+
+
+def _ragged(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    texts = Texts.of(column)
+    return texts.data.view(dtype), texts.offsets // dtype.itemsize
 
 
-def _merge(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each seed's parts in order, down to the ``limit`` beyond which a task has left hits out."""
-    rankings = []
-    for heads, limit in zip(batch["hits"], batch["limit"].to_pylist()):
-        hits = Texts.of(heads.values).data.view(np.int64)
-        certain = hits if limit is None else hits[hits <= limit]
-        rankings.append((np.sort(certain) % 2**_PART_BITS).astype(np.uint32).tobytes())
-    yield {"seed": batch["seed"], "parts": rankings, "whole": batch["limit"].is_null()}
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], InvertedIndex]]:
+    for *lists, postings in zip(*batch.columns):
+        columns = zip(batch.schema.names, (own.values.to_numpy() for own in lists))
+        yield dict(columns), pickle.loads(postings.as_buffer())
 
 
-def _hits(
-    batches: Iterator[pa.RecordBatch], queries: Queries, contents: np.ndarray, unused: np.ndarray
+def _best_hits(
+    shard: dict[str, np.ndarray], index: InvertedIndex, seeds: Seeds, depth: int
 ) -> Iterator[np.ndarray]:
-    """Per shard, a hit for each seed and unused part. A seed's own copies come last."""
-    for batch in batches:
-        for numbers, hashes, postings in zip(*batch.columns):
-            parts = numbers.values.to_numpy()
-            kept = unused[parts]
-            scores = pickle.loads(postings.as_buffer()).only(kept).search_all(queries)
-            scores[contents[:, None] == hashes.values.to_numpy()[kept]] = -1
-            hits = np.multiply(scores.view(np.int32), -(2**_PART_BITS), dtype=np.int64)
-            hits += parts[kept]
-            yield hits
+    """The head of each seed's ranking of one shard, for a group of seeds at a time."""
+    has_copies, first = np.isin(seeds.contents, shard["content"]), 0
+    for scores in index.search(seeds.terms, seeds.offsets):
+        for row in np.flatnonzero(has_copies[first : first + len(scores)]):
+            scores[row, shard["content"] == seeds.contents[first + row]] = -1
+        rows, columns = _contenders(scores, depth + 1)
+        hits = np.zeros(len(rows), HIT)
+        hits["seed"], hits["score"] = first + rows, scores[rows, columns]
+        hits["part"], hits["left"] = shard["part"][columns], shard["left"][columns]
+        yield _heads(hits, depth)
+        first += len(scores)
+
+
+def _contenders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Few cells that include each row's ``count`` highest, and of equal ones the leftmost."""
+    # The maxima of interleaved lanes are much cheaper than a selection, and bound it from below.
+    lanes = min(max(8 * count, 128), scores.shape[1])
+    maxima = scores[:, : scores.shape[1] // lanes * lanes].reshape(len(scores), -1, lanes).max(1)
+    floors = np.partition(maxima, -min(count, lanes))[:, -min(count, lanes)]
+    rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
+    is_tied = scores[rows, columns] == floors[rows]
+    needed = ~is_tied | (_marked_before(is_tied, rows) < count)
+    return rows[needed], columns[needed]
+
+
+def _heads(hits: np.ndarray, depth: int) -> np.ndarray:
+    """Each seed's hits in order, down to ``depth`` or to the first that ``is_last``."""
+    hits = hits.take(np.lexsort((hits["part"], -hits["score"], hits["seed"])))
+    sizes = np.diff(np.flatnonzero(changes(hits["seed"])), append=len(hits))
+    hits["is_last"] |= (ranges(1, sizes) == depth) & np.repeat(sizes > depth, sizes)
+    return hits.compress(_marked_before(hits["is_last"], hits["seed"]) == 0)
+
+
+def _marked_before(marked: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """How many earlier elements of each element's run of equal ``groups`` are marked."""
+    before = np.cumsum(marked) - marked
+    return before - np.maximum.accumulate(before * changes(groups))

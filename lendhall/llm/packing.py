@@ -1,61 +1,69 @@
 """Packing documents into training sequences, so that related documents share a window.
 
-Documents are tokenised once and dealt into the shards of a BM25 inverted index. A seed document
-opens a window, and the unused documents that rank highest for it in the whole corpus fill the
-window. The one that no longer fits is cut, so only the very last window needs any padding.
-
-Seeds search in blocks. A cut document's rest seeds the next window if it is in the block; otherwise
-it remains a candidate and leads the next block. Tasks do the scoring and move the tokens. Windows
-compete for documents, so they are handed out in one place, from the hits and each part's length.
+A document fills as many whole windows as it can on its own. With the tokens it has left, it enters
+a sharded BM25 index. A seed opens a window, and the unused documents that rank highest for it in
+the whole corpus fill that window. The one that no longer fits is cut, and its rest stays in the
+index, so only the very last window needs any padding.
+
+Seeds search in blocks of bounded size. Their windows compete for documents, so one task serves a
+block's seeds in turn from their hits. A seed whose known hits have all gone to others takes nothing
+and searches again with the next block, so the depth of a search never costs it a better neighbour.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import islice
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendhall.llm.arrays import changes, offsets_of, owners, ranges, scramble
-from lendhall.llm.bm25 import CorpusStatistics, postings
-from lendhall.llm.neighbours import SHARD_SCHEMA, Rankings, index_shard
-from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle, settle_only
+from lendhall.llm.arrays import changes, offsets_of, owners, ranges
+from lendhall.llm.bm25 import Bags, CorpusStatistics
+from lendhall.llm.neighbours import COUNT_TYPE, HIT, Pool, Seeds
+from lendhall.llm.tasks import (
+    Columns,
+    map_batches,
+    map_partitions,
+    save,
+    settle,
+    settle_only,
+    shipped,
+)
 from lendhall.llm.texts import Texts
 from lendhall.llm.tokens import Vocabulary
-from lendhall.plans.ordering import assign_ids
+from lendhall.plans.ordering import assign_ids, running
+from lendhall.plans.scratch import scratch_path
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
     " offset bigint, ids binary"
 )
-# A longer document is indexed in parts of this many windows, so that it fits into a shard.
-_WINDOWS_PER_PART = 32
-# A task holds a score for each seed of a block and each part of a shard.
-_SEEDS_PER_BLOCK = 1024
-_PARTS_PER_SHARD = 2048
-_PIECES_PER_TABLE = 2**17
+_SEEDS_PER_BLOCK = 8192
+_PARTS_PER_SHARD = 8192
+# A piece as it is placed: ``length`` of the tokens that its part had ``left``.
+_PLACED = ("part", "left", "length", "sequence_id", "offset")
+_PLACED_SCHEMA = ", ".join(f"{name} bigint" for name in _PLACED)
 
 
 def pack_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
     window: int = 4096,
-    shard_tokens: int = 2**21,
+    shard_tokens: int = 2**23,
 ) -> DataFrame:
     """Place every token of every row's ``text`` in exactly one sequence of at most ``window``.
 
     Every row is packed, also one without a ``doc_id``; other columns are ignored. Repeated rows
     are each packed, as a mix that repeats documents means them to be, and a seed takes its own
-    copies last. A null or blank text is the end id alone, and a long text spans several sequences.
-    A seed's query holds all of its terms, and of equally good neighbours the lowest id comes first.
-    An empty table gives an empty result.
+    copies last. A null or blank text is the end id alone. A long text spans several sequences, and
+    like any other is indexed whole and searches with all of its terms. The lowest ids are the first
+    seeds, and come first among equally good neighbours. An empty table gives an empty result.
 
     Args:
-        shard_tokens: About how many tokens a shard of the index holds. This bounds a task's
+        shard_tokens: About how many tokens a shard of the index covers. This bounds a task's
             memory; every seed searches all shards.
 
     Returns:
@@ -64,160 +72,153 @@ def pack_documents(
     """
     spark, size = documents.sparkSession, vocabulary.size()
     stored = np.min_scalar_type(size - 1).newbyteorder("<")
-    tokenised = _tokenise(documents, vocabulary, stored, _WINDOWS_PER_PART * window)
     keys = {"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
-    parts = settle(tokenised.withColumns(keys))
-    corpus = _statistics(parts, stored, size)
-    if not corpus.documents:
+    tokenised = settle(_tokenise(documents, vocabulary, stored).withColumns(keys))
+    sized = tokenised.withColumns(
+        {
+            "windows": F.expr(f"doc_tokens div {window}"),
+            "left": (F.col("doc_tokens") % window).cast("int"),
+        }
+    )
+    rows, tokens, whole = sized.agg(F.count("*"), F.sum("doc_tokens"), F.sum("windows")).first()
+    if not rows:
         return spark.createDataFrame([], PIECE_SCHEMA)
-    shards = math.ceil(max(corpus.tokens / shard_tokens, corpus.documents / _PARTS_PER_SHARD))
-    parts = parts.withColumn("shard", (F.col("draw") * shards).cast("int"))
-
-    def build(tokens: pa.Table, numbers: pa.Table) -> pa.Table:
-        shard = tokens.sort_by("row").append_column("part", numbers.sort_by("row")["part"])
-        return index_shard(shard.sort_by("part"), corpus, stored)
 
     def plan() -> DataFrame:
-        numbers = _number(parts)
-        by_shard = parts.select("shard", "row", "content", "ids").groupBy("shard")
-        built = by_shard.cogroup(numbers.groupBy("shard")).applyInArrow(build, SHARD_SCHEMA)
-        # With a file per shard, the searching tasks get even shares.
-        index = settle(built.repartitionById(shards, "shard"))
-        index = index.coalesce(spark.sparkContext.defaultParallelism)
-        lengths = numbers.orderBy("part").select("size").toArrow()["size"].to_numpy()
-        return _place(spark, _fill(index, stored, lengths, window), window).join(
-            numbers.select("part", "row"), "part"
-        )
-
-    return _cut(parts.join(settle_only(spark, plan).hint("shuffle_hash"), "row"), stored)
-
-
-def _tokenise(
-    documents: DataFrame, vocabulary: Vocabulary, stored: np.dtype, part_tokens: int
-) -> DataFrame:
-    shipped = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
-        hashes = _row_hashes(batch)
-        for rows, texts in Texts.of(batch["text"]).slices():
-            ids, offsets = shipped.value.encode(texts)
-            lengths = np.diff(offsets)
-            counts = -(-lengths // part_tokens)
-            own, starts = owners(counts), part_tokens * ranges(0, counts)
-            yield {
-                "doc_id": batch["doc_id"][rows].take(own),
-                "start": starts,
-                "doc_tokens": lengths[own],
-                "size": np.minimum(lengths[own] - starts, part_tokens),
-                "draw": (scramble(hashes[rows][own] + starts) >> 11) / 2**53,
-                "ids": _as_binary(ids.astype(stored), np.append(offsets[own] + starts, len(ids))),
-            }
+        pieces = _whole_windows(sized, window)
+        if unplaced := tokens - whole * window:
+            corpus = CorpusStatistics(_frequencies(tokenised, stored, size), rows, tokens)
+            rests = sized.where(F.col("left") > 0).drop("ids", "windows")
+            entries, _ = assign_ids(rests, "part", F.lit("part"), {"part": -1}, _document_order())
+            shards = math.ceil(max(tokens / shard_tokens, rows / _PARTS_PER_SHARD))
+            pool = Pool(entries, corpus, stored, shards, scratch_path(spark))
+            placed = _shared_windows(pool, window, whole, unplaced)
+            shared = placed.join(entries.select("part", "row", "doc_tokens"), "part")
+            pieces = pieces.union(shared.selectExpr("row", "doc_tokens - left", *_PLACED[2:]))
+        piece = F.struct(*pieces.columns[1:])
+        return pieces.groupBy("row").agg(F.collect_list(piece).alias("pieces"))
 
-    schema = "doc_id bigint, start bigint, doc_tokens bigint, size int, draw double, ids binary"
-    return map_batches(documents.select("doc_id", "text"), encode, schema)
+    planned = tokenised.join(settle_only(spark, plan).hint("shuffle_hash"), "row")
+    given = planned.select("doc_id", "doc_tokens", "ids", "pieces")
+    return map_batches(given, partial(_cut, stored=stored), PIECE_SCHEMA)
 
 
-def _statistics(parts: DataFrame, stored: np.dtype, size: int) -> CorpusStatistics:
-    """Count over the whole corpus. Two cells after the terms hold the parts and the tokens."""
+def _document_order() -> list[Column | str]:
+    return [F.asc_nulls_last("doc_id"), "content", "row"]
 
-    def count(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        holders = np.bincount(postings(ids, lengths)[0], minlength=size)
-        return np.append(holders, [len(lengths), len(ids)])
 
-    totals = _total(parts, stored, count, size + 2)
-    return CorpusStatistics(totals[:size], *totals[size:].tolist())
+def _tokenise(documents: DataFrame, vocabulary: Vocabulary, stored: np.dtype) -> DataFrame:
+    """Each row's ``ids``, and its distinct ``terms`` with their ``counts``, all as bytes."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows, texts in Texts.of(batch["text"]).slices():
+            ids, offsets = shared.value.encode(texts)
+            bags = Bags.of(ids, np.diff(offsets))
+            yield {
+                "doc_id": batch["doc_id"][rows],
+                "doc_tokens": np.diff(offsets),
+                "ids": _as_binary(ids.astype(stored), offsets),
+                "terms": _as_binary(bags.terms.astype(stored), bags.offsets),
+                "counts": _as_binary(bags.counts.astype(COUNT_TYPE), bags.offsets),
+            }
 
-def _row_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    """A number that a row's id fixes. Rows of the batch that share an id get different ones."""
-    hashes = scramble(batch["doc_id"].fill_null(0).to_numpy())
-    order = np.argsort(hashes, kind="stable")
-    copies = np.diff(np.flatnonzero(changes(hashes[order])), append=len(order))
-    hashes[order] += ranges(0, copies).astype(np.uint64)
-    return scramble(hashes).view(np.int64)
+    schema = "doc_id bigint, doc_tokens bigint, ids binary, terms binary, counts binary"
+    return map_batches(documents.select("doc_id", "text"), encode, schema)
 
 
-def _number(parts: DataFrame) -> DataFrame:
-    """Number each ``row`` as a ``part``, from zero and lowest id first."""
-    keys = parts.select("doc_id", "start", "content", "doc_tokens", "row", "shard", "size")
-    order = [F.asc_nulls_last("doc_id"), "start", "content", "doc_tokens", "row"]
-    numbered, _ = assign_ids(keys, "part", F.lit("part"), {"part": -1}, order)
-    return numbered.select("shard", "row", "part", "size")
+def _as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(numbers.view(np.uint8), offsets * numbers.itemsize).to_arrow()
 
 
-def _total(parts: DataFrame, stored: np.dtype, measure: Callable, cells: int) -> np.ndarray:
-    """The sum of ``measure(ids, lengths)``, a vector of ``cells`` counts, over all parts."""
+def _frequencies(tokenised: DataFrame, stored: np.dtype, size: int) -> np.ndarray:
+    """How many documents of the whole corpus hold each term of the vocabulary."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        found = np.zeros(cells, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = np.zeros(size, np.int64)
         for batch in batches:
-            for _, own in Texts.of(batch["ids"]).slices():
-                found += measure(*_from_binary(own, stored)).astype(np.int64)
-        yield {"cell": np.flatnonzero(found), "amount": found[found > 0]}
-
-    partial = map_partitions(parts.select("ids"), add_up, "cell int, amount bigint")
-    summed = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    totals = np.zeros(cells, np.int64)
-    totals[summed["cell"].to_numpy()] = summed["amount"].to_numpy()
-    return totals
-
-
-def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return Texts(ids.view(np.uint8), offsets * ids.itemsize).to_arrow()
-
-
-def _from_binary(column: Texts, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    return column.data.view(stored), column.lengths // stored.itemsize
-
-
-class _Piece(NamedTuple):
-    part: int
-    skip: int
-    length: int
-
-
-def _fill(index: DataFrame, stored: np.dtype, lengths: np.ndarray, window: int) -> Iterator[_Piece]:
-    """The pieces in order. Every window but the last is filled exactly."""
-    left = lengths.copy()
-    while len(unused := np.flatnonzero(left)):
-        rests_first = np.argsort(left[unused] == lengths[unused], kind="stable")
-        block = unused[rests_first[:_SEEDS_PER_BLOCK]].tolist()
-        rankings = Rankings(index, stored, block, left)
-        for seed in block:
-            while left[seed] >= window or (left[seed] and seed in rankings):
-                room = window
-                for part in [seed, *rankings.best(seed, window - int(left[seed]))]:
-                    taken = min(room, int(left[part]))
-                    yield _Piece(part, int(lengths[part] - left[part]), taken)
-                    left[part] -= taken
-                    room -= taken
-                seed = part
-
-
-def _place(spark: SparkSession, pieces: Iterator[_Piece], window: int) -> DataFrame:
-    """The pieces as a table, laid end to end over the sequences."""
-    tables, placed = [], 0
-    while len(some := np.fromiter(islice(pieces, _PIECES_PER_TABLE), (np.int64, 3))):
-        columns = dict(zip(_Piece._fields, some.T))
-        places = placed + offsets_of(columns["length"])
-        columns["sequence_id"], columns["offset"] = np.divmod(places[:-1], window)
-        tables.append(settle(spark.createDataFrame(pa.table(columns))))
-        placed = places[-1]
-    return reduce(lambda first, second: first.unionByName(second), tables)
-
-
-def _cut(pieces: DataFrame, stored: np.dtype) -> DataFrame:
-    """Narrow each piece's ``start`` and ``ids`` from those of its part to its own."""
-
-    def widen(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows, own in Texts.of(batch["ids"]).slices():
-            ids, lengths = _from_binary(own, stored)
-            given = {name: batch[name][rows] for name in batch.schema.names}
-            yield given | {"ids": _as_binary(ids.astype("<u4"), offsets_of(lengths))}
-
-    skip, length = F.col("skip"), F.col("length")
-    ids = F.substring("ids", skip * stored.itemsize + 1, length * stored.itemsize)
-    own = pieces.withColumns({"start": F.col("start") + skip, "ids": ids}).select(
-        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
+            found += np.bincount(Texts.of(batch["terms"]).data.view(stored), minlength=size)
+        yield {"term": np.flatnonzero(found), "holders": found[found > 0]}
+
+    counted = map_partitions(tokenised.select("terms"), count, "term int, holders bigint")
+    totals = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    frequencies = np.zeros(size, np.int64)
+    frequencies[totals["term"].to_numpy()] = totals["holders"].to_numpy()
+    return frequencies
+
+
+def _whole_windows(sized: DataFrame, window: int) -> DataFrame:
+    """The pieces that are a sequence each. They get the first sequence ids."""
+    long = sized.where(F.col("windows") > 0).select("doc_id", "content", "row", "windows")
+    counted = running(long, "so_far", F.sum, F.col("windows"), [], _document_order())
+    return counted.selectExpr("*", "explode(sequence(0, windows - 1)) AS turn").selectExpr(
+        "row",
+        f"turn * {window} AS start",
+        f"{window}L AS length",
+        "so_far - windows + turn AS sequence_id",
+        "0L AS offset",
     )
-    return map_batches(own, widen, PIECE_SCHEMA)
+
+
+def _shared_windows(pool: Pool, window: int, first_sequence: int, unplaced: int) -> DataFrame:
+    """Empty the pool of its ``unplaced`` tokens, block by block, into ``_PLACED`` pieces."""
+    spark, block = pool.spark, _SEEDS_PER_BLOCK
+    folder = scratch_path(spark)
+    while unplaced:
+        seeds = pool.seeds(min(block, 2 * math.ceil(unplaced / window)))
+        with shipped(spark, seeds) as asking:
+            fill = partial(_fill, seeds=asking, window=window, sequence_id=first_sequence)
+            # Every part holds a token, so a seed that searches alone is certain to get enough.
+            hits = pool.search(asking, min_hits=window).repartition(1)
+            placed = save(map_partitions(hits, fill, _PLACED_SCHEMA), f"{folder}/{first_sequence}")
+        parts, lengths = map(np.asarray, placed.select("part", "length").toArrow().columns)
+        taken = int(lengths.sum())
+        first_sequence, unplaced = first_sequence + taken // window, unplaced - taken
+        if unplaced:
+            pool.take(parts, lengths)
+        # Where seeds want the same documents, fewer of them search, and each further down.
+        served = int(np.isin(seeds.parts, parts).sum())
+        block = min(max(2 * served, len(seeds.parts) // 4, 1), _SEEDS_PER_BLOCK)
+    return spark.read.schema(_PLACED_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+
+def _fill(
+    batches: Iterator[pa.RecordBatch], seeds: Broadcast[Seeds], window: int, sequence_id: int
+) -> Iterator[Columns]:
+    """Let each seed in turn fill a window, if its hits reach far enough for that."""
+    rankings = {}
+    for batch in batches:
+        hits = Texts.of(batch["hits"]).data.view(HIT)
+        for own in np.split(hits, np.flatnonzero(changes(hits["seed"]))[1:]):
+            rankings[int(own["seed"][0])] = own
+
+    placed, left = [], {}
+    for number, seed in enumerate(seeds.value.parts.tolist()):
+        if not (filled := left.get(seed, int(seeds.value.left[number]))):
+            continue
+        ranking, pieces = rankings[number], [(seed, filled, filled, sequence_id, 0)]
+        for part, tokens in zip(ranking["part"].tolist(), ranking["left"].tolist()):
+            if part != seed and (tokens := left.get(part, tokens)):
+                pieces.append((part, tokens, min(tokens, window - filled), sequence_id, filled))
+                if (filled := filled + tokens) >= window:
+                    break
+        if filled >= window or not ranking["is_last"][-1]:
+            left.update((part, tokens - length) for part, tokens, length, *_ in pieces)
+            placed += pieces
+            sequence_id += 1
+    yield dict(zip(_PLACED, np.array(placed, np.int64).reshape(-1, len(_PLACED)).T))
+
+
+def _cut(batch: pa.RecordBatch, stored: np.dtype) -> Iterator[Columns]:
+    """Turn each document's ``ids`` and ``pieces`` into a row per piece."""
+    for rows, own in Texts.of(batch["ids"]).slices():
+        owner = owners(batch["pieces"][rows].value_lengths().to_numpy())
+        pieces = pa.RecordBatch.from_struct_array(batch["pieces"][rows].flatten())
+        starts = own.offsets[owner] // stored.itemsize + pieces["start"].to_numpy()
+        lengths = pieces["length"].to_numpy()
+        ids = own.data.view(stored).take(ranges(starts, lengths))
+        yield {
+            **{name: batch[name][rows].take(owner) for name in ("doc_id", "doc_tokens")},
+            **dict(zip(pieces.schema.names, pieces.columns)),
+            "ids": _as_binary(ids.astype("<u4"), offsets_of(lengths)),
+        }

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import copy_context
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -10,7 +11,8 @@ from threading import Lock
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,15 +62,27 @@ def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     Spark would keep those until some later garbage collection, so the phases of one operator
     would hold several copies of the corpus on the executors' disks at once.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in (_SHUFFLE_CLEANUP, _COMPRESSION)}
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    settings.set(_COMPRESSION, compression or before[_COMPRESSION])
-    try:
+    with _writing(rows.sparkSession, compression):
         return materialize(rows)
+
+
+def save(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """``settle`` under a new ``path`` that the caller looks after, with these write options."""
+    with _writing(rows.sparkSession):
+        rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _writing(spark: SparkSession, compression: str | None = None) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in (_SHUFFLE_CLEANUP, _COMPRESSION)}
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark.conf.set(_COMPRESSION, compression or before[_COMPRESSION])
+    try:
+        yield
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
 
 
 def settle_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -78,15 +92,14 @@ def settle_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
         return outside.run(settle, build())
 
 
-def gather(rows: DataFrame) -> list[Row]:
-    """Collect a small result and, as ``settle`` does, free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def shipped(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for the length of the block."""
+    shared = spark.sparkContext.broadcast(value)
     try:
-        return rows.collect()
+        yield shared
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        shared.destroy()
 
 
 def prepare_workers(spark: SparkSession) -> None:

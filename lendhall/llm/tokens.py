@@ -12,8 +12,9 @@ from typing import Self
 import numpy as np
 from tokenizers import Tokenizer
 
-from lendhall.llm.arrays import changes, dense_ids, offsets_of, ranges
-from lendhall.llm.texts import Texts, between, is_space, span_hashes
+from lendhall.llm.arrays import offsets_of
+from lendhall.llm.texts import Texts, between, is_space
+from lendhall.llm.word_cache import WordCache
 
 # Normalisers that treat a word the same whatever stands around it.
 _WORD_LOCAL_STEPS = (
@@ -35,8 +36,6 @@ _WORD_SPLITS = (
 # Stands between words that are encoded in one call. No word can contain it.
 _SEPARATOR = "\n"
 _WORDS_PER_CALL = 256
-_CACHE_SLOTS = 2**21
-_CACHE_IDS = 2**23
 
 
 @dataclass(frozen=True)
@@ -114,50 +113,23 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Keeps the ids of the words it has seen in a table of fixed size, indexed by their hash.
-
-    Most words of a corpus have occurred before, so this is about ten times as fast.
-    """
+    """Encodes only the words that it has not seen lately, which is about ten times as fast."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         tokenizer.add_special_tokens([_SEPARATOR])
         self._separator_id = tokenizer.token_to_id(_SEPARATOR)
-        self._slots = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(_CACHE_IDS, np.min_scalar_type(self._separator_id))
-        self._used = 0
+        self._cache = WordCache(self._encode_words, np.min_scalar_type(self._separator_id))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if self._used > _CACHE_IDS:
-            self._slots[:], self._used = 0, 0
         texts = _plain_words(texts)
         words = texts.words()
-        hashes = span_hashes(texts.data, words.starts, words.lengths)
-        slots = (hashes % _CACHE_SLOTS).astype(np.int64)
-        entries = self._slots.take(slots)
-
-        missed = np.flatnonzero(entries["hash"] != hashes)
-        numbers = dense_ids(hashes[missed])
-        new = missed[changes(np.maximum.accumulate(numbers))]
-        letters = texts.data[ranges(words.starts[new], words.lengths[new])]
-        offsets = self._learn(Texts(letters, offsets_of(words.lengths[new])))
-        entries["hash"][missed] = hashes[missed]
-        entries["start"][missed] = offsets[numbers]
-        entries["count"][missed] = np.diff(offsets)[numbers]
-        self._slots[slots[new]] = entries[new]
-
-        ids = self._ids[ranges(entries["start"], entries["count"])]
-        return ids.astype(np.uint32), offsets_of(entries["count"])[words.offsets]
-
-    def _learn(self, words: Texts) -> np.ndarray:
-        """Encode and store the words, and return the offsets of their ids in the store."""
+        ids, offsets = self._cache.look_up(texts.data, words.starts, words.lengths)
+        return ids.astype(np.uint32), offsets[words.offsets]
+
+    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         separated = np.insert(words.data, words.offsets[1:], ord(_SEPARATOR))
         starts = (words.offsets + np.arange(len(words) + 1))[:-1:_WORDS_PER_CALL]
         ids, _ = self._encode_all(list(Texts(separated, np.append(starts, len(separated)))))
         ends = np.flatnonzero(ids == self._separator_id)
-        offsets = self._used + np.append(0, ends - np.arange(len(ends)))
-        if offsets[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, offsets[-1])
-        self._ids[self._used : offsets[-1]] = np.delete(ids, ends)
-        self._used = offsets[-1]
-        return offsets
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))

@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from lendhall.llm import bm25, jobs, tokens
-from lendhall.llm.bm25 import CorpusStatistics, InvertedIndex
+from lendhall.llm import bm25, jobs, word_cache
+from lendhall.llm.bm25 import Bags, CorpusStatistics, InvertedIndex
 from lendhall.llm.packing import pack_documents
 from lendhall.llm.tokens import Vocabulary
-from tests.llm.support import documents, prose, query, texts_of
+from tests.llm.support import COLLIDING_WORDS, documents, prose, query, texts_of
 from tests.support import sample_data
 
 WORD_PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -78,14 +78,19 @@ def test_encoding_word_by_word_changes_no_id(texts):
 
 
 def test_an_overflowing_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHE_SLOTS", 16)
-    monkeypatch.setattr(tokens, "_CACHE_IDS", 500)
+    monkeypatch.setattr(word_cache, "SLOTS", 16)
+    monkeypatch.setattr(word_cache, "CAPACITY", 500)
     uncached = Vocabulary(VOCABULARY.definition + " ", 2)
     for seed in range(12):
         texts = [prose(seed, 10 * seed**2), prose(seed + 1, 20)]
         assert encode_batch(uncached, texts) == list(map(encoded, texts))
 
 
+def test_words_with_one_hash_get_their_own_ids():
+    for texts in ([COLLIDING_WORDS[0]], COLLIDING_WORDS, COLLIDING_WORDS[::-1]):
+        assert encode_batch(VOCABULARY, texts) == list(map(encoded, texts))
+
+
 def test_a_tokenizer_that_keeps_spaces_sees_whole_texts():
     texts, tokenizer = ["two  words\n\nand more ", None], Tokenizer.from_file(BYTE_PIECES)
     found = encode_batch(Vocabulary.from_file(BYTE_PIECES, 2), texts)
@@ -95,7 +100,7 @@ def test_a_tokenizer_that_keeps_spaces_sees_whole_texts():
 def test_scores_follow_the_bm25_formula():
     shard, frequencies = [[0, 0, 1], [1, 2, 2, 2, 3], [3]], [2, 30, 5, 60]
     corpus = CorpusStatistics(np.array(frequencies), documents=100, tokens=400)
-    index = InvertedIndex(np.concatenate(shard), np.array([3, 5, 1]), corpus)
+    index = InvertedIndex(Bags.of(np.concatenate(shard), np.array([3, 5, 1])), corpus)
 
     def score(document: list[int], term: int) -> float:
         idf = math.log(1 + (100 - frequencies[term] + 0.5) / (frequencies[term] + 0.5))
@@ -103,10 +108,8 @@ def test_scores_follow_the_bm25_formula():
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(document) / 4))
 
     expected = [score(document, 1) + score(document, 2) for document in shard]
-    assert index.search(np.array([1, 2])) == pytest.approx(expected)
-    assert corpus.shared_terms(np.array(shard[1])).tolist() == [1, 2, 3]
-    alone = CorpusStatistics(np.array([1, 2, 1, 2]), documents=3, tokens=9)
-    assert alone.shared_terms(np.array(shard[1])).tolist() == [1, 3]
+    [[scores]] = index.search(np.array([1, 2]), np.array([0, 2]))
+    assert scores == pytest.approx(expected)
 
 
 def test_every_token_of_every_row_lies_in_one_piece(spark, many_partitions):
@@ -123,8 +126,8 @@ def test_every_token_of_every_row_lies_in_one_piece(spark, many_partitions):
         expected.update((doc_id, len(ids), *own) for own in enumerate(ids))
     assert found == expected
 
-    lengths, shards = sequence_lengths(pieces).values(), math.ceil(expected.total() / 9000)
-    assert max(lengths) == 128 and sum(length < 128 for length in lengths) <= shards
+    full, rest = divmod(expected.total(), 128)
+    assert rest and sequence_lengths(pieces) == dict(enumerate([128] * full + [rest]))
 
 
 def test_related_documents_share_windows(spark):
@@ -144,7 +147,7 @@ def test_related_documents_share_windows(spark):
 
 
 def test_every_window_takes_the_best_neighbours_of_all_shards(spark):
-    texts = [prose(n, 1 + n % 6) for n in range(150)]
+    texts = [prose(n, 1 + n % 6) for n in range(150)] + [prose(0, 700), "a " * 47]
     pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 48, shard_tokens=300)
     assert_best_neighbours(pieces.collect(), texts, 48)
 
@@ -152,7 +155,6 @@ def test_every_window_takes_the_best_neighbours_of_all_shards(spark):
 def test_seeds_whose_hits_are_used_up_search_again(spark, monkeypatch):
     monkeypatch.setattr("lendhall.llm.neighbours._HITS_PER_SEARCH", 48)
     monkeypatch.setattr("lendhall.llm.packing._SEEDS_PER_BLOCK", 6)
-    monkeypatch.setattr("lendhall.llm.packing._PIECES_PER_TABLE", 40)
     texts = [prose(n % 40, 1 + n % 5) for n in range(60)]
     pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 48, shard_tokens=200)
     assert_best_neighbours(pieces.collect(), texts, 48)
@@ -168,13 +170,15 @@ def test_a_seed_searches_with_all_of_its_terms(spark):
     assert_best_neighbours(pieces, texts, 128)
 
 
-def test_a_block_of_queries_scores_as_each_does_alone():
-    shard = np.random.default_rng(0).zipf(1.2, (200, 30)) % 2000
-    frequencies = np.bincount(np.concatenate([np.unique(own) for own in shard]))
-    corpus = CorpusStatistics(frequencies, len(shard), shard.size)
-    index, kept = InvertedIndex(shard.ravel(), np.full(200, 30), corpus), np.arange(200) % 3 > 0
-    expected = np.array([index.search(own)[kept] for own in shard])
-    assert index.only(kept).search_all(bm25.Queries.of(shard)) == pytest.approx(expected)
+def test_dense_and_sparse_terms_score_alike_in_a_shrunken_index(monkeypatch):
+    shard = np.random.default_rng(0).zipf(1.2, (600, 30)) % 2000
+    bags = Bags.of(shard.ravel(), np.full(600, 30))
+    index = InvertedIndex(bags, CorpusStatistics(np.bincount(bags.terms), len(shard), shard.size))
+    kept = np.arange(600) % 3 > 0
+    together = np.vstack(list(index.only(kept).search(bags.terms, bags.offsets)))
+    monkeypatch.setattr(bm25, "_DENSE_SHARE", 1)
+    alone = [next(index.search(own, np.array([0, len(own)])))[0] for own in map(np.unique, shard)]
+    assert np.allclose(together, np.array(alone)[:, kept], rtol=1e-6, atol=0)
 
 
 def test_a_seed_prefers_any_document_to_its_own_copy(spark):
@@ -183,6 +187,11 @@ def test_a_seed_prefers_any_document_to_its_own_copy(spark):
     assert [piece.doc_id for piece in pieces.collect()] == [1, 2, 1, 3]
 
 
+def test_documents_that_fill_their_windows_need_no_search(spark):
+    pieces = pack_documents(documents(spark, [(1, "a b c"), (2, "a b c d e f g")]), VOCABULARY, 4)
+    assert sequence_lengths(pieces.collect()) == {0: 4, 1: 4, 2: 4}
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), VOCABULARY).isEmpty()
 

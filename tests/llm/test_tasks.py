@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 from lendhall import cli
 from lendhall.llm import jobs
-from lendhall.llm.tasks import settle, settle_only, prepare_workers
+from lendhall.llm.tasks import prepare_workers, settle, settle_only
 from tests.support import ROOT, column, sample_data
 
 
