@@ -12,7 +12,7 @@ table, so each step is a single shuffle.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendhall.functions.loans import is_open
@@ -25,7 +25,6 @@ from lendhall.plans.joins import lookup, mark
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
 from lendhall.plans.turns import NEVER, crowded_keys, take_turns
-from lendhall.schema import BORROWINGS
 
 LOAN = "borrowing_id"
 
@@ -104,14 +103,15 @@ def replay_circulation(
     checkouts = materialize(decided.observe(accepted, highest.alias("borrowings")))
     opened = checkouts.where(is_ok())
 
-    outcomes = [checkouts.withColumn("kind", F.lit("checkout")), _decide_others(matched, opened)]
-    changed = stack([opened.withColumnRenamed("on_date", "borrow_date"), closed]).withColumns(
-        {"return_date": F.col("closed_on"), "returned": F.isnotnull("closed_at")}
-    )
+    served = checkouts.selectExpr("seq", "'checkout' AS kind", LOAN, "status")
+    parties = LOAN, "book_id", "reader_id"
+    ending = "closed_on AS return_date", "closed_at IS NOT NULL AS returned"
+    new_loans = opened.selectExpr(*parties, "on_date AS borrow_date", *ending)
+    changed = new_loans.union(closed.selectExpr(*parties, "borrow_date", *ending))
     return Replay(
         library,
-        stack(part.select("seq", "kind", LOAN, "status") for part in outcomes),
-        {"borrowings": Merge([LOAN], changed.select(BORROWINGS.columns))},
+        served.union(_other_outcomes(matched, opened)),
+        {"borrowings": Merge([LOAN], changed)},
         accepted.get,
         checkouts=checkouts,
         stored_returns=closed.select(LOAN, "closed_at"),
@@ -165,59 +165,54 @@ def _match_by_id(rows: DataFrame) -> DataFrame:
     That return's seq and date are ``closed_at`` and ``closed_on``. An open loan, and the one
     checkout that may use an id, also get ``until``: how long they would keep the book.
     """
-    seq = F.col("seq")
-    in_order = Window.partitionBy(LOAN, "apart").orderBy(seq)
-    of_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_unused = F.isnull("apart") & (F.count("is_used").over(of_id) == 0)
-    facts = {
-        "is_copy": seq == F.lag(seq).over(in_order),
-        "was_open": F.bool_or(is_open()).over(of_id),
-        "proposed_at": F.when(is_unused, F.min(F.when(is_checkout(), seq)).over(of_id)),
-    }
-    closes = is_return() & (F.col("was_open") | (seq > F.col("proposed_at")))
-    closing = F.struct(seq.alias("closed_at"), F.col("on_date").alias("closed_on"))
-    keeps_book = is_open() | (seq == F.col("proposed_at"))
-    until = F.when(keeps_book, F.coalesce("closing.closed_at", F.lit(NEVER)))
-    return (
-        rows.withColumns(facts)
-        .where("is_copy IS NOT TRUE")
-        .withColumn("closing", F.min(F.when(closes, closing)).over(of_id))
-        .select(*rows.drop("apart", "is_used").columns, "closing.*", until.alias("until"))
+    in_order = f"PARTITION BY {LOAN}, apart ORDER BY seq"
+    of_id = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    facts = rows.selectExpr(
+        "*",
+        f"seq = lag(seq) OVER ({in_order}) AS is_copy",
+        f"bool_or(NOT returned) {of_id} AS was_open",
+        f"""CASE WHEN apart IS NULL AND count(is_used) {of_id} = 0
+            THEN min(CASE WHEN kind = 'checkout' THEN seq END) {of_id} END AS proposed_at""",
+    )
+    closed = facts.where("is_copy IS NOT TRUE").selectExpr(
+        "*",
+        f"""min(CASE WHEN kind = 'return' AND (was_open OR seq > proposed_at)
+            THEN struct(seq AS closed_at, on_date AS closed_on) END) {of_id} AS closing""",
+    )
+    return closed.selectExpr(
+        "* EXCEPT (apart, is_used, is_copy, was_open, proposed_at, closing)",
+        "closing.*",
+        f"""CASE WHEN NOT returned OR seq = proposed_at
+            THEN coalesce(closing.closed_at, {NEVER}) END AS until""",
     )
 
 
-def _decide_checkouts(checkouts: DataFrame, holds: DataFrame, longest_queue: int) -> DataFrame:
+def _decide_checkouts(
+    checkouts: DataFrame, holds: DataFrame, crowded: DataFrame | None
+) -> DataFrame:
     """Each checkout with its ``status`` and the return that would close its loan."""
     kept = ["seq", LOAN, "book_id", "reader_id", "on_date", "closed_at", "closed_on"]
-    refused = checkouts.where(F.isnotnull("refusal")).selectExpr(*kept, "refusal AS status")
-    claims = checkouts.where(F.isnull("refusal")).select(*kept, "until")
-    status = (
-        F.when(~F.col("is_free"), "already_on_loan")
-        .when(F.isnull(LOAN), "not_null")
-        .when(F.isnull("until"), "unique")
-        .otherwise("ok")
-    )
-    return refused.union(take_turns(claims, holds, "book_id", longest_queue).select(*kept, status))
-
-
-def _decide_others(matched: DataFrame, opened: DataFrame) -> DataFrame:
-    """The requests that are not checkouts, each with its ``status``."""
-    existing = stack(
-        [
-            matched.where("is_stored").select(LOAN, "is_stored"),
-            opened.select(LOAN, F.col("seq").alias("opened_at")),
-        ]
-    )
-    exists = F.col("is_stored") | (F.col("opened_at") < F.col("seq"))
-    status = (
-        F.when(is_return() & exists & (F.col("seq") == F.col("closed_at")), "ok")
-        .when(is_return() & exists, "not_open")
-        .when(is_return(), "loan_not_found")
-        .otherwise("bad_kind")
-    )
-    others = matched.where(f"seq IS NOT NULL AND {_NO_CHECKOUT}")
-    found = lookup(others.select("seq", "kind", LOAN, "closed_at"), existing, LOAN)
-    return found.withColumn("status", status)
+    refused = checkouts.where("refusal IS NOT NULL").selectExpr(*kept, "refusal AS status")
+    claims = checkouts.where("refusal IS NULL").selectExpr(*kept, "until")
+    status = f"""CASE
+        WHEN NOT is_free THEN 'already_on_loan'
+        WHEN {LOAN} IS NULL THEN 'not_null'
+        WHEN until IS NULL THEN 'unique'
+        ELSE 'ok' END"""
+    return refused.union(take_turns(claims, holds, "book_id", crowded).selectExpr(*kept, status))
+
+
+def _other_outcomes(matched: DataFrame, opened: DataFrame) -> DataFrame:
+    """The outcomes of the requests that are not checkouts."""
+    stored = matched.where("is_stored").selectExpr(LOAN, "is_stored", "NULL AS opened_at")
+    existing = stored.union(opened.selectExpr(LOAN, "false", "seq"))
+    status = """CASE
+        WHEN kind IS DISTINCT FROM 'return' THEN 'bad_kind'
+        WHEN (is_stored OR opened_at < seq) IS NOT TRUE THEN 'loan_not_found'
+        WHEN seq = closed_at THEN 'ok'
+        ELSE 'not_open' END AS status"""
+    others = matched.where(f"seq IS NOT NULL AND {_NO_CHECKOUT}").drop("is_stored")
+    return lookup(others, existing, LOAN).selectExpr("seq", "kind", LOAN, status)
 
 
 def changed_loans(library: Library, outcomes: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def lookup(
 
 
 def _identity(name: str) -> Column:
-    return F.greatest(name, name)
+    return F.expr(f"greatest(`{name}`, `{name}`)")
 
 
 def mark(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

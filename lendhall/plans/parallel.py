@@ -19,12 +19,16 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Small actions then share the executors instead of queueing behind each other. Each keeps the
     caller's job group and scratch scope. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    # Each further thread costs a connection to the JVM, so the caller runs the first action.
+    with ThreadPoolExecutor(len(actions) - 1) as pool:
+        others = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
+            for action in actions[1:]
         ]
-    return [action.result() for action in running]
+        first = actions[0]()
+    return [first, *(action.result() for action in others)]
 
 
 def for_each(

@@ -51,25 +51,22 @@ def take_turns(
 
 
 def _fold_queues(claims: DataFrame, holds: DataFrame, key: str) -> DataFrame:
-    def state(until: Column, verdicts: Column) -> Column:
-        return F.struct(until.alias("until"), verdicts.alias("verdicts"))
-
-    def serve(now: Column, claim: Column) -> Column:
-        is_free = F.coalesce(claim["seq"] > now["until"], F.lit(True))
-        until = F.when(is_free, claim["until"]).otherwise(now["until"])
-        return state(until, F.array_append(now["verdicts"], is_free))
-
-    others = [name for name in claims.columns if name not in (key, "seq")]
-    packed = claims.select(key, F.struct("seq", *others).alias("claim"))
-    start = state(F.col("until"), F.array().cast("array<boolean>"))
-    verdicts = F.aggregate("claim", start, serve, lambda end: end["verdicts"])
-    return (
-        unshuffled(stack([packed, holds]))
+    others = ", ".join(name for name in claims.columns if name not in (key, "seq"))
+    packed = claims.selectExpr(key, f"struct(seq, {others}) AS claim", "NULL AS until")
+    queues = (
+        unshuffled(packed.union(holds.selectExpr(key, "NULL", "until")))
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list("claim")).alias("claim"), F.max("until").alias("until"))
-        .select(key, F.inline(F.arrays_zip("claim", verdicts.alias("is_free"))))
-        .select(key, "claim.*", "is_free")
+        .agg(F.expr("sort_array(collect_list(claim)) AS claim"), F.expr("max(until) AS until"))
     )
+    verdicts = """aggregate(
+        claim,
+        struct(until, CAST(array() AS array<boolean>) AS verdicts),
+        (so_far, next) -> CASE WHEN next.seq <= so_far.until
+            THEN struct(so_far.until AS until, array_append(so_far.verdicts, false) AS verdicts)
+            ELSE struct(next.until AS until, array_append(so_far.verdicts, true) AS verdicts) END
+    ).verdicts"""
+    served = queues.selectExpr(key, f"inline(arrays_zip(claim, {verdicts})) AS (claim, is_free)")
+    return served.selectExpr(key, "claim.*", "is_free")
 
 
 def _walk_queues(claims: DataFrame, key: str) -> DataFrame:
