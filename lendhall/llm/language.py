@@ -81,8 +81,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of each row's whole ``text``, in one scan without a shuffle.
 
     Every row gets its own result, repeated rows and those without a ``doc_id`` too; other columns
-    are ignored. A text that is null or has no letter is ``und`` with score 0. A tie goes to the
-    first language by name. An empty table gives an empty result.
+    are ignored. A text that is null or has no letter is ``und``, which always scores 0. A tie goes
+    to the first language by name. An empty table gives an empty result.
 
     Returns:
         ``doc_id``, ``lang_pred`` and ``score``, the calibrated probability of that language.
@@ -93,10 +93,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         chances = softmax(model.logits(texts))
         lettered = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
         likeliest = np.array(model.languages, object)[chances.argmax(axis=1)]
+        predicted = np.where(lettered, likeliest, UNDETERMINED)
         yield {
             "doc_id": batch["doc_id"],
-            "lang_pred": np.where(lettered, likeliest, UNDETERMINED),
-            "score": np.where(lettered, chances.max(axis=1), 0.0),
+            "lang_pred": predicted,
+            "score": np.where(predicted != UNDETERMINED, chances.max(axis=1), 0.0),
         }
 
     schema = "doc_id bigint, lang_pred string, score double"

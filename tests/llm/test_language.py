@@ -1,4 +1,8 @@
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
@@ -25,11 +29,75 @@ def sample(number: int, words: int) -> tuple:
     return number, prose(number, words, LANGUAGES[lang]), lang
 
 
+TAUGHT = [*(sample(number, 60) for number in range(300)), sample(1, 60)]
+TAUGHT += [(400, None, "dd"), (401, "no language", None), (402, "", "aa"), (None, "kalo", "aa")]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*(sample(number, 60) for number in range(300)), sample(1, 60)]
-    odd = [(400, None, "dd"), (401, "no language", None), (402, "", "aa"), (None, "kalo", "aa")]
-    return fit_language_model(documents(spark, rows + odd), max_examples=150)
+    return fit_language_model(documents(spark, TAUGHT), max_examples=150)
+
+
+def features_by_hand(text: str) -> Counter:
+    words = re.findall("[A-Za-z\x80-\U0010ffff]+", text)
+    spaced, found = f" {' '.join(words).lower()} ", Counter()
+    for start in range(len(spaced)):
+        value = 0
+        for character in spaced[start : start + 3]:
+            value = ((value ^ value >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            found[value >> 14] += 1
+    return found
+
+
+def chances_by_hand(logits: list[float]) -> list[float]:
+    odds = [math.exp(logit - max(logits)) for logit in logits]
+    return [own / sum(odds) for own in odds]
+
+
+def test_predictions_equal_tf_idf_and_logits_by_hand(spark, model):
+    known = [features_by_hand(text) for _, text, lang in TAUGHT if None not in (text, lang)]
+    holders = Counter(feature for own in known for feature in own)
+    texts = ["Ka, AK!", "ok", "да lo im", sample(1003, 9)[1]]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        vector = {
+            feature: (1 + math.log(n)) * (1 + math.log((1 + len(known)) / (1 + holders[feature])))
+            for feature, n in features_by_hand(texts[row.doc_id]).items()
+        }
+        logits = sum(value * model.weights[model.rows[own]] for own, value in vector.items())
+        chances = chances_by_hand(logits / math.hypot(*vector.values()) / model.temperature)
+        assert row.lang_pred == model.languages[chances.index(max(chances))]
+        assert row.score == pytest.approx(max(chances), rel=1e-4)
+
+
+def test_the_optimiser_equals_its_update_rule_weight_by_weight():
+    random, ftrl = np.random.default_rng(1), Ftrl(l1=0.1)
+    columns = np.array([random.choice(9, 3, replace=False) for _ in range(30)])
+    values, classes = np.float32(random.random((30, 3))), columns[:, 0] % 3
+    leader, squares = defaultdict(float), defaultdict(float)
+
+    def weight(cell: tuple) -> float:
+        excess = math.copysign(max(abs(leader[cell]) - ftrl.l1, 0), leader[cell])
+        return -excess / ((ftrl.beta + math.sqrt(squares[cell])) / ftrl.alpha + ftrl.l2)
+
+    shuffle = np.random.default_rng(0)
+    for row in np.concatenate([shuffle.permutation(30) for _ in range(ftrl.epochs)]):
+        own = dict(zip(columns[row], values[row].tolist()))
+        logits = [sum(value * weight((c, k)) for c, value in own.items()) for k in range(3)]
+        for k, chance in enumerate(chances_by_hand(logits)):
+            for c, value in own.items():
+                gradient = value * (chance - (k == classes[row]))
+                pull = math.sqrt(squares[c, k] + gradient**2) - math.sqrt(squares[c, k])
+                leader[c, k] += gradient - pull / ftrl.alpha * weight((c, k))
+                squares[c, k] += gradient**2
+    rows = SparseRows(3 * np.arange(31), columns.ravel(), values.ravel())
+    expected = np.array([[weight((c, k)) for k in range(3)] for c in range(9)])
+    assert ftrl.fit(rows, classes, (9, 3)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    [row] = identify_languages(documents(spark, [(1, "да")]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
 
 
 def test_grams_are_counted_within_each_text():
@@ -77,7 +145,7 @@ def test_with_one_language_or_none(spark):
     nothing, one = documents(spark, []), documents(spark, [sample(0, 9)])
     assert identify_languages(nothing, fit_language_model(one)).isEmpty()
     assert tuples(identify_languages(one, fit_language_model(one))) == [(0, "aa", 1.0)]
-    assert tuples(identify_languages(one, fit_language_model(nothing))) == [(0, "und", 1.0)]
+    assert tuples(identify_languages(one, fit_language_model(nothing))) == [(0, "und", 0.0)]
 
 
 def test_the_job_predicts_held_out_languages_without_seeing_them(spark, tmp_path):
