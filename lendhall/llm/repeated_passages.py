@@ -1,12 +1,12 @@
-"""Removing passages that occur earlier in the corpus, by suffix order from a prefix-free parse.
-
-1. A sieve sets aside the windows that provably occur once. What is left is highly repetitive,
-   which is the kind of text on which prefix-free parsing pays.
-2. Rolling-hash triggers cut that text into phrases. Occurrences that agree in phrase and sequel
-   collapse into the earliest before they are shuffled.
-3. Equal windows have the same first trigger, so each trigger's occurrences are ordered on their
-   own: the suffix arrays of their dictionary and their parse combine into the corpus order, to
-   the depth of one window. The earliest of each run of equal windows is a first occurrence.
+"""Removing passages that occur earlier in the corpus, by the order of prefix-free phrases.
+
+1. A sieve sets aside the windows that provably occur once. What is left is highly repetitive.
+2. Rolling-hash triggers cut that text into phrases. Occurrences that agree in phrase and sequel are
+   grouped by their bytes and collapse into the earliest. That settles most repeats.
+3. Equal windows have the same first trigger, so each trigger's remaining occurrences are ordered on
+   their own, to the depth of one window: by the suffix array of their dictionary, and then by the
+   bytes that follow. The earliest of each run of equal windows is a first occurrence. The windows
+   of a crowded trigger are grouped by their bytes instead.
 4. The windows that passed the sieve and are no first occurrence are cut out.
 
 Hashes only decide what is compared; the result rests on bytes alone.

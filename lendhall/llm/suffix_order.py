@@ -5,6 +5,9 @@ with a trigger string and contain no other, so no phrase suffix that holds the t
 of another. Two text suffixes therefore compare as their first phrase suffixes do in the
 dictionary; if those are equal, they compare as the parse suffixes that follow. Only distinct
 phrases and one suffix per phrase occurrence need sorting, which is little for repetitive text.
+
+Unlike there, the parse is not written as phrase ids. A parse suffix matters only to the end of one
+window, and is sorted by those bytes.
 """
 
 from typing import NamedTuple
