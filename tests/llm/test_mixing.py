@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from lendhall.llm import jobs, presets
+from lendhall.llm.arrays import scramble
 from lendhall.llm.mixing import cycled_weights, draw_counts, measure_sizes, permute, plan_mix
 from tests.llm.support import documents, query
 from tests.support import assert_same_rows, column, sample_data, table, tuples
@@ -138,3 +139,38 @@ def test_the_job_meets_its_targets(spark):
     folder = sample_data("sf0.01")
     rows = query(folder, "SELECT doc_id, text, lang, source FROM documents")
     assert_on_target(jobs.source_mix(spark, folder), rows)
+
+
+def permuted_by_hand(index: int, size: int, key: int) -> int:
+    half = (max(size - 1, 1).bit_length() + 1) // 2
+    while True:
+        (left, right), round_key = divmod(index, 2**half), key
+        for _ in range(6):
+            round_key = scrambled(round_key + 1)
+            left, right = right, left ^ scrambled(right + round_key) % 2**half
+        if (index := left * 2**half + right) < size:
+            return index
+
+
+def scrambled(value: int) -> int:
+    return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+
+def test_each_slot_holds_the_block_that_its_permutation_names(spark):
+    rows = [(n, numbered_text(n, 5 + n % 9), None, "ab"[n % 2]) for n in range(30)]
+    given = documents(spark, rows)
+    weights = table(spark, "source string, weight double", [("a", 3.0), ("b", 1.0)])
+    mix = plan_mix(measure_sizes(given), weights, block_words=8, shard_blocks=4)
+
+    expected = []
+    keyed = mix.sources.selectExpr("source", "round(target)", "xxhash64('=' || source, 0)")
+    for source, owed, key in keyed.collect():
+        words = [word for _, text, _, own in rows if own == source for word in text.split()]
+        whole = len(words) // 8
+        for epoch in range(2):
+            epoch_key = scrambled(scrambled(key) + epoch)
+            for block in [*(permuted_by_hand(n, whole, epoch_key) for n in range(whole)), whole]:
+                expected.append(words[8 * block : 8 * block + min(8, int(owed))])
+                owed -= len(expected[-1])
+    found = [text.split() for text in column(mix.blocks(given), "text")]
+    assert sorted(found) == sorted(filter(None, expected))

@@ -1,11 +1,14 @@
+import math
 import zlib
 from statistics import mean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendhall.llm import jobs
+import corpus_pipeline
+from lendhall.llm import jobs, presets
 from lendhall.llm.byte_network import (
     CHUNK_BYTES,
     ECHO,
@@ -99,6 +102,42 @@ def test_a_filter_finds_its_pattern_at_every_place(length):
     assert detector.probabilities(texts_of("." * length + "###", "#")).max() < 0.01
 
 
+def score_by_hand(network: ByteNetwork, data: bytes) -> float:
+    count, total = max(math.ceil((len(data) - OVERLAP_BYTES) / (CHUNK_BYTES - OVERLAP_BYTES)), 1), 0
+    for number in range(count):
+        start = number * max(len(data) - CHUNK_BYTES, 0) // max(count - 1, 1)
+        chunk = data[start : start + CHUNK_BYTES]
+        symbols = [*chunk, *[PADDING] * (CHUNK_BYTES - len(chunk))]
+        for end in range(ECHO_BYTES, len(chunk) + 1):
+            if chunk[end - ECHO_BYTES : end] in chunk[: end - 1]:
+                symbols[end - 1] = ECHO
+        responses = [
+            sum(weights[symbol] for weights, symbol in zip(network.filters, symbols[at:]))
+            for at in range(CHUNK_BYTES - len(network.filters) + 1)
+        ]
+        pooled = [max(own) + bias for own, bias in zip(zip(*responses), network.filter_bias)]
+        for weights, bias, output in zip(network.hidden.T, network.hidden_bias, network.output):
+            total += output * math.tanh(bias + sum(a * b for a, b in zip(pooled, weights)))
+    return 1 / (1 + math.exp(-total / count - network.output_bias[0]))
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, network):
+    texts = ["", "😀", junk(1, 9), prose(2, 90) + junk(3, 30), "round and round " * 30]
+    scored = score_quality(documents(spark, enumerate(texts)), network).orderBy("doc_id")
+    expected = [score_by_hand(network, text.encode()) for text in texts]
+    assert column(scored, "score") == pytest.approx(expected)
+
+
+def test_a_score_exactly_at_the_threshold_is_good(spark, monkeypatch):
+    def at_threshold(texts) -> float:
+        return presets.MIN_QUALITY
+
+    stand_in = SimpleNamespace(probabilities=at_threshold)
+    monkeypatch.setattr(presets, "quality_network", lambda *_: stand_in)
+    assert set(column(jobs.quality_scores(spark, sample_data("sf0.001")), "predicted")) == {1}
+    assert corpus_pipeline.drop_low_quality(spark, documents(spark, [(1, "a")]), "").count() == 1
+
+
 def test_odd_rows_are_each_scored_on_their_own(spark, network):
     rows = [(1, None), (2, ""), (3, "😀"), (None, junk(4, 50)), *[(5, prose(5, 300_000))] * 2]
     scored = score_quality(documents(spark, rows), network)

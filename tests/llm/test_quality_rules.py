@@ -1,4 +1,5 @@
 import re
+import zlib
 from collections import Counter
 from statistics import mean
 
@@ -58,6 +59,23 @@ def test_constraints_hold_even_against_the_labels():
     assert steps(bound, 0).max() > 0 > steps(bound, 1).min()
 
 
+def test_the_flat_arrays_score_as_walking_each_tree_does():
+    random = np.random.default_rng(1)
+    features = random.integers(9, size=(300, 3)).astype(float)
+    forest = Booster(trees=12).fit(features, np.int64(features.sum(axis=1) > 12), [1, 0, 0])
+    # Halves fall exactly on thresholds.
+    rows = random.integers(18, size=(100, 3)) / 2
+
+    def leaf_value(node: int, row: np.ndarray) -> float:
+        while forest.left[node] != node:
+            goes_left = row[forest.feature[node]] <= forest.threshold[node]
+            node = forest.left[node] if goes_left else forest.left[node] + 1
+        return forest.value[node]
+
+    logits = [forest.bias + sum(leaf_value(root, row) for root in forest.roots) for row in rows]
+    assert np.allclose(forest.probabilities(rows), 1 / (1 + np.exp(-np.array(logits))))
+
+
 def test_base_rules_and_learned_verdicts(spark):
     taught = [(n, junk(n, 40 + n) if n % 4 == 0 else prose(n, 40 + n)) for n in range(200)]
     marks = [*((n, int(n % 4 > 0)) for n in range(200)), (0, 1), (1, None), (None, 0), (999, 0)]
@@ -93,3 +111,5 @@ def test_the_job_counts_exactly_and_agrees_with_the_labels(spark):
         assert tuple(rows[doc_id][name] for name in BASE) == by_brute_force(text)
     marks = query(folder, "SELECT doc_id, quality FROM labels")
     assert mean(rows[n].kept == mark for n, mark in marks if not rows[n].base_failed) >= 0.98
+    unseen = [(n, mark) for n, mark in marks if zlib.crc32(b"%d" % n) % 5 == 0]
+    assert mean(rows[n].kept == mark for n, mark in unseen if not rows[n].base_failed) >= 0.95

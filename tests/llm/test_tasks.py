@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 from lendhall import cli
 from lendhall.llm import jobs
-from lendhall.llm.tasks import prepare_workers, settle, settle_only
+from lendhall.llm.tasks import map_batches, prepare_workers, settle, settle_only
 from tests.support import ROOT, column, sample_data
 
 
@@ -30,9 +30,15 @@ def test_the_code_is_shipped_once(spark):
 
 def test_the_jobs_are_documented_and_run_from_the_command_line(spark, tmp_path, monkeypatch):
     listed, guide = cli.jobs_in(jobs), (ROOT / "docs" / "corpus.md").read_text(encoding="utf-8")
-    assert len(listed) == 10 and all(f"| `{name}` |" in guide for name in listed)
+    assert len(listed) == 13 and all(f"| `{name}` |" in guide for name in listed)
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     folders = ["--archive-dir", f"{tmp_path}/archive", "--result-dir", f"{tmp_path}/result"]
     cli.main(["warc_archive", sample_data("sf0.001"), *folders], listed)
     assert spark.read.parquet(f"{tmp_path}/result").count() == 50
     assert list(tmp_path.glob("archive/*.warc.gz"))
+
+
+def test_batches_stay_small_however_long_the_rows_are(spark):
+    rows = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) || id AS text")
+    sizes = map_batches(rows, lambda batch: [{"size": [batch.nbytes]}], "size bigint")
+    assert max(row.size for row in sizes.collect()) < 5 * 2**20

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -6,7 +7,7 @@ import pytest
 
 from lendhall.llm import jobs, presets
 from lendhall.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model
-from tests.llm.support import pages, prose
+from tests.llm.support import pages, prose, query
 from tests.support import assert_same_rows, column, sample_data
 
 # All addresses are made up for the test.
@@ -115,6 +116,19 @@ def test_without_anything_to_learn_from_all_is_allowed(spark):
     assert filter_urls(pages(spark, []), ZONES).isEmpty()
 
 
-def test_the_job_judges_every_page(spark):
-    verdicts = column(jobs.url_verdicts(spark, sample_data("sf0.01")), "verdict")
-    assert len(verdicts) == 250 and set(verdicts) == {ALLOW, BLOCK}
+def test_the_job_judges_every_page_by_the_longest_rule_or_else_the_model(spark):
+    folder = sample_data("sf0.01")
+    urls = dict(query(folder, "SELECT page_id, url FROM pages"))
+    judged = jobs.url_verdicts(spark, folder).collect()
+    assert sorted(row.page_id for row in judged) == sorted(urls)
+    for row in judged:
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        host = host.encode().lower().decode()
+        fitting = {
+            rule.host + rule.path: rule.verdict
+            for rule in presets.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        assert (row.host, row.path, row.rule) == (host, path, max(fitting, key=len, default=None))
+        assert row.rule is None or row.verdict == fitting[row.rule]
+    assert {row.verdict for row in judged if row.rule is None} == {ALLOW, BLOCK}
