@@ -165,7 +165,7 @@ def stop_before_snapshot(version: int) -> Iterator[None]:
     create_text = Location.create_text
 
     def create_or_stop(location: Location, text: str) -> None:
-        if location.absolute().endswith(f"{version:08d}.json"):
+        if location.absolute().endswith(f"snapshots/{version:08d}.json"):
             raise OSError("stopped on purpose")
         create_text(location, text)
 

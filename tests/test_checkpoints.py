@@ -9,7 +9,7 @@ from lendhall.cli import JOBS
 from lendhall.jobs import sql, streams
 from lendhall.jobs.streams import StreamOptions
 from lendhall.schema import FEEDS
-from lendhall.streaming.checkpoints import ForeignCheckpoint
+from lendhall.streaming.checkpoints import Checkpoint, ForeignCheckpoint
 from lendhall.streaming.feeds import FeedStream
 from tests.support import assert_same_rows, column, deliver, frame, read_folder, run_sql
 
@@ -91,5 +91,15 @@ def test_a_backfill_starts_over_for_a_library_that_is_gone(spark, stream, tmp_pa
     assert stream.backfill(recorded, 1).library.readers.count() == 2
 
 
+def test_a_stop_between_snapshot_and_receipt_repeats_nothing(stream, monkeypatch):
+    def stop(*_) -> None:
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Checkpoint, "record", stop)
+        stream.catch_up()
+    assert names(stream) == "АБВ" and stream.snapshot().version == 3
+
+
 def test_a_run_leaves_one_receipt_however_many_batches_it_posts(stream, tmp_path):
     assert len(list(tmp_path.glob("checkpoint/receipts/*.json"))) == 1
