@@ -11,7 +11,7 @@ from lendhall.ledger import post_view
 from lendhall.library import Merge
 from lendhall.operators.circulation import LOAN
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import named_by, unshuffled, value_ranges, within
+from lendhall.plans.joins import fits_broadcast, named_by, unshuffled, value_ranges, within
 from lendhall.plans.ordering import running
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -54,12 +54,15 @@ def _to_match(snapshot: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataF
         F.lit(None).cast("timestamp_ntz").alias("return_time"),
         F.lit(True).alias("is_new"),
     )
-    if PAIRS not in snapshot.tables:
+    if (saved := snapshot.get(PAIRS)) is None:
         return pairs, returns
-    is_near = within(LOAN, value_ranges(requests, F.col(LOAN)))
-    saved_pairs = named_by(snapshot.read(PAIRS).where(is_near), returns, LOAN)
-    saved_returns = named_by(MATCHED.read(snapshot).where(is_return() & is_near), pairs, LOAN)
-    return stack([pairs, saved_pairs]), stack([returns, saved_returns])
+    earlier = MATCHED.read(snapshot).where(is_return())
+    # Small tables are read faster than the bounds are found.
+    if not (fits_broadcast(saved) and fits_broadcast(earlier)):
+        is_near = within(LOAN, value_ranges(requests, F.col(LOAN)))
+        saved, earlier = saved.where(is_near), earlier.where(is_near)
+    saved, earlier = named_by(saved, returns, LOAN), named_by(earlier, pairs, LOAN)
+    return stack([pairs, saved]), stack([returns, earlier])
 
 
 def _with_next_return(pairs: DataFrame, returns: DataFrame) -> DataFrame:

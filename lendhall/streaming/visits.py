@@ -17,7 +17,7 @@ from lendhall.functions.requests import is_checkout
 from lendhall.ledger import post_view
 from lendhall.library import Merge
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, named_by, value_ranges
+from lendhall.plans.joins import fits_broadcast, lookup, named_by, value_ranges
 from lendhall.plans.scratch import materialize
 from lendhall.sources.journal import Journal
 from lendhall.sources.snapshots import Snapshot, Writes
@@ -52,7 +52,9 @@ def _chain(spans: DataFrame) -> DataFrame:
 
 
 def _within_reach(saved: DataFrame, requests: DataFrame) -> DataFrame:
-    """The saved visits of the requests' readers that lie near enough in time to be touched."""
+    """The saved visits of the requests' readers; of a large table, only those near in time."""
+    if fits_broadcast(saved):
+        return named_by(saved, requests, "reader_id")
     reaches = [
         (
             F.col("last_time") >= slot_start(first - 1, MAX_PAUSE),

@@ -152,7 +152,13 @@ def test_a_batch_of_the_log_takes_few_jobs(spark, configure, tmp_path):
         assert 0 < len(ran) <= 14
 
 
-@pytest.mark.parametrize("job", ["answer_searches", "desk_session_answers", "check_foreign_keys"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *("answer_searches", "desk_session_answers", "check_foreign_keys"),
+        *("stream_circulation", "stream_loan_pairs", "stream_reader_visits", "unmet_demand"),
+    ],
+)
 def test_without_broadcasts_results_stay_the_same(spark, configure, odd_dir, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(JOBS[job](spark, odd_dir), run_sql(odd_dir, sql.statement(job))[1])
@@ -185,3 +191,10 @@ def test_a_bulk_load_is_screened_with_one_read_of_its_feed_per_table(spark, odd_
     watched = feed.withColumn("table_name", counted.asNondeterministic()("table_name"))
     loading.bulk_load(open_library(spark, odd_dir), watched)
     assert reads.value == len(TABLES) * feed.count()
+
+
+def test_small_batches_against_a_large_library_give_the_same_loans(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    folder, job = sample_data("sf0.001"), "stream_circulation"
+    assert not joins.fits_broadcast(open_library(spark, folder).borrowings)
+    assert_same_rows(JOBS[job](spark, folder), run_sql(folder, sql.statement(job))[1])
