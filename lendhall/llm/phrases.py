@@ -1,19 +1,17 @@
 """Cutting texts at places that their content chooses, so that equal windows are cut alike.
 
 A window is a string of a fixed length, known by where it starts. Each window has an anchor: the
-leftmost of its substrings with the lowest priority. Equal windows have equal anchors at the same
+leftmost of its substrings with the lowest hash. Equal windows have equal anchors at the same
 place within them, and neighbouring windows mostly share theirs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from lendhall.llm.arrays import changes, offsets_of, owners, portions, ranges
-from lendhall.llm.tasks import Columns
 from lendhall.llm.texts import SLICE_BYTES, Texts, rolling_hashes, span_hashes
 
 
@@ -24,36 +22,32 @@ class Windows(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    @classmethod
+    def of(cls, texts: Texts, length: int) -> "Windows":
+        """All windows of each text."""
+        counts = np.maximum(texts.lengths - length + 1, 0)
+        return cls(np.arange(len(texts)), np.zeros_like(counts), counts)
+
 
 class Anchored(NamedTuple):
-    """Runs that share an anchor. ``firsts`` and ``anchors`` are places in the excerpt ``data``."""
+    """Runs that share an anchor, with its hash. ``firsts`` are their places in ``data``."""
 
     windows: Windows
+    hashes: np.ndarray
     data: np.ndarray
     firsts: np.ndarray
-    anchors: np.ndarray
-    priorities: np.ndarray
-
-    def anchor_hashes(self, width: int) -> np.ndarray:
-        widths = np.full(len(self.anchors), width)
-        return span_hashes(self.data, self.anchors, widths).view(np.int64)
 
 
-def anchor(
-    texts: Texts, windows: Windows, length: int, priority: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[Anchored]:
-    """Split runs of windows by anchor, a bounded excerpt at a time however long a text is.
-
-    ``priority`` gives a 32-bit value to each substring of some width.
-    """
+def anchor(texts: Texts, windows: Windows, length: int, width: int) -> Iterator[Anchored]:
+    """Split runs of windows by their anchor of ``width`` bytes, a bounded part at a time."""
     rows, starts, ends = _in_pieces(windows)
     sizes = ends - starts + length - 1
     for part in portions(sizes, SLICE_BYTES):
         sources = zip((texts.offsets[rows[part]] + starts[part]).tolist(), sizes[part].tolist())
         data = np.concatenate([texts.data[source : source + size] for source, size in sources])
-        priorities = priority(data).astype(np.uint64)
+        priorities = rolling_hashes(data, width).astype(np.uint64)
         keys = (priorities << 32) | np.arange(len(priorities), dtype=np.uint64)
-        chosen = _sliding_minima(keys, length - (len(data) - len(keys)))
+        chosen = _sliding_minima(keys, length - width + 1)
 
         offsets = offsets_of(sizes[part])
         limits = offsets[1:] - length + 1
@@ -66,15 +60,28 @@ def anchor(
         shift = (starts[part] - offsets[:-1])[piece]
         runs = Windows(rows[part][piece], firsts + shift, lasts + shift)
         places = (chosen[firsts] & 0xFFFFFFFF).astype(np.int64)
-        yield Anchored(runs, data, firsts, places, chosen[firsts] >> 32)
+        hashes = span_hashes(data, places, np.full(len(places), width)).view(np.int64)
+        yield Anchored(runs, hashes, data, firsts)
+
+
+class Parse(NamedTuple):
+    """Texts as a ``dictionary`` of distinct phrases and, per text, a sequence of their ``ids``.
+
+    ``starts`` tells where in the texts' data each phrase of these sequences begins.
+    """
+
+    dictionary: Texts
+    ids: Texts
+    starts: np.ndarray
 
 
 @dataclass(frozen=True)
 class Parser:
     """A prefix-free parser for windows of ``length`` bytes.
 
-    A trigger is a string of a third of that length whose rolling hash falls into the lowest
-    ``1 / period`` of all values. A phrase ends with a trigger.
+    A trigger is a short string whose rolling hash falls into the lowest ``1 / period`` of all
+    values. A phrase runs from the start of one trigger to the end of the next, so neighbours
+    overlap. A text's first phrase begins with the text, and its last ends with it.
     """
 
     length: int = 100
@@ -82,33 +89,29 @@ class Parser:
 
     @property
     def trigger_width(self) -> int:
-        return max(1, self.length // 3)
-
-    def parse(self, doc_ids: pa.Array, texts: Texts, windows: Windows) -> Iterator[Columns]:
-        """One row per phrase occurrence, for the windows whose first trigger ends that phrase.
-
-        ``phrase`` runs from the first of these windows to the end of the trigger, and ``sequel``
-        from there to the end of the last. Windows without any trigger lie inside a long phrase
-        and need no sequel. Equal windows get the same ``bucket``: the hash of their trigger, or
-        else of the string that came closest to being one.
-        """
-        for found in anchor(texts, windows, self.length, self._priority):
-            runs = found.windows
-            ends = found.firsts + (runs.ends - runs.starts) + self.length - 1
-            cuts = np.where(found.priorities == 0, found.anchors + self.trigger_width, ends)
-            buckets = found.anchor_hashes(self.trigger_width)
-            for part in portions(ends - found.firsts, 4 * SLICE_BYTES):
-                yield {
-                    "bucket": buckets[part],
-                    "phrase": _excerpts(found.data, found.firsts[part], cuts[part]),
-                    "sequel": _excerpts(found.data, cuts[part], ends[part]),
-                    "doc_id": doc_ids.take(runs.rows[part]),
-                    "start": runs.starts[part],
-                }
-
-    def _priority(self, data: np.ndarray) -> np.ndarray:
-        hashes = rolling_hashes(data, self.trigger_width)
-        return hashes * (hashes > (2**32 - 1) // self.period)
+        return 1 + self.length // 20
+
+    def parse(self, texts: Texts) -> Parse:
+        """Cut texts of at least ``length`` bytes at all their triggers."""
+        width = self.trigger_width
+        opens = np.zeros(len(texts.data), bool)
+        hashes = rolling_hashes(texts.data, width)
+        opens[: len(hashes)] = hashes <= (2**32 - 1) // self.period
+        opens[texts.offsets[1:, None] - np.arange(1, width)] = False
+        opens[texts.offsets[:-1]] = True
+
+        starts = np.flatnonzero(opens)
+        by_text = np.searchsorted(starts, texts.offsets)
+        ends = np.roll(starts, -1) + width
+        ends[by_text[1:] - 1] = texts.offsets[1:]
+        phrases = excerpts(texts.data, starts, ends - starts).to_arrow().dictionary_encode()
+        ids = Texts(phrases.indices.to_numpy(), by_text)
+        return Parse(Texts.of(phrases.dictionary), ids, starts)
+
+
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Texts:
+    """The given spans of ``data``, each as a text."""
+    return Texts(data[ranges(starts, lengths)], offsets_of(lengths))
 
 
 def _in_pieces(windows: Windows) -> Windows:
@@ -124,7 +127,3 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
         step = min(covered, width - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
-
-
-def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return Texts(data[ranges(starts, ends - starts)], offsets_of(ends - starts)).to_arrow()

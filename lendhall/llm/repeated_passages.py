@@ -1,12 +1,12 @@
 """Removing passages that occur earlier in the corpus, by the order of prefix-free phrases.
 
 1. A sieve sets aside the windows that provably occur once. What is left is highly repetitive.
-2. Rolling-hash triggers cut that text into phrases. Occurrences that agree in phrase and sequel are
-   grouped by their bytes and collapse into the earliest. That settles most repeats.
-3. Equal windows have the same first trigger, so each trigger's remaining occurrences are ordered on
-   their own, to the depth of one window: by the suffix array of their dictionary, and then by the
-   bytes that follow. The earliest of each run of equal windows is a first occurrence. The windows
-   of a crowded trigger are grouped by their bytes instead.
+2. That text is dealt into buckets, as excerpts whose windows share an anchor. Equal windows thus
+   meet in one bucket.
+3. Tasks cut their excerpts at rolling-hash triggers into a dictionary of phrases and a parse of
+   their ids. The suffix arrays of the two combine into the order of the windows, and the earliest
+   of each run of equal windows is a first occurrence. A crowded bucket is ordered in parts, whose
+   first occurrences are dealt and ordered again.
 4. The windows that passed the sieve and are no first occurrence are cut out.
 
 Hashes only decide what is compared; the result rests on bytes alone.
@@ -14,21 +14,25 @@ Hashes only decide what is compared; the result rests on bytes alone.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendhall.llm.arrays import changes, dense_ids, owners, ranges, scramble
+from lendhall.llm.arrays import changes, dense_ids, owners, portions, ranges, scramble
 from lendhall.llm.corpus import identified
-from lendhall.llm.phrases import Parser, Windows, anchor
+from lendhall.llm.phrases import Parser, Windows, anchor, excerpts
 from lendhall.llm.suffix_order import order_windows
 from lendhall.llm.tasks import Columns, map_batches, map_partitions, settle, settle_only
-from lendhall.llm.texts import Texts, rolling_hashes
+from lendhall.llm.texts import SLICE_BYTES, Texts
+from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup
 
-_OCCURRENCES = "bucket bigint, phrase binary, sequel binary, doc_id bigint, start int"
+_EXCERPTS = "bucket bigint, doc_id bigint, start int, excerpt binary"
+_FIRSTS = "doc_id bigint, start int, end int, excerpt binary"
 _SIEVE_BYTES = 8 * 2**20
 _ORDERED_TOGETHER = 2048
 
@@ -46,13 +50,15 @@ def remove_repeated_passages(
     id are left out, and rows that share one count once. An empty table gives an empty result.
 
     Args:
-        crowd: A trigger with more distinct occurrences is spread over tasks window by window.
+        crowd: A bucket with more excerpts is spread over tasks in parts of about this size.
             This bounds a task's memory and does not affect the result.
 
     Returns:
         Per document: ``doc_id``, ``n_bytes``, ``removed`` (maximal byte ranges as ``start`` and
         exclusive ``end``) and ``kept``, which is binary because a cut may split a character.
     """
+    if crowd < 2:
+        raise ValueError("a part of a bucket must hold at least two excerpts")
     documents = identified(documents.select("doc_id", "text"))
     repeats = settle_only(documents.sparkSession, lambda: _repeats(documents, parser, crowd))
     return map_batches(
@@ -65,18 +71,61 @@ def remove_repeated_passages(
 def _repeats(documents: DataFrame, parser: Parser, crowd: int) -> DataFrame:
     """Each document's runs of windows that also occur earlier."""
 
-    def parse(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return parser.parse(batch["doc_id"], Texts.of(batch["text"]), _windows(batch))
+    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
+        texts, origins = Texts.of(batch["text"]), np.zeros(len(batch), np.int64)
+        return _deal(batch["doc_id"], origins, texts, _windows(batch), parser.length, 1)
 
     suspects = settle(_by_document(_sieve(documents, parser.length)))
-    parsed = map_batches(documents.join(suspects, "doc_id"), parse, _OCCURRENCES)
-    spread = _split_crowds(settle(_earliest(parsed), "zstd"), parser.length, crowd)
+    dealt, firsts = map_batches(documents.join(suspects, "doc_id"), deal, _EXCERPTS), []
+    for thirds in count(2):
+        found, is_final = _order_buckets(settle(dealt, "zstd"), parser, crowd)
+        firsts.append(found.where(F.isnull("excerpt")))
+        if is_final:
+            return _difference(suspects, _by_document(stack(firsts)))
+        again = partial(_deal_again, length=parser.length, thirds=min(thirds, 3))
+        dealt = map_batches(found.where(F.isnotnull("excerpt")), again, _EXCERPTS)
+
+
+def _deal(
+    doc_ids: pa.Array, origins: np.ndarray, texts: Texts, windows: Windows, length: int, thirds: int
+) -> Iterator[Columns]:
+    """An excerpt for each run of windows that share an anchor, so many ``thirds`` of their length.
+
+    Each text begins at its ``origins`` in its document.
+    """
+    for found in anchor(texts, windows, length, max(1, thirds * length // 3)):
+        rows, starts, ends = found.windows
+        sizes = ends - starts + length - 1
+        for part in portions(sizes, 4 * SLICE_BYTES):
+            yield {
+                "bucket": found.hashes[part],
+                "doc_id": doc_ids.take(rows[part]),
+                "start": origins[rows[part]] + starts[part],
+                "excerpt": excerpts(found.data, found.firsts[part], sizes[part]).to_arrow(),
+            }
+
+
+def _deal_again(batch: pa.RecordBatch, length: int, thirds: int) -> Iterator[Columns]:
+    """A wider anchor parts the windows that only resemble each other, until copies are left."""
+    texts, origins = Texts.of(batch["excerpt"]), batch["start"].to_numpy()
+    return _deal(batch["doc_id"], origins, texts, Windows.of(texts, length), length, thirds)
+
+
+def _order_buckets(dealt: DataFrame, parser: Parser, crowd: int) -> tuple[DataFrame, bool]:
+    """The first occurrences in each bucket or part of one, and whether all buckets were whole.
+
+    Those of a part keep their ``excerpt``, since another part may hold an earlier one.
+    """
+    sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / crowd).alias("parts"))
+    crowded = settle(sizes.where(F.col("parts") > 1))
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
+    spread = lookup(dealt, crowded, "bucket").withColumn("bucket", F.xxhash64("bucket", part))
     firsts = map_partitions(
         spread.repartition("bucket").sortWithinPartitions("bucket"),
-        lambda batches: (_first_windows(own, parser.length) for own in _whole_buckets(batches)),
-        "doc_id bigint, start int, end int",
+        lambda batches: (_first_windows(own, parser) for own in _whole_buckets(batches)),
+        _FIRSTS,
     )
-    return _difference(suspects, _by_document(firsts))
+    return settle(firsts), crowded.isEmpty()
 
 
 def _sieve(documents: DataFrame, length: int) -> DataFrame:
@@ -85,12 +134,11 @@ def _sieve(documents: DataFrame, length: int) -> DataFrame:
 
     def minimizers(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part, texts in Texts.of(batch["text"]).slices(_SIEVE_BYTES):
-            counts = np.maximum(texts.lengths - length + 1, 0)
-            if not counts.any():
+            whole = Windows.of(texts, length)
+            if not whole.ends.any():
                 continue
-            whole = Windows(np.arange(len(texts)), np.zeros_like(counts), counts)
-            found = anchor(texts, whole, length, partial(rolling_hashes, width=width))
-            columns = zip(*((*own.windows, own.anchor_hashes(width)) for own in found))
+            found = anchor(texts, whole, length, width)
+            columns = zip(*((*own.windows, own.hashes) for own in found))
             rows, starts, ends, keys = map(np.concatenate, columns)
             doc_ids = batch["doc_id"][part].to_numpy()[rows]
             # A minimizer that repeats right here needs only one witness to travel under its key.
@@ -140,32 +188,6 @@ def _windows(batch: pa.RecordBatch) -> Windows:
     return Windows(owners(counts), starts, ends)
 
 
-def _earliest(occurrences: DataFrame) -> DataFrame:
-    same = ["bucket", "phrase", "sequel"]
-    earliest = F.min(F.struct("doc_id", "start")).alias("place")
-    return occurrences.groupBy(same).agg(earliest).select(*same, "place.*")
-
-
-def _split_crowds(occurrences: DataFrame, length: int, crowd: int) -> DataFrame:
-    """Replace the occurrences in crowded buckets by single windows, bucketed by all their bytes."""
-    sizes = occurrences.groupBy("bucket").count()
-    crowded = settle(sizes.where(F.col("count") > crowd).select("bucket"))
-    skip, phrase_length = F.col("skip"), F.length("phrase")
-    last_skip = phrase_length + F.length("sequel") - length
-    singles = (
-        lookup(occurrences, crowded, "bucket", "left_semi")
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), last_skip)))
-        .select(
-            F.substring("phrase", skip + 1, length).alias("phrase"),
-            F.substring("sequel", 1, length - phrase_length + skip).alias("sequel"),
-            "doc_id",
-            (F.col("start") + skip).alias("start"),
-        )
-        .withColumn("bucket", F.xxhash64("phrase", "sequel"))
-    )
-    return lookup(occurrences, crowded, "bucket", "left_anti").unionByName(_earliest(singles))
-
-
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by bucket into small ones that split no bucket."""
     pending = []
@@ -179,22 +201,27 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from pending
 
 
-def _first_windows(occurrences: pa.RecordBatch, length: int) -> Columns:
-    """The runs of windows that have no equal earlier in the corpus."""
-    # Occurrences cover disjoint runs, so this numbers the windows from earlier to later.
-    occurrences = occurrences.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    phrases, sequels = occurrences["phrase"], occurrences["sequel"]
-    order = order_windows(phrases, sequels, length)
+def _first_windows(dealt: pa.RecordBatch, parser: Parser) -> Columns:
+    """The runs of windows that have no earlier equal in these excerpts."""
+    # Excerpts cover disjoint runs, so this numbers the windows from earlier to later.
+    dealt = dealt.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    texts = Texts.of(dealt["excerpt"])
+    order = order_windows(texts, parser)
     firsts = np.sort(np.minimum.reduceat(order.suffix_array, np.flatnonzero(order.differs)))
 
-    counts = Texts.of(phrases).lengths + Texts.of(sequels).lengths - length + 1
-    rows = owners(counts)[firsts]
-    starts = ranges(occurrences["start"].to_numpy(), counts)[firsts]
-    runs = np.flatnonzero(changes(rows) | changes(starts - np.arange(len(starts))))
+    counts = texts.lengths - parser.length + 1
+    rows, skips = owners(counts)[firsts], ranges(0, counts)[firsts]
+    runs = np.flatnonzero(changes(rows) | changes(skips - np.arange(len(skips))))
+    rows, skips, sizes = rows[runs], skips[runs], np.diff(runs, append=len(firsts))
+    starts = dealt["start"].to_numpy()[rows] + skips
+
+    is_open = dealt["parts"].is_valid().to_numpy(zero_copy_only=False)[rows]
+    kept = excerpts(texts.data, texts.offsets[rows] + skips, (sizes + parser.length - 1) * is_open)
     return {
-        "doc_id": occurrences["doc_id"].take(rows[runs]),
-        "start": starts[runs],
-        "end": starts[runs] + np.diff(runs, append=len(starts)),
+        "doc_id": dealt["doc_id"].take(rows),
+        "start": starts,
+        "end": starts + sizes,
+        "excerpt": pc.if_else(is_open, kept.to_arrow(), None),
     }
 
 

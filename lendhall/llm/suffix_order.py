@@ -6,17 +6,15 @@ of another. Two text suffixes therefore compare as their first phrase suffixes d
 dictionary; if those are equal, they compare as the parse suffixes that follow. Only distinct
 phrases and one suffix per phrase occurrence need sorting, which is little for repetitive text.
 
-Unlike there, the parse is not written as phrase ids. A parse suffix matters only to the end of one
-window, and is sorted by those bytes.
+Suffixes are ordered to the depth of one window, which is all that finding equal windows needs.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from lendhall.llm.arrays import changes, owners, ranges
+from lendhall.llm.phrases import Parse, Parser, excerpts
 from lendhall.llm.texts import Texts
 
 
@@ -27,34 +25,36 @@ class WindowOrder(NamedTuple):
     differs: np.ndarray
 
 
-def order_windows(phrases: pa.Array, sequels: pa.Array, length: int) -> WindowOrder:
-    """Sort the windows of ``length`` bytes in each ``phrase + sequel``, numbered in that order.
+def order_windows(texts: Texts, parser: Parser) -> WindowOrder:
+    """Sort all windows of the texts, which are numbered text by text from left to right."""
+    length, parse = parser.length, parser.parse(texts)
+    dictionary, ids = parse.dictionary, parse.ids.data
+    dictionary_ranks = suffix_ranks(dictionary, length)
+    parse_ranks, common = _sort_parse(parse, dictionary_ranks[dictionary.offsets[:-1]], length)
 
-    A sequel is the text of the parse suffix after a phrase. Every window starts in its phrase.
-    """
-    parse = phrases.dictionary_encode()
-    dictionary, entries = Texts.of(parse.dictionary), parse.indices.to_numpy()
-    phrase_lengths = dictionary.lengths[entries]
-    counts = phrase_lengths + Texts.of(sequels).lengths - length + 1
-    occurrence, skip = owners(counts), ranges(0, counts)
-
-    in_dictionary = suffix_ranks(dictionary, length)[dictionary.offsets[entries][occurrence] + skip]
-    parse_ranks, common = _sort_parse(sequels)
-    suffix_array = np.argsort(in_dictionary * len(parse_ranks) + parse_ranks[occurrence])
+    # A window belongs to the last phrase that starts at or before it.
+    strides = np.diff(parse.starts, append=len(texts.data))
+    room = np.repeat(texts.offsets[1:], parse.ids.lengths) - parse.starts - length + 1
+    counts = np.clip(room, 0, strides)
+    phrase, skip = owners(counts), ranges(0, counts)
+    in_dictionary = dictionary_ranks[np.repeat(dictionary.offsets[ids], counts) + skip]
+    in_parse = np.repeat(np.roll(parse_ranks, -1), counts)
+    suffix_array = np.argsort(in_dictionary * len(parse_ranks) + in_parse)
 
-    # Neighbours with one phrase suffix are equal if their sequels agree on the rest of the window.
+    # Neighbours with one phrase suffix are equal if what follows agrees on the rest of the window.
     differs = changes(in_dictionary[suffix_array])
-    tied = np.flatnonzero(~differs)
-    before, after = occurrence[suffix_array[tied - 1]], occurrence[suffix_array[tied]]
-    rest = length - phrase_lengths[after] + skip[suffix_array[tied]]
-    differs[tied] = _range_minima(common, parse_ranks[before], parse_ranks[after]) < rest
+    outlasts_phrase = np.repeat(dictionary.lengths[ids], counts) - skip < length
+    tied = np.flatnonzero(~differs & outlasts_phrase[suffix_array])
+    before, after = suffix_array[tied - 1], suffix_array[tied]
+    rest = length - strides[phrase[after]] + skip[after]
+    differs[tied] = _range_minima(common, in_parse[before], in_parse[after]) < rest
     return WindowOrder(suffix_array, differs)
 
 
 def suffix_ranks(texts: Texts, depth: int) -> np.ndarray:
-    """The inverse suffix array of the texts, by prefix doubling.
+    """The inverse suffix array of sequences of bytes or of phrase ranks, by prefix doubling.
 
-    A suffix ends with its text. Suffixes that agree on their first ``depth`` bytes share a rank.
+    A suffix ends with its text. Suffixes that agree on their first ``depth`` symbols share a rank.
     Each round packs as many ranks into one sort key as fit, so it usually more than doubles.
     """
     left = np.repeat(texts.offsets[1:], texts.lengths) - np.arange(len(texts.data))
@@ -71,17 +71,44 @@ def suffix_ranks(texts: Texts, depth: int) -> np.ndarray:
     return ranks
 
 
-def _sort_parse(sequels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each parse suffix's rank, and how many bytes each rank has in common with the next.
+def _sort_parse(
+    parse: Parse, phrase_ranks: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each parse suffix's place in the parse's suffix array, and the bytes that neighbours share.
 
-    Phrases being prefix-free, comparing their bytes is the same as comparing their ranks.
+    Phrases being prefix-free, sequences of their ranks compare as the texts that they spell.
+    Shared bytes are counted until they reach ``depth``.
     """
-    order = pc.sort_indices(sequels).to_numpy()
-    ordered = Texts.of(sequels.take(order))
-    lengths = ordered.lengths
-    grid = np.full((len(ordered), lengths.max(initial=0) + 1), -1, np.int16)
-    grid[np.arange(grid.shape[1]) < lengths[:, None]] = ordered.data
-    return np.argsort(order), ((grid[1:] != grid[:-1]) | (grid[1:] < 0)).argmax(axis=1)
+    _, entries, symbols = np.unique(phrase_ranks, return_index=True, return_inverse=True)
+    symbols = symbols[parse.ids.data]
+    suffix_array = np.argsort(suffix_ranks(Texts(symbols, parse.ids.offsets), depth))
+
+    sizes = np.minimum(parse.dictionary.lengths[entries], depth)
+    ordered = excerpts(parse.dictionary.data, parse.dictionary.offsets[entries], sizes)
+    is_last = np.zeros(len(symbols), bool)
+    is_last[parse.ids.offsets[1:] - 1] = True
+
+    # Neighbours step over the phrases that they share. The dictionary tells about the next two.
+    low, high = suffix_array[:-1].copy(), suffix_array[1:].copy()
+    moving = np.arange(len(low))
+    while len(moving):
+        moving = moving[symbols[low[moving]] == symbols[high[moving]]]
+        ends = is_last[low[moving]] | is_last[high[moving]] | (sizes[symbols[low[moving]]] == depth)
+        moving = moving[~ends]
+        low[moving] += 1
+        high[moving] += 1
+    first, second = symbols[low], symbols[high]
+    partly = _range_minima(_common_prefixes(ordered), first, second)
+    stepped = parse.starts[low] - parse.starts[suffix_array[:-1]]
+    return np.argsort(suffix_array), stepped + np.where(first == second, sizes[first], partly)
+
+
+def _common_prefixes(texts: Texts) -> np.ndarray:
+    """How many leading bytes each text has in common with the next."""
+    lengths = texts.lengths
+    grid = np.full((len(texts), lengths.max(initial=0) + 1), -1, np.int16)
+    grid[np.arange(grid.shape[1]) < lengths[:, None]] = texts.data
+    return ((grid[1:] != grid[:-1]) | (grid[1:] < 0)).argmax(axis=1)
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,15 +1,14 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendhall.llm import jobs
-from lendhall.llm.phrases import Parser, Windows
+from lendhall.llm.phrases import Parser
 from lendhall.llm.repeated_passages import remove_repeated_passages
 from lendhall.llm.suffix_order import order_windows
 from tests.llm.support import documents, edited, prose, query, texts_of
@@ -43,10 +42,8 @@ def cleaned(spark, rows, *options) -> list[tuple]:
 @settings(deadline=None, max_examples=300)
 def test_dictionary_and_parse_combine_into_the_order_of_the_corpus(rows, length, period):
     texts = texts_of(*rows, rows[0][:40] * 2)
-    counts, numbers = texts.lengths - length + 1, np.arange(len(texts))
-    whole = Windows(numbers, np.zeros_like(counts), counts)
-    [parsed] = Parser(length, period).parse(pa.array(numbers), texts, whole)
-    order = order_windows(parsed["phrase"], parsed["sequel"], length)
+    counts = texts.lengths - length + 1
+    order = order_windows(texts, Parser(length, period))
 
     windows = [text[at : at + length] for text, count in zip(texts, counts) for at in range(count)]
     ordered = [windows[number] for number in order.suffix_array]
@@ -54,6 +51,26 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_corpus(rows, length,
     assert order.differs.tolist() == [a != b for a, b in zip([None, *ordered], ordered)]
 
 
+def test_the_parse_spells_its_texts_from_distinct_prefix_free_phrases():
+    base, parser = prose(1, 200), Parser()
+    texts = texts_of(base, edited(base, 1, 3), base, "z" * 100)
+    parse, overlap = parser.parse(texts), parser.trigger_width
+    phrases = list(parse.dictionary)
+    recipes = [parse.ids.data[first:end].tolist() for first, end in pairwise(parse.ids.offsets)]
+
+    assert len(set(phrases)) == len(phrases) < len(parse.ids.data) / 2
+    for text, (*inner, last) in zip(texts, recipes):
+        assert b"".join(phrases[n][:-overlap] for n in inner) + phrases[last] == text
+    closed = {phrases[n] for recipe in recipes for n in recipe[:-1]}
+    suffixes = sorted({own[at:] for own in closed for at in range(len(own) - overlap)})
+    assert not any(later.startswith(earlier) for earlier, later in pairwise(suffixes))
+
+
+def test_a_part_of_one_excerpt_is_refused(spark):
+    with pytest.raises(ValueError, match="two excerpts"):
+        cleaned(spark, [], Parser(), 1)
+
+
 def test_odd_texts(spark):
     one, long = prose(1, 60, "abcdefgh"), prose(2, 100_000)
     texts = [
