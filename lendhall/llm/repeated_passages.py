@@ -82,8 +82,7 @@ def _repeats(documents: DataFrame, parser: Parser, crowd: int) -> DataFrame:
         firsts.append(found.where(F.isnull("excerpt")))
         if is_final:
             return _difference(suspects, _by_document(stack(firsts)))
-        again = partial(_deal_again, length=parser.length, thirds=min(thirds, 3))
-        dealt = map_batches(found.where(F.isnotnull("excerpt")), again, _EXCERPTS)
+        dealt = _deal_again(found.where(F.isnotnull("excerpt")), parser.length, thirds)
 
 
 def _deal(
@@ -105,10 +104,20 @@ def _deal(
             }
 
 
-def _deal_again(batch: pa.RecordBatch, length: int, thirds: int) -> Iterator[Columns]:
-    """A wider anchor parts the windows that only resemble each other, until copies are left."""
-    texts, origins = Texts.of(batch["excerpt"]), batch["start"].to_numpy()
-    return _deal(batch["doc_id"], origins, texts, Windows.of(texts, length), length, thirds)
+def _deal_again(firsts: DataFrame, length: int, thirds: int) -> DataFrame:
+    """Part the windows that only resemble each other by a wider anchor.
+
+    Once excerpts are single windows, their SHA-256 leaves only copies in a crowded bucket. Every
+    further pass then shrinks it to one excerpt per part.
+    """
+
+    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
+        texts, origins = Texts.of(batch["excerpt"]), batch["start"].to_numpy()
+        return _deal(batch["doc_id"], origins, texts, Windows.of(texts, length), length, thirds)
+
+    if thirds <= 3:
+        return map_batches(firsts, deal, _EXCERPTS)
+    return firsts.drop("end").withColumn("bucket", F.xxhash64(F.sha2("excerpt", 256)))
 
 
 def _order_buckets(dealt: DataFrame, parser: Parser, crowd: int) -> tuple[DataFrame, bool]:
