@@ -4,7 +4,7 @@ Every ``post_`` function takes a snapshot and requests, serves those that its jo
 and returns the snapshot after them. Batch jobs and streams call the same functions.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -55,12 +55,13 @@ def _post_change(
     journal: Journal,
     requests: DataFrame,
     operator: Callable[[Library, DataFrame], Change],
+    patched: Sequence[str] = (),
 ) -> Snapshot:
     def serve(fresh: DataFrame) -> Posting:
         change = operator(snapshot.library, fresh)
         return Posting([change.outcomes], change.edits, change.last_ids)
 
-    return post(snapshot, {journal: requests}, serve)
+    return post(snapshot, {journal: requests}, serve, patched)
 
 
 def post_readers(snapshot: Snapshot, requests: DataFrame, run_date: date | None = None) -> Snapshot:
@@ -94,7 +95,7 @@ def post_returns(snapshot: Snapshot, requests: DataFrame, run_date: date | None
 
 def post_circulation(snapshot: Snapshot, log: DataFrame) -> Snapshot:
     replay = partial(circulation.replay_circulation, earlier=CIRCULATION.read(snapshot))
-    return _post_change(snapshot, CIRCULATION, log, replay)
+    return _post_change(snapshot, CIRCULATION, log, replay, patched=["borrowings"])
 
 
 def post_slips(snapshot: Snapshot, log: DataFrame) -> Snapshot:

@@ -111,7 +111,7 @@ def replay_circulation(
     return Replay(
         library,
         served.union(_other_outcomes(matched, opened)),
-        {"borrowings": Merge([LOAN], changed)},
+        {"borrowings": Merge([LOAN], joins.unshuffled(changed))},
         accepted.get,
         checkouts=checkouts,
         stored_returns=closed.select(LOAN, "closed_at"),
@@ -138,7 +138,12 @@ def _set_apart(log: DataFrame) -> DataFrame:
 def _checked_requests(
     library: Library, log: DataFrame, new_books: DataFrame | None, new_readers: DataFrame | None
 ) -> DataFrame:
-    """All requests, the checkouts with a ``refusal`` if their book or reader does not exist."""
+    """All requests, the checkouts with a ``refusal`` if their book or reader does not exist.
+
+    A small log is checked whole, in one scan. Of a large one, only the checkouts enter the joins.
+    """
+    if joins.fits_broadcast(log):
+        return check_book_and_reader(library, log, new_books, new_readers)
     checkouts = check_book_and_reader(library, log.where(is_checkout()), new_books, new_readers)
     return stack([checkouts, log.where(_NO_CHECKOUT)])
 

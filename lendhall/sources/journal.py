@@ -7,14 +7,15 @@ runs, repeated batches and redelivered rows harmless, for batch jobs and streams
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendhall.functions.requests import is_ok
 from lendhall.library import Append
-from lendhall.plans.joins import lookup, named_by, unshuffled
-from lendhall.plans.parallel import for_each
+from lendhall.plans.joins import fits_broadcast, lookup, named_by, unshuffled
+from lendhall.plans.parallel import for_each, together
 from lendhall.plans.scratch import materialize, scratch_scope
 from lendhall.sources.snapshots import Snapshot, Writes
 
@@ -95,12 +96,19 @@ class Posting:
 
 
 def post(
-    snapshot: Snapshot, feeds: Mapping[Journal, DataFrame], serve: Callable[..., Posting]
+    snapshot: Snapshot,
+    feeds: Mapping[Journal, DataFrame],
+    serve: Callable[..., Posting],
+    patched: Sequence[str] = (),
 ) -> Snapshot:
     """Call ``serve`` with each feed's unseen requests, and publish the result as one snapshot.
 
     The snapshot's label records the spans that it completes. If all requests have been seen,
     nothing is published, except that a first run always creates its tables.
+
+    Args:
+        patched: Library tables that ``serve`` will merge into. If a small batch is the first to
+            change one, the table is copied from the origin while the batch is being served.
     """
     with scratch_scope(snapshot.spark):
         batches = for_each(snapshot.spark, feeds, lambda each: each.unseen(snapshot, feeds[each]))
@@ -108,7 +116,12 @@ def post(
         if not spans and all(journal.table in snapshot.tables for journal in feeds):
             return snapshot
 
-        posting = serve(*(batch.requests for batch in batches.values()))
+        serve_all = partial(serve, *(batch.requests for batch in batches.values()))
+        if set(patched) - set(snapshot.tables) and all(map(fits_broadcast, feeds.values())):
+            copy = partial(snapshot.with_own_copies, patched)
+            posting, snapshot = together(snapshot.spark, serve_all, copy)
+        else:
+            posting = serve_all()
         writes = dict(posting.writes)
         for journal, outcomes in zip(feeds, posting.outcomes, strict=True):
             writes.update(journal.entries(outcomes))

@@ -115,6 +115,15 @@ class Snapshot:
         """The full paths of a table's folders. Its own are kept relative, so the whole can move."""
         return [f"{self.folder}/{part}" if part.startswith("tables/") else part for part in parts]
 
+    def with_own_copies(self, names: Sequence[str]) -> Snapshot:
+        """The same state, with those of the tables that the origin still supplies copied here.
+
+        The copies count only once a snapshot is published on top of this one.
+        """
+        borrowed = [name for name in names if name not in self.tables]
+        copies = {name: self._save_whole(name, self.read(name)) for name in borrowed}
+        return replace(self, tables={**self.tables, **copies})
+
     def publish(
         self,
         label: str,

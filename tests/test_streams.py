@@ -18,6 +18,7 @@ from lendhall.streaming import figures, visits
 from lendhall.streaming.feeds import FeedStream
 from tests.support import (
     assert_same_rows,
+    by_seq,
     column,
     deliver,
     frame,
@@ -25,6 +26,7 @@ from tests.support import (
     run_sql,
     stop_before_snapshot,
     tuples,
+    write_folder,
 )
 
 
@@ -57,6 +59,28 @@ def test_overlapping_batches_and_a_stop(spark, odd_dir, tmp_path, job, feed, arr
     assert versions(spark, options.library_dir) == [1, 2, 3]
 
 
+def test_a_first_small_batch_patches_a_copy_that_a_stop_does_not_expose(spark, tmp_path):
+    stored = [(1, 1, 1, None, None, False), (2, 2, 1, None, None, True)]
+    parties = {"books": [(1, "А"), (2, "Б")], "readers": [(1, "Первый")]}
+    origin = write_folder(tmp_path / "origin", borrowings=stored, **parties)
+    # The return names a book and a reader that do not exist, which only a checkout is refused for.
+    log = [(1, "return", 1, 99, 99), (2, "checkout", 3, 1, 1), (3, "checkout", 4, 99, 1)]
+    deliver(tmp_path / "feed", "circulation_log", log)
+    options = StreamOptions(str(tmp_path / "feed"), str(tmp_path / "library"))
+
+    with stop_before_snapshot(1):
+        streams.stream_circulation(spark, origin, options)
+    assert_same_rows(resume(spark, options.library_dir, origin).library.borrowings, stored)
+
+    streams.stream_circulation(spark, origin, options)
+    write_folder(tmp_path / "origin", **parties)
+    saved = open_snapshot(spark, options.library_dir)
+    assert saved.version == 1 and len(saved.tables["borrowings"].patches) == 1
+    expected = [(1, 1, 1, None, None, True), stored[1], (3, 1, 1, None, None, False)]
+    assert_same_rows(saved.library.borrowings, expected)
+    assert by_seq(ledger.CIRCULATION.read(saved), "status") == ["ok", "ok", "book_not_found"]
+
+
 def test_a_running_stream_follows_its_feed_and_survives_a_lost_checkpoint(spark, tmp_path):
     def stream(checkpoint: str) -> FeedStream:
         folders = (str(tmp_path / name) for name in ("feed", "library", checkpoint))
