@@ -11,6 +11,8 @@ SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows and folds do much work per shuffled byte, so a small batch should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM's own Unicode case mapping; loading ICU's costs every executor several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streams and iterative jobs repeat more generated classes than the default cache holds.
