@@ -75,6 +75,7 @@ _HELP = {
     "checkpoint_dir": "where the streams keep checkpoints; by default within the library's folder",
     "adopt_checkpoint": "go on from a refused checkpoint, skipping the files that it has read",
     "max_files": "the most files of the feed folder in one batch",
+    "every": "keep following the feed folder at this interval, such as '1 minute'",
     "later_dir": "the library to compare with; by default the later_ tables in data_dir",
     "history_dir": "the output folder of library_history",
     "script_paths": "the script files, or folders of them, in order",

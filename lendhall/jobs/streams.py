@@ -1,8 +1,7 @@
-"""Running the streams until they have caught up.
+"""Running the streams until they have caught up, or until they are stopped.
 
 With ``feed_dir``, a job posts the files that have arrived there since its checkpoint. Without it,
-the job backfills: it streams the feed recorded in ``data_dir`` in several batches. To keep a stream
-running, use :meth:`lendhall.streaming.feeds.FeedStream.start`.
+the job backfills: it streams the feed recorded in ``data_dir`` in several batches.
 """
 
 from collections.abc import Callable
@@ -34,6 +33,8 @@ class StreamOptions:
         batches: The number of batches of a backfill.
         adopt_checkpoint: Go on from a checkpoint that would be refused, say after a rollback of the
             library, and so leave out for good the files of ``feed_dir`` that it has read.
+        every: Keep running until stopped, and look for new files in ``feed_dir`` at this interval,
+            such as ``"1 minute"``.
     """
 
     feed_dir: str | None = None
@@ -42,6 +43,11 @@ class StreamOptions:
     max_files: int | None = None
     batches: int = 3
     adopt_checkpoint: bool = False
+    every: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.every and not self.feed_dir:
+            raise ValueError("a stream that keeps running needs a feed_dir to follow")
 
 
 BACKFILL = StreamOptions()
@@ -83,7 +89,7 @@ def _run(
     if options.feed_dir:
         if options.adopt_checkpoint:
             stream.adopt_checkpoint()
-        return stream.catch_up(options.max_files)
+        return stream.catch_up(options.max_files, options.every)
     return stream.backfill(feed.read_recorded(spark, data_dir), options.batches)
 
 

@@ -6,6 +6,7 @@ must be open to batch jobs and reports. The checkpoint only remembers which file
 which job and for which library; the journals make a batch that is delivered again harmless.
 """
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass, replace
@@ -25,6 +26,8 @@ from lendhall.sources.filesystem import Location, literal_path
 from lendhall.sources.snapshots import Snapshot, resume
 from lendhall.streaming.checkpoints import Checkpoint
 
+log = logging.getLogger(__name__)
+
 SOURCE_OPTIONS = {
     # A batch of several files can then be delivered at once, by moving its folder into the feed.
     "recursiveFileLookup": "true",
@@ -82,8 +85,11 @@ class FeedStream:
             # is planned adaptively, none of which holds for the frame that Spark hands over.
             if files := _files_of(batch):
                 requests = self.spark.read.schema(self.schema).parquet(*files)
-                state = self.post(state.latest(), requests)
+                before = state.latest()
+                state = self.post(before, requests)
                 checkpoint.record(state)
+                posted = state.label if state.version > before.version else "nothing new"
+                log.info("%s: %s; at snapshot %d", self.job, posted, state.version)
 
         Location(self.spark, self.feed_dir).make_folder()
         source = self.spark.readStream.schema(self.schema).options(**SOURCE_OPTIONS)
@@ -99,10 +105,13 @@ class FeedStream:
             .start()
         )
 
-    def catch_up(self, max_files: int | None = None) -> Snapshot:
-        """Post all files that have arrived, and return the state after them."""
+    def catch_up(self, max_files: int | None = None, every: str | None = None) -> Snapshot:
+        """Post all files that have arrived, and return the state after them.
+
+        With an interval, go on posting new files until the stream is stopped.
+        """
         before = self.snapshot()
-        self.start(max_files=max_files).awaitTermination()
+        self.start(every, max_files).awaitTermination()
         after = before.latest()
         if after.version > before.version:
             return after

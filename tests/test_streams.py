@@ -1,7 +1,9 @@
 """Streams reach the same result whatever the batches, redeliveries and stops."""
 
+import logging
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import datetime
 
@@ -99,6 +101,36 @@ def test_a_running_stream_follows_its_feed_and_survives_a_lost_checkpoint(spark,
     assert column(saved.library.readers.orderBy("reader_id"), "full_name") == ["Второй", "Первый"]
 
 
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "lendhall.streaming")
+    origin = write_folder(tmp_path / "origin", books=[(1, "А")], readers=[(1, "Первый")])
+    options = StreamOptions(f"{tmp_path}/feed", f"{tmp_path}/library", every="100 milliseconds")
+    lent, back = (1, "checkout", 7, 1, 1), (2, "return", 7)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_circulation, spark, origin, options)
+        while not spark.streams.active:
+            assert not wait([job], 0.1).done, job.exception()
+        [query] = spark.streams.active
+        try:
+            for request in (lent, back, lent):
+                deliver(tmp_path / "feed", "circulation_log", [request])
+                query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+    assert tuples(job.result()) == [(7, 1, 1, None, None, True)]
+    assert [line for line in caplog.messages if line.startswith("circulation: ")] == [
+        "circulation: circulation_outcomes 1..1; at snapshot 1",
+        "circulation: circulation_outcomes 2..2; at snapshot 2",
+        "circulation: nothing new; at snapshot 2",
+    ]
+
+
+def test_a_backfill_cannot_be_kept_running():
+    with pytest.raises(ValueError, match="feed_dir"):
+        StreamOptions(every="1 minute")
+
+
 def test_an_old_file_in_a_subfolder_is_still_read(spark, empty_dir, tmp_path):
     options = StreamOptions(str(tmp_path / "feed"), str(tmp_path / "library"))
     deliver(tmp_path / "feed", "reader_requests", [(1, "Первый")])
