@@ -18,7 +18,7 @@ from lendhall.operators.inspection import rows_as_text
 from lendhall.plans.parallel import for_each
 from lendhall.plans.scratch import scratch_scope
 from lendhall.schema import TABLES
-from lendhall.sources.editions import new_edition
+from lendhall.sources.editions import new_edition, require_whole
 from lendhall.sources.filesystem import Location
 from lendhall.sources.snapshots import open_library, save_library
 from lendhall.sources.tables import read_feed
@@ -69,6 +69,7 @@ def restore_library(
     It becomes a new snapshot of ``library_dir``, with the last ids issued and the journals of the
     requests served by then. Given the same feeds again, the desk goes on exactly from ``seq``.
     """
+    require_whole(spark, history_dir)
     library, journals = _open(spark, history_dir).library_before(seq), {}
     first_ids = Location(spark, f"{history_dir}/{SESSION}/last_ids.json")
     if first_ids.exists():

@@ -1,13 +1,67 @@
-"""Results under fixed names, for readers that know nothing of snapshots."""
+"""Results under fixed names, for readers that know nothing of snapshots.
 
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+An edition is written to a staging folder and then swapped in, which takes a move per name. The swap
+is written down beside the staged results before its first move. Wherever the process stops, the
+folder therefore holds one whole edition, or all that is needed to complete the new one.
+"""
+
+import json
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from lendhall.sources.filesystem import Location
 
+_STAGING = "_staging-"
+_PLAN = "_swap.json"
+
+
+class UnfinishedEdition(Exception):
+    """The folder is between two editions, so some of its results are missing."""
+
+
+@dataclass(frozen=True)
+class _Swap:
+    """The ``earlier`` names make way for those ``written`` as ``edition``."""
+
+    spark: SparkSession
+    folder: str
+    edition: str
+    earlier: Sequence[str]
+    written: Sequence[str]
+
+    @property
+    def staging(self) -> str:
+        return f"{self.folder}/{_STAGING}{self.edition}"
+
+    @property
+    def superseded(self) -> str:
+        return f"{self.folder}/_superseded/{self.edition}"
+
+    def moves_left(self) -> list[tuple[str, str]]:
+        """The sources and targets of the moves still to be made, in order."""
+        staged = set(self.written).intersection(Location(self.spark, self.staging).names())
+        if not staged:
+            return []
+        standing = set(self.earlier).difference(Location(self.spark, self.superseded).names())
+        # Once a new result has moved in, all earlier ones have left, wherever they are by now.
+        leaving = sorted(standing) if len(staged) == len(self.written) else []
+        return [
+            *((f"{self.folder}/{name}", f"{self.superseded}/{name}") for name in leaving),
+            *((f"{self.staging}/{name}", f"{self.folder}/{name}") for name in sorted(staged)),
+        ]
+
+    def make_moves(self) -> Iterator[tuple[str, str]]:
+        """Make the moves that are left, yielding each once it is made."""
+        if self.earlier:
+            Location(self.spark, self.superseded).make_folder()
+        for source, target in self.moves_left():
+            Location(self.spark, source).rename(target)
+            yield source, target
+
 
 @contextmanager
 def new_edition(spark: SparkSession, folder: str, names: Collection[str]) -> Iterator[str]:
@@ -15,26 +69,65 @@ def new_edition(spark: SparkSession, folder: str, names: Collection[str]) -> Ite
 
     All of ``names`` that an earlier edition left are first moved to ``_superseded``, so results of
     different runs never stand side by side. Nothing earlier is deleted. If the block fails, nothing
-    earlier is touched, and if a move fails, the earlier edition is put back whole.
+    earlier is touched, and if a move fails, the earlier edition is put back whole. If that fails
+    too, or the process dies, the next run or :func:`finish_swap` completes the new edition.
+
+    One writer at a time is assumed.
     """
+    finish_swap(spark, folder)
     edition = uuid4().hex
-    staging, superseded = f"{folder}/_staging-{edition}", f"{folder}/_superseded/{edition}"
+    staging = f"{folder}/{_STAGING}{edition}"
+    plan = Location(spark, f"{staging}/{_PLAN}")
     try:
         yield staging
         earlier = sorted(set(names).intersection(Location(spark, folder).names()))
-        if earlier:
-            Location(spark, superseded).make_folder()
-        moves = [(f"{folder}/{name}", f"{superseded}/{name}") for name in earlier]
         written = Location(spark, staging).names()
-        _move_all(spark, moves + [(f"{staging}/{name}", f"{folder}/{name}") for name in written])
+        plan.create_text(json.dumps({"earlier": earlier, "written": written}))
+        _swap_or_undo(_Swap(spark, folder, edition, earlier, written), plan)
     finally:
-        Location(spark, staging).remove()
+        if not plan.exists():
+            Location(spark, staging).remove()
+
+
+def finish_swap(spark: SparkSession, folder: str) -> None:
+    """Put in place the rest of an edition whose writer stopped while swapping it in, if any."""
+    for swap in _unfinished(spark, folder):
+        list(swap.make_moves())
+
+
+def require_whole(spark: SparkSession, folder: str) -> None:
+    """Make sure that none of the folder's results is missing because of a swap.
+
+    Raises:
+        UnfinishedEdition: A swap is under way, or its writer has stopped.
+    """
+    if _unfinished(spark, folder):
+        raise UnfinishedEdition(
+            f"{folder} is between two editions. If the job that writes it has stopped,"
+            " run it again or call finish_swap."
+        )
+
+
+def _swap_or_undo(swap: _Swap, plan: Location) -> None:
+    """Make all the moves or take back those made. The plan goes once either edition is whole."""
+    made = []
+    try:
+        for move in swap.make_moves():
+            made.append(move)
+    except Exception:
+        for source, target in reversed(made):
+            Location(swap.spark, target).rename(source)
+        plan.remove()
+        raise
+    plan.remove()
 
 
-def _move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
-    """Make all the moves in turn, or else take back those that were made."""
-    with ExitStack() as undo:
-        for source, target in moves:
-            Location(spark, source).rename(target)
-            undo.callback(Location(spark, target).rename, source)
-        undo.pop_all()
+def _unfinished(spark: SparkSession, folder: str) -> list[_Swap]:
+    swaps = []
+    for name in Location(spark, folder).names():
+        if name.startswith(_STAGING):
+            plan = Location(spark, f"{folder}/{name}/{_PLAN}")
+            if plan.exists():
+                edition = name.removeprefix(_STAGING)
+                swaps.append(_Swap(spark, folder, edition, **json.loads(plan.read_text())))
+    return [swap for swap in swaps if swap.moves_left()]

@@ -1,8 +1,12 @@
+from collections.abc import Container, Iterator
+from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
-from lendhall.sources.editions import new_edition
+from lendhall.jobs.history import restore_library
+from lendhall.sources.editions import UnfinishedEdition, finish_swap, new_edition, require_whole
 from lendhall.sources.filesystem import Location
 
 NAMES = ("a", "b", "c")
@@ -33,3 +37,71 @@ def test_a_failed_move_leaves_the_earlier_edition_whole(spark, tmp_path, monkeyp
     assert contents() == {"a": "old", "b": "old"}
     publish(spark, str(tmp_path), NAMES, "new")
     assert contents() == dict.fromkeys(NAMES, "new")
+
+
+class Killed(BaseException):
+    """Stands for the end of the process, after which nothing is undone."""
+
+
+@contextmanager
+def stopped_by(error: type[BaseException], failing_moves: Container[int]) -> Iterator[None]:
+    rename, moves = Location.rename, count()
+
+    def rename_or_fail(location: Location, path: str) -> None:
+        if next(moves) in failing_moves:
+            raise error
+        rename(location, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error):
+        patch.setattr(Location, "rename", rename_or_fail)
+        yield
+
+
+def edition_in(folder: Path) -> dict[str, str]:
+    return {file.parent.name: file.read_text() for file in folder.glob("*/content")}
+
+
+@pytest.mark.parametrize("failing_move", range(5))
+def test_the_swap_of_a_killed_writer_can_be_finished(spark, tmp_path, failing_move):
+    folder = str(tmp_path)
+    publish(spark, folder, NAMES, "old")
+    with stopped_by(Killed, [failing_move]):
+        publish(spark, folder, NAMES[1:], "new")
+    with pytest.raises(UnfinishedEdition):
+        require_whole(spark, folder)
+
+    finish_swap(spark, folder)
+    require_whole(spark, folder)
+    assert edition_in(tmp_path) == dict.fromkeys(NAMES[1:], "new")
+    assert [*map(edition_in, tmp_path.glob("_superseded/*"))] == [dict.fromkeys(NAMES, "old")]
+
+    publish(spark, folder, NAMES, "newer")
+    finish_swap(spark, folder)
+    assert edition_in(tmp_path) == dict.fromkeys(NAMES, "newer")
+
+
+def test_after_a_store_outage_even_a_failing_rerun_leaves_a_whole_edition(spark, tmp_path):
+    folder = str(tmp_path)
+    publish(spark, folder, NAMES, "old")
+    with stopped_by(OSError, range(4, 100)):
+        publish(spark, folder, NAMES, "new")
+    with stopped_by(Killed, [1]):
+        finish_swap(spark, folder)
+    with pytest.raises(ValueError), new_edition(spark, folder, NAMES):
+        raise ValueError
+    assert edition_in(tmp_path) == dict.fromkeys(NAMES, "new")
+
+
+def test_results_that_were_still_being_written_are_never_swapped_in(spark, tmp_path):
+    publish(spark, str(tmp_path), NAMES, "old")
+    Location(spark, f"{tmp_path}/_staging-0/a/content").create_text("half")
+    require_whole(spark, str(tmp_path))
+    finish_swap(spark, str(tmp_path))
+    assert edition_in(tmp_path) == dict.fromkeys(NAMES, "old")
+
+
+def test_no_library_is_restored_from_half_a_history(spark, tmp_path):
+    with stopped_by(Killed, [1]):
+        publish(spark, str(tmp_path), NAMES, "new")
+    with pytest.raises(UnfinishedEdition):
+        restore_library(spark, str(tmp_path), seq=1)
