@@ -73,3 +73,45 @@ SELECT conv_id, n_turns, sha256(turns) AS turns_sha256,
            turns, '<\\*(/?turn|content|image|audio|document|\|endoftext\|)>')) AS formatted_chars
 FROM joined
 """
+
+WORD_OCCURRENCES_SQL = """
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[A-Za-zÀ-ÿ]+')) AS word
+FROM documents
+"""
+
+# Reads the ``word`` of a table ``occurrences``.
+SPELLING_GROUPS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+),
+cuts AS (
+    SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+),
+near(one, other) AS (
+    SELECT a.word, b.word FROM cuts a JOIN cuts b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM cuts
+    UNION SELECT rest, word FROM cuts
+),
+rivals AS (
+    SELECT one AS word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+           max(n) AS best_n
+    FROM near JOIN words ON words.word = other GROUP BY one
+),
+formed AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(best_n >= 2 * n, best, NULL) AS form,
+           if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN rivals USING (word)
+),
+followed(word, root, onward) AS (
+    SELECT word, word, form FROM formed
+    UNION ALL
+    SELECT followed.word, onward, form FROM followed JOIN formed ON formed.word = onward
+)
+SELECT word, form, root, n, n_near, form_n
+FROM formed JOIN followed USING (word) WHERE onward IS NULL
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({WORD_OCCURRENCES_SQL}) FROM ({SPELLING_GROUPS_SQL})"

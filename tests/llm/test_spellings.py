@@ -6,10 +6,12 @@ from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
+from lendhall.llm import jobs
 from lendhall.llm.spellings import group_spellings, word_occurrences
+from lendhall.llm.statements import SPELLING_VARIANTS_SQL
 from lendhall.llm.tries import shared_paths
-from tests.llm.support import documents, with_clashing_columns
-from tests.support import assert_same_rows, column, table
+from tests.llm.support import documents, query, with_clashing_columns
+from tests.support import assert_same_rows, column, sample_data, table
 
 
 def words_of(text: str | None) -> list[str]:
@@ -79,3 +81,8 @@ def test_odd_documents_ties_and_long_words(spark):
 
 def test_an_empty_table_has_no_words(spark):
     assert group_spellings(word_occurrences(documents(spark, []))).isEmpty()
+
+
+def test_the_job_matches_its_statement(spark):
+    folder = sample_data("sf0.01")
+    assert_same_rows(jobs.spelling_variants(spark, folder), query(folder, SPELLING_VARIANTS_SQL))
