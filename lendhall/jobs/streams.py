@@ -35,6 +35,8 @@ class StreamOptions:
             library, and so leave out for good the files of ``feed_dir`` that it has read.
         every: Keep running until stopped, and look for new files in ``feed_dir`` at this interval,
             such as ``"1 minute"``.
+        max_bytes: In place of ``max_files``, the most bytes of files in one batch. A larger file is
+            a batch of its own.
     """
 
     feed_dir: str | None = None
@@ -44,10 +46,13 @@ class StreamOptions:
     batches: int = 3
     adopt_checkpoint: bool = False
     every: str | None = None
+    max_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.every and not self.feed_dir:
             raise ValueError("a stream that keeps running needs a feed_dir to follow")
+        if self.max_files and self.max_bytes:
+            raise ValueError("limit a batch by either max_files or max_bytes")
 
 
 BACKFILL = StreamOptions()
@@ -89,7 +94,7 @@ def _run(
     if options.feed_dir:
         if options.adopt_checkpoint:
             stream.adopt_checkpoint()
-        return stream.catch_up(options.max_files, options.every)
+        return stream.catch_up(options.max_files, options.every, options.max_bytes)
     return stream.backfill(feed.read_recorded(spark, data_dir), options.batches)
 
 

@@ -2,7 +2,8 @@
 
 Spark's checkpoint lists the files that were read, but not who read them or where their requests
 went. In the hands of another job, or with a library that has lost those requests, it would make a
-stream skip them without a word. So a receipt is kept beside it, and is checked before every start.
+stream skip them without a word. So a receipt is kept beside it. It is checked before every start,
+and again whenever a running stream finds that another job has written to its library.
 """
 
 import json
@@ -61,12 +62,16 @@ class Checkpoint:
         numbers = (int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name))
         self._number = self._inherited = max(numbers, default=0)
 
+    def receipt(self) -> Receipt:
+        """The latest receipt of a checkpoint that has been claimed."""
+        return Receipt(**json.loads(self._file(self._number).read_text()))
+
     def objection(self, library: Snapshot) -> str | None:
         """Why the job cannot go on from here with ``library``; None if it can."""
         if not self._number:
             is_used = Location(self._spark, f"{self.folder}/offsets").names()
             return "has been used, and does not say by which job" if is_used else None
-        receipt = Receipt(**json.loads(self._file(self._number).read_text()))
+        receipt = self.receipt()
         if receipt.job != self._job:
             return f"belongs to the job {receipt.job}"
         if not receipt.holds_for(library):

@@ -4,6 +4,9 @@ The state of these streams is the saved library and not Spark's state store. No
 dropped for being late, so there is no watermark that could bound a state store, and the same tables
 must be open to batch jobs and reports. The checkpoint only remembers which files were read, by
 which job and for which library; the journals make a batch that is delivered again harmless.
+
+A library has one writer at a time. Streams of one application may still share it: they take turns,
+and each batch builds on whatever the others have published.
 """
 
 import logging
@@ -12,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass, replace
 from hashlib import sha256
 from itertools import count
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +40,8 @@ SOURCE_OPTIONS = {
 }
 BACKFILL_FILE_BYTES = 128 * 2**20
 
+_library_locks: dict[str, Lock] = {}
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -66,11 +72,14 @@ class FeedStream:
         """Take the checkpoint over, whoever wrote it. The files that it has read are skipped."""
         Checkpoint(self.spark, self.checkpoint_dir, self.job).claim(self.snapshot(), adopt=True)
 
-    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Start the stream, with at most ``max_files`` files in a batch.
+    def start(
+        self, every: str | None = None, max_files: int | None = None, max_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Start the stream, with a batch limited by either ``max_files`` or ``max_bytes``.
 
         With an interval such as ``"1 minute"`` it keeps running. Without one it ends once the files
-        that are there now have been posted.
+        that are there now have been posted. If the library is rolled back in the meantime, the
+        stream fails before it posts another batch.
 
         Raises:
             ForeignCheckpoint: The checkpoint is another job's, or has fed another library, or the
@@ -85,8 +94,11 @@ class FeedStream:
             # is planned adaptively, none of which holds for the frame that Spark hands over.
             if files := _files_of(batch):
                 requests = self.spark.read.schema(self.schema).parquet(*files)
-                before = state.latest()
-                state = self.post(before, requests)
+                with self._library_lock():
+                    before = state.latest()
+                    if before.version > state.version:
+                        checkpoint.claim(before)
+                    state = self.post(before, requests)
                 checkpoint.record(state)
                 posted = state.label if state.version > before.version else "nothing new"
                 log.info("%s: %s; at snapshot %d", self.job, posted, state.version)
@@ -95,6 +107,8 @@ class FeedStream:
         source = self.spark.readStream.schema(self.schema).options(**SOURCE_OPTIONS)
         if max_files:
             source = source.option("maxFilesPerTrigger", max_files)
+        if max_bytes:
+            source = source.option("maxBytesPerTrigger", max_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             source.parquet(self.feed_dir)
@@ -105,18 +119,20 @@ class FeedStream:
             .start()
         )
 
-    def catch_up(self, max_files: int | None = None, every: str | None = None) -> Snapshot:
+    def catch_up(
+        self, max_files: int | None = None, every: str | None = None, max_bytes: int | None = None
+    ) -> Snapshot:
         """Post all files that have arrived, and return the state after them.
 
         With an interval, go on posting new files until the stream is stopped.
         """
         before = self.snapshot()
-        self.start(every, max_files).awaitTermination()
-        after = before.latest()
-        if after.version > before.version:
-            return after
+        self.start(every, max_files, max_bytes).awaitTermination()
+        if Checkpoint(self.spark, self.checkpoint_dir, self.job).receipt().version > before.version:
+            return before.latest()
         # On a first run, an empty batch creates the job's tables. Later it changes nothing.
-        return self.post(after, empty(self.spark, self.schema))
+        with self._library_lock():
+            return self.post(before.latest(), empty(self.spark, self.schema))
 
     def backfill(self, recorded: DataFrame, batches: int) -> Snapshot:
         """Stream a recorded feed in consecutive ``seq`` ranges, in place of the feed folder.
@@ -143,6 +159,9 @@ class FeedStream:
         stream = replace(self, feed_dir=f"{folder}/feed", checkpoint_dir=usable.folder)
         return stream.catch_up(max(len(_data_files(feed)) // batches, 1))
 
+    def _library_lock(self) -> Lock:
+        return _library_locks.setdefault(Location(self.spark, self.library_dir).absolute(), Lock())
+
 
 def _files_of(batch: DataFrame) -> list[str]:
     """The paths in a batch's column ``file``, gathered in one pass without a shuffle."""

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lendhall import ledger, open_library, save_library
 from lendhall.cli import JOBS
@@ -103,3 +104,17 @@ def test_a_stop_between_snapshot_and_receipt_repeats_nothing(stream, monkeypatch
 
 def test_a_run_leaves_one_receipt_however_many_batches_it_posts(stream, tmp_path):
     assert len(list(tmp_path.glob("checkpoint/receipts/*.json"))) == 1
+
+
+def test_a_running_stream_stops_when_its_library_is_rolled_back(spark, stream, tmp_path):
+    query = stream.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        save_library(open_library(spark, stream.library_dir, 1), stream.library_dir)
+        deliver(tmp_path / "feed", "reader_requests", [(4, "Г")])
+        with pytest.raises(StreamingQueryException, match="does not follow on"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(stream.snapshot().library.readers, "full_name") == ["А"]
+    assert names(replace(stream, checkpoint_dir=str(tmp_path / "new"))) == "АБВГ"

@@ -3,6 +3,7 @@
 import logging
 import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import datetime
@@ -198,3 +199,43 @@ def test_a_file_name_may_hold_spaces_and_pattern_characters(spark, empty_dir, tm
     (tmp_path / "feed" / "0.parquet").rename(tmp_path / "feed" / "день [1] {a} 50%+.parquet")
     options = StreamOptions(str(tmp_path / "feed"), str(tmp_path / "library"))
     assert streams.stream_add_readers(spark, empty_dir, options).count() == 1
+
+
+def test_streams_that_share_a_library_take_turns(spark, tmp_path):
+    origin = write_folder(tmp_path / "origin", books=[(1, "А")], readers=[(1, "Первый")])
+    library_dir = f"{tmp_path}/library"
+
+    def stream(feed: str, post, *requests: tuple) -> FeedStream:
+        def post_slowly(snapshot, batch):
+            time.sleep(1)
+            return post(snapshot, batch)
+
+        for request in requests:
+            deliver(tmp_path / feed, feed, [request])
+        folders = f"{tmp_path}/{feed}", library_dir, f"{tmp_path}/checkpoints/{feed}"
+        return FeedStream(spark, FEEDS[feed], post_slowly, *folders, origin, job=feed)
+
+    lent, back = (1, "checkout", 7, 1, 1), (3, "return", 7)
+    both = (
+        stream("circulation_log", ledger.post_circulation, lent, back),
+        stream("reader_requests", ledger.post_readers, (2, "Второй"), (4, "Третий")),
+    )
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda each: each.catch_up(max_files=1), both))
+    library = open_library(spark, library_dir)
+    assert versions(spark, library_dir) == [1, 2, 3, 4]
+    assert tuples(library.borrowings) == [(7, 1, 1, None, None, True)]
+    assert library.readers.count() == 3
+
+
+def test_a_backlog_is_posted_in_batches_of_bounded_bytes(spark, empty_dir, tmp_path):
+    for seqs in ([1], [2], range(3, 2000), [2000]):
+        deliver(tmp_path / "feed", "reader_requests", [(seq, "А") for seq in seqs])
+    two_small_files = 2 * (tmp_path / "feed" / "0.parquet").stat().st_size
+    folder = f"{tmp_path}/library"
+    options = StreamOptions(f"{tmp_path}/feed", folder, max_bytes=two_small_files)
+    assert streams.stream_add_readers(spark, empty_dir, options).count() == 2000
+    labels = [open_snapshot(spark, folder, version).label for version in versions(spark, folder)]
+    assert [label.split()[1] for label in labels] == ["1..2", "3..1999", "2000..2000"]
+    with pytest.raises(ValueError, match="either"):
+        replace(options, max_files=1)
