@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lendhall.llm import spill_runs
 from lendhall.llm.arrays import offsets_of, owners
-from lendhall.llm.tasks import Columns, map_partitions, settle, settle_only
+from lendhall.llm.tasks import Columns, map_partitions, over_all_cores, settle, settle_only
 from lendhall.llm.texts import ROW_BYTES, Texts
 from lendhall.llm.token_bytes import TokenizerFile
 from lendhall.llm.token_links import Linker, Links
@@ -147,7 +147,7 @@ def _spill(
         f" {groups.name}: {groups.data_type}>,"
         " run struct<partition: int, pairs: binary, records: binary>"
     )
-    return map_partitions(documents.select("doc_id", "text"), spill_all, schema)
+    return map_partitions(over_all_cores(documents.select("doc_id", "text")), spill_all, schema)
 
 
 def _described(doc_ids: pa.Array, first_row: int, links: Links, groups: GroupsColumn) -> pa.Array:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendhall.plans.joins import estimated_bytes
 from lendhall.plans.scratch import materialize, new_folder, scratch_scope
 from lendhall.sources.filesystem import Location
 
@@ -25,6 +26,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COMPRESSION = "spark.sql.parquet.compression.codec"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CODE_ARCHIVE = "lendhall-code.zip"
+_ROW_GROUP_BYTES = 128 * 2**20
 _shipping = Lock()
 
 
@@ -56,6 +58,17 @@ def map_batches(
     )
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """``rows``, dealt to all cores if they come from one small file, and else as they are.
+
+    Such a file is usually a single row group, whose rows all go to one task. Shuffling it pays only
+    before work that costs far more per byte, such as tokenising.
+    """
+    if estimated_bytes(rows) > _ROW_GROUP_BYTES or len(rows.inputFiles()) != 1:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Materialize ``rows`` in the shared folder and free the shuffle files that led to them.
 

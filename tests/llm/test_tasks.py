@@ -2,9 +2,11 @@ import zipfile
 from pathlib import Path
 from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
+
 from lendhall import cli
 from lendhall.llm import jobs
-from lendhall.llm.tasks import map_batches, prepare_workers, settle, settle_only
+from lendhall.llm.tasks import map_batches, over_all_cores, prepare_workers, settle, settle_only
 from tests.support import ROOT, column, sample_data
 
 
@@ -42,3 +44,11 @@ def test_batches_stay_small_however_long_the_rows_are(spark):
     rows = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) || id AS text")
     sizes = map_batches(rows, lambda batch: [{"size": [batch.nbytes]}], "size bigint")
     assert max(row.size for row in sizes.collect()) < 5 * 2**20
+
+
+def test_only_a_single_small_file_is_dealt_to_all_cores(spark):
+    one_file, two_files = (settle(spark.range(1000, numPartitions=n)) for n in (1, 2))
+    dealt = over_all_cores(one_file).withColumn("task", F.spark_partition_id())
+    assert sorted(column(dealt, "id")) == list(range(1000))
+    assert len(set(column(dealt, "task"))) == spark.sparkContext.defaultParallelism
+    assert over_all_cores(two_files) is two_files
