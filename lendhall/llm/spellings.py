@@ -13,7 +13,7 @@ summary of these, and never the words one by one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhall.llm.tasks import settle, settle_only
+from lendhall.llm.tasks import over_all_cores, settle, settle_only
 from lendhall.llm.tries import shared_paths
 from lendhall.plans.joins import lookup
 from lendhall.plans.ordering import assign_ids
@@ -30,8 +30,10 @@ def word_occurrences(documents: DataFrame, letters: str = LATIN_LETTERS) -> Data
     Every row's whole ``text`` is read, repeated or not, and other columns are ignored. A null text
     has no words.
     """
-    runs = F.split(F.translate("text", _CAPITALS, _CAPITALS.lower()), f"[^{letters}]+")
-    return documents.select("doc_id", F.explode(runs).alias("word")).where(F.col("word") != "")
+    lowered = F.translate("text", _CAPITALS, _CAPITALS.lower())
+    runs = F.regexp_extract_all(lowered, F.lit(f"[{letters}]+"), 0)
+    texts = over_all_cores(documents.select("doc_id", "text"))
+    return texts.select("doc_id", F.explode(runs).alias("word"))
 
 
 def group_spellings(
