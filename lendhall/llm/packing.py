@@ -27,6 +27,7 @@ from lendhall.llm.tasks import (
     Columns,
     map_batches,
     map_partitions,
+    over_all_cores,
     save,
     settle,
     settle_only,
@@ -124,7 +125,7 @@ def _tokenise(documents: DataFrame, vocabulary: Vocabulary, stored: np.dtype) ->
             }
 
     schema = "doc_id bigint, doc_tokens bigint, ids binary, terms binary, counts binary"
-    return map_batches(documents.select("doc_id", "text"), encode, schema)
+    return map_batches(over_all_cores(documents.select("doc_id", "text")), encode, schema)
 
 
 def _as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
