@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendhall.analytics.network import degrees, stored_edges
+from lendhall.analytics.network import stored_edges
 from lendhall.library import Library
 from lendhall.plans.components import lowest_connected
+from lendhall.plans.edge_blocks import EdgeBlocks, edge_blocks
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup
-from lendhall.plans.parallel import together
+from lendhall.plans.ordering import assign_ids
 from lendhall.plans.scratch import materialize
 
 # A pass that gains less is the last. Modularity stays below 1, so the passes always end.
@@ -61,23 +62,26 @@ def find_communities(library: Library, start_by: str = "author_id") -> Communiti
     Books that agree in the id column ``start_by`` begin in one community, which saves passes. They
     are free to part; ``book_id`` starts each on its own.
     """
-    pairs = materialize(stored_edges(library))
-    edges = pairs
-    for side in pairs.columns:
-        edges = lookup(edges, degrees(pairs, side).toDF(side, f"{side}_degree"), side, "inner")
     start = F.xxhash64(F.isnull(start_by), F.coalesce(start_by, "book_id")).alias("community")
-    seeds = degrees(pairs, "book_id").join(library.books, "book_id")
-    edges, books, total = together(
-        library.spark,
-        lambda: materialize(edges),
-        lambda: materialize(seeds.select("book_id", "degree", start)),
-        lambda: pairs.count() or 1,
-    )
+    with edge_blocks(stored_edges(library)) as edges:
+        seeds = edges.nodes["book_id"].join(library.books, "book_id")
+        return _improve(edges, _renumbered(materialize(seeds.select("book_id", "degree", start))))
+
+
+def _renumbered(books: DataFrame) -> DataFrame:
+    """Name the communities by small numbers in the same order, which take fewer bytes to send."""
+    names = books.select("community").distinct()
+    numbers, _ = assign_ids(names, "number", F.lit("names"), {"names": 0}, ["community"])
+    numbered = lookup(books, numbers, "community", "inner")
+    return materialize(numbered.select("book_id", "degree", F.col("number").alias("community")))
+
 
-    best = None
+def _improve(edges: EdgeBlocks, books: DataFrame) -> Communities:
+    """Move nodes and merge communities, beginning with those of ``books``, while that pays."""
+    best, total = None, edges.size or 1
     while True:
-        readers = _move(edges, "reader_id", books, total)
-        books = _move(edges, "book_id", readers, total)
+        readers = _move(edges, books, total)
+        books = _move(edges, readers, total)
         # Each book's gain is its own part of the modularity.
         modularity = (books.agg(F.sum("gain")).first()[0] or 0.0) / total
         gain = modularity - best.modularity if best else 1.0
@@ -93,35 +97,28 @@ def find_communities(library: Library, start_by: str = "author_id") -> Communiti
     return best
 
 
-def _move(edges: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
-    """Put each node of ``side`` into the neighbouring community with the highest ``gain``."""
-    other = "book_id" if side == "reader_id" else "reader_id"
-    volumes = neighbours.groupBy("community").agg((F.sum("degree") / total).alias("volume"))
-    offers = lookup(neighbours, volumes, "community", "inner").select(other, "community", "volume")
-    gain = F.count("*") - F.col("degree") * F.max("volume")
-    chosen = (
-        lookup(edges, offers, other, "inner")
-        .withColumnRenamed(f"{side}_degree", "degree")
-        .groupBy(side, "degree", "community")
-        .agg(gain.alias("gain"))
-        .groupBy(side, "degree")
-        .agg(F.max(F.struct("gain", "community")).alias("choice"))
+def _move(edges: EdgeBlocks, neighbours: DataFrame, total: int) -> DataFrame:
+    """Put each node of the other side into the neighbouring community with the highest ``gain``."""
+    volumes = materialize(neighbours.groupBy("community").agg(F.sum("degree").alias("volume")))
+    offers = lookup(neighbours, volumes, "community", "inner")
+    chosen = edges.best_labels(
+        offers.select(neighbours.columns[0], "degree", "community", "volume"),
+        lambda links, degree, volume: links - degree * (volume / total),
     )
-    return materialize(chosen.select(side, "degree", "choice.*"))
+    return chosen.withColumnRenamed("label", "community")
 
 
-def _best_unions(edges: DataFrame, readers: DataFrame, books: DataFrame, total: int) -> DataFrame:
+def _best_unions(edges: EdgeBlocks, readers: DataFrame, books: DataFrame, total: int) -> DataFrame:
     """For each community, a link to the neighbour that it gains most by merging with, if any."""
-    labelled = edges
-    for side, nodes, name in (("reader_id", readers, "a"), ("book_id", books, "b")):
-        labelled = lookup(labelled, nodes.select(side, "community").toDF(side, name), side, "inner")
     between = (
-        labelled.where(F.col("a") != F.col("b"))
+        edges.label_pairs(readers.drop("gain"), books.drop("gain"))
+        .where(F.col("a") != F.col("b"))
         .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     ends = [readers.withColumnRenamed("degree", "out"), books.withColumnRenamed("degree", "in")]
     volumes = stack(ends).fillna(0).groupBy("community").agg(F.sum("out") / total, F.sum("in"))
+    volumes = materialize(volumes.toDF("community", "out", "in"))
     for end in ("node", "parent"):
         between = lookup(between, volumes.toDF(end, f"{end}_out", f"{end}_in"), end, "inner")
     expected = F.col("node_out") * F.col("parent_in") + F.col("parent_out") * F.col("node_in")

@@ -1,10 +1,11 @@
 """The network of readers and the books that they borrow."""
 
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendhall.library import Library
-from lendhall.plans.joins import lookup, mark, tiled_join
+from lendhall.plans.joins import linked_to, lookup, mark, tiled_join
 from lendhall.plans.scratch import materialize
 
 # Iterations that are planned as one query. They share one shuffle of the edges per direction.
@@ -18,8 +19,8 @@ def _distinct_pairs(library: Library) -> DataFrame:
 
 def stored_edges(library: Library) -> DataFrame:
     """Each pair of a stored reader and a stored book that they have borrowed, once."""
-    pairs = lookup(_distinct_pairs(library), library.keys("books"), "book_id", "left_semi")
-    return lookup(pairs, library.keys("readers"), "reader_id", "left_semi")
+    loans = linked_to(linked_to(library.borrowings, library.keys("books")), library.keys("readers"))
+    return loans.select("reader_id", "book_id").distinct()
 
 
 def degrees(edges: DataFrame, side: str) -> DataFrame:
