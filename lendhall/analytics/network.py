@@ -1,13 +1,18 @@
 """The network of readers and the books that they borrow."""
 
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
 from lendhall.plans.joins import linked_to, lookup, mark, tiled_join
 from lendhall.plans.scratch import materialize
+from lendhall.plans.sizing import dealt
 
+# About how many pairs of books a task proposes, and how many it counts.
+PAIRS_PER_TASK = 1_000_000
 # Iterations that are planned as one query. They share one shuffle of the edges per direction.
 STEPS_PER_PLAN = 5
 
@@ -45,19 +50,33 @@ def books_borrowed_together(library: Library, min_shared: int = 3) -> DataFrame:
 
     is_quiet = _precedes(["degree", "reader_id"], ["bound", aside[0]])
     quiet = lookup(edges, books, "book_id", "inner").where(is_quiet)
-    quiet = materialize(quiet.drop("degree", "readers"))
+    quiet = materialize(quiet.drop("degree", "readers", *aside[1:]))
     # Of two books, the first is the one whose readers are set aside from a lower rank on. Any
     # shared reader that this join does not count is therefore among those the first set aside.
     others = quiet.select("reader_id", "bound", aside[0], "book_id").toDF(
         "reader_id", "other_bound", "other_aside", "other_id"
     )
-    candidates = (
-        tiled_join(quiet, others, ["reader_id"])
+    own_pairs = F.col("degree") / 2 * (F.col("degree") - 1)
+    proposals = degrees(quiet, "reader_id").agg(F.sum(own_pairs)).first()[0] or 0
+    tasks = math.ceil(proposals / PAIRS_PER_TASK)
+    proposed = (
+        tiled_join(quiet, others, ["reader_id"], tasks, is_saved=True)
         .where(_precedes(["bound", aside[0], "book_id"], others.columns[1:]))
-        .groupBy("book_id", "other_id", *aside)
-        .agg(F.count("*").alias("shared"))
+        .select("book_id", "other_id", aside[0])
+    )
+    # Few pairs repeat within a task, so they are counted only after their shuffle. The same shuffle
+    # serves to look up the first reader set aside, which rules out most of them.
+    loan = ["other_id", aside[0]]
+    candidates = (
+        dealt(proposed, tasks, *loan)
+        .groupBy(proposed.columns)
+        .count()
+        .join(edges.select("book_id", "reader_id", F.lit(1)).toDF(*loan, "found"), loan, "left")
+        .select("book_id", "other_id", (F.col("count") + or_zero("found")).alias("shared"))
+        .where(F.col("shared") > 1)
     )
-    for checked, reader in enumerate(aside, start=1):
+    candidates = lookup(candidates, books, "book_id", "inner")
+    for checked, reader in enumerate(aside[1:], start=2):
         borrowed = edges.select("book_id", "reader_id").toDF("other_id", reader)
         candidates = (
             mark(candidates, borrowed, "is_shared")
@@ -66,9 +85,8 @@ def books_borrowed_together(library: Library, min_shared: int = 3) -> DataFrame:
             .drop("is_shared")
         )
 
-    sizes = books.select("book_id", "readers")
-    sized = lookup(candidates, sizes, "book_id", "inner")
-    sized = lookup(sized, sizes.toDF("other_id", "other_readers"), "other_id", "inner")
+    sizes = books.select("book_id", "readers").toDF("other_id", "other_readers")
+    sized = lookup(candidates, sizes, "other_id", "inner")
     either = F.col("readers") + F.col("other_readers") - F.col("shared")
     return sized.select(
         F.least("book_id", "other_id").alias("book_a"),
