@@ -10,7 +10,7 @@ from lendhall.functions.requests import is_ok
 from lendhall.functions.text import cut_to, too_long
 from lendhall.library import Append, Change, Library
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, mark, narrowed
+from lendhall.plans.joins import fits_broadcast, lookup, mark, narrowed, orphans
 from lendhall.plans.ordering import assign_ids
 from lendhall.schema import RUN_DATE, Table
 
@@ -34,8 +34,13 @@ def screen(library: Library, table: Table, rows: DataFrame, order: str) -> DataF
     refusals += [F.when(F.isnull(column), "not_null") for column in (order, *table.required)]
     checked = rows
     for link, parent in table.links.items():
-        checked = mark(checked, narrowed(library.keys(parent), rows, link), f"_found_{link}")
-        refusals.append(F.when(F.isnotnull(link) & ~F.col(f"_found_{link}"), "foreign_key"))
+        keys, flag = library.keys(parent), f"_marked_{link}"
+        if fits_broadcast(keys) or fits_broadcast(rows.select(link)):
+            checked = mark(checked, narrowed(keys, rows, link), flag)
+            is_orphan = F.isnotnull(link) & ~F.col(flag)
+        else:
+            checked, is_orphan = mark(checked, orphans(rows, keys), flag), F.col(flag)
+        refusals.append(F.when(is_orphan, "foreign_key"))
     checked = checked.withColumn("status", F.coalesce(*refusals))
 
     verdict = F.lit("ok")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lendhall.library import Library
 from lendhall.plans.frames import stack
 from lendhall.plans.joins import lookup
-from lendhall.plans.ordering import assign_ids
+from lendhall.plans.ordering import running
 from lendhall.plans.parallel import for_each
+from lendhall.plans.scratch import materialize
 from lendhall.schema import DATE, TABLES, TEXT, Table
 
 
@@ -47,14 +48,11 @@ def renumber(library: Library) -> Export:
     The library must have no orphans.
     """
 
-    def number(name: str) -> tuple[DataFrame, dict[str, int]]:
-        return assign_ids(library.table(name), "new_id", F.lit(name), {name: 0}, [TABLES[name].key])
-
     def relinked(table: Table) -> DataFrame:
-        rows, _ = numbered[table.name]
+        rows = library.table(table.name)
         for link, parent in table.links.items():
-            new_ids = numbered[parent][0].select(link, F.col("new_id").alias("linked_id"))
-            rows = lookup(rows, new_ids, link).drop(link).withColumnRenamed("linked_id", link)
+            rows = _translated(rows, link, blocks[parent], link)
+        rows = _translated(rows, table.key, blocks[table.name], "new_id")
         values = F.concat_ws(", ", *(literal(table, column) for column in table.columns[1:]))
         return rows.select(
             F.lit(table.name).alias("table_name"),
@@ -63,9 +61,30 @@ def renumber(library: Library) -> Export:
             F.concat(F.lit("("), values, F.lit(")")).alias("values_text"),
         )
 
-    numbered = for_each(library.spark, TABLES, number)
-    sizes = {name: last_ids[name] for name, (_, last_ids) in numbered.items()}
-    return Export(stack(map(relinked, TABLES.values())), sizes)
+    def size(name: str) -> int:
+        return blocks[name].agg(F.max("_last")).first()[0] or 0
+
+    blocks = for_each(library.spark, TABLES, lambda name: _id_blocks(library.keys(name)))
+    return Export(stack(map(relinked, TABLES.values())), for_each(library.spark, TABLES, size))
+
+
+def _id_blocks(keys: DataFrame) -> DataFrame:
+    """Per ``_block`` of 64 ids: a bit for each that is ``_used``, and the ``_last`` one's new id.
+
+    Ids that were issued in turn share their blocks, so Spark can broadcast this table long after
+    a row per id would force whole rows through a shuffle. Scattered ids get a row each.
+    """
+    [key] = keys.columns
+    used = F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _used")
+    blocks = keys.groupBy(F.shiftright(key, 6).alias("_block")).agg(used)
+    return materialize(running(blocks, "_last", F.sum, F.bit_count("_used"), [], ["_block"]))
+
+
+def _translated(rows: DataFrame, column: str, blocks: DataFrame, name: str) -> DataFrame:
+    """Set ``name`` to the new id of the id in ``column``; null stays null."""
+    later = F.expr(f"bit_count(_used & shiftleft(-2L, int({column} & 63)))")
+    found = lookup(rows.withColumn("_block", F.shiftright(column, 6)), blocks, "_block")
+    return found.withColumn(name, F.col("_last") - later).drop(*blocks.columns)
 
 
 def literal(table: Table, column: str) -> Column:
