@@ -11,6 +11,7 @@ from lendhall.library import Library
 from lendhall.operators.reports import author_names, genre_names
 from lendhall.plans.joins import lookup
 from lendhall.plans.scratch import materialize
+from lendhall.plans.sizing import dealt, tasks_for
 
 
 def with_genre(loans: DataFrame, library: Library) -> DataFrame:
@@ -53,23 +54,43 @@ def circulation_rollup(library: Library) -> DataFrame:
 
     ``depth`` is the number of columns that a row is grouped by, which tells a subtotal from a group
     whose value is missing. Every loan counts at every depth.
+
+    One sort of each reader's month marks their first loan in each group. Distinct readers are then
+    plain counts of those marks, so no task keeps a table of every group's readers.
     """
     levels = ["month_start", "genre", "country"]
     books = lookup(library.books, genre_names(library), "genre_id")
     books = lookup(books, library.authors.select("author_id", "country"), "author_id")
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    return (
-        lookup(library.borrowings, books.select("book_id", "genre", "country"), "book_id")
-        .withColumn("month_start", F.trunc("borrow_date", "month"))
-        .rollup(levels)
+    loans = lookup(library.borrowings, books.select("book_id", "genre", "country"), "book_id")
+    loans = loans.withColumn("month_start", F.trunc("borrow_date", "month"))
+
+    month = Window.partitionBy("reader_id", "month_start").orderBy("genre", "country")
+    is_first, firsts = F.row_number().over(month) == 1, {}
+    for level in levels:
+        is_first |= ~F.lag(level).over(month).eqNullSafe(F.col(level))
+        firsts[f"new_in_{level}"] = F.isnotnull("reader_id") & is_first
+    cells = (
+        dealt(loans, tasks_for(library.borrowings), "reader_id", "month_start")
+        .withColumns(firsts)
+        .groupBy(levels)
         .agg(
-            depth.alias("depth"),
             F.count("*").alias("loans"),
             F.count_if(is_open()).alias("open_loans"),
-            F.count_distinct("reader_id").alias("readers"),
+            *(F.count_if(name).alias(name) for name in firsts),
+        )
+    )
+    everyone = library.borrowings.agg(F.count_distinct("reader_id")).scalar()
+    readers = F.coalesce(F.get("readers", F.col("depth") - 1), everyone)
+    return (
+        cells.rollup(levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("loans").alias("loans"),
+            F.sum("open_loans").alias("open_loans"),
+            F.array(*map(F.sum, firsts)).alias("readers"),
         )
         .where(F.col("loans") > 0)
-        .select("depth", *levels, "loans", "open_loans", "readers")
+        .select("depth", *levels, "loans", "open_loans", readers.alias("readers"))
     )
 
 

@@ -1,14 +1,18 @@
 """Steps that hold their rows in memory get more tasks as their input grows."""
 
 import itertools
+import os
 import random
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 
 from lendhall.analytics import network
-from tests.support import assert_same_rows, jobs_of, library_of, tuples
+from lendhall.cli import JOBS
+from lendhall.jobs import sql
+from tests.support import assert_same_rows, jobs_of, library_of, run_sql, tuples, write_folder
 
 
 def most_tasks(spark, action: Callable[[], object]) -> int:
@@ -37,3 +41,35 @@ def test_pairs_of_books_are_counted_in_as_many_tasks_as_they_need(spark, monkeyp
     sizes = Counter(book for book, _ in edges)
     expected = [(a, b, n, n / (sizes[a] + sizes[b] - n)) for (a, b), n in shared.items() if n >= 3]
     assert_same_rows(found, expected)
+
+
+@pytest.fixture
+def large_dir(configure, tmp_path, tasks) -> str:
+    """A library of 8,000 loans, in a session to which they are worth ``tasks`` tasks."""
+    rng, days = random.Random(4), [None, date(2024, 1, 5), date(2024, 1, 9), date(2024, 2, 1)]
+    ids = [None, *range(30)]
+    loans = [(n, *rng.choices(ids, k=2), rng.choice(days), None, n > 9) for n in range(8000)]
+    log = [(n, "checkout", 9000 + n, n, n) if n % 2 else (n, "return", n) for n in range(12)]
+    folder = write_folder(
+        tmp_path / "data",
+        authors=[(0, "А", 1900, "Б"), (1, "В", 1900, ""), (2, "Г")],
+        genres=[(0, "Д"), (1, "Е")],
+        books=[(n, "Ж", n % 4, n % 3) for n in range(25)],
+        readers=[(n, "З") for n in range(25)],
+        borrowings=loans,
+        circulation_log=log,
+    )
+    advised = 8 * os.path.getsize(f"{folder}/borrowings.parquet") // tasks
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advised),
+        }
+    )
+    return folder
+
+
+def test_readers_are_counted_in_as_many_tasks_as_the_loans_need(spark, large_dir, tasks):
+    job, found = "circulation_rollup", []
+    assert most_tasks(spark, lambda: found.extend(tuples(JOBS[job](spark, large_dir)))) >= tasks
+    assert_same_rows(found, run_sql(large_dir, sql.statement(job))[1])
