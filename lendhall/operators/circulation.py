@@ -160,7 +160,11 @@ def _known_loans(library: Library, log: DataFrame, earlier: DataFrame | None) ->
     if joins.fits_broadcast(uses):
         return uses.where(is_open() | joins.is_named(log, LOAN))
     is_near = joins.within(LOAN, joins.value_ranges(log, F.col(LOAN)))
-    ids = joins.named_by(uses.select(LOAN, "is_stored", "is_used").where(is_near), log, LOAN)
+    near, named = uses.select(LOAN, "is_stored", "is_used").where(is_near), log.select(LOAN)
+    if joins.fits_broadcast(named):
+        ids = joins.named_by(near, log, LOAN)
+    else:
+        ids = joins.keyed_join(near, named.dropna().distinct(), [LOAN], "left_semi")
     return stack([ids, joins.narrowed(library.borrowings.where(is_open()), log, LOAN, "book_id")])
 
 

@@ -7,11 +7,13 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendhall.analytics import network
 from lendhall.cli import JOBS
 from lendhall.jobs import sql
+from lendhall.jobs.streams import StreamOptions
 from tests.support import assert_same_rows, jobs_of, library_of, run_sql, tuples, write_folder
 
 
@@ -73,3 +75,17 @@ def test_readers_are_counted_in_as_many_tasks_as_the_loans_need(spark, large_dir
     job, found = "circulation_rollup", []
     assert most_tasks(spark, lambda: found.extend(tuples(JOBS[job](spark, large_dir)))) >= tasks
     assert_same_rows(found, run_sql(large_dir, sql.statement(job))[1])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_circulation",
+    ],
+)
+def test_no_task_merges_and_sorts_a_large_share_of_the_loans(spark, large_dir, tmp_path, job):
+    folder = str(tmp_path / "library")
+    target = StreamOptions(library_dir=folder, batches=2) if job.startswith("stream") else folder
+    assert_same_rows(JOBS[job](spark, large_dir, target), run_sql(large_dir, sql.statement(job))[1])
+    files = tmp_path.glob("library/tables/borrowings/*/*.parquet")
+    assert 0 < max(pq.read_metadata(file).num_rows for file in files) < 800
