@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
+from lendhall.plans.edge_blocks import edge_blocks
 from lendhall.plans.joins import linked_to, lookup, mark, tiled_join
 from lendhall.plans.scratch import materialize
 from lendhall.plans.sizing import dealt
 
 # About how many pairs of books a task proposes, and how many it counts.
 PAIRS_PER_TASK = 1_000_000
-# Iterations that are planned as one query. They share one shuffle of the edges per direction.
-STEPS_PER_PLAN = 5
 
 
 def _distinct_pairs(library: Library) -> DataFrame:
@@ -133,22 +132,9 @@ def book_centrality(library: Library, iterations: int = 20, damping: float = 0.8
     Books' scores depend only on the readers' previous scores and the other way about, so each
     iteration computes just the side that the final book scores depend on: half the usual work.
     """
-    edges = materialize(stored_edges(library))
-    nodes = degrees(edges, "book_id").union(degrees(edges, "reader_id")).count() or 1
-    source, target = ("reader_id", "book_id") if iterations % 2 else ("book_id", "reader_id")
-
-    scores = degrees(edges, source).withColumn("score", F.lit(1 / nodes))
-    for step in range(iterations):
-        if step and step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-        shares = scores.select(source, (F.col("score") / F.col("degree")).alias("share"))
-        scores = (
-            lookup(edges, shares, source, "inner")
-            .groupBy(target)
-            .agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) / nodes + damping * F.sum("share")).alias("score"),
-            )
+    with edge_blocks(stored_edges(library)) as edges:
+        nodes = sum(side.count() for side in edges.nodes.values()) or 1
+        scores = edges.diffuse(
+            "book_id", iterations, 1 / nodes, lambda sums: (1 - damping) / nodes + damping * sums
         )
-        source, target = target, source
-    return scores.select("book_id", F.col("degree").alias("readers"), "score")
+        return materialize(scores.withColumnRenamed("degree", "readers"))

@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # About how many edges a task holds at a time, and beyond how many a node is crowded.
 EDGES_PER_BLOCK = 3_000_000
 EDGES_PER_PART = 100_000
+# Rounds that are planned as one query.
+ROUNDS_PER_PLAN = 10
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,41 @@ class EdgeBlocks:
         own = self._in_blocks(second.toDF("id", "degree", "label"))
         return _per_block(mail, own, pair, "a bigint, b bigint, count bigint")
 
+    def diffuse(
+        self, side: str, rounds: int, start: float, update: Callable[[np.ndarray], np.ndarray]
+    ) -> DataFrame:
+        """The ``degree`` and last ``score`` of each node of ``side``, all scores being ``start``.
+
+        In a round, every node divides its score evenly among its neighbours, and ``update`` makes
+        new scores of the sums received. Only the side that the result depends on is computed.
+        """
+
+        def send(score: Callable) -> Callable:
+            def run(block: pa.Table, mail: pa.Table) -> Iterator[tuple]:
+                nodes, degrees, routes = _unpacked(block)
+                shares = score(_received_sums(nodes, mail)) / degrees
+                for home, crowd, neighbours, senders in routes:
+                    sums = np.add.reduceat(shares[senders], _starts(*_expanded(neighbours)))
+                    yield [home], [crowd], [neighbours], [sums.tobytes()]
+
+            return run
+
+        def finish(block: pa.Table, mail: pa.Table) -> Iterator[tuple]:
+            nodes, degrees, _ = _unpacked(block)
+            yield nodes, degrees, score(_received_sums(nodes, mail))
+
+        sender = self._other(side) if rounds % 2 else side
+        mail = self.blocks[sender].selectExpr("block", "edges AS ids", "edges AS sums").limit(0)
+        schema, score = "home int, crowd bigint, ids binary, sums binary", lambda sums: sums + start
+        for done in range(rounds):
+            if done and done % ROUNDS_PER_PLAN == 0:
+                mail = materialize(mail)
+            sent = _per_block(self.blocks[sender], mail, send(score), schema)
+            mail = sent.select(self._each_block(F.col("home"), "crowd"), "ids", "sums")
+            sender, score = self._other(sender), update
+        schema = f"{side} bigint, degree bigint, score double"
+        return _per_block(self.blocks[side], mail, finish, schema).dropDuplicates([side])
+
     def _other(self, side: str) -> str:
         return next(name for name in self.nodes if name != side)
 
@@ -215,6 +252,18 @@ def _received_labels(mail: pa.Table) -> np.ndarray:
     return _added_up(np.hstack([_expanded(tallies.as_buffer()) for tallies in mail["tallies"]]))
 
 
+def _received_sums(nodes: np.ndarray, mail: pa.Table) -> np.ndarray:
+    totals = np.zeros(len(nodes))
+    for packed, sums in zip(mail["ids"], mail["sums"]):
+        [ids] = _expanded(packed.as_buffer())
+        ids = ids[_starts(ids)]
+        places = np.searchsorted(nodes, ids) % len(nodes)
+        # One of a crowded node's blocks may have got none of its edges.
+        is_here = nodes[places] == ids
+        totals[places[is_here]] += np.frombuffer(sums.as_buffer())[is_here]
+    return totals
+
+
 def _added_up(columns: np.ndarray) -> np.ndarray:
     """Sort by the first two columns, and add up the last wherever those two repeat."""
     order = np.lexsort(columns[1::-1])

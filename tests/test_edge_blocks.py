@@ -46,3 +46,29 @@ def test_passes_over_communities_do_not_shuffle_the_edges_again(spark, configure
     library = network_library(spark, edges)
     rows, _ = shuffled_by(spark, lambda: communities.find_communities(library))
     assert 0 < rows < 9 * len(edges)
+
+
+@pytest.mark.parametrize("iterations", [0, 11])
+def test_centrality_with_crowded_nodes_in_many_blocks(spark, monkeypatch, iterations):
+    cut_finely(monkeypatch)
+    edges, neighbours = circles(40, 0.4), {}
+    for book, reader in edges:
+        neighbours.setdefault(("book", book), []).append(("reader", reader))
+        neighbours.setdefault(("reader", reader), []).append(("book", book))
+    scores = dict.fromkeys(neighbours, 1 / len(neighbours))
+    for _ in range(iterations):
+        scores = {
+            node: 0.15 / len(scores) + 0.85 * sum(scores[n] / len(neighbours[n]) for n in own)
+            for node, own in neighbours.items()
+        }
+    expected = [(n[1], len(own), scores[n]) for n, own in neighbours.items() if n[0] == "book"]
+    assert_same_rows(network.book_centrality(network_library(spark, edges), iterations), expected)
+
+
+def test_rounds_of_centrality_shuffle_no_row_per_node_or_edge(spark):
+    library = network_library(spark, circles(200, 0.2))
+    few, many = (
+        shuffled_by(spark, lambda: network.book_centrality(library, iterations).collect())[0]
+        for iterations in (2, 8)
+    )
+    assert 0 < many - few < 200
