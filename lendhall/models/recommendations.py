@@ -18,7 +18,7 @@ from lendhall.functions.numbers import or_zero
 from lendhall.library import Library
 from lendhall.models.common import ModelRun
 from lendhall.plans.frames import stack
-from lendhall.plans.joins import lookup, mark, spread_join
+from lendhall.plans.joins import linked_to, lookup, mark, spread_join
 from lendhall.plans.ordering import assign_ids
 from lendhall.plans.parallel import together
 from lendhall.plans.scratch import materialize
@@ -26,6 +26,8 @@ from lendhall.plans.scratch import materialize
 # One book by an author is mostly chance; each further one counts in full.
 CHANCE_DISCOUNT = 0.8
 
+# Most readers have read no more than this many books at the head of the common shelf.
+_READ_LEADERS = 32
 _PAIR = ["reader_id", "book_id"]
 
 
@@ -35,23 +37,21 @@ def recommend_books(library: Library, cutoff: date, places: int = 10) -> ModelRu
     The report counts the recommendations that were borrowed from ``cutoff`` on, for the model and
     for a baseline that recommends the most widely read books.
     """
-    loans = lookup(library.borrowings, library.keys("readers"), "reader_id", "left_semi")
+    loans = linked_to(library.borrowings, library.keys("readers"))
     earlier = loans.where(F.col("borrow_date") < F.lit(cutoff)).select(_PAIR).distinct()
     authorship = library.books.select("book_id", "author_id")
     read = materialize(lookup(earlier, authorship, "book_id", "inner"))
     books = read.groupBy("book_id", "author_id").agg(F.count("*").alias("readers"))
     tastes = read.where(F.isnotnull("author_id")).groupBy("reader_id", "author_id").count()
+    books, tastes = together(library.spark, lambda: materialize(books), lambda: materialize(tastes))
 
     favourites, popular = together(
         library.spark,
-        lambda: _by_liked_authors(read, books, tastes, places),
+        lambda: materialize(_top(_by_liked_authors(read, books, tastes, places), places)),
         lambda: materialize(_top(_by_popularity(read, books, places), places)),
     )
-    # A list that needs filling already has every unread book of the reader's authors. Turned
-    # negative, a popular book's score ranks behind all of those.
-    filler = popular.join(tastes, ["reader_id", "author_id"], "left_anti")
-    scored = stack([favourites, filler.select(*_PAIR, (-1 / F.col("score")).alias("score"))])
-    recommended = materialize(_top(scored, places).select("reader_id", "place", "book_id", "score"))
+    recommended = stack([favourites, materialize(_fillers(favourites, popular, places))])
+    recommended = recommended.select("reader_id", "place", "book_id", "score")
 
     later = loans.where(F.col("borrow_date") >= F.lit(cutoff)).select(_PAIR).distinct()
     lists = stack(
@@ -93,19 +93,44 @@ def _by_liked_authors(
     last_books = shelved.withColumn("count", F.col("position") + 1 - places)
     filled = lookup(tastes, last_books, ["author_id", "count"], "inner")
     floors = filled.groupBy("reader_id").agg(F.max(score).alias("floor"))
-    heads = _unread_heads(lookup(tastes, floors, "reader_id"), shelved, ["author_id"], read, places)
-    return heads.where(score >= or_zero("floor")).select(*_PAIR, score.alias("score"))
+    heads = _heads(lookup(tastes, floors, "reader_id"), shelved, ["author_id"], places)
+    return _unread(heads.where(score >= or_zero("floor")), score, read)
 
 
 def _by_popularity(read: DataFrame, books: DataFrame, places: int) -> DataFrame:
-    heads = _unread_heads(read.groupBy("reader_id").count(), _ranked(books), [], read, places)
-    return heads.select(*_PAIR, "author_id", F.col("readers").cast("double").alias("score"))
+    ranked = _ranked(books.drop("author_id"))
+    # Where the leaders alone fill a list, the reader's other books need not deepen the search.
+    leaders = ranked.where(F.col("position") < places + _READ_LEADERS).select("book_id")
+    among_leaders = F.count_if("is_leader")
+    count = F.when(among_leaders <= _READ_LEADERS, among_leaders).otherwise(F.count("*"))
+    marked = mark(read, materialize(leaders), "is_leader")
+    heads = _heads(marked.groupBy("reader_id").agg(count.alias("count")), ranked, [], places)
+    return _unread(heads, F.col("readers").cast("double"), read)
 
 
-def _unread_heads(
-    tastes: DataFrame, shelved: DataFrame, shelf: list[str], read: DataFrame, places: int
-) -> DataFrame:
-    """For each reader and shelf, the unread books among its first ``places + count``.
+def _fillers(favourites: DataFrame, popular: DataFrame, places: int) -> DataFrame:
+    """The popular books that take the places left by short lists of ``favourites``.
+
+    Turned negative, a popular book's score ranks behind those of all favourites.
+    """
+    lists = favourites.groupBy("reader_id").agg(F.collect_list("book_id").alias("listed"))
+    listed = F.coalesce("listed", F.array().cast("array<bigint>"))
+    in_order = Window.partitionBy("reader_id").orderBy("place")
+    return (
+        popular.join(lists, "reader_id", "left")
+        .where((F.size(listed) < places) & ~F.array_contains(listed, F.col("book_id")))
+        .withColumn("place", F.size(listed) + F.row_number().over(in_order))
+        .where(F.col("place") <= places)
+        .select(*_PAIR, (-1 / F.col("score")).alias("score"), "place")
+    )
+
+
+def _unread(heads: DataFrame, score: Column, read: DataFrame) -> DataFrame:
+    return heads.select(*_PAIR, score.alias("score")).join(read.select(_PAIR), _PAIR, "left_anti")
+
+
+def _heads(tastes: DataFrame, shelved: DataFrame, shelf: list[str], places: int) -> DataFrame:
+    """For each reader and shelf, its first ``places + count`` books.
 
     Positions are grouped into tiers of doubling size, which turns that range into a few equalities.
     Everyone wants the first tier of a popular shelf, so the join has to be spread.
@@ -117,8 +142,7 @@ def _unread_heads(
     depth = F.col("count") + places
     wanted = tastes.withColumn("tier", F.explode(F.sequence(F.lit(1), tier(depth - 1))))
     offered = shelved.withColumn("tier", tier(F.col("position")))
-    heads = spread_join(wanted, offered, [*shelf, "tier"])
-    return heads.where(F.col("position") < depth).join(read.select(_PAIR), _PAIR, "left_anti")
+    return spread_join(wanted, offered, [*shelf, "tier"]).where(F.col("position") < depth)
 
 
 def _top(scored: DataFrame, places: int) -> DataFrame:
