@@ -228,4 +228,4 @@ def changed_loans(library: Library, outcomes: DataFrame) -> DataFrame:
     """The loans that these outcomes opened (``inserted``) or only closed (``updated``)."""
     change_type = F.when(F.bool_or(is_checkout()), "inserted").otherwise("updated")
     changes = outcomes.where(is_ok()).groupBy(LOAN).agg(change_type.alias("change_type"))
-    return library.borrowings.join(changes, LOAN)
+    return joins.keyed_join(library.borrowings, changes, [LOAN], "inner")
