@@ -84,6 +84,7 @@ def test_readers_are_counted_in_as_many_tasks_as_the_loans_need(spark, large_dir
         "replay_circulation",
         "merge_circulation_batches",
         "desk_session",
+        "stream_library_stats",
     ],
 )
 def test_no_task_merges_and_sorts_a_large_share_of_the_loans(spark, large_dir, tmp_path, job):
