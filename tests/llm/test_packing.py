@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from lendhall.llm import bm25, jobs, word_cache
 from lendhall.llm.bm25 import Bags, CorpusStatistics, InvertedIndex
+from lendhall.llm.neighbours import Pool
 from lendhall.llm.packing import pack_documents
 from lendhall.llm.tokens import Vocabulary
 from tests.llm.support import COLLIDING_WORDS, documents, prose, query, texts_of
@@ -181,6 +182,21 @@ def test_dense_and_sparse_terms_score_alike_in_a_shrunken_index(monkeypatch):
     assert np.allclose(together, np.array(alone)[:, kept], rtol=1e-6, atol=0)
 
 
+def test_seeds_on_one_subject_are_scored_together_and_still_served_by_id(spark, monkeypatch):
+    words = sorted(word[:-4] for word in TOKENIZER.get_vocab() if word.endswith("ing</w>"))
+    random, subjects = np.random.default_rng(0), (words[:20], words[20:40])
+    texts = [" ".join(random.choice(subjects[n % 2], 24)) for n in range(32)]
+    blocks, seeds_of = [], Pool.seeds
+    monkeypatch.setattr(bm25, "_QUERIES_AT_ONCE", 8)
+    monkeypatch.setattr(Pool, "seeds", lambda *given: blocks.append(seeds_of(*given)) or blocks[-1])
+    pieces = pack_documents(documents(spark, enumerate(texts)), VOCABULARY, 48).collect()
+
+    assert [len(set(group % 2)) for group in blocks[0].parts.reshape(4, 8)] == [1] * 4
+    assert_best_neighbours(pieces, texts, 48)
+    openers = sorted((piece.sequence_id, piece.doc_id) for piece in pieces if piece.offset == 0)
+    assert openers == sorted(openers, key=lambda opener: opener[1])
+
+
 def test_a_seed_prefers_any_document_to_its_own_copy(spark):
     rows = [(1, "red green blue"), (1, "red green blue"), (2, "one two three"), (3, "a b c")]
     pieces = pack_documents(documents(spark, rows), VOCABULARY, 8).orderBy("sequence_id", "offset")
