@@ -16,6 +16,7 @@ from lendhall.llm.bm25 import Bags, CorpusStatistics, InvertedIndex
 from lendhall.llm.neighbours import Pool
 from lendhall.llm.packing import pack_documents
 from lendhall.llm.tokens import Vocabulary
+from lendhall.plans.scratch import scratch_path
 from tests.llm.support import COLLIDING_WORDS, documents, prose, query, texts_of
 from tests.support import sample_data
 
@@ -36,6 +37,15 @@ def encode_batch(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[i
     return [own.tolist() for own in np.split(ids, offsets[1:-1])]
 
 
+def pool_of(spark, parts: list[int], shards: int) -> Pool:
+    """A pool whose parts are all one and the same token."""
+    rows = [(part, part, 1, np.uint16(0).tobytes(), np.uint32(1).tobytes()) for part in parts]
+    schema = "part bigint, content bigint, left int, terms binary, counts binary"
+    corpus = CorpusStatistics(np.array([len(rows)]), len(rows), len(rows))
+    entries = spark.createDataFrame(rows, schema)
+    return Pool(entries, corpus, np.dtype("<u2"), shards, scratch_path(spark))
+
+
 def sequence_lengths(pieces: list[Row]) -> Counter:
     """Checks that each sequence is filled without gaps from its start."""
     lengths = Counter()
@@ -197,6 +207,26 @@ def test_seeds_on_one_subject_are_scored_together_and_still_served_by_id(spark,
     assert openers == sorted(openers, key=lambda opener: opener[1])
 
 
+def test_choosing_seeds_sorts_no_more_rows_in_a_larger_pool(spark, monkeypatch):
+    pools = [pool_of(spark, list(range(size)), shards=4) for size in (400, 4000)]
+    frame, sorted_rows = type(spark.range(0)), []
+    order_by = frame.orderBy
+    monkeypatch.setattr(
+        frame, "orderBy", lambda rows, *by: sorted_rows.append(rows.count()) or order_by(rows, *by)
+    )
+    for pool in pools:
+        assert pool.seeds(20).parts.tolist() == list(range(20))
+    small, large = sorted_rows
+    assert small == large < 400
+
+
+def test_the_lowest_parts_are_the_seeds_even_if_one_shard_holds_them_all(spark):
+    parts = [*range(0, 1600, 8), *range(1600, 1700)]
+    pool = pool_of(spark, parts, shards=8)
+    for most in (1, 100, 250, 400):
+        assert pool.seeds(most).parts.tolist() == parts[:most]
+
+
 def test_a_seed_prefers_any_document_to_its_own_copy(spark):
     rows = [(1, "red green blue"), (1, "red green blue"), (2, "one two three"), (3, "a b c")]
     pieces = pack_documents(documents(spark, rows), VOCABULARY, 8).orderBy("sequence_id", "offset")
